@@ -1,0 +1,55 @@
+"""Working out column types from the delivered values, for loads without a declared schema."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+
+from tillhouse.functions.conversions import is_number, whole_number
+
+# JSON has no type for times, so they are known by the column's name.
+_TIME_COLUMN_NAME = r"(?:_at|_time)\z|\Atimestamp|\A(?:date|datetime|modified)\z"
+
+_SPARK_TYPES = {
+    "timestamp": TimestampNTZType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "string": StringType(),
+}
+
+
+def infer_types(cells: DataFrame, times_by_name: bool = False) -> DataFrame:
+    """Per ``column_name``, the narrowest type that all its values fit, and how many values it has.
+
+    ``cells`` comes from ``csv_cells`` or ``json_cells``. Every value is looked at, so a single word among a
+    billion numbers makes the column text.
+    """
+    text = F.col("text")
+    kind = (
+        F.when(text.isNull(), None)
+        .when(whole_number(text).isNotNull(), "bigint")
+        .when(is_number(text), "double")
+        .when(text.rlike(r"(?i)\A(?:true|false)\z"), "boolean")
+        .otherwise("string")
+    )
+    kinds = cells.where(F.col("column_name") != "").groupBy("column_name", kind.alias("kind"))
+    columns = (
+        kinds.agg(F.count("text").alias("values"))
+        .groupBy("column_name")
+        .agg(F.collect_set("kind").alias("kinds"), F.sum("values").alias("value_count"))
+    )
+    inferred = (
+        F.when(F.lit(times_by_name) & F.col("column_name").rlike(_TIME_COLUMN_NAME), "timestamp")
+        .when(F.size("kinds") == 1, F.get("kinds", 0))
+        .when(F.sort_array("kinds") == F.lit(["bigint", "double"]), "double")
+        .otherwise("string")
+    )
+    return columns.select("column_name", inferred.alias("inferred_type"), "value_count")
+
+
+def infer_schema(cells: DataFrame, times_by_name: bool = False, max_columns: int = 2_000) -> StructType:
+    """A schema, in alphabetical order, under which ``read_csv`` or ``read_json`` keeps every column."""
+    columns = infer_types(cells, times_by_name).orderBy("column_name").take(max_columns + 1)
+    if len(columns) > max_columns:
+        raise ValueError(f"the files have more than {max_columns} different columns; do they lack headers?")
+    return StructType([StructField(column.column_name, _SPARK_TYPES[column.inferred_type]) for column in columns])

@@ -1,0 +1,72 @@
+"""Files too large to decode whole, read by Spark's own scanners so that one file can keep many tasks busy."""
+
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+
+from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType, TimestampType
+
+from tillhouse.functions.conversions import from_text
+from tillhouse.functions.times import utc_wall_clock
+from tillhouse.operators.grouping import stack
+from tillhouse.sources.formats import FileFormat
+
+_HEADERS_READ_AT_ONCE = 16
+
+
+def scan_large_files(listing: DataFrame, file_format: FileFormat, schema: StructType) -> DataFrame | None:
+    """The records of the files in ``listing`` (``path``, ``file_name``, ``modified_at``); ``None`` if it is empty.
+
+    Files of one layout are read in one scan. A file with an unreadable header is reported like any other. Damage
+    further in fails the load instead, because dropping that much data should not pass with a mere warning.
+    """
+    spark = listing.sparkSession
+    paths = [row.path for row in listing.select("path").collect()]
+    if not paths:
+        return None
+
+    def layout_of(path: str) -> str | None:
+        try:
+            return file_format.scanner(spark).load(_without_wildcards(path)).schema.toDDL()
+        except (PySparkException, Py4JJavaError):
+            return None
+
+    paths_by_layout = defaultdict(list)
+    with ThreadPoolExecutor(_HEADERS_READ_AT_ONCE) as pool:
+        for path, layout in zip(paths, pool.map(inheritable_thread_target(spark)(layout_of), paths)):
+            paths_by_layout[layout].append(path)
+
+    unreadable = listing.where(F.col("path").isin(paths_by_layout.pop(None, [])))
+    parts = [unreadable.select("file_name", "modified_at", F.lit("the header cannot be read").alias("problem"))]
+    for layout, alike in paths_by_layout.items():
+        scan = file_format.scanner(spark).schema(layout).load(list(map(_without_wildcards, alike)))
+        values = [_declared_value(scan.schema, field, file_format.is_text).alias(field.name) for field in schema]
+        parts.append(scan.select(*scanned_file(), F.monotonically_increasing_id().alias("record_no"), *values))
+    return stack(parts)
+
+
+def scanned_file() -> list[Column]:
+    """``file_name`` and ``modified_at`` of the file that a scanned row comes from."""
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return [name.alias("file_name"), utc_wall_clock(F.col("_metadata.file_modification_time")).alias("modified_at")]
+
+
+def _declared_value(found: StructType, field: StructField, is_text: bool) -> Column:
+    if field.name not in found.names:
+        return F.lit(None).cast(field.dataType)
+    value, stored_type = F.col(field.name), found[field.name].dataType
+    if is_text:
+        return from_text(value, field.dataType)
+    if isinstance(stored_type, TimestampType):
+        value = utc_wall_clock(value)
+    if isinstance(stored_type, FractionalType) and isinstance(field.dataType, IntegralType):
+        value = F.when(value % 1 == 0, value)
+    return value.try_cast(field.dataType)
+
+
+def _without_wildcards(path: str) -> str:
+    return "".join(f"\\{character}" if character in "*?[]{}\\" else character for character in path)

@@ -1,0 +1,31 @@
+"""The shop's stored tables: a folder with one ``<table>.parquet`` file or dataset per table."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.schemas import SCHEMAS
+from tillhouse.session import with_job_settings
+from tillhouse.storage.folders import Folder
+
+
+class Tables:
+    """Read-only access to the tables in ``folder`` by name.
+
+    Tables are read by their declared schemas, which saves a job per table. With ``all_columns`` the schemas come
+    from the files instead, so that further columns are kept.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, all_columns: bool = False):
+        self.spark = with_job_settings(spark)
+        self.folder = folder.rstrip("/")
+        self.all_columns = all_columns
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in SCHEMAS:
+            raise KeyError(f"{table} is not one of the shop's stored tables")
+        reader = self.spark.read if self.all_columns else self.spark.read.schema(SCHEMAS[table])
+        return reader.parquet(f"{self.folder}/{table}.parquet")
+
+    def names(self) -> list[str]:
+        """The shop's tables that the folder holds."""
+        entries = Folder(self.spark, self.folder).names()
+        return [table for table in SCHEMAS if f"{table}.parquet" in entries]

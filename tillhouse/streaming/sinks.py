@@ -1,0 +1,77 @@
+"""Writing micro-batches to warehouse tables exactly once."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tillhouse.storage.warehouse import Warehouse
+
+BATCH = "_batch"
+
+
+def stream_writer(
+    stream: DataFrame, warehouse: Warehouse, name: str, write_batch: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
+    """A writer that passes each batch's new and changed rows to ``write_batch``.
+
+    Its progress is kept beside the warehouse's tables, so starting it again resumes where it stopped.
+    """
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+
+
+def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Append ``rows`` unless this batch was written before the stream stopped. The batch id commits with its rows."""
+    written = warehouse.notes(table).get("batch", -1)
+    if written > batch_id:
+        raise RuntimeError(f"{table} holds batch {written} but the stream is at {batch_id}; was its progress lost?")
+    if written == batch_id:
+        # A stateful stream saves its state only when the batch is computed.
+        rows.write.format("noop").mode("append").save()
+    else:
+        warehouse.append(table, rows, batch=batch_id)
+
+
+def newest(column: str) -> Column:
+    return F.max_by(column, BATCH)
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per ``key`` that a stream keeps changing.
+
+    A batch appends only the rows that it changes, so its cost does not grow with the table. Reading folds a key's
+    rows with ``merge``: by default the newest wins, and ``F.sum`` adds up increments instead. Every
+    ``compact_every`` batches the folded rows replace the table, which keeps reads short.
+    """
+
+    warehouse: Warehouse
+    name: str
+    key: tuple[str, ...]
+    merge: Callable[[str], Column] = newest
+    compact_every: int = 32
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        append_batch(self.warehouse, self.name, rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.warehouse.replace(self.name, self._folded().sortWithinPartitions(*self.key), batch=batch_id)
+
+    def upsert_from(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer that upserts every batch of ``stream``."""
+        return stream_writer(stream, self.warehouse, self.name, self.upsert)
+
+    def read(self) -> DataFrame:
+        """The current rows. A filter on the key reaches the files."""
+        return self._folded().drop(BATCH)
+
+    def keys_changed_in(self, batch_id: int) -> DataFrame:
+        """The keys that the latest batch, ``batch_id``, touched."""
+        return self.warehouse[self.name].where(F.col(BATCH) == batch_id).select(*self.key)
+
+    def _folded(self) -> DataFrame:
+        changes = self.warehouse[self.name]
+        values = [self.merge(name).alias(name) for name in changes.columns if name not in (*self.key, BATCH)]
+        return changes.groupBy(*self.key).agg(*values, F.max(BATCH).alias(BATCH))
