@@ -10,6 +10,6 @@ from tillhouse.storage.warehouse import Warehouse
 
 def run_sql(warehouse: Warehouse, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Make every warehouse table a temporary view of its name and run ``text``, binding ``:name`` parameters."""
-    for table in warehouse.tables():
+    for table in warehouse.names():
         warehouse[table].createOrReplaceTempView(table)
     return warehouse.spark.sql(text, dict(parameters or {}))

@@ -10,9 +10,8 @@ from tillhouse.exchange.sql import LINES_OF_FINISHED_ORDERS_SQL
 from tillhouse.marts.sales import FINISHED, finished_orders
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.partitions import fill_cores
-from tillhouse.sources.tables import Tables
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.warehouse import scratch_warehouse
+from tillhouse.storage.tables import Tables, scratch_warehouse
 
 
 def scan_sql_query(spark: SparkSession, data_dir: str, text: str = LINES_OF_FINISHED_ORDERS_SQL) -> DataFrame:

@@ -48,9 +48,10 @@ def is_number(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """Read ``7``, ``007``, ``7.0`` or ``7e0`` as 7, keeping all 64 bits. Fractions and words are null."""
-    exact = text.try_cast("decimal(38,19)")
     plain = F.when(text.rlike(_PLAIN_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint"))
-    return plain.when(is_number(text) & (exact == F.floor(exact)), exact.try_cast("bigint"))
+    # Spreadsheets write large numbers with an exponent. Those come from doubles, so a double can tell a fraction.
+    is_scientific = text.rlike("[eE]") & is_number(text) & (text.try_cast("double") % 1 == 0)
+    return plain.when(is_scientific, text.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def flag(text: Column) -> Column:

@@ -7,9 +7,8 @@ from tillhouse.ingest.feeds import FEEDS
 from tillhouse.plans.builds import build_mart
 from tillhouse.sources.delivery import packed_delivery
 from tillhouse.sources.records import data_rows
-from tillhouse.sources.tables import Tables
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.warehouse import scratch_warehouse
+from tillhouse.storage.tables import Tables, scratch_warehouse
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:

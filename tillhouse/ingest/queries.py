@@ -9,7 +9,7 @@ from tillhouse.ingest.loading import audit_files, load
 from tillhouse.sources.csv_files import csv_cells
 from tillhouse.sources.delivery import packed_delivery
 from tillhouse.sources.json_files import json_cells
-from tillhouse.storage.warehouse import scratch_warehouse
+from tillhouse.storage.tables import scratch_warehouse
 
 
 def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:

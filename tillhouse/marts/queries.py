@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.builds import build_mart
-from tillhouse.storage.warehouse import scratch_warehouse
+from tillhouse.storage.tables import scratch_warehouse
 
 
 def finished_orders(spark: SparkSession, data_dir: str) -> DataFrame:

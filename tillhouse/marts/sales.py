@@ -10,8 +10,7 @@ from tillhouse.functions.pricing import HONOURED_COUPONS, coupon_discount, is_ho
 from tillhouse.functions.text import item_label
 from tillhouse.operators.grouping import group_sizes
 from tillhouse.operators.joins import lookup, semi_join
-from tillhouse.sources.tables import Tables
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import TableSource
 
 FINISHED = "FINISHED"
 VALUE_COLUMNS = ("total_value", "discount", "final_value")
@@ -76,7 +75,7 @@ class Sales(NamedTuple):
     coupons: DataFrame
 
     @classmethod
-    def of(cls, tables: Tables | Warehouse) -> "Sales":
+    def of(cls, tables: TableSource) -> "Sales":
         return cls(tables["order_items"], tables["shop_orders"], tables["products"], tables["coupons"])
 
     def lines(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.mining import bundles, network
 from tillhouse.mining.recommendations import recommend
 from tillhouse.operators.baskets import Baskets
-from tillhouse.sources.tables import Tables
+from tillhouse.storage.tables import Tables
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

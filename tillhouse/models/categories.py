@@ -1,6 +1,6 @@
 """Suggesting a product's category from the words in its name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import words
@@ -11,8 +11,8 @@ from tillhouse.storage.scratch import materialize
 # Labelled products whose id is a multiple of this are kept out of learning, to measure the accuracy on.
 _HOLDOUT_EVERY = 5
 
-# Sightings, spread over the categories by their size, that are added to every word. Rare words so count for less.
-_SMOOTHING = 10.0
+# Every word gets this many imagined sightings per category, shared out by category size, so rare words count for less.
+_SMOOTHING = 0.4
 
 
 def predict_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -33,8 +33,8 @@ def classify_names(examples: DataFrame, names: DataFrame) -> DataFrame:
     word with the name are scored, along with the largest one, which is the best of all the rest.
     """
     sizes = materialize(group_sizes(examples, "category_id", "size"))
-    example_count, largest = sizes.agg(F.sum("size"), F.min_by("category_id", F.struct(-F.col("size"), "category_id"))).first()
-    priors = sizes.select("category_id", (F.col("size") / F.lit(example_count)).alias("prior"))
+    mean_size, largest = sizes.agg(F.avg("size"), _category_with_highest("size")).first()
+    priors = sizes.select("category_id", (F.col("size") / F.lit(mean_size)).alias("prior"))
     sightings = group_sizes(examples.withColumn("word", F.explode(words("name"))), ["word", "category_id"], "sightings")
 
     evidence = lookup(names.withColumn("word", F.explode(words("name"))), sightings, "word").drop("word")
@@ -42,5 +42,8 @@ def classify_names(examples: DataFrame, names: DataFrame) -> DataFrame:
     # Decimals add up to the same score in any order, so equal names always get the same category.
     support = F.log1p(F.col("sightings") / (_SMOOTHING * F.col("prior"))).cast("decimal(8,6)")
     scores = evidence.groupBy("name", "category_id", "prior").agg((F.log("prior") + F.sum(support)).alias("score"))
-    best = F.min_by("category_id", F.struct(-F.col("score"), "category_id"))
-    return scores.groupBy("name").agg(best.alias("predicted_category_id"))
+    return scores.groupBy("name").agg(_category_with_highest("score").alias("predicted_category_id"))
+
+
+def _category_with_highest(measure: str) -> Column:
+    return F.min_by("category_id", F.struct(-F.col(measure), "category_id"))

@@ -11,7 +11,7 @@ from tillhouse.models.demand import forecast_demand
 from tillhouse.models.propensities import order_completion, repeat_purchase
 from tillhouse.models.segments import segment_customers
 from tillhouse.reports.customers import buying_habits
-from tillhouse.sources.tables import Tables
+from tillhouse.storage.tables import Tables
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tillhouse.operators.apply import apply_to_groups, apply_to_rows
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.operators.ordering import number_rows, sort_order
 from tillhouse.operators.partitions import fill_cores
-from tillhouse.sources.tables import Tables
+from tillhouse.storage.tables import Tables
 
 
 def merge_inner(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from tillhouse.operators.grouping import stack
 from tillhouse.plans.builds import ALL_TABLES, build_warehouse, rebuild_after_reload, refresh_marts, summarize
 from tillhouse.plans.drill import refresh_until
 from tillhouse.sources.delivery import packed_delivery
-from tillhouse.storage.warehouse import Warehouse, scratch_warehouse
+from tillhouse.storage.tables import scratch_warehouse
+from tillhouse.storage.warehouse import Warehouse
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

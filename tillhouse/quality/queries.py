@@ -8,8 +8,7 @@ from tillhouse.operators.grouping import stack
 from tillhouse.quality import accounts, order_lines
 from tillhouse.quality.profiling import FOREIGN_KEYS, check_foreign_key, profile_columns, repeated_ids
 from tillhouse.schemas import SOURCE_SCHEMAS, TABLES_WITH_UNCHECKED_IDS
-from tillhouse.sources.tables import Tables
-from tillhouse.storage.warehouse import scratch_warehouse
+from tillhouse.storage.tables import Tables, scratch_warehouse
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:

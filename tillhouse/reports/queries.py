@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts.sales import Sales
 from tillhouse.reports import customers, estimates, logins, products, revenue
-from tillhouse.sources.tables import Tables
-from tillhouse.storage.warehouse import scratch_warehouse
+from tillhouse.storage.tables import Tables, scratch_warehouse
 
 
 def sales_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:

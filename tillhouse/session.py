@@ -24,8 +24,7 @@ def with_job_settings(spark: SparkSession) -> SparkSession:
 
 def get_session(app_name: str = "tillhouse") -> SparkSession:
     """Start or join a session. Master, memory and the shared folder come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return with_job_settings(builder.getOrCreate())
+    return with_job_settings(SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).getOrCreate())
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -1 +1 @@
-"""Readers for stored tables and for delivered CSV, JSON, Parquet, Avro and spreadsheet files."""
+"""Readers for delivered CSV, JSON, Parquet, Avro and spreadsheet files."""

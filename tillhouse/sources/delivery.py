@@ -14,7 +14,7 @@ from tillhouse.operators.grouping import stack
 from tillhouse.operators.partitions import fill_cores
 from tillhouse.sources.formats import FileFormat
 from tillhouse.sources.large_files import scan_large_files, scanned_file
-from tillhouse.sources.tables import Tables
+from tillhouse.storage.tables import Tables
 
 
 class Delivery(ABC):

@@ -13,7 +13,7 @@ from tillhouse.sources.records import explode_records
 
 # Cells are kept as variants, which tell the text "true" from the flag and the text "7" from the number.
 _CELLS = "map<string, variant>"
-_ENVELOPE = f"by_column map<string, {_CELLS}>, by_record array<{_CELLS}>, ended boolean"
+_ENVELOPE = f"by_column array<map<string, {_CELLS}>>, by_record array<array<{_CELLS}>>, ended boolean"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -40,12 +40,14 @@ def json_cells(files: DataFrame) -> DataFrame:
 def _parse(files: DataFrame) -> DataFrame:
     """Give each file its ``by_column`` or ``by_record`` cells, or else a ``problem``.
 
-    Spark's parser stops after the first value. Wrapping the content in an envelope with a closing field makes it
-    also reject a file with anything after that value.
+    Spark's parser stops after the first value. The content is therefore parsed as the only element of an array,
+    followed by a closing field, which exposes anything that comes after that value.
     """
-    opening = F.when(F.col("content").rlike(r"\A\s*+\["), '{"by_record":').otherwise('{"by_column":')
-    document = F.from_json(F.concat(opening, "content", F.lit(',"ended":true}')), _ENVELOPE, _STRICT)
-    parsed = files.select("file_name", "modified_at", F.inline_outer(F.array(document)))
+    opening = F.when(F.col("content").rlike(r"\A\s*+\["), '{"by_record":[').otherwise('{"by_column":[')
+    document = F.from_json(F.concat(opening, "content", F.lit('],"ended":true}')), _ENVELOPE, _STRICT)
+    parsed = files.select("file_name", "modified_at", F.inline_outer(F.array(document))).withColumns(
+        {shape: F.when(F.size(shape) == 1, F.get(shape, 0)) for shape in ("by_column", "by_record")}
+    )
     objects = F.coalesce(F.map_values("by_column"), "by_record")
     valid = F.col("ended") & F.forall(objects, lambda cells: cells.isNotNull())
     return parsed.withColumn("problem", F.when(valid, None).otherwise("not JSON records or JSON columns"))

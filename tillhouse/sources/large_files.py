@@ -31,7 +31,8 @@ def scan_large_files(listing: DataFrame, file_format: FileFormat, schema: Struct
 
     def layout_of(path: str) -> str | None:
         try:
-            return file_format.scanner(spark).load(_without_wildcards(path)).schema.toDDL()
+            # Looking for a header of several lines would expand wildcards in the path a second time.
+            return file_format.scanner(spark).load(_without_wildcards(path), multiLine=False).schema.toDDL()
         except (PySparkException, Py4JJavaError):
             return None
 

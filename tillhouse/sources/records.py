@@ -23,7 +23,7 @@ def explode_records(parsed: DataFrame, values: Mapping[str, Column]) -> DataFram
 
 def data_rows(records: DataFrame, *keep: str) -> DataFrame:
     """The real records, with the declared columns and the bookkeeping columns named in ``keep``."""
-    declared = [name for name in records.columns if name not in BOOKKEEPING]
+    declared = [f"`{name.replace('`', '``')}`" for name in records.columns if name not in BOOKKEEPING]
     return records.where(F.col("record_no").isNotNull()).select(*declared, *keep)
 
 

@@ -2,19 +2,25 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from typing import Any
+from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.session import with_job_settings
-from tillhouse.sources.tables import Tables
 from tillhouse.storage.folders import Folder
-from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.versions import Version, VersionedFolder
 
 
+class TableSource(Protocol):
+    """Anything that gives tables by name."""
+
+    def __getitem__(self, table: str) -> DataFrame: ...
+
+    def names(self) -> list[str]: ...
+
+
 class Warehouse:
     """Reads and writes tables by name.
 
@@ -23,7 +29,7 @@ class Warehouse:
     Keyword arguments of a write are kept with it and come back from ``notes``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: Tables | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: TableSource | None = None):
         self.spark = with_job_settings(spark)
         self.root = root.rstrip("/")
         self.base = base
@@ -46,7 +52,7 @@ class Warehouse:
                 rewritten |= _in_partitions(version.notes["partition_by"], version.notes["partitions"])
         return reduce(lambda older, newer: older.unionByName(newer, allowMissingColumns=True), reversed(parts))
 
-    def tables(self) -> list[str]:
+    def names(self) -> list[str]:
         """The names of all tables that can be read."""
         own = {name for name in Folder(self.spark, self.root).names() if name in self}
         return sorted(own.union(self.base.names() if self.base else ()))
@@ -99,12 +105,6 @@ class Warehouse:
         return self.spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(version.path)
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str | None = None, all_columns: bool = False) -> Warehouse:
-    """A new warehouse that lasts until the application ends, starting from the tables in ``data_dir`` if given."""
-    base = Tables(spark, data_dir, all_columns) if data_dir else None
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), base)
-
-
 def _in_partitions(column: str, partitions: list[str | None]) -> Column:
     value = F.col(column).cast("string")
     named = value.isin([partition for partition in partitions if partition is not None])

@@ -1,15 +1,13 @@
 """Streams of login attempts.
 
 Attempts arrive weeks late and must still count, so these jobs set no watermark. Their state is aggregated before
-the shuffle and kept on disk. Each job's ``writer`` is ready for a trigger and ``start()``; ``read`` gives its table.
+the shuffle and kept on disk.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.ingest.feeds import FEEDS
 from tillhouse.ingest.loading import log_table, warn_of_unreadable_files
@@ -18,89 +16,75 @@ from tillhouse.operators.grouping import having
 from tillhouse.sources.delivery import name_matches
 from tillhouse.sources.records import data_rows, file_log
 from tillhouse.storage.scratch import cached
-from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.sinks import KeyedTable, append_batch, stream_writer
+from tillhouse.streaming.jobs import StreamJob
+from tillhouse.streaming.sinks import append_batch
 
 
-@dataclass(frozen=True)
-class LoginFileLoader:
+class LoginFileLoader(StreamJob):
     """Loads each arriving JSON shard once, and lists every shard, readable or not, in ``<table>_files``."""
 
-    warehouse: Warehouse
-    table: str = "live_login_attempts"
+    table = "live_login_attempts"
+    inputs = ("text_files",)
 
-    def writer(self, files: DataFrame) -> DataStreamWriter:
+    def changes(self, files: DataFrame) -> DataFrame:
         feed = FEEDS["login_attempts"]
-        records = feed.file_format.read(files.where(name_matches(feed.patterns)), feed.schema)
-        return stream_writer(records, self.warehouse, self.table, self._write_batch)
-
-    def read(self) -> DataFrame:
-        return self.warehouse[self.table]
+        return feed.file_format.read(files.where(name_matches(feed.patterns)), feed.schema)
 
-    def _write_batch(self, records: DataFrame, batch_id: int) -> None:
-        with cached(records):
-            append_batch(self.warehouse, self.table, data_rows(records, "file_name"), batch_id)
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with cached(rows) as records:
+            super().write_batch(data_rows(records, "file_name"), batch_id)
             append_batch(self.warehouse, log_table(self.table), file_log(records), batch_id)
             warn_of_unreadable_files(self.table, records)
 
 
-@dataclass(frozen=True)
-class SuccessfulLogins:
+class SuccessfulLogins(StreamJob):
     """Appends each distinct successful attempt once, however often and however late it is sent."""
 
-    warehouse: Warehouse
-    table: str = "live_successful_logins"
+    table = "live_successful_logins"
+    inputs = ("login_attempts",)
 
-    def writer(self, attempts: DataFrame) -> DataStreamWriter:
+    def changes(self, attempts: DataFrame) -> DataFrame:
         # dropDuplicates would send a flood of copies to one task, whereas an aggregate merges them before the
         # shuffle. In a stream the current time is that of the batch, so it shows whether an earlier batch had the row.
         logins = successful_logins(attempts).withColumn("batch_time", F.current_timestamp())
         seen = logins.groupBy(*attempts.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-        append = partial(append_batch, self.warehouse, self.table)
-        return stream_writer(seen.where("is_first").drop("is_first"), self.warehouse, self.table, append)
-
-    def read(self) -> DataFrame:
-        return self.warehouse[self.table]
+        return seen.where("is_first").drop("is_first")
 
 
-class CustomerLoginCount:
+class CustomerLoginCount(StreamJob):
     """Keeps each customer's count of successful logins current. Details are joined on reading, so they stay fresh."""
 
-    def __init__(self, warehouse: Warehouse, table: str = "live_login_counts"):
-        self._counts = KeyedTable(warehouse, table, ("customer_id",))
+    table = "live_login_counts"
+    inputs = ("login_attempts",)
+    key = ("customer_id",)
 
-    def writer(self, attempts: DataFrame) -> DataStreamWriter:
-        return self._counts.upsert_from(login_counts(successful_logins(attempts)))
+    def changes(self, attempts: DataFrame) -> DataFrame:
+        return login_counts(successful_logins(attempts))
 
     def read(self) -> DataFrame:
-        return with_customer_details(self._counts.read(), self._counts.warehouse["customers"])
+        return with_customer_details(super().read(), self.warehouse["customers"])
 
 
-class FailedLoginAlerts:
+@dataclass(frozen=True)
+class FailedLoginAlerts(StreamJob):
     """Keeps an alert per account and sliding window with ``min_failures`` failures, corrected when late rows come."""
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        table: str = "failed_login_alerts",
-        min_failures: int = 5,
-        length: str = "10 minutes",
-        slide: str = "5 minutes",
-    ):
-        self._alerts = KeyedTable(warehouse, table, ("customer_id", "window_start", "window_end"))
-        self._min_failures = min_failures
-        self._window = F.window("attempted_at", length, slide)
-
-    def writer(self, attempts: DataFrame) -> DataStreamWriter:
+    table = "failed_login_alerts"
+    inputs = ("login_attempts",)
+    key = ("customer_id", "window_start", "window_end")
+
+    min_failures: int = 5
+    length: str = "10 minutes"
+    slide: str = "5 minutes"
+
+    def changes(self, attempts: DataFrame) -> DataFrame:
+        succeeded = F.col("login_successful")
         windows = (
             having(attempts, "customer_id", "attempted_at", "login_successful")
-            .groupBy("customer_id", self._window)
-            .agg(F.count_if(~F.col("login_successful")).alias("failures"), F.count_if("login_successful").alias("successes"))
+            .groupBy("customer_id", F.window("attempted_at", self.length, self.slide))
+            .agg(F.count_if(~succeeded).alias("failures"), F.count_if(succeeded).alias("successes"))
         )
         # Failures only ever grow, so an alert never has to be withdrawn.
-        alerts = windows.where(F.col("failures") >= self._min_failures)
+        alerts = windows.where(F.col("failures") >= self.min_failures)
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        return self._alerts.upsert_from(alerts.withColumns(bounds).drop("window"))
-
-    def read(self) -> DataFrame:
-        return self._alerts.read()
+        return alerts.withColumns(bounds).drop("window")

@@ -1,46 +1,42 @@
-"""Streams of orders, their changes and their lines, any of which may come late and in any order.
+"""Streams of orders, their changes and their lines, any of which may come late and in any order."""
 
-Each job's ``writer`` is ready for a trigger and ``start()``; ``read`` gives its table.
-"""
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.incremental.orders import latest_updates
 from tillhouse.marts.sales import VALUE_COLUMNS, finished_orders, price_lines, with_finished_order, with_product
 from tillhouse.operators.grouping import group_totals, stack
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.sinks import KeyedTable, stream_writer
+from tillhouse.streaming.jobs import StreamJob
+from tillhouse.streaming.sinks import KeyedTable
 
 
-class OrderStatus:
+class OrderStatus(StreamJob):
     """Keeps the latest state of every order. An older change that comes late never overwrites a newer one."""
 
-    def __init__(self, warehouse: Warehouse, table: str = "live_orders"):
-        self._orders = KeyedTable(warehouse, table, ("order_id",))
+    table = "live_orders"
+    inputs = ("order_updates",)
+    key = ("order_id",)
 
-    def writer(self, updates: DataFrame) -> DataStreamWriter:
-        return self._orders.upsert_from(latest_updates(updates))
+    def changes(self, updates: DataFrame) -> DataFrame:
+        return latest_updates(updates)
 
-    def read(self) -> DataFrame:
-        return self._orders.read()
 
-
-class FinishedOrderValue:
+class FinishedOrderValue(StreamJob):
     """Prices finished orders while orders and lines arrive on two streams.
 
     An order's value is the sum of its lines times the number of its finished rows. Both are running sums, so the
     state is one small row per order, where a join of the two streams would keep every line for ever.
     """
 
-    def __init__(self, warehouse: Warehouse, table: str = "live_order_value"):
-        self._warehouse = warehouse
-        self._values = KeyedTable(warehouse, table, ("order_id",))
+    table = "live_order_value"
+    inputs = ("shop_orders", "order_items")
+    key = ("order_id",)
 
-    def writer(self, orders: DataFrame, order_items: DataFrame) -> DataStreamWriter:
-        lines = price_lines(order_items, self._warehouse["products"], self._warehouse["coupons"])
+    def changes(self, orders: DataFrame, order_items: DataFrame) -> DataFrame:
+        lines = price_lines(order_items, self.warehouse["products"], self.warehouse["coupons"])
         arrivals = stack(
             [
                 finished_orders(orders).select(F.col("id").alias("order_id"), F.lit(1).alias("copies")),
@@ -48,42 +44,38 @@ class FinishedOrderValue:
             ]
         )
         sums = group_totals(arrivals, "order_id", **{name: name for name in ("copies", "lines", *VALUE_COLUMNS)})
-        values = sums.where((F.col("copies") > 0) & (F.col("lines") > 0)).select(
+        return sums.where((F.col("copies") > 0) & (F.col("lines") > 0)).select(
             "order_id", *((F.col(name) * F.col("copies")).cast("double").alias(name) for name in VALUE_COLUMNS)
         )
-        return self._values.upsert_from(values)
-
-    def read(self) -> DataFrame:
-        return self._values.read()
 
 
-class BestSellerBoard:
+@dataclass(frozen=True)
+class BestSellerBoard(StreamJob):
     """Keeps each day's ``places`` best-selling products current as order lines arrive.
 
     Returns can push a product off the board, so the units of all products are stored. Each batch adds to them and
     ranks again only the days that it touched.
     """
 
-    def __init__(self, warehouse: Warehouse, table: str = "best_seller_board", places: int = 10):
-        self._warehouse = warehouse
-        self._units = KeyedTable(warehouse, f"{table}_units", ("order_date", "product_id"), merge=F.sum)
-        self._board = KeyedTable(warehouse, table, ("order_date", "rank"))
-        self._places = places
+    table = "best_seller_board"
+    inputs = ("order_items",)
+    key = ("order_date", "rank")
 
-    def writer(self, order_items: DataFrame) -> DataStreamWriter:
-        return stream_writer(order_items, self._warehouse, self._board.name, self._write_batch)
+    places: int = 10
 
-    def read(self) -> DataFrame:
-        return self._board.read()
+    def changes(self, order_items: DataFrame) -> DataFrame:
+        return order_items.select("order_id", "product_id", "amount")
 
-    def _write_batch(self, lines: DataFrame, batch_id: int) -> None:
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Orders are stored in order of arrival, so the batch's range of ids lets the scan skip most of them.
-        lowest, highest = lines.agg(F.min("order_id"), F.max("order_id")).first()
-        orders = self._warehouse["shop_orders"].where(F.col("id").between(F.lit(lowest), F.lit(highest)))
-        sold = with_product(with_finished_order(lines, orders), self._warehouse["products"])
-        self._units.upsert(group_totals(sold, self._units.key, units="amount"), batch_id)
+        lowest, highest = rows.agg(F.min("order_id"), F.max("order_id")).first()
+        orders = self.warehouse["shop_orders"].where(F.col("id").between(F.lit(lowest), F.lit(highest)))
+        sold = with_product(with_finished_order(rows, orders), self.warehouse["products"])
+        units = KeyedTable(self.warehouse, f"{self.table}_units", ("order_date", "product_id"), merge=F.sum)
+        units.upsert(group_totals(sold, units.key, units="amount"), batch_id)
 
-        days = self._units.keys_changed_in(batch_id).select("order_date").distinct()
         # One row per day, so the calendar bounds what is broadcast.
-        units = self._units.read().join(F.broadcast(days), "order_date", "left_semi")
-        self._board.upsert(top_per_group(units, "order_date", [F.desc("units"), F.asc("product_id")], self._places), batch_id)
+        days = F.broadcast(units.keys_changed_in(batch_id).select("order_date").distinct())
+        touched = units.read().join(days, "order_date", "left_semi")
+        board = top_per_group(touched, "order_date", [F.desc("units"), F.asc("product_id")], self.places)
+        super().write_batch(board, batch_id)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.storage.warehouse import scratch_warehouse
+from tillhouse.storage.tables import scratch_warehouse
 from tillhouse.streaming.logins import CustomerLoginCount, FailedLoginAlerts, LoginFileLoader, SuccessfulLogins
 from tillhouse.streaming.orders import BestSellerBoard, FinishedOrderValue, OrderStatus
 from tillhouse.streaming.replay import replay
@@ -10,41 +10,34 @@ from tillhouse.streaming.replay import replay
 
 def stream_ingest_login_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the login shards as they land, each exactly once."""
-    return _replayed(spark, data_dir, LoginFileLoader, "text_files")
+    return replay(LoginFileLoader(scratch_warehouse(spark, data_dir)))
 
 
 def stream_successful_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the distinct successful logins from a stream that may send attempts twice."""
-    return _replayed(spark, data_dir, SuccessfulLogins, "login_attempts")
+    return replay(SuccessfulLogins(scratch_warehouse(spark, data_dir)))
 
 
 def stream_customer_login_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's count of successful logins current."""
-    return _replayed(spark, data_dir, CustomerLoginCount, "login_attempts")
+    return replay(CustomerLoginCount(scratch_warehouse(spark, data_dir)))
 
 
 def stream_failed_login_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for five or more failed logins on an account within a sliding ten-minute window."""
-    return _replayed(spark, data_dir, FailedLoginAlerts, "login_attempts")
+    return replay(FailedLoginAlerts(scratch_warehouse(spark, data_dir)))
 
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest state of every order from a stream of late and repeated changes."""
-    return _replayed(spark, data_dir, OrderStatus, "order_updates")
+    return replay(OrderStatus(scratch_warehouse(spark, data_dir)))
 
 
 def stream_finished_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price finished orders while orders and their lines arrive on two streams."""
-    return _replayed(spark, data_dir, FinishedOrderValue, "shop_orders", "order_items")
+    return replay(FinishedOrderValue(scratch_warehouse(spark, data_dir)))
 
 
 def stream_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of each day's ten best-selling products as order lines arrive."""
-    return _replayed(spark, data_dir, BestSellerBoard, "order_items")
-
-
-def _replayed(spark: SparkSession, data_dir: str, job_type: type, *tables: str) -> DataFrame:
-    warehouse = scratch_warehouse(spark, data_dir)
-    job = job_type(warehouse)
-    replay(job.writer, *(warehouse[table] for table in tables))
-    return job.read()
+    return replay(BestSellerBoard(scratch_warehouse(spark, data_dir)))

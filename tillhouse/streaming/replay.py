@@ -1,46 +1,39 @@
 """Feeding stored rows to a streaming job, to backfill its table or to rehearse it."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import scratch_folder
+from tillhouse.streaming.jobs import StreamJob
+from tillhouse.streaming.landing import arriving_rows
 
 
-def arriving_rows(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = 16 * 2**30) -> DataFrame:
-    """A stream of the Parquet files that land in or below ``folder``, however old, ``batch_bytes`` at a time."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
-
-
-def replay(writer: Callable[..., DataStreamWriter], *tables: DataFrame, waves: int = 3) -> None:
-    """Stream all rows of ``tables``, one stream each, through the job that ``writer`` sets up.
+def replay(job: StreamJob, waves: int = 3) -> DataFrame:
+    """Stream all stored rows of the job's inputs through it, unchanged, and return the table that it ends with.
 
     The rows land in ``waves``, dealt at random, so most come out of order. The job stops when it has caught up with
     a wave and resumes from its checkpoint for the next.
     """
-    spark = tables[0].sparkSession
-    folders = [_deal(table, waves) for table in tables]
+    spark = job.warehouse.spark
+    folders = {table: _deal(job.warehouse[table], waves) for table in job.inputs}
     for wave in range(waves):
-        for folder in folders:
+        for folder in folders.values():
             if folder.holds(f"waiting/wave={wave}"):
                 folder.move(f"waiting/wave={wave}", f"landed/{wave}")
-        streams = (arriving_rows(spark, folder.child("landed"), table.schema) for folder, table in zip(folders, tables))
-        query = writer(*streams).trigger(availableNow=True).start()
+        streams = (arriving_rows(spark, folder.child("landed"), table) for table, folder in folders.items())
+        query = job.writer(*streams).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+    return job.read()
 
 
-def _deal(table: DataFrame, waves: int) -> Folder:
-    folder = Folder(table.sparkSession, scratch_folder(table.sparkSession, "replay"))
-    table.withColumn("wave", F.floor(F.rand(seed=0) * waves)).write.partitionBy("wave").parquet(folder.child("waiting"))
-    if not any(folder.holds(f"waiting/wave={wave}") for wave in range(waves)):
-        # A file without rows still makes a batch, so that the job creates its table.
-        table.write.parquet(folder.child("landed"))
+def _deal(rows: DataFrame, waves: int) -> Folder:
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "replay"))
+    rows.withColumn("wave", F.floor(F.rand(seed=0) * waves)).write.partitionBy("wave").parquet(folder.child("waiting"))
+    if not folder.holds("waiting/wave=0"):
+        # A file without rows still makes a first batch, so that the job starts and creates its table.
+        rows.limit(0).write.parquet(folder.child("waiting/wave=0"))
     return folder

@@ -5,24 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.storage.warehouse import Warehouse
 
 BATCH = "_batch"
 
 
-def stream_writer(
-    stream: DataFrame, warehouse: Warehouse, name: str, write_batch: Callable[[DataFrame, int], object]
-) -> DataStreamWriter:
-    """A writer that passes each batch's new and changed rows to ``write_batch``.
-
-    Its progress is kept beside the warehouse's tables, so starting it again resumes where it stopped.
-    """
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
-    return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-
-
 def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
     """Append ``rows`` unless this batch was written before the stream stopped. The batch id commits with its rows."""
     written = warehouse.notes(table).get("batch", -1)
@@ -59,10 +47,6 @@ class KeyedTable:
         if (batch_id + 1) % self.compact_every == 0:
             self.warehouse.replace(self.name, self._folded().sortWithinPartitions(*self.key), batch=batch_id)
 
-    def upsert_from(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that upserts every batch of ``stream``."""
-        return stream_writer(stream, self.warehouse, self.name, self.upsert)
-
     def read(self) -> DataFrame:
         """The current rows. A filter on the key reaches the files."""
         return self._folded().drop(BATCH)
