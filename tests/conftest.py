@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.made_up import as_arrow, awkward_shop, write_shop
 from tests.plain_readers import DeliveredFile, read_delivery
 from tillhouse.schemas import SCHEMAS
-from tillhouse.session import with_job_settings
+from tillhouse.session import STARTUP_SETTINGS, with_job_settings
 from tillhouse.storage.tables import Tables
 from tillhouse.storage.warehouse import Warehouse
 
@@ -25,8 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "4")
         # No result may depend on the session's zone, so the tests run in one with daylight saving and odd minutes.
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

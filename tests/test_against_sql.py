@@ -50,6 +50,7 @@ SQL_OF = {
     quality.units_reconciliation: quality_sql.UNITS_RECONCILIATION_SQL,
     quality.buyers_without_login: quality_sql.BUYERS_WITHOUT_LOGIN_SQL,
     quality.customer_identity_clusters: quality_sql.CUSTOMER_IDENTITY_CLUSTERS_SQL,
+    quality.best_persons: quality_sql.BEST_PERSONS_SQL,
     incremental.upsert_orders: incremental_sql.UPDATED_ORDERS_SQL,
     incremental.incremental_order_value: incremental_sql.UPDATED_ORDER_VALUE_SQL,
     incremental.incremental_best_sellers: incremental_sql.UPDATED_BEST_SELLERS_SQL,
@@ -58,13 +59,16 @@ SQL_OF = {
     reports.revenue_rollup: reports_sql.REVENUE_ROLLUP_SQL,
     reports.coupon_effectiveness: reports_sql.COUPON_EFFECTIVENESS_SQL,
     reports.order_status_by_month: reports_sql.ORDER_STATUS_BY_MONTH_SQL,
+    reports.order_status_transitions: reports_sql.ORDER_STATUS_TRANSITIONS_SQL,
     reports.top_products_per_category: reports_sql.TOP_PRODUCTS_PER_CATEGORY_SQL,
     reports.product_abc_classes: reports_sql.PRODUCT_ABC_CLASSES_SQL,
     reports.supplier_scorecard: reports_sql.SUPPLIER_SCORECARD_SQL,
     reports.unsold_products: reports_sql.UNSOLD_PRODUCTS_SQL,
+    reports.product_return_rates: reports_sql.PRODUCT_RETURN_RATES_SQL,
     reports.sales_by_zip_and_gender: reports_sql.SALES_BY_ZIP_AND_GENDER_SQL,
     reports.customer_rfm: reports_sql.CUSTOMER_RFM_SQL,
     reports.cohort_retention: reports_sql.COHORT_RETENTION_SQL,
+    reports.revenue_by_buyer_standing: reports_sql.REVENUE_BY_BUYER_STANDING_SQL,
     reports.daily_login_activity: reports_sql.DAILY_LOGIN_ACTIVITY_SQL,
     reports.login_sessions: reports_sql.LOGIN_SESSIONS_SQL,
     reports.failed_login_streaks: reports_sql.FAILED_LOGIN_STREAKS_SQL,

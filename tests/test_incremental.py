@@ -6,10 +6,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 from tests.made_up import stored_rows
 from tests.plain_readers import rows_for
 from tillhouse.incremental import deliveries, orders, queries, sql
+from tillhouse.marts.sql import BEST_SELLERS_SQL
 from tillhouse.plans.builds import build_mart
 from tillhouse.sources.delivery import PackedDelivery, packed_delivery
 from tillhouse.storage.tables import scratch_warehouse
@@ -91,6 +92,17 @@ def test_product_changes(spark, medium_dir, delivered):
     assert_same_rows(queries.product_changes(spark, medium_dir), expected)
 
 
+def test_price_change_impact(spark, medium_dir):
+    units = {product: sold for product, _, sold in sql_rows(BEST_SELLERS_SQL, medium_dir) if sold}
+    expected = [
+        (product, old, new, units.get(product, 0), float(units.get(product, 0) * (new - old)))
+        for product, _, old, new in queries.product_changes(spark, medium_dir).collect()
+        if None not in (old, new) and old != new
+    ]
+    assert expected
+    assert_same_rows(queries.price_change_impact(spark, medium_dir), expected)
+
+
 def test_the_log_may_come_in_overlapping_batches_in_any_order(spark, awkward_dir):
     warehouse = scratch_warehouse(spark, awkward_dir)
     build_mart(warehouse, "finished_order_value")

@@ -70,6 +70,14 @@ def test_types_of_the_delivered_columns(spark, medium_dir, delivered):
     assert [found["json", name][0] for name in ("attempted_at", "login_successful")] == ["timestamp", "string"]
 
 
+def test_loading_without_a_schema_keeps_the_undeclared_columns(spark, medium_dir, delivered):
+    loaded = queries.ingest_customers_inferred(spark, medium_dir)
+    assert {("points", "bigint"), ("credit", "double"), ("newsletter", "boolean")} <= set(loaded.dtypes)
+    assert not loaded.dropna(subset=["points", "credit", "newsletter"]).isEmpty()
+    details = loaded.select("first_name", "last_name", "gender", "address")
+    assert_same_rows(details, [row[1:5] for row in rows_for(delivered, "customers")])
+
+
 def test_csv_types_look_at_every_value_of_every_file(files):
     contents = [",whole,real,flag,mixed,made_at,absent\n0,7.0,1,TRUE,1,5\n1,007,NA,false,true", "real\n.5\n", "unused\n"]
     assert_same_rows(

@@ -9,7 +9,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.made_up import write_shop
 from tillhouse.marts import queries
-from tillhouse.marts.sales import finished_order_value
+from tillhouse.marts.order_value import finished_order_value
 from tillhouse.plans.builds import refresh_marts
 from tillhouse.storage.tables import scratch_warehouse
 

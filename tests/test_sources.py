@@ -198,7 +198,7 @@ def test_workbook_cells(read, shared_strings):
         [0, "6.9900000000000002", 1.0, " <pen> & ink "],
         [],
         [None, "", None, ""],
-        [1, 2.675, "2", "N/A"],
+        [1, RawCell("><v>2.6749999999999998</v>"), "2", "N/A"],
         [2, "free", 2.5, rich_text],
         [None, 1e11, RawCell(' t="b"><v>1</v>'), RawCell(' t="e"><f>1/0</f><v>#DIV/0!</v>')],
         [None, None, None, None, "red"],
@@ -241,3 +241,11 @@ def test_a_folder_gives_the_same_rows_whatever_the_size_of_its_files(spark, tmp_
     assert_same_rows(data_rows(orders), [(1, 2, None, NOON), (None, 3, "", None), (None, None, "NA", None), (None,) * 4])
     assert_same_rows(file_log(orders).select("state", "row_count"), [("loaded", 1), ("loaded", 3), ("unreadable", 0)])
     assert_same_rows(data_rows(lines), [(1, None, None, 2, None)])
+
+
+def test_files_of_other_names_are_not_opened(spark, tmp_path, settings):
+    (tmp_path / "a.csv").write_text("id\n1\n")
+    (tmp_path / "backup.tar").write_bytes(bytes(5000))
+    # Opening a file above this size is an error.
+    settings({"spark.sql.sources.binaryFile.maxLength": 1000})
+    assert data_rows(FEEDS["customers"].records(FolderDelivery(spark, str(tmp_path)))).first().id == 1

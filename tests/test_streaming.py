@@ -80,7 +80,7 @@ def test_compacting_a_keyed_table_keeps_its_rows(warehouse, table, merge, expect
     for batch_id, rows in enumerate([[(1, 5), (2, 2)], [(1, 6), (3, 1)], [(1, None), (2, 7)]]):
         for _ in range(2):
             keyed.upsert(table("coupons", rows), batch_id)
-        assert_same_rows(keyed.keys_changed_in(batch_id), [row[:1] for row in rows])
+        assert_same_rows(keyed.touched_by(batch_id, "id").select("id"), [row[:1] for row in rows])
     assert_same_rows(keyed.read(), expected)
     assert warehouse["rates"].count() == 5
 

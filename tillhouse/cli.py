@@ -118,7 +118,10 @@ def _sql(options: Namespace) -> None:
 def _export(options: Namespace) -> None:
     """Export a table as CSV files or column-oriented JSON shards, and print their path."""
     rows = _warehouse(options)[options.table]
-    print(export_json_columns(rows, options.folder, options.table) if options.json else export_csv(rows, options.folder))
+    if options.json:
+        print(export_json_columns(rows, options.folder, options.table))
+    else:
+        print(export_csv(rows, options.folder))
 
 
 def _publish(options: Namespace) -> None:
@@ -144,11 +147,13 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__, parents=parents)
+        name = run.__name__.lstrip("_")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
         added.set_defaults(run=run)
         return added
 
-    command(_build, delivered).add_argument("--only", nargs="+", choices=ALL_TABLES, default=ALL_TABLES, metavar="TABLE")
+    build = command(_build, delivered)
+    build.add_argument("--only", nargs="+", choices=ALL_TABLES, default=ALL_TABLES, metavar="TABLE")
     command(_reload, delivered).add_argument("table", choices=FEEDS)
     command(_audit, delivered)
     command(_refresh, located).add_argument("refresh_id")
@@ -156,7 +161,7 @@ def _parser() -> ArgumentParser:
     stream = command(_stream, located)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("folders", nargs="+")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up once")
+    stream.add_argument("--every", help="an interval such as '1 minute'; without it, catch up once and stop")
     command(_list)
     command(_query, located).add_argument("name", choices=named_queries(), metavar="name")
     sql = command(_sql, located)

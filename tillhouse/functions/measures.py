@@ -17,3 +17,9 @@ def money_total(values: Column | str) -> Column:
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double, null if ``whole`` is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def wilson_lower_bound(hits: Column, trials: Column, z: float = 1.96) -> Column:
+    """The lower end of the Wilson score interval for the rate ``hits / trials``; by default the 95% interval."""
+    spread = z * F.sqrt(hits * (1 - hits / trials) + z * z / 4)
+    return F.greatest((hits + z * z / 2 - spread) / (trials + z * z), F.lit(0.0))

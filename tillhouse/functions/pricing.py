@@ -17,10 +17,6 @@ def is_honoured(coupon_id: Column, honoured: tuple[int, int] = HONOURED_COUPONS)
     return coupon_id.isNotNull() & coupon_id.between(*honoured)
 
 
-def line_total(amount: Column, price: Column) -> Column:
-    return amount * price
-
-
 def coupon_discount(
     total: Column, coupon_id: Column, percent: Column, honoured: tuple[int, int] = HONOURED_COUPONS
 ) -> Column:

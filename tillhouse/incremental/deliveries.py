@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.ingest.feeds import FEEDS
 from tillhouse.ingest.loading import log_table, warn_of_unreadable_files
-from tillhouse.operators.grouping import having, latest_rows
-from tillhouse.operators.joins import anti_join, null_safe_join, replace_keys
+from tillhouse.marts.sales import finished_lines
+from tillhouse.operators.grouping import group_totals, having, latest_rows
+from tillhouse.operators.joins import anti_join, left_join_zeros, null_safe_join, replace_keys
 from tillhouse.sources.delivery import Delivery
 from tillhouse.sources.records import data_rows, file_log
 from tillhouse.storage.scratch import materialize
@@ -38,14 +39,15 @@ def append_login_attempts(warehouse: Warehouse, delivery: Delivery) -> DataFrame
     their rows are in, so a run that stops in between is simply repeated.
     """
     feed, log = FEEDS["login_attempts"], log_table("login_attempts")
-    files = delivery.files(feed.patterns, as_text=True)
+    files = feed.files(delivery)
     if log in warehouse:
         files = anti_join(files, warehouse[log], ["file_name", "modified_at"])
     records = materialize(feed.file_format.read(files, feed.schema))
     delivered, columns = data_rows(records).distinct(), feed.schema.names
     # Narrowing the table down first lets a small delivery be broadcast, so that the history is scanned, not shuffled.
     held = null_safe_join(warehouse[feed.table].select(*columns), delivered, columns, "left_semi").distinct()
-    warehouse.append(feed.table, null_safe_join(delivered, held, columns, "left_anti").withColumn("is_new", F.lit(True)))
+    new = null_safe_join(delivered, held, columns, "left_anti")
+    warehouse.append(feed.table, new.withColumn("is_new", F.lit(True)))
     warn_of_unreadable_files(feed.table, warehouse.append(log, file_log(records)))
     return warehouse[feed.table].fillna({"is_new": False})
 
@@ -56,13 +58,18 @@ def address_history(delivery: Delivery) -> DataFrame:
     A record is dated by its file. Records are first cut to one per customer and moment of delivery, so that
     however often a customer is repeated, the windows see one row per delivery at most.
     """
-    delivered = data_rows(FEEDS["customers"].records(delivery), *_DELIVERY_ORDER).select(
-        F.col("id").alias("customer_id"), F.col("modified_at").alias("valid_from"), "address", "zip_code", "file_name", "record_no"
+    delivered = data_rows(FEEDS["customers"].records(delivery), *_DELIVERY_ORDER)
+    homes = delivered.select(F.col("id").alias("customer_id"), "address", "zip_code", *_DELIVERY_ORDER)
+    homes = latest_rows(homes, ["customer_id", "modified_at"], ["file_name", "record_no"])
+    in_time, home = Window.partitionBy("customer_id").orderBy("modified_at"), F.struct("address", "zip_code")
+    moves = homes.withColumn("moved", ~home.eqNullSafe(F.lag(home).over(in_time))).where("moved")
+    return moves.select(
+        "customer_id",
+        F.col("modified_at").alias("valid_from"),
+        F.lead("modified_at").over(in_time).alias("valid_to"),
+        "address",
+        "zip_code",
     )
-    states = latest_rows(delivered, ["customer_id", "valid_from"], ["file_name", "record_no"])
-    in_time, home = Window.partitionBy("customer_id").orderBy("valid_from"), F.struct("address", "zip_code")
-    moves = states.withColumn("moved", ~home.eqNullSafe(F.lag(home).over(in_time))).where("moved")
-    return moves.select("customer_id", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "address", "zip_code")
 
 
 def catalogue_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -83,3 +90,15 @@ def catalogue_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         F.max(F.when(F.col("in_new"), F.col("price"))).alias("new_price"),
     )
     return having(products, "change")
+
+
+def price_change_impact(changes: DataFrame, order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """For each repriced product in ``catalogue_changes``, how much more its past sales would have been worth.
+
+    ``units`` counts each line of a finished order once, and ``value_change`` is before coupons. A mistyped price
+    stands out here before the catalogue is replaced.
+    """
+    repriced = changes.where(F.col("old_price") != F.col("new_price")).drop("change")
+    sold = group_totals(finished_lines(order_items, orders), "product_id", units="amount")
+    value_change = F.col("units") * (F.col("new_price") - F.col("old_price"))
+    return left_join_zeros(repriced, sold, "product_id").withColumn("value_change", value_change.cast("double"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.marts.order_value import finished_order_value
 from tillhouse.marts.products import with_product_names
-from tillhouse.marts.sales import finished_order_value, finished_orders, is_finished
+from tillhouse.marts.sales import finished_orders, is_finished
 from tillhouse.operators.grouping import group_totals, having, latest_rows, stack
 from tillhouse.operators.joins import left_join_zeros, replace_keys, semi_join
 from tillhouse.storage.scratch import materialize
@@ -106,4 +107,5 @@ def _apply_ledger(warehouse: Warehouse) -> DataFrame:
     if UNITS_TABLE in warehouse:
         changes = changes.unionByName(warehouse[UNITS_TABLE])
     totals = group_totals(changes, "product_id", units="units", amounts="amounts", lines="lines")
-    return warehouse.replace(UNITS_TABLE, totals.where(F.col("lines") > 0), batch=warehouse.notes(LEDGER_TABLE)["batch"])
+    sold = totals.where(F.col("lines") > 0)
+    return warehouse.replace(UNITS_TABLE, sold, batch=warehouse.notes(LEDGER_TABLE)["batch"])

@@ -33,6 +33,13 @@ def product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.catalogue_changes(Tables(spark, data_dir)["products"], delivered)
 
 
+def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each new price in the delivered catalogue would have meant for the value of past sales."""
+    tables = Tables(spark, data_dir)
+    changes = product_changes(spark, data_dir)
+    return deliveries.price_change_impact(changes, tables["order_items"], tables["shop_orders"])
+
+
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders with the change log applied."""
     warehouse = scratch_warehouse(spark, data_dir)

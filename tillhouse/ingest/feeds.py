@@ -14,15 +14,16 @@ from tillhouse.sources.workbooks import workbook_patterns
 
 @dataclass(frozen=True)
 class Feed:
-    """The files of one source table: their names and their format."""
+    """The files of one source table: their names, their format and the columns to take from them."""
 
     table: str
     patterns: tuple[str, ...]
     file_format: FileFormat
+    schema: StructType
 
-    @property
-    def schema(self) -> StructType:
-        return SOURCE_SCHEMAS[self.table]
+    def files(self, delivery: Delivery) -> DataFrame:
+        """The feed's whole files in ``delivery``."""
+        return delivery.files(self.patterns, self.file_format.is_text)
 
     def records(self, delivery: Delivery) -> DataFrame:
         """The feed's records in ``delivery``, in the shape that ``tillhouse.sources.records`` describes."""
@@ -30,16 +31,16 @@ class Feed:
 
 
 FEEDS = {
-    feed.table: feed
-    for feed in (
-        Feed("customers", ("*.csv",), CSV),
-        Feed("login_attempts", ("login_attempts_*.json",), JSON),
-        Feed("coupons", ("coupons.json",), JSON),
-        Feed("shop_orders", ("order-*.parquet",), PARQUET),
-        Feed("order_items", ("order_item-*.avro",), AVRO),
-        Feed("products", workbook_patterns("product-*"), WORKBOOK),
-        Feed("product_categories", workbook_patterns("product_category"), WORKBOOK),
-        Feed("suppliers", workbook_patterns("supplier-*"), WORKBOOK),
+    table: Feed(table, patterns, file_format, SOURCE_SCHEMAS[table])
+    for table, patterns, file_format in (
+        ("customers", ("*.csv",), CSV),
+        ("login_attempts", ("login_attempts_*.json",), JSON),
+        ("coupons", ("coupons.json",), JSON),
+        ("shop_orders", ("order-*.parquet",), PARQUET),
+        ("order_items", ("order_item-*.avro",), AVRO),
+        ("products", workbook_patterns("product-*"), WORKBOOK),
+        ("product_categories", workbook_patterns("product_category"), WORKBOOK),
+        ("suppliers", workbook_patterns("supplier-*"), WORKBOOK),
     )
 }
 

@@ -1,11 +1,13 @@
 """The loaders, run on the delivery packed in a data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.ingest.feeds import FEEDS
-from tillhouse.ingest.inference import infer_types
+from tillhouse.ingest.inference import infer_schema, infer_types
 from tillhouse.ingest.loading import audit_files, load
+from tillhouse.operators.grouping import stack_labelled
 from tillhouse.sources.csv_files import csv_cells
 from tillhouse.sources.delivery import packed_delivery
 from tillhouse.sources.json_files import json_cells
@@ -60,9 +62,16 @@ def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every column in the delivered customer CSV files and login JSON shards."""
     delivery = packed_delivery(spark, data_dir)
-    in_csv = infer_types(csv_cells(delivery.files(FEEDS["customers"].patterns, as_text=True)))
-    in_json = infer_types(json_cells(delivery.files(FEEDS["login_attempts"].patterns, as_text=True)), times_by_name=True)
-    return in_csv.select(F.lit("csv").alias("source"), "*").union(in_json.select(F.lit("json"), "*"))
+    csv_types = infer_types(csv_cells(FEEDS["customers"].files(delivery)))
+    json_types = infer_types(json_cells(FEEDS["login_attempts"].files(delivery)), times_by_name=True)
+    return stack_labelled({"csv": csv_types, "json": json_types}, "source")
+
+
+def ingest_customers_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered CSV files without a declared schema: every named column, under its inferred type."""
+    delivery, feed = packed_delivery(spark, data_dir), FEEDS["customers"]
+    inferred = replace(feed, table="customers_inferred", schema=infer_schema(csv_cells(feed.files(delivery))))
+    return load(inferred if inferred.schema.names else feed, delivery, scratch_warehouse(spark))
 
 
 def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -7,8 +7,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillhouse.marts.customers import best_customers, customer_login_count, successful_logins
+from tillhouse.marts.order_value import finished_order_value
 from tillhouse.marts.products import best_sellers, best_suppliers
-from tillhouse.marts.sales import finished_order_value, finished_orders
+from tillhouse.marts.sales import finished_orders
 from tillhouse.storage.warehouse import Warehouse
 
 

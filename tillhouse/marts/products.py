@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.marts.sales import catalogue
 from tillhouse.operators.grouping import group_totals, most_common
 from tillhouse.operators.joins import left_join_zeros, lookup, semi_join
 
 
 def with_product_names(units: DataFrame, products: DataFrame) -> DataFrame:
     """One row per products row that has a ``product_purchased``. An id on several rows gives each the full sum."""
-    names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    names = catalogue(products).select("product_id", "product_name")
     return lookup(names, units.select("product_id", "product_purchased"), "product_id")
 
 
@@ -28,10 +29,11 @@ def best_suppliers(suppliers: DataFrame, products: DataFrame, categories: DataFr
     Ties go to the lowest category id. Suppliers without a categorised product are absent, even with sales,
     whereas the others' uncategorised products do count towards their units.
     """
-    listed = products.select(F.col("id").alias("product_id"), "supplier_id", "category_id")
+    listed = catalogue(products).select("product_id", "supplier_id", "category_id")
     named = categories.select(F.col("id").alias("category_id"), F.col("name").alias("forte"))
     fortes = most_common(listed.join(named, "category_id"), "supplier_id", ["category_id", "forte"]).drop("category_id")
-    units = group_totals(listed.join(sellers, "product_id"), "supplier_id", total_product_purchased="product_purchased")
+    sold = lookup(listed, group_totals(sellers, "product_id", units="product_purchased"), "product_id")
+    units = group_totals(sold, "supplier_id", total_product_purchased="units")
     details = suppliers.select(
         F.col("id").alias("supplier_id"),
         F.col("name").alias("supplier_name"),

@@ -1,14 +1,18 @@
-"""Finished orders, their priced lines and their value."""
+"""What was sold: finished orders, and their lines with prices.
 
+A sale line is an order line joined to a finished row of its order and to a catalogue row of its product. Null keys
+never match, and repeated rows and keys multiply. Whatever only adds sale lines up does not need those copies as
+rows: values are proportional to amounts and prices, so repeats are counted first and applied as weights.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import total
-from tillhouse.functions.pricing import HONOURED_COUPONS, coupon_discount, is_honoured, line_total
-from tillhouse.functions.text import item_label
-from tillhouse.operators.grouping import group_sizes
+from tillhouse.functions.pricing import HONOURED_COUPONS, coupon_discount, is_honoured
+from tillhouse.functions.times import month_of
 from tillhouse.operators.joins import lookup, semi_join
 from tillhouse.storage.warehouse import TableSource
 
@@ -23,51 +27,63 @@ def is_finished() -> Column:
 
 def finished_orders(orders: DataFrame) -> DataFrame:
     """The finished orders with all their columns; repeats and null ids stay."""
-    return orders.where(F.col("status") == FINISHED)
+    return orders.where(is_finished())
 
 
-def finished_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The lines whose order has a finished row. A repeated order does not multiply them."""
-    return semi_join(order_items, finished_orders(orders).select(F.col("id").alias("order_id")), "order_id")
+def finished_order_ids(orders: DataFrame) -> DataFrame:
+    """The ``order_id`` of every finished row."""
+    return finished_orders(orders).select(F.col("id").alias("order_id"))
 
 
-def with_finished_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each line once per finished row of its order, with that row's ``customer_id`` and ``order_date``."""
-    return lines.join(_placed(orders), "order_id")
+def finished_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines whose order has a finished row, each once however often the order is repeated."""
+    return semi_join(order_items, finished_order_ids(orders), "order_id")
 
 
-def with_product(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Each line once per catalogue row of its product, with that row's name, price, supplier and category."""
-    catalogue = products.select(
-        F.col("id").alias("product_id"), F.col("name").alias("product_name"), "price", "supplier_id", "category_id"
-    )
-    return lines.join(catalogue, "product_id")
+def catalogue(products: DataFrame) -> DataFrame:
+    """The products under the column names that they have beside an order line."""
+    return products.withColumnsRenamed({"id": "product_id", "name": "product_name"})
 
 
-def price_lines(
-    lines: DataFrame, products: DataFrame, coupons: DataFrame, honoured: tuple[int, int] = HONOURED_COUPONS
-) -> DataFrame:
-    """Join lines to their products and add the exact ``total_value``, ``discount`` and ``final_value``.
+def with_values(lines: DataFrame, coupons: DataFrame, honoured: tuple[int, int] = HONOURED_COUPONS) -> DataFrame:
+    """Add the exact ``total_value``, ``discount`` and ``final_value`` to lines that have a ``price``.
 
     A value is null if something it needs is missing, such as the price or an honoured coupon's percentage.
     """
     rates = coupons.where(is_honoured(F.col("id"), honoured)).select(F.col("id").alias("coupon_id"), "discount_percent")
     discount = coupon_discount(F.col("total_value"), F.col("coupon_id"), F.col("discount_percent"), honoured)
     return (
-        with_product(lines, products)
-        .join(rates, "coupon_id", "left")
-        .withColumn("total_value", line_total(F.col("amount"), F.col("price")))
+        lines.join(rates, "coupon_id", "left")
+        .withColumn("total_value", F.col("amount") * F.col("price"))
         .withColumn("discount", discount)
         .withColumn("final_value", F.col("total_value") - F.col("discount"))
     )
 
 
-class Sales(NamedTuple):
-    """The four tables that say what was sold and for how much.
+def weigh_by_order(order_items: DataFrame, orders: DataFrame, *details: str) -> DataFrame:
+    """The lines of finished orders with those orders' ``details``: ``customer_id``, ``order_date``, ``order_month``.
+
+    A row stands for ``line_count`` lines, one per finished row with these details, and holds their whole ``amount``.
+    """
+    placed = _placed(orders).groupBy("order_id", *details).agg(F.count("*").alias("line_count"))
+    return lookup(order_items, placed, "order_id").withColumn("amount", F.col("amount") * F.col("line_count"))
+
+
+def weigh_by_product(lines: DataFrame, products: DataFrame, *details: str) -> DataFrame:
+    """The lines of catalogued products with those products' ``details``: ``supplier_id``, ``category_id``.
 
-    A sale line is an order line joined to a finished row of its order and to a catalogue row of its product.
-    Null keys never match, and repeated rows and keys multiply.
+    A row covers all catalogue rows with these details. ``line_count`` and ``units`` count each of them, and
+    ``price`` is the sum of theirs.
     """
+    listed = catalogue(products).groupBy("product_id", *details)
+    listed = listed.agg(F.count("*").alias("listings"), F.sum("price").alias("price"))
+    line_count = F.col("line_count") if "line_count" in lines.columns else F.lit(1)
+    weighted = {"line_count": line_count * F.col("listings"), "units": F.col("amount") * F.col("listings")}
+    return lookup(lines, listed, "product_id").withColumns(weighted).drop("listings")
+
+
+class Sales(NamedTuple):
+    """The four tables that say what was sold and for how much."""
 
     order_items: DataFrame
     orders: DataFrame
@@ -79,66 +95,37 @@ class Sales(NamedTuple):
         return cls(tables["order_items"], tables["shop_orders"], tables["products"], tables["coupons"])
 
     def lines(self) -> DataFrame:
-        """The priced sale lines."""
-        return price_lines(with_finished_order(self.order_items, self.orders), self.products, self.coupons)
+        """One row per sale line, with the details of its order and its product and with its values."""
+        joined = self.order_items.join(_placed(self.orders), "order_id").join(catalogue(self.products), "product_id")
+        return with_values(joined, self.coupons)
 
-    def by_order(self, *by: str) -> DataFrame:
-        """The priced sale lines added up per finished order row and ``by``, with a ``line_count``.
+    def weighted(self, order_details: Sequence[str] = (), product_details: Sequence[str] = ()) -> DataFrame:
+        """The sale lines with the given details and their values, repeats folded into ``line_count`` and ``units``."""
+        lines = weigh_by_order(self.order_items, self.orders, *order_details)
+        return with_values(weigh_by_product(lines, self.products, *product_details), self.coupons)
 
-        An order's lines lie together, so most are combined before the shuffle, and a huge order is one row in the join.
-        """
-        sums = (F.sum(name).alias(name) for name in ("amount", *VALUE_COLUMNS))
-        priced = price_lines(self.order_items, self.products, self.coupons)
-        totals = priced.groupBy("order_id", *by).agg(F.count("*").alias("line_count"), *sums)
-        return lookup(_placed(self.orders), totals, "order_id")
+    def by_order(self, *by: str) -> DataFrame:
+        """The sale lines added up per finished order row and ``by``. Even a huge order is one row in the join."""
+        priced = with_values(weigh_by_product(self.order_items, self.products), self.coupons)
+        sums = (F.sum(name).alias(name) for name in ("line_count", "units", *VALUE_COLUMNS))
+        return lookup(_placed(self.orders), priced.groupBy("order_id", *by).agg(*sums), "order_id")
 
-    def lots(self, *by: Column) -> DataFrame:
-        """The priced sale lines added up per product row, coupon and ``by``, with a ``line_count``.
+    def by_product(self, order_details: Sequence[str] = (), product_details: Sequence[str] = ()) -> DataFrame:
+        """The sale lines added up per product, coupon and the given details.
 
-        Values are proportional to amounts, so adding up first is exact. It spares the decimal arithmetic per line,
-        and a best seller reaches the product join as a few rows.
+        Adding up before pricing spares the decimal arithmetic per line, and a best seller reaches the product join
+        as a few rows.
         """
-        lots = with_finished_order(self.order_items, self.orders).groupBy("product_id", "coupon_id", *by)
-        totals = lots.agg(F.sum("amount").alias("amount"), F.count("*").alias("line_count"))
-        return price_lines(totals, self.products, self.coupons)
-
-
-def finished_order_value(
-    order_items: DataFrame,
-    finished: DataFrame,
-    products: DataFrame,
-    coupons: DataFrame,
-    honoured: tuple[int, int] = HONOURED_COUPONS,
-) -> DataFrame:
-    """One row per finished order with a catalogued line: its product list, total, discount and final value.
-
-    Each value sums its own non-null line values. A line whose honoured coupon is unknown therefore counts in the
-    total but not in the final value. An order on several finished rows counts its lines that many times.
-
-    Lines and orders are each reduced to one row per order before they meet, so the join has no hot key. The
-    product list is a single text, which makes it the one thing that grows with the size of an order.
-    """
-    label = item_label(F.col("product_name"), F.col("amount"))
-    entry = F.when(label.isNotNull(), F.struct(F.isnull("line_no"), "line_no", label.alias("label")))
-    per_order = (
-        price_lines(order_items, products, coupons, honoured)
-        .groupBy("order_id")
-        .agg(
-            F.sort_array(F.collect_list(entry)).getField("label").alias("labels"),
-            *(total(name).alias(name) for name in VALUE_COLUMNS),
-        )
-    )
-    order_rows = group_sizes(finished.select(F.col("id").alias("order_id")), "order_id", "copies")
-    copies = F.col("copies").cast("int")
-    repeated = F.flatten(F.transform("labels", lambda text: F.array_repeat(text, copies)))
-    labels = F.when(copies == 1, F.col("labels")).otherwise(repeated)
-    return per_order.join(order_rows, "order_id").select(
-        "order_id",
-        F.when(F.size("labels") > 0, F.array_join(labels, ", ")).alias("products_ordered"),
-        *((F.col(name) * copies).cast("double").alias(name) for name in VALUE_COLUMNS),
-    )
+        lots = weigh_by_order(self.order_items, self.orders, *order_details)
+        lots = lots.groupBy("product_id", "coupon_id", *order_details)
+        lots = lots.agg(F.sum("amount").alias("amount"), F.sum("line_count").alias("line_count"))
+        return with_values(weigh_by_product(lots, self.products, *product_details), self.coupons)
 
 
 def _placed(orders: DataFrame) -> DataFrame:
-    order_date = F.to_date("created_at").alias("order_date")
-    return finished_orders(orders).select(F.col("id").alias("order_id"), "customer_id", order_date)
+    return finished_orders(orders).select(
+        F.col("id").alias("order_id"),
+        "customer_id",
+        F.to_date("created_at").alias("order_date"),
+        month_of("created_at").alias("order_month"),
+    )

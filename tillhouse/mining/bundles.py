@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
-from tillhouse.marts.sales import finished_lines
+from tillhouse.marts.sales import finished_order_ids
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.joins import lookup, semi_join
@@ -16,7 +16,7 @@ from tillhouse.storage.scratch import materialize
 
 def order_baskets(order_items: DataFrame, orders: DataFrame) -> Baskets:
     """The distinct products, catalogued or not, of each finished order."""
-    return Baskets.of(finished_lines(order_items, orders), "order_id", "product_id")
+    return Baskets.of(order_items, "order_id", "product_id", among=finished_order_ids(orders))
 
 
 def bought_together(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
@@ -27,7 +27,8 @@ def bought_together(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """
     pairs = baskets.pair_counts(min_baskets).toDF("product_a", "product_b", "baskets")
     singles = materialize(baskets.item_counts())
-    pairs = pairs.join(singles.toDF("product_a", "with_a"), "product_a").join(singles.toDF("product_b", "with_b"), "product_b")
+    for side in ("a", "b"):
+        pairs = pairs.join(singles.toDF(f"product_{side}", f"with_{side}"), f"product_{side}")
     shared, with_a, with_b = (F.col(name).cast("double") for name in ("baskets", "with_a", "with_b"))
     return pairs.select(
         "product_a",
@@ -42,8 +43,8 @@ def bought_together(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
 def frequent_sets(baskets: Baskets, min_baskets: int = 10, min_share: float = 0.0005) -> DataFrame:
     """All sets of two or more products that lie in at least ``min_baskets`` and ``min_share`` of the baskets.
 
-    Sets grow by one product per step. A set carries, for each basket that holds it, only the ``tail`` of higher
-    products that could still extend it, and equal tails are merged. No task ever holds all the baskets of a set.
+    Sets grow by one product per step. A set, the ``stem``, carries for each basket that holds it only the ``tail``
+    of higher products that could still extend it, and equal tails are merged. No task holds all of a set's baskets.
     """
     needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * baskets.count()))
     pairs = materialize(baskets.pair_counts(needed))
@@ -55,9 +56,8 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 10, min_share: float = 0.
         counted = extended.groupBy("stem", "item").agg(F.sum("baskets").alias("baskets"))
         levels.append(materialize(counted.where(F.col("baskets") >= needed)))
     products = F.array_append("stem", F.col("item"))
-    return stack(levels).select(
-        F.array_join(products.cast("array<string>"), ",").alias("product_ids"), F.size(products).alias("set_size"), "baskets"
-    )
+    listing = F.array_join(products.cast("array<string>"), ",")
+    return stack(levels).select(listing.alias("product_ids"), F.size(products).alias("set_size"), "baskets")
 
 
 def _whole_baskets(baskets: Baskets, frequent_pairs: DataFrame) -> DataFrame:
@@ -67,11 +67,12 @@ def _whole_baskets(baskets: Baskets, frequent_pairs: DataFrame) -> DataFrame:
     size divided by the required share.
     """
     contents = baskets.ordinary
-    if baskets.oversized:
+    if baskets.oversized is not None:
         frequent = frequent_pairs.select(F.explode(F.array("item", "partner")).alias("item"))
         kept = semi_join(baskets.oversized, frequent, "item")
         contents = contents.union(kept.groupBy("basket").agg(F.sort_array(F.collect_list("item"))))
-    return contents.select(F.slice("items", 1, 0).alias("stem"), F.col("items").alias("tail"), F.lit(1).alias("baskets"))
+    no_products = F.slice("items", 1, 0)
+    return contents.select(no_products.alias("stem"), F.col("items").alias("tail"), F.lit(1).alias("baskets"))
 
 
 def _advance(tails: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
 from tillhouse.operators.baskets import Baskets, both_ways
-from tillhouse.operators.grouping import stack
+from tillhouse.operators.grouping import group_totals, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
@@ -19,7 +19,7 @@ def centrality(baskets: Baskets, iterations: int = 10, damping: float = 0.85) ->
     An oversized basket is not turned into links. What its members pass on is added up once, and each receives that
     sum less its own part, which is the same thing at linear cost.
     """
-    links = both_ways(materialize(baskets.ordinary_pairs()))
+    links = _stored_links(baskets.ordinary_pairs())
     strengths = baskets.members().groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"))
     products = materialize(baskets.partner_counts(links).join(strengths, "item"))
     even = 1 / max(products.count(), 1)
@@ -28,7 +28,12 @@ def centrality(baskets: Baskets, iterations: int = 10, damping: float = 0.85) ->
         received = _receive(baskets, links, scores.select("item", (F.col("score") / F.col("strength")).alias("share")))
         score = (1 - damping) * even + damping * F.sum("received")
         scores = materialize(received.groupBy("item").agg(F.sum("weight").alias("strength"), score.alias("score")))
-    return products.join(scores, "item").select(F.col("item").alias("product_id"), F.col("partners").alias("neighbours"), "score")
+    return products.join(scores, "item").select("item", "partners", "score").toDF("product_id", "neighbours", "score")
+
+
+def _stored_links(pairs: DataFrame) -> DataFrame:
+    """Both directions of each pair, sorted so that every iteration adds up an item's links before it shuffles."""
+    return materialize(both_ways(pairs).orderBy("item", "partner"))
 
 
 def _receive(baskets: Baskets, links: DataFrame, shares: DataFrame) -> DataFrame:
@@ -36,11 +41,11 @@ def _receive(baskets: Baskets, links: DataFrame, shares: DataFrame) -> DataFrame
     direct = links.join(shares.withColumnRenamed("item", "partner"), "partner").select(
         "item", F.col("baskets").alias("weight"), (F.col("baskets") * F.col("share")).alias("received")
     )
-    if not baskets.oversized:
+    if baskets.oversized is None:
         return direct
     members = baskets.oversized.join(shares, "item")
-    pools = members.groupBy("basket").agg(F.sum("share").alias("pool"))
-    return direct.union(lookup(members, pools, "basket").select("item", F.col("size") - 1, F.col("pool") - F.col("share")))
+    pooled = lookup(members, group_totals(members, "basket", pool="share"), "basket")
+    return direct.union(pooled.select("item", F.col("size") - 1, F.col("pool") - F.col("share")))
 
 
 def communities(baskets: Baskets, iterations: int = 8) -> DataFrame:
@@ -49,8 +54,8 @@ def communities(baskets: Baskets, iterations: int = 8) -> DataFrame:
     All products start alone. In each iteration most of them move to the neighbouring community to which they are
     linked most in excess of chance (Barber and Clark, 2009), so best sellers cannot pull everything into one.
     """
-    links = both_ways(materialize(_sparse_links(baskets)))
-    nodes = materialize(links.groupBy("item").agg(F.sum("baskets").alias("strength")))
+    links = _stored_links(_sparse_links(baskets))
+    nodes = materialize(group_totals(links, "item", strength="baskets"))
     (total_strength,) = nodes.agg(F.sum("strength")).first()
     nodes = nodes.withColumn("community", F.col("item"))
     for iteration in range(iterations if total_strength else 0):
@@ -62,7 +67,9 @@ def communities(baskets: Baskets, iterations: int = 8) -> DataFrame:
 def _sparse_links(baskets: Baskets) -> DataFrame:
     """Pairs from the ordinary baskets. An oversized one becomes a node of its own, linked once to each member."""
     pairs = baskets.ordinary_pairs()
-    return pairs.union(baskets.oversized.select("item", F.xxhash64("basket"), F.lit(1))) if baskets.oversized else pairs
+    if baskets.oversized is None:
+        return pairs
+    return pairs.union(baskets.oversized.select("item", F.xxhash64("basket"), F.lit(1)))
 
 
 def _move(nodes: DataFrame, links: DataFrame, total_strength: int, iteration: int) -> DataFrame:

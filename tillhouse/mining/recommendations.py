@@ -5,15 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.marts.sales import with_finished_order
+from tillhouse.marts.sales import weigh_by_order
 from tillhouse.operators.baskets import Baskets, both_ways
-from tillhouse.operators.grouping import group_sizes, having
+from tillhouse.operators.grouping import group_sizes, having, stack
 from tillhouse.operators.joins import left_join_zeros, lookup
 from tillhouse.operators.ordering import number_rows, top_per_group
 from tillhouse.storage.scratch import materialize
 
 # Baskets added to every confidence's denominator, so that a rule seen twice out of twice is not taken as certain.
 _DOUBT = 20
+_PURCHASE = ["customer_id", "product_id"]
 
 
 def recommend(order_items: DataFrame, orders: DataFrame, before: date, per_customer: int = 10) -> DataFrame:
@@ -22,21 +23,20 @@ def recommend(order_items: DataFrame, orders: DataFrame, before: date, per_custo
     A product's ``score`` adds up the confidences of the rules that lead to it from the customer's purchases.
     Where rules suggest too few, the products with most buyers fill up the list with a score of 0.
     """
-    lines = having(with_finished_order(order_items, orders), "customer_id", "product_id")
-    lines = materialize(lines.where(F.col("order_date") < before).select("order_id", "customer_id", "product_id"))
-    owned = materialize(lines.select("customer_id", "product_id").distinct())
+    earlier = weigh_by_order(order_items, orders.where(F.to_date("created_at") < before), "customer_id")
+    lines = materialize(having(earlier, *_PURCHASE).select("order_id", *_PURCHASE))
     rules = materialize(association_rules(Baskets.of(lines, "order_id", "product_id")))
+    # Sorting brings a customer's suggestions together, so that most are added up before they are shuffled.
+    owned = materialize(lines.select(*_PURCHASE).distinct().orderBy(*_PURCHASE))
 
-    suggested = owned.toDF("customer_id", "item").join(rules, "item")
-    scored = suggested.groupBy("customer_id", F.col("partner").alias("product_id")).agg(F.sum("confidence").alias("score"))
     best_first = [F.desc("score"), F.asc("product_id")]
-    chosen = materialize(top_per_group(scored.join(owned, owned.columns, "left_anti"), "customer_id", best_first, per_customer))
+    chosen = materialize(top_per_group(_suggestions(owned, rules), "customer_id", best_first, per_customer))
     filled = chosen.unionByName(_popular_extras(owned, chosen, per_customer).withColumn("score", F.lit(0)))
     return filled.select("customer_id", "rank", "product_id", F.col("score").cast("double"))
 
 
 def association_rules(baskets: Baskets, min_baskets: int = 2, min_confidence: float = 0.02) -> DataFrame:
-    """Rules "who buys ``item`` also buys ``partner``", each with its ``confidence``.
+    """All rules "who buys ``item`` also buys ``partner``" with enough support and ``confidence``.
 
     An item's confidences add up to less than the mean size of its baskets, so even a best seller has few rules.
     They are decimals, which add up to the same score in any order.
@@ -47,15 +47,32 @@ def association_rules(baskets: Baskets, min_baskets: int = 2, min_confidence: fl
     return rules.select("item", "partner", confidence.alias("confidence")).where(F.col("confidence") >= min_confidence)
 
 
+def _suggestions(owned: DataFrame, rules: DataFrame) -> DataFrame:
+    """The score of every suggested product that the customer lacks. An owned one shows by its row without a rule."""
+    suggested = owned.toDF("customer_id", "item").join(rules.withColumnRenamed("partner", "product_id"), "item")
+    return (
+        stack([owned, suggested])
+        .groupBy(*_PURCHASE)
+        .agg(F.sum("confidence").alias("score"), F.max(F.isnull("confidence")).alias("is_owned"))
+        .where(~F.col("is_owned"))
+        .drop("is_owned")
+    )
+
+
 def _popular_extras(owned: DataFrame, chosen: DataFrame, per_customer: int) -> DataFrame:
     """The most bought products that are new to each customer with a short list, ranked after that list.
 
     Someone who owns n products is sure to find enough among the first ``n + per_customer``.
     """
     chart = number_rows(group_sizes(owned, "product_id", "buyers"), [F.desc("buyers"), F.asc("product_id")], "place")
-    customers = left_join_zeros(group_sizes(owned, "customer_id", "owns"), group_sizes(chosen, "customer_id", "has"), "customer_id")
-    places = F.explode(F.sequence(F.lit(1), F.col("owns") + per_customer))
-    offers = customers.where(F.col("has") < per_customer).withColumn("place", places).join(chart, "place")
-    new = offers.join(owned.union(chosen.select(*owned.columns)), owned.columns, "left_anti")
-    ranked = top_per_group(new, "customer_id", [F.col("place")], per_customer).withColumn("rank", F.col("rank") + F.col("has").cast("int"))
-    return ranked.where(F.col("rank") <= per_customer).select("customer_id", "product_id", "rank")
+    owns, listed = group_sizes(owned, "customer_id", "owns"), group_sizes(chosen, "customer_id", "listed")
+    offers = (
+        left_join_zeros(owns, listed, "customer_id")
+        .where(F.col("listed") < per_customer)
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owns") + per_customer)))
+        .join(chart, "place")
+        .join(owned.union(chosen.select(*_PURCHASE)), _PURCHASE, "left_anti")
+    )
+    extras = top_per_group(offers, "customer_id", [F.col("place")], per_customer)
+    extras = extras.select(*_PURCHASE, (F.col("listed") + F.col("rank")).cast("int").alias("rank"))
+    return extras.where(F.col("rank") <= per_customer)

@@ -12,7 +12,7 @@ from tillhouse.storage.scratch import materialize
 
 SIGNALS = ("attempts", "peak_hour_attempts", "peak_hour_failures", "suspect_hours", "orders", "suspect_orders")
 
-# An hour is suspect if a successful login comes after at least this many failures within it.
+# An hour is suspect if it has at least this many failures and a success after the last of them.
 _GUESSES = 5
 # Keeps a signal that is the same for nearly everyone from turning a small difference into a huge score.
 _LEAST_SPREAD = 0.25
@@ -26,15 +26,11 @@ def account_behaviour(attempts: DataFrame, orders: DataFrame) -> DataFrame:
     Sheer volume marks a robot. A burst of failures with a success in the same hour, and orders in such an hour,
     mark a takeover. Rows without a time count towards the totals only.
     """
-    events = stack(
-        [
-            attempts.select("customer_id", F.col("attempted_at").alias("time"), "login_successful", F.lit(True).alias("is_attempt")),
-            orders.select("customer_id", F.col("created_at").alias("time"), F.lit(False).alias("is_attempt")),
-        ]
-    )
+    tried = attempts.withColumns({"time": F.col("attempted_at"), "is_attempt": F.lit(True)})
+    placed = orders.withColumns({"time": F.col("created_at"), "is_attempt": F.lit(False)})
     succeeded = F.col("login_successful")
     hours = (
-        having(events, "customer_id")
+        having(stack([tried, placed]), "customer_id")
         .groupBy("customer_id", slot_of(F.col("time"), timedelta(hours=1)).alias("hour"))
         .agg(
             F.count_if("is_attempt").alias("tries"),
@@ -63,10 +59,11 @@ def anomaly_scores(attempts: DataFrame, orders: DataFrame) -> DataFrame:
     """
     accounts = materialize(account_behaviour(attempts, orders))
     quartiles = accounts.agg(*(F.percentile_approx(log_scale(name), [0.25, 0.5, 0.75]) for name in SIGNALS)).first()
-    excess = {}
+    distances = []
     for name, found in zip(SIGNALS, quartiles):
         low, middle, high = found or (0.0, 0.0, 0.0)
-        excess[name] = F.greatest((log_scale(name) - middle) / max((high - low) / _QUARTILE_RANGE, _LEAST_SPREAD), F.lit(0))
-    score = F.sqrt(sum(distance * distance for distance in excess.values()))
-    strongest = F.greatest(*(F.struct(value.alias("excess"), F.lit(name).alias("signal")) for name, value in excess.items()))
-    return accounts.withColumn("score", score).withColumn("main_signal", F.when(F.col("score") > 0, strongest["signal"]))
+        spread = max((high - low) / _QUARTILE_RANGE, _LEAST_SPREAD)
+        distances.append(F.greatest((log_scale(name) - middle) / spread, F.lit(0)))
+    scored = accounts.withColumn("score", F.sqrt(sum(distance * distance for distance in distances)))
+    strongest = F.array_position(F.array(*distances), F.greatest(*distances)).cast("int")
+    return scored.withColumn("main_signal", F.when(F.col("score") > 0, F.element_at(F.lit(list(SIGNALS)), strongest)))

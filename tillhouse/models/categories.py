@@ -18,7 +18,8 @@ _SMOOTHING = 0.4
 def predict_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """A ``predicted_category_id`` for every ``uncategorised`` product, and for a ``holdout`` of categorised ones."""
     named = having(products, "id", "name").select(F.col("id").alias("product_id"), "name", "category_id").distinct()
-    named = materialize(mark_known(named, categories.select(F.col("id").alias("category_id")), "category_id", "labelled"))
+    known = categories.select(F.col("id").alias("category_id"))
+    named = materialize(mark_known(named, known, "category_id", "labelled"))
     is_example = F.col("labelled") & (F.col("product_id") % _HOLDOUT_EVERY != 0)
     asked = named.where(~is_example)
     predicted = lookup(asked, classify_names(named.where(is_example), asked.select("name").distinct()), "name", "left")

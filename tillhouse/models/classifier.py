@@ -7,8 +7,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.storage.scratch import materialize
-
 
 def log_scale(value: Column | str) -> Column:
     """``ln(1 + value)``, with null and negative values taken as 0."""
@@ -18,14 +16,14 @@ def log_scale(value: Column | str) -> Column:
 def fit_probability(examples: DataFrame, label: Column, features: Mapping[str, Column]) -> Column:
     """Learn ``label`` from ``examples``, and return an expression for its probability on any rows of the same shape.
 
-    Features must not be null. Without examples of both outcomes, the probability is their smoothed share.
+    The examples are read several times and should be stored. Features must not be null. Without examples of both
+    outcomes, the probability is their smoothed share.
     """
     values = F.array(*(feature.cast("double") for feature in features.values()))
-    training = materialize(examples.select(label.cast("double").alias("label"), values.alias("features")))
-    size, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    size, positives = examples.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, size):
         return F.lit((positives + 1) / (size + 2))
-    learner = LogisticRegression(regParam=1 / size, tol=1e-4)
-    model = learner.fit(training.withColumn("features", array_to_vector("features")))
+    training = examples.select(label.cast("double").alias("label"), array_to_vector(values).alias("features"))
+    model = LogisticRegression(regParam=1 / size, tol=1e-4).fit(training)
     terms = (float(weight) * feature.cast("double") for weight, feature in zip(model.coefficients, features.values()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

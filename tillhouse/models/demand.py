@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
-from tillhouse.marts.sales import with_finished_order, with_product
+from tillhouse.marts.sales import weigh_by_order, weigh_by_product
 from tillhouse.operators.grouping import group_totals
 from tillhouse.operators.joins import left_join_zeros
 from tillhouse.storage.scratch import materialize
@@ -28,42 +28,57 @@ def forecast_demand(
     A single category's days are too noisy to learn a weekly and yearly pattern from. So the whole shop is forecast,
     and each category gets its recent share of that.
     """
-    lines = with_product(with_finished_order(order_items, orders), products)
-    daily = materialize(group_totals(lines, ["category_id", "order_date"], actual_units="amount"))
+    lines = weigh_by_product(weigh_by_order(order_items, orders, "order_date"), products, "category_id")
+    daily = materialize(group_totals(lines, ["category_id", "order_date"], actual_units="units"))
     history = daily.where(F.col("order_date") < start)
+    # One number for each day of the last thirteen months.
     relevant = history.where(F.col("order_date") >= start - _YEAR - timedelta(_LEVEL_DAYS))
     shop_units = dict(group_totals(relevant, "order_date", units="actual_units").collect())
 
-    fading = F.pow(0.5, F.datediff(F.lit(start), "order_date") / _SHARE_HALF_LIFE_DAYS)
-    weights = history.groupBy("category_id").agg(F.greatest(F.sum(fading * F.col("actual_units")), F.lit(0)).alias("weight"))
-    share = F.coalesce(ratio(F.col("weight"), weights.agg(F.sum("weight")).scalar()), F.lit(0))
-    ahead = F.posexplode(F.lit(forecast_series(shop_units, start, days))).alias("ahead", "shop_units")
-    forecasts = weights.withColumn("share", share).select("*", ahead).select(
-        "category_id",
-        F.date_add(F.lit(start), "ahead").alias("order_date"),
-        (F.col("share") * F.col("shop_units")).alias("forecast_units"),
+    shop_forecast = F.posexplode(F.lit(forecast_series(shop_units, start, days))).alias("days_ahead", "shop_units")
+    forecasts = _recent_shares(history, start).select("*", shop_forecast)
+    forecasts = forecasts.withColumn("order_date", F.date_add(F.lit(start), "days_ahead"))
+    return left_join_zeros(forecasts, daily, ["category_id", "order_date"]).select(
+        "category_id", "order_date", "actual_units", (F.col("share") * F.col("shop_units")).alias("forecast_units")
     )
-    compared = left_join_zeros(forecasts, daily, ["category_id", "order_date"])
-    return compared.select("category_id", "order_date", "actual_units", "forecast_units")
 
 
 def forecast_series(units: Mapping[date, int], start: date, days: int) -> list[float]:
-    """Continue a daily series from ``start``: its recent level, times the weekday's factor, times the season's."""
-
-    def span(first: date, length: int) -> dict[date, int]:
-        return {day: max(units.get(day, 0), 0) for day in (first + timedelta(offset) for offset in range(length))}
-
+    """Continue a daily series from ``start``: its recent level, times the season's factor, times the weekday's."""
     opened = min(units, default=start)
-    past = span(opened, (start - opened).days)
+    past = _span(units, opened, (start - opened).days)
     if not any(past.values()):
         return [0.0] * days
-    mean = fmean(past.values())
-    factors = [fmean([sold for day, sold in past.items() if day.weekday() == weekday] or [mean]) / mean for weekday in range(7)]
+    factors = _weekday_factors(past)
+    recent = list(past)[-_LEVEL_DAYS:]
     # The median ignores the odd day with a bulk order.
-    level = median(sold / factors[day.weekday()] for day, sold in list(past.items())[-_LEVEL_DAYS:] if factors[day.weekday()])
+    level = median(past[day] / factors[day.weekday()] for day in recent if factors[day.weekday()])
+    level *= _season_factor(past, start, days)
+    return [level * factors[(start + timedelta(ahead)).weekday()] for ahead in range(days)]
+
+
+def _recent_shares(history: DataFrame, start: date) -> DataFrame:
+    """Each category's ``share`` of the units, with older days fading out."""
+    fading = F.pow(0.5, F.datediff(F.lit(start), "order_date") / _SHARE_HALF_LIFE_DAYS)
+    weight = F.greatest(F.sum(fading * F.col("actual_units")), F.lit(0))
+    weights = history.groupBy("category_id").agg(weight.alias("weight"))
+    share = ratio(F.col("weight"), weights.agg(F.sum("weight")).scalar())
+    return weights.select("category_id", F.coalesce(share, F.lit(0)).alias("share"))
+
+
+def _span(units: Mapping[date, int], first: date, length: int) -> dict[date, int]:
+    return {day: max(units.get(day, 0), 0) for day in (first + timedelta(offset) for offset in range(length))}
+
+
+def _weekday_factors(past: Mapping[date, int]) -> list[float]:
+    by_weekday = [[sold for day, sold in past.items() if day.weekday() == weekday] for weekday in range(7)]
+    return [fmean(sales) / fmean(past.values()) if sales else 1.0 for sales in by_weekday]
+
 
-    year_ago = start - _YEAR
-    lead_in = span(year_ago - timedelta(_LEVEL_DAYS), _LEVEL_DAYS)
-    if opened < min(lead_in) + timedelta(weeks=1) and any(lead_in.values()):
-        level *= 1 + _TRUST_IN_LAST_YEAR * (fmean(span(year_ago, days).values()) / fmean(lead_in.values()) - 1)
-    return [level * factors[day.weekday()] for day in span(start, days)]
+def _season_factor(past: Mapping[date, int], start: date, days: int) -> float:
+    """The expected change from the recent weeks to the coming ones, judging by last year; 1 without that year."""
+    lead_in = _span(past, start - _YEAR - timedelta(_LEVEL_DAYS), _LEVEL_DAYS)
+    if min(past) >= min(lead_in) + timedelta(weeks=1) or not any(lead_in.values()):
+        return 1.0
+    change = fmean(_span(past, start - _YEAR, days).values()) / fmean(lead_in.values())
+    return 1 + _TRUST_IN_LAST_YEAR * (change - 1)

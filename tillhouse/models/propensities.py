@@ -81,17 +81,16 @@ def repeat_purchase(orders: DataFrame, attempts: DataFrame, cutoff: date, until:
     The model learns from the period of the same length that ends at the cutoff, as seen from that period's start.
     """
     horizon = until - cutoff + timedelta(days=1)
-    events = stack(
-        [
-            orders.select("customer_id", F.to_date("created_at").alias("day"), is_finished().alias("is_purchase")),
-            successful_logins(attempts).select("customer_id", F.to_date("attempted_at").alias("day"), F.lit(True).alias("is_login")),
-        ]
-    )
-    buyers = materialize(_buyers_as_of(having(events, "customer_id", "day"), [cutoff - horizon, cutoff], horizon))
-    features = {name: log_scale(name) for name in buyers.columns if name not in ("customer_id", "as_of", "bought_again")}
+    placed = orders.withColumns({"day": F.to_date("created_at"), "is_purchase": is_finished()})
+    logins = successful_logins(attempts).withColumns({"day": F.to_date("attempted_at"), "is_login": F.lit(True)})
+    events = having(stack([placed, logins]), "customer_id", "day")
+    buyers = materialize(_buyers_as_of(events, [cutoff - horizon, cutoff], horizon))
+
+    features = {name: log_scale(name) for name in buyers.drop("customer_id", "as_of", "bought_again").columns}
     features["idle_share"] = F.col("days_since_seen") / F.col("days_since_first_seen")
-    probability = fit_probability(buyers.where(F.col("as_of") < cutoff), F.col("bought_again"), features)
-    return buyers.where(F.col("as_of") == cutoff).select("customer_id", "bought_again", probability.alias("probability"))
+    is_known = F.col("as_of") < cutoff
+    probability = fit_probability(buyers.where(is_known), F.col("bought_again"), features)
+    return buyers.where(~is_known).select("customer_id", "bought_again", probability.alias("probability"))
 
 
 def _buyers_as_of(events: DataFrame, days: list[date], horizon: timedelta) -> DataFrame:

@@ -17,7 +17,8 @@ def segment_customers(habits: DataFrame, segments: int = 5, seed: int = 1) -> Da
     """
     habits = habits.withColumn("monetary", F.col("monetary").cast("double"))
     logs = [log_scale(name) for name in _HABITS]
-    size, means, spreads = habits.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = habits.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
+    size, means, spreads = moments.first()
     if not size:
         return habits.withColumn("segment", F.lit(0))
     scaled = ((log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, means, spreads))

@@ -4,9 +4,11 @@ Values cross to Python in Arrow batches and arrive as plain objects: integers st
 Built-in column functions are many times faster, so use these only for what those cannot express.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,11 @@ def apply_to_rows(
     rows: DataFrame, function: Callable[..., Any], columns: Sequence[str], name: str, result_type: str
 ) -> DataFrame:
     """Add ``name``, the result of ``function`` called with each row's values of ``columns``."""
-    return rows.withColumn(name, _batched(function, result_type)(*columns))
+
+    def over_rows(*arguments: pa.Array) -> Iterable:
+        return map(function, *map(_python_values, arguments))
+
+    return rows.withColumn(name, _batched(over_rows, result_type)(*columns))
 
 
 def apply_to_groups(
@@ -50,19 +56,29 @@ def apply_to_groups(
 
 
 def _reduce_groups(values: DataFrame, keys: list[str], function: Callable[[list], Any], result_type: str) -> DataFrame:
-    def over_repeats(distinct: list, counts: list[int]) -> Any:
-        return function([value for value, count in zip(distinct, counts) for _ in range(count)])
+    def over_groups(distinct: pa.ListArray, counts: pa.ListArray) -> Iterable:
+        repeats = counts.flatten().to_numpy()
+        members = _python_values(distinct.flatten().take(np.repeat(np.arange(len(repeats)), repeats)))
+        ends = np.cumsum(repeats)[np.cumsum(counts.value_lengths()) - 1]
+        return (function(members[start:end]) for start, end in pairwise([0, *ends.tolist()]))
 
     counted = values.groupBy(*keys, "_value").agg(F.count("*").alias("_count"))
     groups = counted.groupBy(*keys).agg(F.collect_list(F.struct("_value", "_count")).alias("_tally"))
-    return groups.select(*keys, _batched(over_repeats, result_type)("_tally._value", "_tally._count").alias("_value"))
+    return groups.select(*keys, _batched(over_groups, result_type)("_tally._value", "_tally._count").alias("_value"))
 
 
-def _batched(function: Callable[..., Any], result_type: str) -> Callable[..., Column]:
+def _batched(over_batch: Callable[..., Iterable], result_type: str) -> Callable[..., Column]:
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def over_batch(*arguments: pa.Array) -> pa.Array:
-        return pa.array(map(function, *(argument.to_pylist() for argument in arguments)), arrow_type)
+    def typed(*arguments: pa.Array) -> pa.Array:
+        return pa.array(over_batch(*arguments), arrow_type)
+
+    return F.arrow_udf(typed, spark_type)
+
 
-    return F.arrow_udf(over_batch, spark_type)
+def _python_values(values: pa.Array) -> list:
+    """Like ``to_pylist``, but in bulk for the two most common types."""
+    if pa.types.is_integer(values.type):
+        return values.to_pandas(integer_object_nulls=True).tolist()
+    return values.to_numpy(zero_copy_only=False).tolist() if pa.types.is_string(values.type) else values.to_pylist()

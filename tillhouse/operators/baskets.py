@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.grouping import having, stack
+from tillhouse.operators.grouping import group_sizes, having, stack
 from tillhouse.operators.joins import anti_join, lookup, semi_join, tiled_join
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.storage.scratch import materialize
@@ -28,28 +28,40 @@ class Baskets:
     oversized: DataFrame | None
 
     @classmethod
-    def of(cls, lines: DataFrame, basket: str, item: str, ordinary_lines: int = 512) -> "Baskets":
-        """Group ``lines`` into baskets. Those of more than ``ordinary_lines`` lines count as oversized."""
-        lines = materialize(having(lines, basket, item).select(basket, item).toDF("basket", "item"))
+    def of(
+        cls, lines: DataFrame, basket: str, item: str, among: DataFrame | None = None, ordinary_lines: int = 512
+    ) -> "Baskets":
+        """Group ``lines`` into baskets, keeping those listed in ``among`` if it is given.
+
+        Lines are counted first, and a basket of more than ``ordinary_lines`` is oversized.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if among is None else semi_join(rows, among.select(F.col(basket).alias("basket")), "basket")
+
+        lines = having(lines, basket, item).select(basket, item).toDF("basket", "item")
         long = materialize(lines.groupBy("basket").count().where(F.col("count") > ordinary_lines).select("basket"))
         oversized = None
         if not long.isEmpty():
-            members = lines.join(long, "basket", "left_semi").distinct()
-            oversized = materialize(lookup(members, members.groupBy("basket").agg(F.count("*").alias("size")), "basket"))
+            members = wanted(lines.join(long, "basket", "left_semi")).distinct()
+            oversized = materialize(lookup(members, group_sizes(members, "basket", "size"), "basket"))
             lines = lines.join(long, "basket", "left_anti")
-        return cls(materialize(lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))), oversized)
+        ordinary = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+        return cls(materialize(wanted(ordinary)), oversized)
 
     def count(self) -> int:
-        return self.ordinary.count() + (self.oversized.select("basket").distinct().count() if self.oversized else 0)
+        """The number of baskets."""
+        oversized = 0 if self.oversized is None else self.oversized.select("basket").distinct().count()
+        return self.ordinary.count() + oversized
 
     def members(self) -> DataFrame:
         """A row per ``basket`` and ``item``, with the basket's ``size``."""
         members = self.ordinary.select("basket", F.size("items").alias("size"), F.explode("items").alias("item"))
-        return members.unionByName(self.oversized) if self.oversized else members
+        return members if self.oversized is None else members.unionByName(self.oversized)
 
     def item_counts(self) -> DataFrame:
         """The number of ``baskets`` that hold each ``item``."""
-        return self.members().groupBy("item").agg(F.count("*").alias("baskets"))
+        return group_sizes(self.members(), "item", "baskets")
 
     def pair_counts(self, at_least: int) -> DataFrame:
         """``item`` below ``partner`` and their exact number of shared ``baskets``, where that is ``at_least``.
@@ -59,7 +71,7 @@ class Baskets:
         pairs found elsewhere. One giant basket thus adds to the counts without producing a single pair.
         """
         pairs = self.ordinary_pairs()
-        if self.oversized:
+        if self.oversized is not None:
             unpaired = self._largest_baskets(at_least - 1)
             paired = materialize(anti_join(self.oversized, unpaired, ["basket", "item"]))
             tiles = _pair_up(paired, paired).where(F.col("item") < F.col("partner"))
@@ -80,8 +92,8 @@ class Baskets:
         An item's largest oversized basket adds its size without being paired; only partners outside it are listed.
         """
         links = ordinary_links.select("item", "partner")
-        if not self.oversized:
-            return links.groupBy("item").agg(F.count("*").alias("partners"))
+        if self.oversized is None:
+            return group_sizes(links, "item", "partners")
         home = self._largest_baskets(1)
         links = links.union(_pair_up(anti_join(self.oversized, home, ["basket", "item"]), self.oversized)).distinct()
         at_home = self.oversized.withColumnRenamed("item", "partner")
@@ -110,7 +122,8 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def _pair_up(members: DataFrame, others: DataFrame) -> DataFrame:
-    pairs = tiled_join(members.select("basket", "item"), others.select("basket", F.col("item").alias("partner")), "basket")
+    partners = others.select("basket", F.col("item").alias("partner"))
+    pairs = tiled_join(members.select("basket", "item"), partners, "basket")
     return pairs.where(F.col("item") != F.col("partner")).select("item", "partner")
 
 

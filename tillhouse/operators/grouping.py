@@ -1,6 +1,6 @@
 """Aggregations per group. Each is combined within tasks before the shuffle, so a hot group stays cheap."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -21,6 +21,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def stack_labelled(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Like ``stack``, with a first column ``name`` that says which frame a row came from."""
+    return stack(frame.select(F.lit(label).alias(name), "*") for label, frame in frames.items())
+
+
 def distinct_values(rows: DataFrame, column: str) -> DataFrame:
     """Each value of ``column`` once; null is a value."""
     return rows.select(column).distinct()

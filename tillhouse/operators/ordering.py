@@ -108,4 +108,5 @@ def _sorted_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataF
     the partition that a row came from, which lets a mass of tied rows spill over several ranges.
     """
     ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
-    return materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    position = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(position))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import stack
+from tillhouse.operators.partitions import fill_cores
 from tillhouse.storage.scratch import materialize
 
 
@@ -19,7 +20,7 @@ def similar_texts(rows: DataFrame, group: str, text: str, max_edits: int, bucket
     texts is split further, which changes the work but never the result.
     """
     texts = materialize(rows.select(group, F.col(text).alias("text")).dropna().distinct())
-    texts = texts.withColumns({"bucket": F.xxhash64(group), "rest": F.col("text")})
+    texts = fill_cores(texts).withColumns({"bucket": F.xxhash64(group), "rest": F.col("text")})
     # A text probes for texts that are as long as itself or, by `surplus` characters, shorter.
     indexed = texts.withColumn("surplus", F.lit(0))
     probes = texts.withColumn("surplus", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))

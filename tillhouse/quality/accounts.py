@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_total
 from tillhouse.functions.text import normalized
+from tillhouse.marts.customers import login_counts, successful_logins
 from tillhouse.marts.sales import Sales
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.grouping import having
+from tillhouse.operators.grouping import group_totals, having, stack
 from tillhouse.operators.joins import left_join_zeros, lookup, mark_known, tiled_join
+from tillhouse.operators.ordering import number_rows, sort_order
 from tillhouse.operators.similarity import similar_texts
 from tillhouse.storage.scratch import materialize
 
@@ -70,3 +72,16 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     return left_join_zeros(persons, further, "person_id").select(
         "customer_id", "person_id", (F.col("further_accounts") + 1).alias("account_count")
     )
+
+
+def best_persons(clusters: DataFrame, sales: Sales, attempts: DataFrame) -> DataFrame:
+    """All persons from ``identity_clusters``, ranked by the revenue of all their accounts together.
+
+    Someone who opened a new account with every move is easily overlooked in a ranking of accounts.
+    """
+    spend = group_totals(sales.by_order(), "customer_id", spent="final_value")
+    activity = stack([spend, login_counts(successful_logins(attempts))])
+    accounts = clusters.join(activity, "customer_id", "left")
+    persons = group_totals(accounts, ["person_id", "account_count"], login_count="login_count", revenue="spent")
+    ranked = number_rows(persons, sort_order({"revenue": "desc", "person_id": "asc"}), "rank")
+    return ranked.withColumn("revenue", F.col("revenue").cast("double"))

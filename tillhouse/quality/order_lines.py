@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import total
 from tillhouse.functions.pricing import is_honoured
 from tillhouse.marts.products import best_suppliers, with_product_names
-from tillhouse.marts.sales import Sales, finished_orders
+from tillhouse.marts.sales import Sales, finished_order_ids
 from tillhouse.operators.grouping import having, stack
 from tillhouse.operators.joins import left_join_zeros, lookup, mark_known, semi_join
 from tillhouse.operators.partitions import repeat_rows
@@ -70,13 +70,13 @@ def incomplete_order_values(sales: Sales) -> DataFrame:
     counts = lines.groupBy("order_id").agg(
         F.count("*").alias("line_count"), *(F.count_if(fault == name).alias(name) for name in _FAULTS)
     )
-    orders = _ids_as(having(finished_orders(sales.orders), "id"), "order_id").distinct()
+    orders = having(finished_order_ids(sales.orders), "order_id").distinct()
     return left_join_zeros(orders, counts, "order_id").where((F.col("line_count") == 0) | (F.greatest(*_FAULTS) > 0))
 
 
 def reconcile_units(sales: Sales, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Rows and units at five stages from the raw lines to the supplier mart, from one pass over the lines."""
-    lines = mark_known(sales.order_items, _ids_as(finished_orders(sales.orders), "order_id"), "order_id", "finished")
+    lines = mark_known(sales.order_items, finished_order_ids(sales.orders), "order_id", "finished")
     per_product = materialize(
         lines.groupBy("product_id", "finished").agg(
             F.count("*").alias("lines"), F.sum("amount").alias("product_purchased")

@@ -19,6 +19,9 @@ class ForeignKey(NamedTuple):
     target: str
 
 
+# The tables whose ids should be unique but are not kept so.
+TABLES_WITH_IDS = ("customers", "login_attempts", "shop_orders", "products", "product_categories", "suppliers")
+
 FOREIGN_KEYS = (
     ForeignKey("login_attempts", "customer_id", "customers"),
     ForeignKey("shop_orders", "customer_id", "customers"),

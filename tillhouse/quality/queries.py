@@ -1,37 +1,35 @@
 """The quality checks, run on the stored tables in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.marts.sales import Sales
-from tillhouse.operators.grouping import stack
+from tillhouse.operators.grouping import stack_labelled
 from tillhouse.quality import accounts, order_lines
-from tillhouse.quality.profiling import FOREIGN_KEYS, check_foreign_key, profile_columns, repeated_ids
-from tillhouse.schemas import SOURCE_SCHEMAS, TABLES_WITH_UNCHECKED_IDS
+from tillhouse.quality.profiling import FOREIGN_KEYS, TABLES_WITH_IDS, check_foreign_key, profile_columns, repeated_ids
+from tillhouse.schemas import SOURCE_SCHEMAS
 from tillhouse.storage.tables import Tables, scratch_warehouse
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, blank and distinct values in every column of the eight source tables."""
     tables = Tables(spark, data_dir)
-    return stack(profile_columns(tables[name]).select(F.lit(name).alias("table_name"), "*") for name in SOURCE_SCHEMAS)
+    return stack_labelled({name: profile_columns(tables[name]) for name in SOURCE_SCHEMAS}, "table_name")
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated ids, which multiply rows in the marts. One version means plain copies, more mean a conflict."""
     tables = Tables(spark, data_dir)
-    return stack(
-        repeated_ids(tables[name]).select(F.lit(name).alias("table_name"), "*") for name in TABLES_WITH_UNCHECKED_IDS
-    )
+    return stack_labelled({name: repeated_ids(tables[name]) for name in TABLES_WITH_IDS}, "table_name")
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and unknown keys in each of the seven columns that point to another table."""
     tables = Tables(spark, data_dir)
-    return stack(
-        check_foreign_key(tables[table], column, tables[target]).select(F.lit(f"{table}.{column}").alias("reference"), "*")
+    checks = {
+        f"{table}.{column}": check_foreign_key(tables[table], column, tables[target])
         for table, column, target in FOREIGN_KEYS
-    )
+    }
+    return stack_labelled(checks, "reference")
 
 
 def validate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +62,10 @@ def near_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts merged into persons by following shared names and addresses through any number of moves."""
     return accounts.identity_clusters(Tables(spark, data_dir)["customers"])
+
+
+def best_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons, rather than accounts, ranked by revenue, with their logins over all their accounts."""
+    tables = Tables(spark, data_dir)
+    clusters = accounts.identity_clusters(tables["customers"])
+    return accounts.best_persons(clusters, Sales.of(tables), tables["login_attempts"])

@@ -3,8 +3,8 @@
 from pyspark.sql.types import StringType
 
 from tillhouse.marts.sql import BEST_SELLERS_SQL, BEST_SUPPLIERS_SQL, FINISHED_LINES_SQL, SALE_LINES_SQL
-from tillhouse.quality.profiling import FOREIGN_KEYS
-from tillhouse.schemas import SOURCE_SCHEMAS, TABLES_WITH_UNCHECKED_IDS
+from tillhouse.quality.profiling import FOREIGN_KEYS, TABLES_WITH_IDS
+from tillhouse.schemas import SOURCE_SCHEMAS
 
 _NORMALIZED = r"trim(regexp_replace(lower({}), '[ \t\r\n]+', ' ', 'g'), ' ')"
 
@@ -25,7 +25,7 @@ DUPLICATE_KEYS_SQL = "UNION ALL".join(
     SELECT '{table}' AS table_name, id, count(*) AS row_count, count(DISTINCT whole_row) AS versions
     FROM {table} whole_row WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
     """
-    for table in TABLES_WITH_UNCHECKED_IDS
+    for table in TABLES_WITH_IDS
 )
 
 ORPHAN_REFERENCES_SQL = "UNION ALL".join(
@@ -109,3 +109,14 @@ WITH RECURSIVE identities AS (
 )
 SELECT id AS customer_id, min(other) AS person_id, count(DISTINCT other) AS account_count FROM reached GROUP BY id
 """
+
+BEST_PERSONS_SQL = f"""
+SELECT person_id, count(*) AS account_count, coalesce(sum(logins), 0)::BIGINT AS login_count,
+       coalesce(sum(spent), 0)::DOUBLE AS revenue,
+       row_number() OVER (ORDER BY coalesce(sum(spent), 0) DESC, person_id) AS rank
+FROM ({CUSTOMER_IDENTITY_CLUSTERS_SQL})
+LEFT JOIN (SELECT customer_id, sum(net) AS spent FROM ({SALE_LINES_SQL}) GROUP BY ALL) USING (customer_id)
+LEFT JOIN (SELECT customer_id, count(*) AS logins FROM login_attempts WHERE login_successful GROUP BY ALL)
+     USING (customer_id)
+GROUP BY person_id
+"""

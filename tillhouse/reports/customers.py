@@ -19,12 +19,19 @@ def sales_by_zip_and_gender(sales: Sales, customers: DataFrame) -> DataFrame:
     return (
         lookup(residents, spend, "customer_id", "left")
         .groupBy("zip_code", "gender")
-        .agg(F.count("*").alias("customer_count"), F.count("spent").alias("buyers"), money_total("spent").alias("revenue"))
+        .agg(
+            F.count("*").alias("customer_count"),
+            F.count("spent").alias("buyers"),
+            money_total("spent").alias("revenue"),
+        )
     )
 
 
 def buying_habits(sales: Sales) -> DataFrame:
-    """Per buyer, over dated orders: ``recency_days`` before the shop's last sale, ``frequency`` and exact ``monetary``."""
+    """Per buyer, over their dated orders: ``recency_days``, ``frequency`` and the exact ``monetary`` value.
+
+    Recency counts back from the shop's last sale, not from today.
+    """
     buyers = materialize(
         having(sales.by_order(), "customer_id", "order_date")
         .groupBy("customer_id")
@@ -42,7 +49,8 @@ def buying_habits(sales: Sales) -> DataFrame:
 def customer_rfm(sales: Sales) -> DataFrame:
     """Each buyer's habits with exact scores from 1 to 5, by the share of buyers who do strictly worse."""
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
-    return quantile_scores(buying_habits(sales), merits, levels=5).withColumn("monetary", F.col("monetary").cast("double"))
+    scored = quantile_scores(buying_habits(sales), merits, levels=5)
+    return scored.withColumn("monetary", F.col("monetary").cast("double"))
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
@@ -63,3 +71,19 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         size.alias("cohort_size"),
         ratio(F.col("active_customers"), size).alias("retention"),
     )
+
+
+def revenue_by_buyer_standing(sales: Sales) -> DataFrame:
+    """Each month's buyers and revenue by ``standing``, to show where growth comes from.
+
+    A buyer is ``new`` in their first month, ``retained`` if they also bought the month before, else ``won_back``.
+    """
+    months = group_totals(sales.by_order(), ["customer_id", "order_month"], spent="final_value")
+    # A customer has one row per month at most.
+    previous = F.lag("order_month").over(Window.partitionBy("customer_id").orderBy("order_month"))
+    standing = F.when(previous.isNull(), "new").when(previous == F.add_months("order_month", -1), "retained")
+    return (
+        months.withColumn("standing", standing.otherwise("won_back"))
+        .groupBy("order_month", "standing")
+        .agg(F.count("*").alias("buyers"), money_total("spent").alias("revenue"))
+    )

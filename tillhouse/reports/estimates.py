@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import money_total
 from tillhouse.functions.times import month_of
 from tillhouse.marts.customers import successful_logins
-from tillhouse.marts.sales import Sales, finished_lines, with_finished_order
+from tillhouse.marts.sales import Sales, finished_lines, weigh_by_order
 from tillhouse.operators.grouping import having
 from tillhouse.operators.heavy_hitters import heavy_hitters
 
@@ -36,7 +36,7 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 
 def product_buyers(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """The estimated number of different customers with each product on a finished order."""
-    purchases = having(with_finished_order(order_items, orders), "product_id", "customer_id")
+    purchases = having(weigh_by_order(order_items, orders, "customer_id"), "product_id", "customer_id")
     buyers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", _REGISTER_BITS))
     return purchases.groupBy("product_id").agg(buyers.alias("buyers"))
 

@@ -1,4 +1,4 @@
-"""Login activity over time. One robot may make a large share of all attempts, so no step holds a customer's all."""
+"""Login activity over time. One robot may make a large share of the attempts, so no task gets all of a customer's."""
 
 from datetime import timedelta
 
@@ -91,7 +91,11 @@ def failed_login_streaks(attempts: DataFrame, min_failures: int = 5) -> DataFram
     streaks = (
         followed.distinct()
         .groupBy("customer_id", "next_success_at")
-        .agg(F.min("attempted_at").alias("first_at"), F.max("attempted_at").alias("last_at"), F.count("*").alias("failures"))
+        .agg(
+            F.min("attempted_at").alias("first_at"),
+            F.max("attempted_at").alias("last_at"),
+            F.count("*").alias("failures"),
+        )
     )
     long_streaks = streaks.where(F.col("failures") >= min_failures)
     return long_streaks.select("customer_id", "first_at", "last_at", "failures", "next_success_at")
@@ -104,14 +108,17 @@ def order_last_login(orders: DataFrame, attempts: DataFrame) -> DataFrame:
     return as_of_join(placed, logins, "customer_id", "created_at", "last_login_at")
 
 
-def login_to_order_conversion(attempts: DataFrame, orders: DataFrame, within: timedelta = timedelta(hours=1)) -> DataFrame:
+def login_to_order_conversion(
+    attempts: DataFrame, orders: DataFrame, within: timedelta = timedelta(hours=1)
+) -> DataFrame:
     """Per day, the distinct successful logins and how many led to an order, or a finished one, ``within`` a time.
 
     With time cut into slots of that length, it is enough to know the customer's last order in the login's own slot
     and their first in the next one. Each login thus meets one row, however many orders there are.
     """
     login_time, order_time = F.col("attempted_at"), F.col("created_at")
-    logins = having(successful_logins(attempts), "customer_id", "attempted_at").select("customer_id", login_time).distinct()
+    logins = having(successful_logins(attempts), "customer_id", "attempted_at")
+    logins = logins.select("customer_id", login_time, slot_of(login_time, within).alias("slot")).distinct()
     reach = having(orders, "customer_id", "created_at").withColumn("slots_ahead", F.explode(F.lit([0, 1])))
     outcomes = {"converted": F.lit(True), "finished": is_finished()}
     in_own_slot = F.col("slots_ahead") == 0
@@ -124,7 +131,7 @@ def login_to_order_conversion(attempts: DataFrame, orders: DataFrame, within: ti
         return (F.col(f"last_{name}") >= login_time) | (F.col(f"next_{name}") <= login_time + interval(within))
 
     days = (
-        lookup(logins.withColumn("slot", slot_of(login_time, within)), nearby, ["customer_id", "slot"], "left")
+        lookup(logins, nearby, ["customer_id", "slot"], "left")
         .groupBy(F.to_date(login_time).alias("login_date"))
         .agg(F.count("*").alias("logins"), *(F.count_if(followed(name)).alias(name) for name in outcomes))
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import ratio, total
-from tillhouse.marts.sales import Sales, finished_orders, with_finished_order, with_product
+from tillhouse.functions.measures import ratio, total, wilson_lower_bound
+from tillhouse.marts.sales import Sales, catalogue, finished_order_ids, is_finished, weigh_by_order, weigh_by_product
 from tillhouse.operators.grouping import group_totals, having
 from tillhouse.operators.joins import left_join_zeros, lookup, mark_known
 from tillhouse.operators.ordering import SUM, running, top_per_group
@@ -13,9 +13,9 @@ from tillhouse.storage.scratch import materialize
 
 def top_products_per_category(sales: Sales, categories: DataFrame, limit: int = 10) -> DataFrame:
     """The ``limit`` products with most units sold in each known category; ties go to the lowest product id."""
-    sold = group_totals(with_finished_order(sales.order_items, sales.orders), "product_id", units="amount")
-    units = group_totals(with_product(sold, sales.products), ["category_id", "product_id"], units="units")
-    top = top_per_group(units, "category_id", [F.desc("units"), F.asc("product_id")], limit)
+    sold = group_totals(weigh_by_order(sales.order_items, sales.orders), "product_id", amount="amount")
+    listed = weigh_by_product(sold, sales.products, "category_id")
+    top = top_per_group(listed, "category_id", [F.desc("units"), F.asc("product_id")], limit)
     names = categories.groupBy(F.col("id").alias("category_id")).agg(F.min("name").alias("category_name"))
     return lookup(top, names, "category_id").select("category_id", "rank", "category_name", "product_id", "units")
 
@@ -26,7 +26,7 @@ def product_abc_classes(sales: Sales, a_percent: int = 80, b_percent: int = 95)
     A product is in class A while those before it hold less than ``a_percent`` of all revenue, in B while they hold
     less than ``b_percent``, and in C after that.
     """
-    earners = materialize(group_totals(sales.lots(), "product_id", exact="final_value").where(F.col("exact") > 0))
+    earners = materialize(group_totals(sales.by_product(), "product_id", exact="final_value").where(F.col("exact") > 0))
     sums = {"rank": F.lit(1), "cumulative": F.col("exact")}
     ranked = running(earners, SUM, sums, [F.desc("exact"), F.asc("product_id")])
     ranked = ranked.withColumn("overall", earners.agg(F.sum("exact")).scalar())
@@ -43,14 +43,15 @@ def product_abc_classes(sales: Sales, a_percent: int = 80, b_percent: int = 95)
 
 def supplier_scorecard(sales: Sales) -> DataFrame:
     """Every supplier in the catalogue: products listed and sold, buyers reached, units, revenue and its share."""
-    listed = having(sales.products, "supplier_id").groupBy("supplier_id").agg(F.count_distinct("id").alias("listed_products"))
+    listed = having(sales.products, "supplier_id").groupBy("supplier_id")
+    listed = listed.agg(F.count_distinct("id").alias("listed_products"))
     sold = materialize(
-        having(sales.lines(), "supplier_id")
+        having(sales.weighted(["customer_id"], ["supplier_id"]), "supplier_id")
         .groupBy("supplier_id")
         .agg(
             F.count_distinct("product_id").alias("sold_products"),
             F.count_distinct("customer_id").alias("buyers"),
-            total("amount").alias("units"),
+            total("units").alias("units"),
             total("final_value").alias("revenue"),
         )
     )
@@ -62,13 +63,33 @@ def supplier_scorecard(sales: Sales) -> DataFrame:
 
 def unsold_products(sales: Sales) -> DataFrame:
     """The catalogue rows of products on no finished order, with the number of ``other_lines`` that name them."""
-    finished = finished_orders(sales.orders).select(F.col("id").alias("order_id"))
     demand = (
-        mark_known(sales.order_items, finished, "order_id", "sold")
+        mark_known(sales.order_items, finished_order_ids(sales.orders), "order_id", "sold")
         .groupBy("product_id")
         .agg(F.count_if("sold").alias("sold_lines"), F.count("*").alias("other_lines"))
     )
-    catalogue = having(sales.products, "id").select(
-        F.col("id").alias("product_id"), F.col("name").alias("product_name"), "price", "supplier_id"
+    listed = catalogue(having(sales.products, "id")).select("product_id", "product_name", "price", "supplier_id")
+    return left_join_zeros(listed, demand, "product_id").where(F.col("sold_lines") == 0).drop("sold_lines")
+
+
+def product_return_rates(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per product, the distinct orders with it that were finished or returned, and how many were returned.
+
+    An order with any RETURNED row counts as returned. ``return_rate_at_least`` is the lower end of the rate's 95%
+    interval; sorting by it keeps a product with one order and one return from heading the list.
+    """
+    is_returned = F.col("status").eqNullSafe("RETURNED")
+    settled = orders.where(is_finished() | is_returned).groupBy(F.col("id").alias("order_id"))
+    lines = lookup(having(order_items, "product_id"), settled.agg(F.max(is_returned).alias("returned")), "order_id")
+    counts = (
+        lines.select("order_id", "product_id", "returned")
+        .distinct()
+        .groupBy("product_id")
+        .agg(F.count("*").alias("orders"), F.count_if("returned").alias("returns"))
+    )
+    return counts.withColumns(
+        {
+            "return_rate": ratio(F.col("returns"), F.col("orders")),
+            "return_rate_at_least": wilson_lower_bound(F.col("returns"), F.col("orders")),
+        }
     )
-    return left_join_zeros(catalogue, demand, "product_id").where(F.col("sold_lines") == 0).drop("sold_lines")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts.sales import Sales
-from tillhouse.reports import customers, estimates, logins, products, revenue
+from tillhouse.reports import customers, estimates, logins, orders, products, revenue
 from tillhouse.storage.tables import Tables, scratch_warehouse
 
 
@@ -30,7 +30,12 @@ def coupon_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's orders divide over the statuses, misspelt ones included."""
-    return revenue.order_status_by_month(Tables(spark, data_dir)["shop_orders"])
+    return orders.order_status_by_month(Tables(spark, data_dir)["shop_orders"])
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how fast orders move from one status to another, according to the change log."""
+    return orders.order_status_transitions(Tables(spark, data_dir)["order_updates"])
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +59,12 @@ def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.unsold_products(Sales.of(Tables(spark, data_dir)))
 
 
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product's orders are returned, with a cautious lower bound to rank by."""
+    tables = Tables(spark, data_dir)
+    return products.product_return_rates(tables["order_items"], tables["shop_orders"])
+
+
 def sales_by_zip_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, buyers and revenue by zip code and gender."""
     tables = Tables(spark, data_dir)
@@ -70,6 +81,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(Tables(spark, data_dir)["shop_orders"])
 
 
+def revenue_by_buyer_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's buyers and revenue, split into new, retained and won-back customers."""
+    return customers.revenue_by_buyer_standing(Sales.of(Tables(spark, data_dir)))
+
+
 def daily_login_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login attempts per day, with exact daily and trailing 30-day active customers."""
     return logins.daily_login_activity(Tables(spark, data_dir)["login_attempts"])

@@ -6,8 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import money_total, ratio, total
-from tillhouse.functions.times import month_of
+from tillhouse.functions.measures import money_total, total
 from tillhouse.marts.sales import Sales
 from tillhouse.operators.grouping import having
 from tillhouse.operators.joins import lookup
@@ -30,7 +29,7 @@ def sales_facts(sales: Sales) -> DataFrame:
         "amount",
         F.col("total_value").cast("double"),
         F.col("final_value").cast("double").alias("net_value"),
-        month_of("order_date").alias("order_month"),
+        "order_month",
     )
 
 
@@ -54,7 +53,7 @@ def daily_revenue(sales: Sales) -> DataFrame:
         .groupBy("order_date")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
-            total("amount").alias("units"),
+            total("units").alias("units"),
             total("final_value").alias("exact"),
         )
     )
@@ -76,13 +75,13 @@ def revenue_rollup(sales: Sales, suppliers: DataFrame) -> DataFrame:
     A supplier with several countries counts under the lowest.
     """
     countries = suppliers.groupBy(F.col("id").alias("supplier_id")).agg(F.min("country").alias("country"))
-    lots = lookup(sales.lots(month_of("order_date").alias("order_month")), countries, "supplier_id", "left")
+    lots = lookup(sales.by_product(["order_month"], ["category_id", "supplier_id"]), countries, "supplier_id", "left")
     levels = ("order_month", "category_id", "country")
-    finest = lots.groupBy(*levels).agg(*(F.sum(name).alias(name) for name in ("line_count", "amount", "final_value")))
+    finest = lots.groupBy(*levels).agg(*(F.sum(name).alias(name) for name in ("line_count", "units", "final_value")))
     rolled = finest.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         total("line_count").alias("line_count"),
-        total("amount").alias("units"),
+        total("units").alias("units"),
         money_total("final_value").alias("revenue"),
     )
     return rolled.select("depth", *levels, "line_count", "units", "revenue")
@@ -97,16 +96,9 @@ def coupon_effectiveness(sales: Sales) -> DataFrame:
             total("line_count").alias("line_count"),
             F.count_distinct("order_id").alias("order_count"),
             F.count_distinct("customer_id").alias("buyers"),
-            total("amount").alias("units"),
+            total("units").alias("units"),
             money_total("total_value").alias("total_value"),
             money_total(F.when(F.col("final_value").isNotNull(), F.col("discount"))).alias("discount"),
             money_total("final_value").alias("revenue"),
         )
     )
-
-
-def order_status_by_month(orders: DataFrame) -> DataFrame:
-    """How each month's order rows divide over the statuses, exactly as spelt. Null is a month and a status too."""
-    counts = orders.groupBy(month_of("created_at").alias("order_month"), "status").agg(F.count("*").alias("order_count"))
-    month_total = F.sum("order_count").over(Window.partitionBy("order_month"))
-    return counts.withColumn("share", ratio(F.col("order_count"), month_total))

@@ -46,6 +46,17 @@ FROM (SELECT date_trunc('month', created_at)::DATE AS order_month, status FROM s
 GROUP BY order_month, status
 """
 
+ORDER_STATUS_TRANSITIONS_SQL = """
+SELECT status AS from_status, to_status, count(*) AS transitions, avg(millis) / 3600000 AS mean_hours
+FROM (
+    SELECT status, lead(status) OVER entries AS to_status, lead(logged) OVER entries - logged AS millis
+    FROM (SELECT DISTINCT *, epoch_ms(date_trunc('millisecond', updated_at)) AS logged FROM order_updates)
+    WHERE order_id IS NOT NULL AND updated_at IS NOT NULL
+    WINDOW entries AS (PARTITION BY order_id ORDER BY updated_at, update_id)
+)
+WHERE millis IS NOT NULL GROUP BY ALL
+"""
+
 TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
 SELECT category_id, row_number() OVER (PARTITION BY category_id ORDER BY units DESC, product_id)::INTEGER AS rank,
        category_name, product_id, units
@@ -81,6 +92,18 @@ FROM products
 WHERE id IS NOT NULL AND NOT EXISTS (FROM ({FINISHED_LINES_SQL}) line WHERE line.product_id = products.id)
 """
 
+PRODUCT_RETURN_RATES_SQL = """
+SELECT product_id, n AS orders, returned AS "returns", p AS return_rate,
+       greatest((p + z * z / (2 * n) - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n), 0)
+           AS return_rate_at_least
+FROM (
+    SELECT product_id, count(DISTINCT id) AS n, count(DISTINCT id) FILTER (status = 'RETURNED') AS returned,
+           returned / n AS p, 1.96::DOUBLE AS z
+    FROM order_items JOIN shop_orders ON id = order_id
+    WHERE status IN ('FINISHED', 'RETURNED') AND product_id IS NOT NULL GROUP BY product_id
+)
+"""
+
 SALES_BY_ZIP_AND_GENDER_SQL = f"""
 SELECT zip_code, gender, count(DISTINCT id) AS customer_count, count(DISTINCT customer_id) AS buyers,
        coalesce(sum(net), 0)::DOUBLE AS revenue
@@ -114,6 +137,21 @@ FROM visits JOIN (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_siz
 GROUP BY cohort_month, months_since, cohort_size
 """
 
+REVENUE_BY_BUYER_STANDING_SQL = f"""
+WITH months AS (
+    SELECT customer_id, date_trunc('month', order_date)::DATE AS order_month, sum(net) AS spent
+    FROM ({SALE_LINES_SQL}) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL
+)
+SELECT order_month, CASE WHEN gap IS NULL THEN 'new' WHEN gap = 1 THEN 'retained' ELSE 'won_back' END AS standing,
+       count(*) AS buyers, coalesce(sum(spent), 0)::DOUBLE AS revenue
+FROM (
+    SELECT *, (SELECT min(date_diff('month', order_month, m.order_month)) FROM months
+               WHERE customer_id = m.customer_id AND order_month < m.order_month) AS gap
+    FROM months m
+)
+GROUP BY ALL
+"""
+
 DAILY_LOGIN_ACTIVITY_SQL = """
 WITH active AS (SELECT DISTINCT customer_id, attempted_at::DATE AS seen FROM login_attempts WHERE login_successful)
 SELECT *, (SELECT count(DISTINCT customer_id) FROM active WHERE seen BETWEEN login_date - 29 AND login_date)

@@ -35,8 +35,6 @@ SOURCE_SCHEMAS = {
     "suppliers": _columns(id=_WHOLE, name=_TEXT, country=_TEXT),
 }
 
-TABLES_WITH_UNCHECKED_IDS = ("customers", "login_attempts", "shop_orders", "products", "product_categories", "suppliers")
-
 SCHEMAS = {
     **SOURCE_SCHEMAS,
     "order_updates": _columns(

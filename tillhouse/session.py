@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 JOB_SETTINGS = {
     # Split a join's hot key over many tasks even when the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Order lines compress to a few bytes each, so even a table of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # The streams accept rows however late, so their state lives on disk and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -13,6 +15,14 @@ JOB_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# These take effect only when a session starts.
+STARTUP_SETTINGS = {
+    # Iterative jobs and streams run the same stages again and again, which should not be compiled each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression would double the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def with_job_settings(spark: SparkSession) -> SparkSession:
     """Give ``spark`` each of ``JOB_SETTINGS`` that its owner has not set."""
@@ -24,7 +34,8 @@ def with_job_settings(spark: SparkSession) -> SparkSession:
 
 def get_session(app_name: str = "tillhouse") -> SparkSession:
     """Start or join a session. Master, memory and the shared folder come from ``spark-submit``."""
-    return with_job_settings(SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+    return with_job_settings(SparkSession.getActiveSession() or builder.getOrCreate())
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

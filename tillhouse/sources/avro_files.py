@@ -17,6 +17,8 @@ Reader = Callable[[BytesIO], Any]
 
 _MAGIC = b"Obj\x01"
 _SYNC_SIZE = 16
+# No valid block grows more than this, so a damaged length cannot exhaust a worker's memory.
+_MOST_SNAPPY_EXPANSION = 32
 
 
 def read_avro(files: DataFrame, schema: StructType) -> DataFrame:
@@ -54,7 +56,8 @@ def _decompress(block: bytes, codec: bytes) -> bytes:
     if codec == b"deflate":
         return zlib.decompress(block, wbits=-zlib.MAX_WBITS)
     if codec == b"snappy":
-        data = pa.decompress(block[:-4], _unsigned(BytesIO(block)), codec="snappy", asbytes=True)
+        size = min(_unsigned(BytesIO(block)), _MOST_SNAPPY_EXPANSION * len(block))
+        data = pa.decompress(block[:-4], size, codec="snappy", asbytes=True)
         if zlib.crc32(data) != int.from_bytes(block[-4:], "big"):
             raise ValueError("a block fails its checksum")
         return data

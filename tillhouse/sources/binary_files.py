@@ -28,8 +28,7 @@ _DAMAGE = (
     OverflowError,
     EOFError,
     OSError,
-    NotImplementedError,
-    RecursionError,
+    RuntimeError,
     BadZipFile,
     ParseError,
     struct.error,
@@ -64,9 +63,9 @@ def _decode_file(
 ) -> pa.Table:
     try:
         found = decoder(content, declared.names)
-        size = found.num_rows
-        columns = {field.name: _fit(found[field.name], field.type) for field in declared if field.name in found.schema.names}
-        columns = {**columns, "record_no": np.arange(size)} if size else {}
+        size, present = found.num_rows, [field for field in declared if field.name in found.schema.names]
+        values = {field.name: _fit(found[field.name], field.type) for field in present}
+        columns = values | {"record_no": np.arange(size)} if size else {}
     except _DAMAGE as error:
         size, columns = 0, {"problem": [f"{type(error).__name__}: {error}"]}
     size = max(size, 1)

@@ -28,12 +28,8 @@ _LINE = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 def read_csv(files: DataFrame, schema: StructType) -> DataFrame:
     """The files' records under ``schema``. Absent columns and fields are null; undeclared columns are ignored."""
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
-    parsed = _split(files).withColumn("places", places)
-    values = {
-        field.name: from_text(_unquoted(F.get("record", F.col("places")[index])), field.dataType)
-        for index, field in enumerate(schema)
-    }
-    return explode_records(parsed, values)
+    texts = [_unquoted(F.get("record", F.col("places")[index])) for index in range(len(schema))]
+    return explode_records(_split(files).withColumn("places", places), schema, texts, from_text)
 
 
 def csv_cells(files: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.grouping import stack
+from tillhouse.operators.grouping import stack, stack_labelled
 from tillhouse.operators.partitions import fill_cores
 from tillhouse.sources.formats import FileFormat
 from tillhouse.sources.large_files import scan_large_files, scanned_file
@@ -45,13 +45,14 @@ class PackedDelivery(Delivery):
 
     def listing(self) -> DataFrame:
         size = F.octet_length("content").cast("bigint").alias("size_bytes")
-        return stack(files.select(F.lit(name).alias("source"), "file_name", size) for name, files in self._sources.items())
+        return stack_labelled({name: rows.select("file_name", size) for name, rows in self._sources.items()}, "source")
 
     def source_of(self, is_text: bool) -> str:
         return "text_files" if is_text else "binary_files"
 
     def files(self, patterns: Sequence[str], as_text: bool) -> DataFrame:
-        return fill_cores(self._sources[self.source_of(as_text)].where(name_matches(patterns)))
+        chosen = self._sources[self.source_of(as_text)].where(name_matches(patterns))
+        return fill_cores(chosen) if any("*" in pattern for pattern in patterns) else chosen
 
 
 class FolderDelivery(Delivery):

@@ -20,10 +20,10 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def read_json(files: DataFrame, schema: StructType) -> DataFrame:
     """The files' records under ``schema``. A file that is not valid JSON of either shape gives none at all."""
     labels = F.array_distinct(F.flatten(F.transform(F.map_values("by_column"), lambda cells: F.map_keys(cells))))
-    parsed = _parse(files).withColumn("labels", labels).withColumn("labels", F.map_from_arrays("labels", "labels"))
+    parsed = _parse(files).withColumn("labels", labels)
     records = F.arrays_zip(*(_column_cells(name).alias(name) for name in schema.names))
     parsed = parsed.select("file_name", "modified_at", "problem", F.when(F.isnull("problem"), records).alias("records"))
-    return explode_records(parsed, {field.name: _typed(F.col("record")[field.name], field.dataType) for field in schema})
+    return explode_records(parsed, schema, [F.to_json(F.col("record")[name]) for name in schema.names], _typed)
 
 
 def json_cells(files: DataFrame) -> DataFrame:
@@ -56,14 +56,16 @@ def _parse(files: DataFrame) -> DataFrame:
 def _column_cells(name: str) -> Column:
     """One cell of the column per record. Zipping maps hashes the labels, where one lookup each would be quadratic."""
     cells = F.coalesce(F.col("by_column")[name], F.create_map().cast(_CELLS))
-    by_label = F.map_values(F.map_zip_with("labels", cells, lambda label, _, cell: cell))
+    reordered = F.map_zip_with(F.map_from_arrays("labels", "labels"), cells, lambda label, _, cell: cell)
+    by_label = F.map_values(F.when(F.map_keys(cells) == F.col("labels"), cells).otherwise(reordered))
     return F.coalesce(by_label, F.transform("by_record", lambda record: record[name]))
 
 
-def _typed(cell: Column, data_type: DataType) -> Column:
-    text, is_quoted = cell.cast("string"), F.schema_of_variant(cell) == "STRING"
+def _typed(json: Column, data_type: DataType) -> Column:
+    """Convert one cell, given as JSON text."""
+    unquoted = F.btrim(json, F.lit('"'))
     if isinstance(data_type, BooleanType):
-        return F.when(F.when(is_quoted, text.isin("t", "f")).otherwise(text.isin("true", "false")), text.like("t%"))
+        return F.when(json.isin("true", '"t"'), True).when(json.isin("false", '"f"'), False)
     if isinstance(data_type, TimestampNTZType):
-        return F.when(is_quoted, iso_time(text)).otherwise(time_from_epoch_millis(text))
-    return text if isinstance(data_type, StringType) else from_text(text, data_type)
+        return F.when(json.startswith('"'), iso_time(unquoted)).otherwise(time_from_epoch_millis(json))
+    return F.parse_json(json).cast("string") if isinstance(data_type, StringType) else from_text(unquoted, data_type)

@@ -6,19 +6,24 @@ without records gives a single placeholder row with a null ``record_no``, whose
 the file could not be read. One pass therefore yields both the data and an account of every file.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 BOOKKEEPING = ("file_name", "modified_at", "problem", "record_no")
 
 
-def explode_records(parsed: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Unfold each file's ``records`` array. ``values`` computes the declared columns from the column ``record``."""
+def explode_records(
+    parsed: DataFrame, schema: StructType, texts: Sequence[Column], convert: Callable[[Column, DataType], Column]
+) -> DataFrame:
+    """Unfold each file's ``records`` array. ``texts`` takes each declared column's text out of a ``record``."""
     exploded = parsed.select("*", F.posexplode_outer("records").alias("record_no", "record"))
-    exploded = exploded.withColumn("record_no", F.col("record_no").cast("bigint"))
-    return exploded.select(*BOOKKEEPING, *(value.alias(name) for name, value in values.items()))
+    # A step of its own, so that a conversion which looks at a text several times does not extract it each time.
+    extracted = exploded.withColumns({f"text_{place}": text for place, text in enumerate(texts)})
+    values = (convert(F.col(f"text_{place}"), field.dataType).alias(field.name) for place, field in enumerate(schema))
+    return extracted.withColumn("record_no", F.col("record_no").cast("bigint")).select(*BOOKKEEPING, *values)
 
 
 def data_rows(records: DataFrame, *keep: str) -> DataFrame:

@@ -27,6 +27,7 @@ SheetRow = dict[int, str]
 
 _LEGACY_MAGIC = b"\xd0\xcf\x11\xe0"
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_FRACTION = re.compile(r"-?\d+\.0*[1-9]\d*")
 _FAILED_FORMULA = "#N/A"
 
 
@@ -107,6 +108,9 @@ def _cell_text(cell: Element, shared: list[str]) -> str:
             return str(value == "1")
         case "e":
             return _FAILED_FORMULA
+        case "n" | None if _FRACTION.fullmatch(value):
+            # What was typed as 2.675 is stored as 2.6749999999999998, which would round the other way.
+            return repr(float(value))
     return value
 
 
@@ -117,7 +121,10 @@ def _rich_text(item: Element) -> str:
 
 
 def _legacy_rows(content: bytes) -> Iterator[SheetRow]:
-    xlrd = import_module("xlrd")
+    try:
+        xlrd = import_module("xlrd")
+    except ImportError as error:
+        raise ValueError("a legacy or encrypted workbook, and xlrd is not installed") from error
     try:
         sheet = xlrd.open_workbook(file_contents=content, on_demand=True).sheet_by_index(0)
     except (xlrd.XLRDError, xlrd.compdoc.CompDocError) as error:

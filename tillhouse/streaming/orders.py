@@ -1,4 +1,8 @@
-"""Streams of orders, their changes and their lines, any of which may come late and in any order."""
+"""Streams of orders, their changes and their lines, any of which may come late and in any order.
+
+Lines are joined to the standing tables within each batch. There Spark can split a hot product or order over many
+tasks, which it cannot do in a stream that keeps state.
+"""
 
 from dataclasses import dataclass
 
@@ -6,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.orders import latest_updates
-from tillhouse.marts.sales import VALUE_COLUMNS, finished_orders, price_lines, with_finished_order, with_product
+from tillhouse.marts.sales import VALUE_COLUMNS, finished_order_ids, weigh_by_order, weigh_by_product, with_values
 from tillhouse.operators.grouping import group_totals, stack
 from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.partitions import within_range_of
 from tillhouse.streaming.jobs import StreamJob
 from tillhouse.streaming.sinks import KeyedTable
 
@@ -27,8 +32,8 @@ class OrderStatus(StreamJob):
 class FinishedOrderValue(StreamJob):
     """Prices finished orders while orders and lines arrive on two streams.
 
-    An order's value is the sum of its lines times the number of its finished rows. Both are running sums, so the
-    state is one small row per order, where a join of the two streams would keep every line for ever.
+    An order's value is the sum of its lines times the number of its finished rows. Both are running sums, so one
+    small row per order is kept, where a join of the two streams would keep every line for ever.
     """
 
     table = "live_order_value"
@@ -36,17 +41,19 @@ class FinishedOrderValue(StreamJob):
     key = ("order_id",)
 
     def changes(self, orders: DataFrame, order_items: DataFrame) -> DataFrame:
-        lines = price_lines(order_items, self.warehouse["products"], self.warehouse["coupons"])
-        arrivals = stack(
-            [
-                finished_orders(orders).select(F.col("id").alias("order_id"), F.lit(1).alias("copies")),
-                lines.select("order_id", F.lit(1).alias("lines"), *VALUE_COLUMNS),
-            ]
-        )
-        sums = group_totals(arrivals, "order_id", **{name: name for name in ("copies", "lines", *VALUE_COLUMNS)})
-        return sums.where((F.col("copies") > 0) & (F.col("lines") > 0)).select(
-            "order_id", *((F.col(name) * F.col("copies")).cast("double").alias(name) for name in VALUE_COLUMNS)
-        )
+        return stack([finished_order_ids(orders).withColumn("copies", F.lit(1)), order_items.drop("line_no")])
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        is_line = F.isnull("copies")
+        lines = weigh_by_product(rows.where(is_line), self.warehouse["products"])
+        lines = with_values(lines, self.warehouse["coupons"])
+        measures = {name: name for name in ("copies", "line_count", *VALUE_COLUMNS)}
+        sums = KeyedTable(self.warehouse, f"{self.table}_sums", self.key, merge=F.sum)
+        sums.upsert(group_totals(stack([rows.where(~is_line), lines]), "order_id", **measures), batch_id)
+
+        sold = sums.touched_by(batch_id, "order_id").where((F.col("copies") > 0) & (F.col("line_count") > 0))
+        values = ((F.col(name) * F.col("copies")).cast("double").alias(name) for name in VALUE_COLUMNS)
+        super().write_batch(sold.select("order_id", *values), batch_id)
 
 
 @dataclass(frozen=True)
@@ -67,15 +74,11 @@ class BestSellerBoard(StreamJob):
         return order_items.select("order_id", "product_id", "amount")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # Orders are stored in order of arrival, so the batch's range of ids lets the scan skip most of them.
-        lowest, highest = rows.agg(F.min("order_id"), F.max("order_id")).first()
-        orders = self.warehouse["shop_orders"].where(F.col("id").between(F.lit(lowest), F.lit(highest)))
-        sold = with_product(with_finished_order(rows, orders), self.warehouse["products"])
+        orders = self.warehouse["shop_orders"].where(within_range_of(F.col("id"), rows, "order_id"))
+        sold = weigh_by_product(weigh_by_order(rows, orders, "order_date"), self.warehouse["products"])
         units = KeyedTable(self.warehouse, f"{self.table}_units", ("order_date", "product_id"), merge=F.sum)
-        units.upsert(group_totals(sold, units.key, units="amount"), batch_id)
+        units.upsert(group_totals(sold, units.key, units="units"), batch_id)
 
-        # One row per day, so the calendar bounds what is broadcast.
-        days = F.broadcast(units.keys_changed_in(batch_id).select("order_date").distinct())
-        touched = units.read().join(days, "order_date", "left_semi")
-        board = top_per_group(touched, "order_date", [F.desc("units"), F.asc("product_id")], self.places)
+        days = units.touched_by(batch_id, "order_date")
+        board = top_per_group(days, "order_date", [F.desc("units"), F.asc("product_id")], self.places)
         super().write_batch(board, batch_id)

@@ -1,5 +1,7 @@
 """Feeding stored rows to a streaming job, to backfill its table or to rehearse it."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,32 +10,41 @@ from tillhouse.storage.scratch import scratch_folder
 from tillhouse.streaming.jobs import StreamJob
 from tillhouse.streaming.landing import arriving_rows
 
+_STRETCHES_PER_WAVE = 16
+
 
 def replay(job: StreamJob, waves: int = 3) -> DataFrame:
     """Stream all stored rows of the job's inputs through it, unchanged, and return the table that it ends with.
 
-    The rows land in ``waves``, dealt at random, so most come out of order. The job stops when it has caught up with
-    a wave and resumes from its checkpoint for the next.
+    Stretches of consecutive rows are dealt to the ``waves`` in turn, so that many rows come late. A wave lands when
+    the job has caught up. The job is stopped after the first and resumes from its checkpoint for the rest.
     """
-    spark = job.warehouse.spark
     folders = {table: _deal(job.warehouse[table], waves) for table in job.inputs}
-    for wave in range(waves):
-        for folder in folders.values():
-            if folder.holds(f"waiting/wave={wave}"):
-                folder.move(f"waiting/wave={wave}", f"landed/{wave}")
-        streams = (arriving_rows(spark, folder.child("landed"), table) for table, folder in folders.items())
-        query = job.writer(*streams).trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    _run(job, folders, [0])
+    _run(job, folders, range(1, waves))
     return job.read()
 
 
 def _deal(rows: DataFrame, waves: int) -> Folder:
     folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "replay"))
-    rows.withColumn("wave", F.floor(F.rand(seed=0) * waves)).write.partitionBy("wave").parquet(folder.child("waiting"))
+    stretch_rows = max(rows.count() // (waves * _STRETCHES_PER_WAVE), 1)
+    wave = F.floor(F.monotonically_increasing_id() / stretch_rows) % waves
+    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(folder.child("waiting"))
     if not folder.holds("waiting/wave=0"):
-        # A file without rows still makes a first batch, so that the job starts and creates its table.
+        # A file without rows still makes a first batch, so that the job creates its table.
         rows.limit(0).write.parquet(folder.child("waiting/wave=0"))
+    folder.make_temporary("landed")
     return folder
+
+
+def _run(job: StreamJob, folders: Mapping[str, Folder], waves: Iterable[int]) -> None:
+    streams = (arriving_rows(job.warehouse.spark, folder.child("landed"), table) for table, folder in folders.items())
+    query = job.writer(*streams).start()
+    try:
+        for wave in waves:
+            for folder in folders.values():
+                if folder.holds(f"waiting/wave={wave}"):
+                    folder.move(f"waiting/wave={wave}", f"landed/{wave}")
+            query.processAllAvailable()
+    finally:
+        query.stop()

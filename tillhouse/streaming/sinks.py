@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import semi_join
+from tillhouse.operators.partitions import within_range_of
 from tillhouse.storage.warehouse import Warehouse
 
 BATCH = "_batch"
@@ -33,7 +35,7 @@ class KeyedTable:
 
     A batch appends only the rows that it changes, so its cost does not grow with the table. Reading folds a key's
     rows with ``merge``: by default the newest wins, and ``F.sum`` adds up increments instead. Every
-    ``compact_every`` batches the folded rows replace the table, which keeps reads short.
+    ``compact_every`` batches the folded rows, sorted by key, replace the table, which keeps reads short.
     """
 
     warehouse: Warehouse
@@ -45,15 +47,16 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         append_batch(self.warehouse, self.name, rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), batch_id)
         if (batch_id + 1) % self.compact_every == 0:
-            self.warehouse.replace(self.name, self._folded().sortWithinPartitions(*self.key), batch=batch_id)
+            self.warehouse.replace(self.name, self._folded().orderBy(*self.key), batch=batch_id)
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the key reaches the files."""
         return self._folded().drop(BATCH)
 
-    def keys_changed_in(self, batch_id: int) -> DataFrame:
-        """The keys that the latest batch, ``batch_id``, touched."""
-        return self.warehouse[self.name].where(F.col(BATCH) == batch_id).select(*self.key)
+    def touched_by(self, batch_id: int, column: str) -> DataFrame:
+        """The current rows whose key ``column`` has a value that the latest batch, ``batch_id``, also had."""
+        batch = self.warehouse[self.name].where(F.col(BATCH) == batch_id)
+        return semi_join(self.read().where(within_range_of(F.col(column), batch, column)), batch, column)
 
     def _folded(self) -> DataFrame:
         changes = self.warehouse[self.name]
