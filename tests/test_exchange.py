@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_same_rows
 from tests.made_up import HUGE_ID, stored_rows
@@ -61,6 +62,19 @@ def test_a_database_table_is_replaced_and_read_in_ranges(spark, table):
     assert_same_rows(database.query('SELECT COUNT("id") AS ids FROM handed_over'), [(5,)])
 
 
+def test_rows_that_a_repeated_task_inserted_twice_do_not_stay(spark, table, monkeypatch):
+    database, rows, save = default_database(spark), table("coupons", [(1, 10), (2, 20)]), DataFrameWriter.save
+
+    def save_with_a_repeat(writer, **options):
+        monkeypatch.undo()
+        save(writer, **options)
+        rows.limit(1).write.jdbc(database.url, "repeated", mode="append")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_with_a_repeat)
+    database.replace("repeated", rows)
+    assert_same_rows(database.read("repeated", split_by="id"), rows)
+
+
 def test_sql_sees_base_tables_and_written_ones(shop, table):
     warehouse = shop(coupons=[(1, 10), (2, 20)])
     warehouse.replace("extra", table("coupons", [(2, 5)]))

@@ -129,3 +129,12 @@ def test_taking_lines_back_tells_zero_from_null_from_unsold(shop, table, monkeyp
         stopped.setattr(warehouse, "replace", stop)
         orders.adjust_best_sellers(warehouse, returned)
     assert_same_rows(orders.adjust_best_sellers(warehouse, returned), [(1, "pen", 0), (2, "pen", None)])
+
+
+def test_adjusting_starts_afresh_after_a_full_build(shop, table):
+    warehouse = shop(shop_orders=[(1, 1, "FINISHED", None)], products=[(1, "pen", None, None, None)])
+    no_changes = table("shop_orders", [])
+    assert orders.adjust_best_sellers(warehouse, no_changes).isEmpty()
+    warehouse.replace("order_items", table("order_items", [(1, 1, 1, 4, None)]))
+    build_mart(warehouse, "best_sellers")
+    assert_same_rows(orders.adjust_best_sellers(warehouse, no_changes), [(1, "pen", 4)])

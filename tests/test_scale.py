@@ -62,11 +62,13 @@ def test_top_rows_are_chosen_before_the_shuffle(plan_of, skewed):
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan_of(top_per_group(skewed, "key", [F.col("value")], 3)))
 
 
-def test_order_value_shuffles_lines_once_per_key_and_forces_no_broadcast(spark, small_dir, plan_of):
-    sales = Sales.of(Tables(spark, small_dir))
-    plan = plan_of(finished_order_value(sales.order_items, finished_orders(sales.orders), sales.products, sales.coupons))
-    assert "Broadcast" not in plan
-    assert plan.count("Exchange hashpartitioning(order_id") == 2
+def test_order_value_forces_no_broadcast_and_shuffles_lines_by_order_once(spark, small_dir, plan_of, settings):
+    order_items, orders, products, coupons = Sales.of(Tables(spark, small_dir))
+    assert "Broadcast" not in plan_of(finished_order_value(order_items, finished_orders(orders), products, coupons))
+    # Enough for the short list of coupons and for nothing else.
+    settings({"spark.sql.autoBroadcastJoinThreshold": 1000})
+    plan = plan_of(finished_order_value(order_items, finished_orders(orders), products, coupons))
+    assert (plan.count("BroadcastHashJoin"), plan.count("Exchange hashpartitioning(order_id")) == (1, 2)
 
 
 def test_reports_read_only_what_they_need(spark, small_dir, plan_of):

@@ -46,6 +46,14 @@ def test_appending_keeps_the_stored_files(spark, warehouse):
     assert [Path(path).name[:9] for path in warehouse.superseded("numbers")] == ["v00000001"]
 
 
+def test_compacting_keeps_rows_and_notes(spark, warehouse):
+    for batch in range(3):
+        warehouse.append("numbers", spark.range(batch, batch + 1), batch=batch)
+    warehouse.compact("numbers")
+    assert_same_rows(warehouse["numbers"], [(0,), (1,), (2,)])
+    assert (warehouse.notes("numbers"), len(warehouse.superseded("numbers"))) == ({"batch": 2}, 3)
+
+
 def test_replacing_partitions_leaves_the_others(spark, warehouse):
     january, february, march = (date(2024, month, 1) for month in (1, 2, 3))
 

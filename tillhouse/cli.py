@@ -98,6 +98,14 @@ def _stream(options: Namespace) -> None:
     writer.trigger(**trigger).start().awaitTermination()
 
 
+def _compact(options: Namespace) -> None:
+    """Merge a table's appended parts while nothing writes to it, and print the folders that it no longer needs."""
+    warehouse = _warehouse(options)
+    warehouse.compact(options.table)
+    for path in warehouse.superseded(options.table):
+        print(path)
+
+
 def _list(options: Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
@@ -162,6 +170,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("folders", nargs="+")
     stream.add_argument("--every", help="an interval such as '1 minute'; without it, catch up once and stop")
+    command(_compact, located).add_argument("table")
     command(_list)
     command(_query, located).add_argument("name", choices=named_queries(), metavar="name")
     sql = command(_sql, located)

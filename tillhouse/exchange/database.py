@@ -21,9 +21,19 @@ class Database:
     connections: int = 8
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Drop ``table``, create it anew with the columns of ``rows`` and fill it."""
-        writer = rows.write.format("jdbc").options(batchsize=10_000, numPartitions=self.connections)
-        writer.options(**self.options).options(url=self.url, dbtable=table).mode("overwrite").save()
+        """Drop ``table``, create it anew with the columns of ``rows`` and fill it.
+
+        Each task commits its own rows, so an executor that is lost right after its commit has them inserted twice.
+        The rows are therefore counted afterwards, and the table is written once more if they do not add up.
+        """
+        writer = rows.write.format("jdbc").mode("overwrite").options(batchsize=10_000, numPartitions=self.connections)
+        expected = rows.count()
+        for _ in range(2):
+            writer.options(**self.options).save(url=self.url, dbtable=table)
+            (written,) = self.query(f"SELECT COUNT(*) AS written FROM {table}").first()
+            if written == expected:
+                return
+        raise RuntimeError(f"{table} holds {written} rows instead of {expected}")
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """Read ``table`` in ranges of the numeric column ``split_by``; nulls come with the first range.

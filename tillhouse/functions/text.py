@@ -10,8 +10,10 @@ def normalized(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The text's distinct lower-case words: runs of letters, marks and digits in any script."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    """The text's distinct words, whatever their case: runs of letters, marks and digits in any script."""
+    # Going through both cases also makes ß equal to SS.
+    folded = F.upper(F.lower(text))
+    return F.array_distinct(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
 def item_label(name: Column, amount: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.marts.order_value import finished_order_value
 from tillhouse.marts.products import with_product_names
-from tillhouse.marts.sales import finished_orders, is_finished
+from tillhouse.marts.sales import finished_order_ids, finished_orders, is_finished
 from tillhouse.operators.grouping import group_totals, having, latest_rows, stack
 from tillhouse.operators.joins import left_join_zeros, replace_keys, semi_join
 from tillhouse.storage.scratch import materialize
@@ -55,16 +55,15 @@ def reprice_orders(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
 def adjust_best_sellers(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
     """Bring ``best_sellers`` up to date with the current rows of the ``changed`` orders, and return it.
 
-    The first call stores the totals of the stored orders. After that, only the lines of orders that became
-    finished are added and those of orders that ceased to be are taken back. An order's lines must not change
-    while it counts.
+    The first call, and the first after each full build, stores the totals of the stored orders. After that, only
+    the lines of orders that became finished are added and those of orders that ceased to be are taken back. An
+    order's lines must not change while it counts.
     """
-    if LEDGER_TABLE not in warehouse:
-        _record_flips(warehouse, finished_orders(warehouse["shop_orders"]))
-        _apply_ledger(warehouse)
+    if not warehouse.notes("best_sellers").get("from_ledger"):
+        _open_ledger(warehouse)
     _record_flips(warehouse, changed)
     units = _apply_ledger(warehouse).withColumn("product_purchased", F.when(F.col("amounts") > 0, F.col("units")))
-    return warehouse.replace("best_sellers", with_product_names(units, warehouse["products"]))
+    return warehouse.replace("best_sellers", with_product_names(units, warehouse["products"]), from_ledger=True)
 
 
 def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -74,38 +73,35 @@ def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     adjust_best_sellers(warehouse, changed)
 
 
+def _open_ledger(warehouse: Warehouse) -> None:
+    counted = finished_order_ids(warehouse["shop_orders"]).distinct()
+    entries = warehouse.replace(LEDGER_TABLE, counted.withColumns({"step": F.lit(1), "batch": F.lit(0)}), batch=0)
+    warehouse.replace(UNITS_TABLE, _totals(_line_changes(warehouse, entries)), batch=0)
+
+
 def _record_flips(warehouse: Warehouse, orders: DataFrame) -> None:
     """Add an entry for each order whose state differs from the ledger's; the same input again adds none."""
     wanted = having(orders, "id").groupBy(F.col("id").alias("order_id")).agg(F.max(is_finished()).alias("finished"))
-    step = F.col("finished").cast("bigint")
-    if LEDGER_TABLE in warehouse:
-        entries = semi_join(warehouse[LEDGER_TABLE], wanted, "order_id")
-        wanted = left_join_zeros(wanted, group_totals(entries, "order_id", counted="step"), "order_id")
-        step -= F.col("counted")
-    batch = warehouse.notes(LEDGER_TABLE).get("batch", 0) + 1
-    flips = wanted.where(step != 0).select("order_id", step.alias("step"), F.lit(batch).alias("batch"))
-    warehouse.append(LEDGER_TABLE, flips, batch=batch)
+    counted = group_totals(semi_join(warehouse[LEDGER_TABLE], wanted, "order_id"), "order_id", counted="step")
+    step = (F.col("finished").cast("int") - F.col("counted")).cast("int")
+    batch = warehouse.notes(LEDGER_TABLE)["batch"] + 1
+    flips = left_join_zeros(wanted, counted, "order_id").select("order_id", step.alias("step")).where("step != 0")
+    warehouse.append(LEDGER_TABLE, flips.withColumn("batch", F.lit(batch)), batch=batch)
 
 
 def _apply_ledger(warehouse: Warehouse) -> DataFrame:
-    """Add to the totals the entries that they do not include yet, which also makes up for a stopped run.
+    """Add to the totals the entries that they do not include yet, which also makes up for a stopped run."""
+    entries = warehouse[LEDGER_TABLE].where(F.col("batch") > warehouse.notes(UNITS_TABLE)["batch"])
+    totals = _totals(warehouse[UNITS_TABLE].unionByName(_line_changes(warehouse, entries)))
+    return warehouse.replace(UNITS_TABLE, totals, batch=warehouse.notes(LEDGER_TABLE)["batch"])
 
-    Counting lines and non-null amounts beside the units tells a sum of 0 from no amounts and from no lines.
-    """
-    entries = warehouse[LEDGER_TABLE].where(F.col("batch") > warehouse.notes(UNITS_TABLE).get("batch", 0))
+
+def _line_changes(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+    """Counting lines and non-null amounts beside the units tells a sum of 0 from no amounts and from no lines."""
     step, amount = F.col("step"), F.col("amount")
-    changes = (
-        warehouse["order_items"]
-        .join(entries, "order_id")
-        .select(
-            "product_id",
-            (step * amount).alias("units"),
-            F.when(amount.isNotNull(), step).alias("amounts"),
-            step.alias("lines"),
-        )
-    )
-    if UNITS_TABLE in warehouse:
-        changes = changes.unionByName(warehouse[UNITS_TABLE])
-    totals = group_totals(changes, "product_id", units="units", amounts="amounts", lines="lines")
-    sold = totals.where(F.col("lines") > 0)
-    return warehouse.replace(UNITS_TABLE, sold, batch=warehouse.notes(LEDGER_TABLE)["batch"])
+    changes = {"units": step * amount, "amounts": F.when(amount.isNotNull(), step), "lines": step}
+    return warehouse["order_items"].join(entries, "order_id").withColumns(changes).select("product_id", *changes)
+
+
+def _totals(changes: DataFrame) -> DataFrame:
+    return group_totals(changes, "product_id", units="units", amounts="amounts", lines="lines").where("lines > 0")

@@ -3,14 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import total
+from tillhouse.functions.measures import money_total
 from tillhouse.functions.pricing import HONOURED_COUPONS
 from tillhouse.functions.text import item_label
 from tillhouse.marts.sales import VALUE_COLUMNS, catalogue, with_values
-from tillhouse.operators.grouping import group_sizes
-
-_SEPARATOR = ", "
-_SORT_PREFIX_WIDTH = 10
 
 
 def finished_order_value(
@@ -23,33 +19,27 @@ def finished_order_value(
     """One row per finished order with a catalogued line: its product list, total, discount and final value.
 
     Each value sums its own non-null line values. A line whose honoured coupon is unknown therefore counts in the
-    total but not in the final value. An order on several finished rows counts its lines that many times. The list
-    follows the line numbers, then the labels.
+    total but not in the final value. An order on several finished rows counts its lines that many times.
 
-    Lines and orders are each reduced to one row per order before they meet, so that join has no hot key. The
-    product list is a single text, which makes it the one thing that grows with the size of an order.
+    Orders are joined last, so that the grouping reuses their shuffle and sees no line that is not in the result.
+    An order's labels do meet in one task, because its product list is a single text.
     """
-    label = item_label(F.col("product_name"), F.col("amount"))
-    entry = F.concat(_sort_prefix(F.col("line_no")), F.lit(_SEPARATOR), label)
-    per_order = (
-        with_values(order_items.join(catalogue(products), "product_id"), coupons, honoured)
+    order_ids = finished.select(F.col("id").alias("order_id"))
+    lines = order_items.join(catalogue(products), "product_id").join(order_ids, "order_id")
+    labels = _listed_by_line(item_label(F.col("product_name"), F.col("amount")), F.col("line_no"))
+    return (
+        with_values(lines, coupons, honoured)
         .groupBy("order_id")
-        .agg(F.collect_list(entry).alias("entries"), *(total(name).alias(name) for name in VALUE_COLUMNS))
-    )
-    order_rows = group_sizes(finished.select(F.col("id").alias("order_id")), "order_id", "copies")
-    copies = F.col("copies").cast("int")
-    labels = F.transform(F.sort_array("entries"), lambda text: F.repeat(_after(text, _SORT_PREFIX_WIDTH), copies))
-    return per_order.join(order_rows, "order_id").select(
-        "order_id",
-        F.when(F.size("entries") > 0, _after(F.array_join(labels, ""), len(_SEPARATOR))).alias("products_ordered"),
-        *((F.col(name) * copies).cast("double").alias(name) for name in VALUE_COLUMNS),
+        .agg(labels.alias("products_ordered"), *(money_total(name).alias(name) for name in VALUE_COLUMNS))
     )
 
 
-def _sort_prefix(line_no: Column) -> Column:
-    """Ten digits that sort like any 32-bit line number, nulls last. Spark sorts texts much faster than structs."""
-    return F.coalesce(line_no + 4 * 10**9, F.lit(9 * 10**9)).cast("string")
+def _listed_by_line(label: Column, line_no: Column) -> Column:
+    """The non-null labels by line number, nulls last, then by label; null if there are none.
 
-
-def _after(text: Column, characters: int) -> Column:
-    return F.substr(text, F.lit(characters + 1))
+    Spark sorts texts much faster than structs, so each label carries its 32-bit line number as ten digits.
+    """
+    digits = F.coalesce(line_no + 4 * 10**9, F.lit(9 * 10**9)).cast("string")
+    entries = F.collect_list(F.concat(digits, label))
+    labels = F.transform(F.sort_array(entries), lambda entry: F.substr(entry, F.lit(11)))
+    return F.when(F.size(entries) > 0, F.array_join(labels, ", "))

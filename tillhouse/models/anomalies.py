@@ -5,17 +5,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import slot_of
+from tillhouse.functions.times import interval, slot_of
 from tillhouse.models.classifier import log_scale
-from tillhouse.operators.grouping import having, stack
+from tillhouse.operators.as_of import as_of_join
+from tillhouse.operators.grouping import group_totals, stack
+from tillhouse.reports.logins import failed_login_streaks
 from tillhouse.storage.scratch import materialize
 
-SIGNALS = ("attempts", "peak_hour_attempts", "peak_hour_failures", "suspect_hours", "orders", "suspect_orders")
+SIGNALS = ("attempts", "peak_hour_attempts", "longest_streak", "break_ins", "orders", "orders_after_break_in")
 
-# An hour is suspect if it has at least this many failures and a success after the last of them.
-_GUESSES = 5
+# A streak of failures counts as a break-in if a success follows this soon, and so does an order after that success.
+_SOON = timedelta(hours=1)
 # Keeps a signal that is the same for nearly everyone from turning a small difference into a huge score.
-_LEAST_SPREAD = 0.25
+_LEAST_SPREAD = 0.5
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
 
@@ -23,31 +25,25 @@ _QUARTILE_RANGE = 1.349
 def account_behaviour(attempts: DataFrame, orders: DataFrame) -> DataFrame:
     """The ``SIGNALS`` of every account with an attempt or an order.
 
-    Sheer volume marks a robot. A burst of failures with a success in the same hour, and orders in such an hour,
-    mark a takeover. Rows without a time count towards the totals only.
+    Sheer volume marks a robot. A streak of five or more failures marks guessing, and a success and orders right
+    after it mark a takeover. Rows without a time count towards the totals only.
     """
-    tried = attempts.withColumns({"time": F.col("attempted_at"), "is_attempt": F.lit(True)})
-    placed = orders.withColumns({"time": F.col("created_at"), "is_attempt": F.lit(False)})
-    succeeded = F.col("login_successful")
-    hours = (
-        having(stack([tried, placed]), "customer_id")
-        .groupBy("customer_id", slot_of(F.col("time"), timedelta(hours=1)).alias("hour"))
-        .agg(
-            F.count_if("is_attempt").alias("tries"),
-            F.count_if(~succeeded).alias("failures"),
-            F.count_if(~F.col("is_attempt")).alias("placed"),
-            (F.max(F.when(succeeded, F.col("time"))) >= F.max(F.when(~succeeded, F.col("time")))).alias("got_in"),
-        )
+    hours = attempts.groupBy("customer_id", slot_of(F.col("attempted_at"), timedelta(hours=1)).alias("hour")).count()
+    traffic = hours.groupBy("customer_id").agg(
+        F.sum("count").alias("attempts"),
+        F.max(F.when(F.col("hour").isNotNull(), F.col("count"))).alias("peak_hour_attempts"),
     )
-    is_timed, is_suspect = F.col("hour").isNotNull(), F.col("got_in") & (F.col("failures") >= _GUESSES)
-    return hours.groupBy("customer_id").agg(
-        F.sum("tries").alias("attempts"),
-        F.max(F.when(is_timed, F.col("tries")).otherwise(0)).alias("peak_hour_attempts"),
-        F.max(F.when(is_timed, F.col("failures")).otherwise(0)).alias("peak_hour_failures"),
-        F.count_if(is_suspect).alias("suspect_hours"),
-        F.sum("placed").alias("orders"),
-        F.sum(F.when(is_suspect, F.col("placed")).otherwise(0)).alias("suspect_orders"),
+    streaks = materialize(failed_login_streaks(attempts))
+    got_in = F.col("next_success_at") <= F.col("last_at") + interval(_SOON)
+    guessing = streaks.groupBy("customer_id").agg(
+        F.max("failures").alias("longest_streak"), F.count_if(got_in).alias("break_ins")
     )
+    placed = as_of_join(orders, streaks.where(got_in), "customer_id", "created_at", "next_success_at")
+    ordering = placed.groupBy("customer_id").agg(
+        F.count("*").alias("orders"),
+        F.count_if(F.col("created_at") <= F.col("next_success_at") + interval(_SOON)).alias("orders_after_break_in"),
+    )
+    return group_totals(stack([traffic, guessing, ordering]), "customer_id", **{name: name for name in SIGNALS})
 
 
 def anomaly_scores(attempts: DataFrame, orders: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ class _Stop(BaseException):
 
 
 class _StoppingFolder(VersionedFolder):
-    def publish(self, writer: DataFrameWriter, notes: dict[str, Any]) -> NoReturn:
+    def publish(self, writer: DataFrameWriter, marker: dict[str, Any]) -> NoReturn:
         self.draft(writer)
         raise _Stop
 

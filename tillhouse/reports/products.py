@@ -11,10 +11,12 @@ from tillhouse.operators.ordering import SUM, running, top_per_group
 from tillhouse.storage.scratch import materialize
 
 
-def top_products_per_category(sales: Sales, categories: DataFrame, limit: int = 10) -> DataFrame:
+def top_products_per_category(
+    order_items: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame, limit: int = 10
+) -> DataFrame:
     """The ``limit`` products with most units sold in each known category; ties go to the lowest product id."""
-    sold = group_totals(weigh_by_order(sales.order_items, sales.orders), "product_id", amount="amount")
-    listed = weigh_by_product(sold, sales.products, "category_id")
+    sold = group_totals(weigh_by_order(order_items, orders), "product_id", amount="amount")
+    listed = weigh_by_product(sold, products, "category_id")
     top = top_per_group(listed, "category_id", [F.desc("units"), F.asc("product_id")], limit)
     names = categories.groupBy(F.col("id").alias("category_id")).agg(F.min("name").alias("category_name"))
     return lookup(top, names, "category_id").select("category_id", "rank", "category_name", "product_id", "units")
@@ -61,14 +63,14 @@ def supplier_scorecard(sales: Sales) -> DataFrame:
     )
 
 
-def unsold_products(sales: Sales) -> DataFrame:
+def unsold_products(products: DataFrame, order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """The catalogue rows of products on no finished order, with the number of ``other_lines`` that name them."""
     demand = (
-        mark_known(sales.order_items, finished_order_ids(sales.orders), "order_id", "sold")
+        mark_known(order_items, finished_order_ids(orders), "order_id", "sold")
         .groupBy("product_id")
         .agg(F.count_if("sold").alias("sold_lines"), F.count("*").alias("other_lines"))
     )
-    listed = catalogue(having(sales.products, "id")).select("product_id", "product_name", "price", "supplier_id")
+    listed = catalogue(having(products, "id")).select("product_id", "product_name", "price", "supplier_id")
     return left_join_zeros(listed, demand, "product_id").where(F.col("sold_lines") == 0).drop("sold_lines")
 
 

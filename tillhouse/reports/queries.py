@@ -41,7 +41,9 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with most units sold in each category."""
     tables = Tables(spark, data_dir)
-    return products.top_products_per_category(Sales.of(tables), tables["product_categories"])
+    return products.top_products_per_category(
+        tables["order_items"], tables["shop_orders"], tables["products"], tables["product_categories"]
+    )
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,8 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue products that never sold, which the seller mart leaves out."""
-    return products.unsold_products(Sales.of(Tables(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    return products.unsold_products(tables["products"], tables["order_items"], tables["shop_orders"])
 
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:

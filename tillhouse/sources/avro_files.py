@@ -4,7 +4,8 @@ import json
 import struct
 import zlib
 from collections.abc import Callable, Iterator
-from io import BytesIO
+from itertools import islice
+from operator import length_hint
 from typing import Any
 
 import pyarrow as pa
@@ -13,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.binary_files import decode_files
 
-Reader = Callable[[BytesIO], Any]
+ByteStream = Iterator[int]
+Reader = Callable[[ByteStream], Any]
 
 _MAGIC = b"Obj\x01"
 _SYNC_SIZE = 16
@@ -32,18 +34,18 @@ def avro_scanner(spark: SparkSession) -> DataFrameReader:
 
 
 def _decode(content: bytes, columns: list[str]) -> pa.Table:
-    file = BytesIO(content)
-    if file.read(len(_MAGIC)) != _MAGIC:
+    if not content.startswith(_MAGIC):
         raise ValueError("not an Avro container")
+    file = iter(content[len(_MAGIC) :])
     header = {_text(file): _bytes(file) for _ in _entries(file)}
     sync = _exactly(file, _SYNC_SIZE)
     named: dict[str, Reader] = {}
     fields = [(field["name"], _reader(field["type"], named)) for field in json.loads(header["avro.schema"])["fields"]]
     cells = []
-    while file.tell() < len(content):
+    while length_hint(file):
         count = _long(file)
-        block = BytesIO(_decompress(_bytes(file), header.get("avro.codec", b"null")))
-        if file.read(_SYNC_SIZE) != sync:
+        block = iter(_decompress(_bytes(file), header.get("avro.codec", b"null")))
+        if _exactly(file, _SYNC_SIZE) != sync:
             raise ValueError("a block does not end in the file's sync marker")
         cells += [read(block) for _ in range(count) for _, read in fields]
     wanted = {name: cells[place :: len(fields)] for place, (name, _) in enumerate(fields) if name in columns}
@@ -56,7 +58,7 @@ def _decompress(block: bytes, codec: bytes) -> bytes:
     if codec == b"deflate":
         return zlib.decompress(block, wbits=-zlib.MAX_WBITS)
     if codec == b"snappy":
-        size = min(_unsigned(BytesIO(block)), _MOST_SNAPPY_EXPANSION * len(block))
+        size = min(_unsigned(iter(block)), _MOST_SNAPPY_EXPANSION * len(block))
         data = pa.decompress(block[:-4], size, codec="snappy", asbytes=True)
         if zlib.crc32(data) != int.from_bytes(block[-4:], "big"):
             raise ValueError("a block fails its checksum")
@@ -69,8 +71,9 @@ def _reader(schema: str | list | dict, named: dict[str, Reader]) -> Reader:
     if isinstance(schema, str):
         return _PRIMITIVES.get(schema) or (lambda data: named[schema.rpartition(".")[2]](data))
     if isinstance(schema, list):
-        branches = {index: _reader(branch, named) for index, branch in enumerate(schema)}
-        return lambda data: branches[_long(data)](data)
+        # A union starts with the number of its branch, which is encoded as one byte of twice that value.
+        branches = {2 * index: _reader(branch, named) for index, branch in enumerate(schema[:64])}
+        return lambda data: branches[next(data, None)](data)
     reader = _compound_reader(schema, named)
     if "name" in schema:
         named[schema["name"].rpartition(".")[2]] = reader
@@ -95,7 +98,7 @@ def _compound_reader(schema: dict, named: dict[str, Reader]) -> Reader:
     return _reader(schema["type"], named)
 
 
-def _entries(data: BytesIO) -> Iterator[int]:
+def _entries(data: ByteStream) -> Iterator[int]:
     """Step through an array or a map; the caller reads each entry. A negative count is followed by a byte size."""
     while count := _long(data):
         if count < 0:
@@ -103,31 +106,33 @@ def _entries(data: BytesIO) -> Iterator[int]:
         yield from range(abs(count))
 
 
-def _unsigned(data: BytesIO) -> int:
+def _unsigned(data: ByteStream) -> int:
     value = shift = 0
-    while (byte := data.read(1)[0]) > 0x7F:
+    for byte in data:
+        if byte < 0x80:
+            return value | byte << shift
         value |= (byte & 0x7F) << shift
         shift += 7
-    return value | byte << shift
+    raise EOFError("the file is cut off")
 
 
-def _long(data: BytesIO) -> int:
+def _long(data: ByteStream) -> int:
     zigzag = _unsigned(data)
     return (zigzag >> 1) ^ -(zigzag & 1)
 
 
-def _exactly(data: BytesIO, size: int) -> bytes:
-    chunk = data.read(size)
+def _exactly(data: ByteStream, size: int) -> bytes:
+    chunk = bytes(islice(data, size))
     if len(chunk) != size:
         raise EOFError("the file is cut off")
     return chunk
 
 
-def _bytes(data: BytesIO) -> bytes:
+def _bytes(data: ByteStream) -> bytes:
     return _exactly(data, _long(data))
 
 
-def _text(data: BytesIO) -> str:
+def _text(data: ByteStream) -> str:
     return _bytes(data).decode()
 
 
@@ -136,8 +141,8 @@ _PRIMITIVES: dict[str, Reader] = {
     "boolean": lambda data: _exactly(data, 1) != b"\0",
     "int": _long,
     "long": _long,
-    "float": lambda data: struct.unpack("<f", data.read(4))[0],
-    "double": lambda data: struct.unpack("<d", data.read(8))[0],
+    "float": lambda data: struct.unpack("<f", _exactly(data, 4))[0],
+    "double": lambda data: struct.unpack("<d", _exactly(data, 8))[0],
     "bytes": _bytes,
     "string": _text,
 }

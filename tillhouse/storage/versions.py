@@ -26,10 +26,10 @@ _VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
 @dataclass(frozen=True)
 class Version:
-    """One complete write: where it lies and what its writer recorded about it."""
+    """One complete write: where it lies and what its writer recorded in the marker file."""
 
     path: str
-    notes: dict[str, Any]
+    marker: dict[str, Any]
 
 
 class VersionedFolder:
@@ -38,11 +38,11 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def publish(self, writer: DataFrameWriter, notes: dict[str, Any]) -> Version:
+    def publish(self, writer: DataFrameWriter, marker: dict[str, Any]) -> Version:
         """Run ``writer`` into a new folder and make that the newest version."""
         name = self.draft(writer)
-        self._folder.write_text(f"{name}/{_MARKER}", json.dumps(notes))
-        return Version(self._folder.child(name), notes)
+        self._folder.write_text(f"{name}/{_MARKER}", json.dumps(marker))
+        return Version(self._folder.child(name), marker)
 
     def draft(self, writer: DataFrameWriter) -> str:
         """Run ``writer`` into a new folder that readers ignore so far, and return the folder's name."""

@@ -1,13 +1,14 @@
 """The warehouse: named Parquet tables under one root, each changed completely or not at all."""
 
 from collections.abc import Iterable
-from functools import reduce
+from itertools import groupby
 from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.grouping import stack
 from tillhouse.session import with_job_settings
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.versions import Version, VersionedFolder
@@ -36,21 +37,22 @@ class Warehouse:
 
     def __contains__(self, table: str) -> bool:
         """Whether this warehouse has completed a write of ``table``."""
-        return bool(self.notes(table))
+        return any(self.versions(table).newest_first())
 
     def __getitem__(self, table: str) -> DataFrame:
         """The table as it stands now; later writes do not change the returned rows."""
         versions = self._current_versions(table)
         if not versions:
             if self.base is None:
-                raise KeyError(f"the warehouse at {self.root} has no table {table}")
+                raise KeyError(f"there is no table {table} in {self.root}")
             return self.base[table]
         parts, rewritten = [], F.lit(False)
-        for version in versions:
-            parts.append(self._rows(version).where(~rewritten))
-            if "partitions" in version.notes:
-                rewritten |= _in_partitions(version.notes["partition_by"], version.notes["partitions"])
-        return reduce(lambda older, newer: older.unionByName(newer, allowMissingColumns=True), reversed(parts))
+        for _, run in groupby(versions, _scan_group):
+            alike = list(run)
+            parts.append(self._rows(*alike).where(~rewritten))
+            if partitions := alike[0].marker.get("partitions"):
+                rewritten |= _in_partitions(alike[0].marker["partition_by"], partitions)
+        return stack(reversed(parts))
 
     def names(self) -> list[str]:
         """The names of all tables that can be read."""
@@ -59,23 +61,29 @@ class Warehouse:
 
     def notes(self, table: str) -> dict[str, Any]:
         """What the last complete write of ``table`` recorded; empty if there was none."""
-        return next((version.notes for version in self.versions(table).newest_first()), {})
+        return next((version.marker["notes"] for version in self.versions(table).newest_first()), {})
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, whatever its rows and columns were, and return them as stored."""
-        return self._rows(self._write(table, rows, partition_by, {**notes, "full": True}))
+        return self._write(table, rows, partition_by, full=True, notes=notes)
 
     def append(self, table: str, rows: DataFrame, **notes: Any) -> DataFrame:
         """Add ``rows`` without rewriting the stored ones, and return them. A base table is first copied in."""
         if self.base and table not in self and table in self.base.names():
             self.replace(table, self.base[table])
-        return self._rows(self._write(table, rows, None, {**notes, "full": table not in self}))
+        return self._write(table, rows, None, full=table not in self, notes=notes)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, values: Iterable[object]) -> None:
         """Replace the partitions named by ``values`` with their share of ``rows``, even if that is empty."""
         partitions = [None if value is None else str(value) for value in values]
         chosen = rows.where(_in_partitions(partition_by, partitions))
-        self._write(table, chosen, partition_by, {"full": table not in self, "partitions": partitions})
+        self._write(table, chosen, partition_by, full=table not in self, partitions=partitions, notes={})
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many appends have scattered as one version with the same rows and notes."""
+        versions = self._current_versions(table)
+        if len(versions) > 1:
+            self.replace(table, self[table], versions[-1].marker["partition_by"], **self.notes(table))
 
     def superseded(self, table: str) -> list[str]:
         """Folders that the table no longer needs; a retention job may remove them once their readers are done."""
@@ -85,24 +93,30 @@ class Warehouse:
     def versions(self, table: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{table}")
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None, notes: dict[str, Any]) -> Version:
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None, **marker: Any) -> DataFrame:
         writer = rows.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        layout = {"partition_by": partition_by, "schema": rows.schema.jsonValue()}
-        return self.versions(table).publish(writer, notes | layout)
+        marker |= {"partition_by": partition_by, "schema": rows.schema.jsonValue()}
+        return self._rows(self.versions(table).publish(writer, marker))
 
     def _current_versions(self, table: str) -> list[Version]:
         """The versions back to the last full one, newest first."""
         current = []
         for version in self.versions(table).newest_first():
             current.append(version)
-            if version.notes["full"]:
+            if version.marker["full"]:
                 break
         return current
 
-    def _rows(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(version.path)
+    def _rows(self, *alike: Version) -> DataFrame:
+        schema = StructType.fromJson(alike[0].marker["schema"])
+        return self.spark.read.schema(schema).parquet(*(version.path for version in alike))
+
+
+def _scan_group(version: Version) -> object:
+    """Successive versions of one schema share a scan, unless they are partitioned."""
+    return version.path if version.marker["partition_by"] else version.marker["schema"]
 
 
 def _in_partitions(column: str, partitions: list[str | None]) -> Column:
