@@ -9,7 +9,8 @@ def edit_distance(one: str, other: str) -> int:
     for row, character in enumerate(one, start=1):
         current = [row]
         for column, counterpart in enumerate(other):
-            current.append(min(current[-1] + 1, previous[column + 1] + 1, previous[column] + (character != counterpart)))
+            replacing = previous[column] + (character != counterpart)
+            current.append(min(current[-1] + 1, previous[column + 1] + 1, replacing))
         previous = current
     return previous[-1]
 

@@ -70,7 +70,7 @@ def awkward_shop(seed: int) -> dict[str, list[tuple]]:
         "login_attempts": rows(900, range(400), customers[:16], [True, False, False, False], time),
         "shop_orders": rows(110, orders[18:], customers, statuses, time),
         "order_items": rows(600, orders + [*range(90, 100)], range(1, 5), products, amounts, coupons),
-        "products": rows(16, products[7:], ["pen", "Pen", "ink, (blue)", "", "\U0001f381", "～"], prices, range(5), range(5)),
+        "products": rows(16, products[7:], names, prices, range(5), range(5)),
         "product_categories": rows(7, range(4), ["Art", "art", "Writing", "Décor"]),
         "suppliers": rows(7, range(4), ["S1", "S2"], ["ID", "id", " SG"]),
         "coupons": [(0, 5), (1, 33), (2, None), (10, 100), (11, 50)],

@@ -66,7 +66,8 @@ def _avro_records(spark: SparkSession, data_dir: str, scratch: Path) -> dict[str
 def _records(name: str, content: str | bytes) -> list[dict] | None:
     try:
         if name.endswith(".csv"):
-            lines = [line for line in csv.reader(StringIO(content.removeprefix("﻿"), newline="")) if line]
+            text = StringIO(content.removeprefix("\N{BYTE ORDER MARK}"), newline="")
+            lines = [line for line in csv.reader(text) if line]
             return [_without_missing(zip(lines[0], line)) for line in lines[1:]]
         if name.endswith(".parquet"):
             return pq.read_table(BytesIO(content)).to_pylist()
@@ -89,10 +90,14 @@ def _sheet_records(archive: ZipFile) -> list[dict]:
     def text(node: minidom.Node) -> str:
         return node.data if node.nodeType == node.TEXT_NODE else "".join(map(text, node.childNodes))
 
-    links = {e.getAttribute("Id"): e.getAttribute("Target") for e in elements("_rels/workbook.xml.rels", "Relationship")}
+    def cell_text(cell: minidom.Element) -> str:
+        return strings[int(text(cell))] if cell.getAttribute("t") == "s" else text(cell)
+
+    relationships = elements("_rels/workbook.xml.rels", "Relationship")
+    links = {link.getAttribute("Id"): link.getAttribute("Target") for link in relationships}
     strings = [text(item) for item in elements("sharedStrings.xml", "si")]
     header, *rows = (
-        {c.getAttribute("r")[0]: strings[int(text(c))] if c.getAttribute("t") == "s" else text(c) for c in row.childNodes}
+        {cell.getAttribute("r")[0]: cell_text(cell) for cell in row.childNodes}
         for row in elements(links[elements("workbook.xml", "sheet")[0].getAttribute("r:id")], "row")
     )
     return [_without_missing((header.get(letter), row[letter]) for letter in row) for row in rows if any(row.values())]

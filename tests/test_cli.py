@@ -18,7 +18,8 @@ def delivery_dir(small_dir, tmp_path_factory):
     """The small delivery as real files, with the orders under names of their own."""
     folder = tmp_path_factory.mktemp("delivery")
     for name, _, content in stored_rows(small_dir, "text_files") + stored_rows(small_dir, "binary_files"):
-        Path(folder, name.replace("order-", "sale-")).write_bytes(content.encode() if isinstance(content, str) else content)
+        raw = content.encode() if isinstance(content, str) else content
+        Path(folder, name.replace("order-", "sale-")).write_bytes(raw)
     return str(folder)
 
 
@@ -41,7 +42,8 @@ def test_build_writes_every_table(spark, small_dir, built):
 def test_one_job_and_a_reload_touch_only_their_tables(built, delivery_dir):
     run(built, "build", "--only", "finished_orders", "--delivery", delivery_dir)
     run(built, "reload", "suppliers", "--delivery", delivery_dir)
-    assert [table for table in ALL_TABLES if built.superseded(table)] == ["suppliers", "finished_orders", "best_suppliers"]
+    rewritten = [table for table in ALL_TABLES if built.superseded(table)]
+    assert rewritten == ["suppliers", "finished_orders", "best_suppliers"]
 
 
 def test_query_sql_and_audit(built, delivery_dir, capsys):

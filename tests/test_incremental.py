@@ -84,8 +84,9 @@ def test_product_changes(spark, medium_dir, delivered):
     def highest_price(rows):
         return max((row[2] for row in rows if row[2] is not None), default=None)
 
+    kinds = {(True, True): "changed", (False, True): "added", (True, False): "removed"}
     expected = [
-        (key, "changed" if old[key] and new[key] else "added" if new[key] else "removed", *map(highest_price, (old[key], new[key])))
+        (key, kinds[bool(old[key]), bool(new[key])], highest_price(old[key]), highest_price(new[key]))
         for key in {*old, *new} - {None}
         if old[key] != new[key]
     ]

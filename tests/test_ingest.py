@@ -40,7 +40,7 @@ def test_loader_gives_the_delivered_rows(spark, medium_dir, delivered, target):
     assert_same_rows(loaded, rows_for(delivered, target))
 
 
-def test_loading_again_leaves_the_same_rows_and_reports_unreadable_files(spark, medium_dir, delivered, warehouse, caplog):
+def test_a_second_load_leaves_the_same_rows_and_report(spark, medium_dir, delivered, warehouse, caplog):
     for _ in range(2):
         load(FEEDS["shop_orders"], packed_delivery(spark, medium_dir), warehouse)
     (damaged,) = (file.name for file in delivered if file.table == "shop_orders" and file.rows is None)
@@ -79,7 +79,11 @@ def test_loading_without_a_schema_keeps_the_undeclared_columns(spark, medium_dir
 
 
 def test_csv_types_look_at_every_value_of_every_file(files):
-    contents = [",whole,real,flag,mixed,made_at,absent\n0,7.0,1,TRUE,1,5\n1,007,NA,false,true", "real\n.5\n", "unused\n"]
+    contents = [
+        ",whole,real,flag,mixed,made_at,absent\n0,7.0,1,TRUE,1,5\n1,007,NA,false,true",
+        "real\n.5\n",
+        "unused\n",
+    ]
     assert_same_rows(
         infer_types(csv_cells(files(*contents))),
         [

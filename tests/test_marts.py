@@ -13,7 +13,7 @@ from tillhouse.marts.order_value import finished_order_value
 from tillhouse.plans.builds import refresh_marts
 from tillhouse.storage.tables import scratch_warehouse
 
-ATTEMPTS = [(1, True), (1, True), (1, False), (2, True), (2, True), (3, True), (3, None), (4, False), (9, True), (None, True)]
+ATTEMPTS = {1: [True, True, False], 2: [True, True], 3: [True, None], 4: [False], 9: [True], None: [True]}
 SHOP = {
     "customers": [
         (1, "Ana", "Ito", "F", "1 Oak St", "00101"),
@@ -21,7 +21,7 @@ SHOP = {
         (3, "Cy", None, "F", "3 Fir St", "00103"),
         (4, "Di", "Roy", "F", "4 Ash St", "00104"),
     ],
-    "login_attempts": [(None, customer, flag, None) for customer, flag in ATTEMPTS],
+    "login_attempts": [(None, customer, flag, None) for customer, flags in ATTEMPTS.items() for flag in flags],
     "shop_orders": [
         (100, 1, "FINISHED", None),
         (101, 2, "FINISHED", None),
@@ -116,7 +116,8 @@ def test_a_supplier_needs_a_categorised_product(marts):
 
 
 def test_filters_pass_further_columns_through(spark, tmp_path):
-    pq.write_table(pa.table({"status": ["FINISHED", "OPEN"], "channel": ["web", "app"]}), tmp_path / "shop_orders.parquet")
+    orders = pa.table({"status": ["FINISHED", "OPEN"], "channel": ["web", "app"]})
+    pq.write_table(orders, tmp_path / "shop_orders.parquet")
     pq.write_table(pa.table({"login_successful": ["t", "f"], "device": [1, 2]}), tmp_path / "login_attempts.parquet")
     assert_same_rows(queries.finished_orders(spark, str(tmp_path)), [("FINISHED", "web")])
     assert_same_rows(queries.successful_logins(spark, str(tmp_path)), [("t", 1)])

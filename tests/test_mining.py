@@ -36,7 +36,8 @@ def test_results_are_exact_when_many_baskets_count_as_oversized(spark, small_dir
 def test_a_giant_basket_counts_without_its_billions_of_pairs(spark):
     size = 100_000
     giant = spark.range(size).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
-    baskets = Baskets.of(giant.union(spark.createDataFrame([(1, 5), (1, 6), (2, 5), (2, 6), (2, -1)])), "basket", "item")
+    small = spark.createDataFrame([(1, 5), (1, 6), (2, 5), (2, 6), (2, -1)])
+    baskets = Baskets.of(giant.union(small), "basket", "item")
     assert rows_of(baskets.pair_counts(3)) == [(5, 6, 3)]
     central = network.centrality(baskets, iterations=1)
     assert_same_rows(central.groupBy("neighbours").count(), [(2, 1), (size - 1, size - 2), (size, 2)])
@@ -51,7 +52,7 @@ def test_planted_communities_are_found_despite_a_product_in_every_basket(spark):
         for product in (hub, *chance.sample(range(basket % 4 * 10, basket % 4 * 10 + 10), 3))
     ]
     lines += [(-1, product) for product in range(40)] + [(-2, 500)]
-    baskets = Baskets.of(spark.createDataFrame(lines, "basket bigint, item bigint"), "basket", "item", ordinary_lines=20)
+    baskets = Baskets.of(spark.createDataFrame(lines, ["basket", "item"]), "basket", "item", ordinary_lines=20)
     members = defaultdict(set)
     for product, community in rows_of(network.communities(baskets)):
         members[community].add(product)

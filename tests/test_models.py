@@ -30,7 +30,9 @@ OUTCOMES_SQL = {
 }
 
 
-@pytest.mark.parametrize(("model", "least_area"), [(queries.order_completion_model, 0.6), (queries.repeat_purchase_model, 0.75)])
+@pytest.mark.parametrize(
+    ("model", "least_area"), [(queries.order_completion_model, 0.6), (queries.repeat_purchase_model, 0.75)]
+)
 def test_probabilities_separate_and_are_calibrated(spark, medium_dir, model, least_area):
     rows = rows_of(model(spark, medium_dir))
     assert_same_rows([row[:2] for row in rows], sql_rows(OUTCOMES_SQL[model], medium_dir))
@@ -76,7 +78,8 @@ def test_segments_are_tight(spark, request, folder):
 
 
 def test_identical_buyers_share_a_segment(spark):
-    habits = spark.createDataFrame([(n, 3, 1, -5.0) for n in range(4)], ["customer_id", "recency_days", "frequency", "monetary"])
+    columns = ["customer_id", "recency_days", "frequency", "monetary"]
+    habits = spark.createDataFrame([(customer, 3, 1, -5.0) for customer in range(4)], columns)
     assert [row.segment for row in segment_customers(habits).collect()] == [0] * 4
 
 
@@ -88,11 +91,13 @@ def test_categories_of_held_out_products(spark, request, folder, least_accuracy)
                       if(category_id IN (SELECT id FROM product_categories), 'holdout', 'uncategorised') AS role
                FROM products WHERE id IS NOT NULL AND name IS NOT NULL AND (id % 5 = 0 OR role = 'uncategorised')"""
     assert_same_rows([row[:4] for row in rows], sql_rows(asked, data_dir))
-    assert fmean(row.predicted_category_id == row.category_id for row in rows if row.role == "holdout") >= least_accuracy
+    holdout = [row for row in rows if row.role == "holdout"]
+    assert fmean(row.predicted_category_id == row.category_id for row in holdout) >= least_accuracy
 
 
 def test_case_is_ignored_and_unknown_words_get_the_largest_category(table):
-    named = [(1, "blue pen", 1), (2, "red mug", 2), (3, "big mug", 2), (5, "PEN", 2), (6, "Pen!", None), (7, "", 9), (8, "kite", 9)]
+    named = [(1, "blue pen", 1), (2, "red mug", 2), (3, "big mug", 2)]
+    named += [(5, "PEN", 2), (6, "Pen!", None), (7, "", 9), (8, "kite", 9)]
     products = table("products", [(product, name, None, None, category) for product, name, category in named])
     predicted = predict_categories(products, table("product_categories", [(1, "Writing"), (2, "Kitchen")]))
     assert_same_rows(predicted.select("product_id", "predicted_category_id"), [(5, 1), (6, 1), (7, 2), (8, 2)])
@@ -103,7 +108,9 @@ def test_the_forecast_beats_the_recent_mean(spark, request, folder, most_error):
     data_dir, start = request.getfixturevalue(folder), date(2024, 11, 1)
     daily = f"SELECT category_id, order_date, coalesce(sum(amount), 0) FROM ({SALE_LINES_SQL}) GROUP BY ALL"
     units = {row[:2]: row[2] for row in sql_rows(daily, data_dir) if None not in row}
-    recent = {c: fmean(units.get((c, start - timedelta(n + 1)), 0) for n in range(28)) for c, day in units if day < start}
+    earlier_days = [start - timedelta(n + 1) for n in range(28)]
+    sold_before = {category for category, day in units if day < start}
+    recent = {category: fmean(units.get((category, day), 0) for day in earlier_days) for category in sold_before}
     days = [start + timedelta(n) for n in range(28)]
 
     rows = rows_of(queries.category_demand_forecast(spark, data_dir))
@@ -124,7 +131,8 @@ def test_later_sales_change_no_forecast(spark, small_dir):
 def test_a_weekly_pattern_is_continued():
     days = [CUTOFF + timedelta(offset) for offset in range(-70, 7)]
     units = {day: 10 * day.weekday() for day in days}
-    assert forecast_series({day: units[day] for day in days[:70]}, CUTOFF, 7) == pytest.approx([units[d] for d in days[70:]])
+    forecast = forecast_series({day: units[day] for day in days[:70]}, CUTOFF, 7)
+    assert forecast == pytest.approx([units[day] for day in days[70:]])
     assert forecast_series({days[0]: -4}, CUTOFF, 2) == forecast_series({}, CUTOFF, 2) == [0, 0]
 
 
@@ -135,8 +143,9 @@ def test_a_robot_and_a_takeover_score_highest(table):
     attempts += [(0, robot, True, start + timedelta(minutes=minute)) for minute in range(3000)]
     attempts += [(0, victim, second == 12, start + timedelta(30, second)) for second in range(13)]
     orders = [(c, c, "OPEN", start + timedelta(30, 60)) for c in range(51)]
-    ranked = anomaly_scores(table("login_attempts", attempts), table("shop_orders", orders)).orderBy(F.desc("score")).collect()
+    scores = anomaly_scores(table("login_attempts", attempts), table("shop_orders", orders))
+    ranked = scores.orderBy(F.desc("score")).collect()
     assert len(ranked) == 52
-    assert [(row.customer_id, row.suspect_orders) for row in ranked[:2]] == [(robot, 0), (victim, 1)]
+    assert [(row.customer_id, row.orders_after_break_in) for row in ranked[:2]] == [(robot, 0), (victim, 1)]
     assert ranked[1].score > 3 * ranked[2].score
     assert (ranked[-1].score, ranked[-1].main_signal) == (0, None)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ def test_semi_anti_and_zero_filling_joins(spark):
 def test_tiled_join_spreads_one_keys_pairs(spark):
     left = [(1, number) for number in range(60)] + [(2, 0), (3, 0), (None, 0)]
     right = [(1, number) for number in range(45)] + [(2, 5), (2, 6), (None, 0)]
-    joined = tiled_join(spark.createDataFrame(left, "k int, a int"), spark.createDataFrame(right, "k int, b int"), "k", 8)
+    joined = tiled_join(spark.createDataFrame(left, ["k", "a"]), spark.createDataFrame(right, ["k", "b"]), "k", 8)
     assert_same_rows(joined, [(k, a, b) for k, a in left for other, b in right if k == other and k is not None])
     assert largest_share(joined) < 0.5
 
@@ -67,7 +67,8 @@ def test_numbers_and_running_sums_continue_across_ranges(spark, chance, settings
     expected = []
     for group in (1, 2, None):
         members = [row for row in rows if row[0] == group]
-        sums = accumulate((row[2] for row in members), lambda so_far, value: so_far if value is None else (so_far or 0) + value)
+        values = [row[2] for row in members]
+        sums = accumulate(values, lambda so_far, value: so_far if value is None else (so_far or 0) + value)
         expected += [(*row, so_far) for row, so_far in zip(members, sums)]
     assert_same_rows(running(frame, SUM, {"sum": F.col("value")}, [F.col("place")], restart_by="grp"), expected)
 
@@ -107,7 +108,7 @@ def test_as_of_join(spark, chance, settings, direction, hot_key_rows):
 def test_components_follow_long_chains_and_large_stars(spark, chance):
     nodes = chance.sample(range(-500, 500), 700)
     chain, star, ring = nodes[:400], nodes[400:690], nodes[690:]
-    links = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *zip(ring, ring[1:] + ring[:1]), (HUGE_ID, HUGE_ID)]
+    links = [*pairwise(chain), *((star[0], node) for node in star), *pairwise(ring + ring[:1]), (HUGE_ID, HUGE_ID)]
     expected = [(node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)]
     assert_same_rows(component_roots(spark.createDataFrame(links, "a bigint, b bigint")), expected)
 
@@ -117,7 +118,8 @@ def test_similar_texts_misses_no_pair(spark, chance, max_edits, bucket_texts):
     def word(longest):
         return "".join(chance.choices("abé\U0001f381", k=chance.randint(0, longest)))
 
-    texts = {(chance.choice("xxy"), word(7)) for _ in range(150)} | {("x", f"{word(2)} common {word(2)}") for _ in range(60)}
+    texts = {(chance.choice("xxy"), word(7)) for _ in range(150)}
+    texts |= {("x", f"{word(2)} common {word(2)}") for _ in range(60)}
     expected = [
         (group, a, b, edit_distance(a, b))
         for (group, a), (other, b) in combinations(sorted(texts), 2)
@@ -145,7 +147,7 @@ def test_heavy_hitters_keep_their_error_bound(spark, chance, settings):
 
 def test_row_functions_get_exact_values(spark):
     frame = spark.createDataFrame([(HUGE_ID, "a"), (None, "b")], "number bigint, text string").coalesce(1)
-    applied = apply_to_rows(frame, lambda number, text: [repr(number), text], ["number", "text"], "seen", "array<string>")
+    applied = apply_to_rows(frame, lambda number, text: [repr(number), text], frame.columns, "seen", "array<string>")
     assert [row.seen for row in applied.collect()] == [[str(HUGE_ID), "a"], ["None", "b"]]
 
 

@@ -20,12 +20,13 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, request, folder)
     residents = defaultdict(set)
     for customer, first_name, last_name, _, _, zip_code in stored_rows(data_dir, "customers"):
         if None not in (customer, first_name, last_name, zip_code):
-            residents[zip_code].add((customer, re.sub(r"[ \t\r\n]+", " ", f"{first_name} {last_name}".lower()).strip(" ")))
+            name = re.sub(r"[ \t\r\n]+", " ", f"{first_name} {last_name}".lower()).strip(" ")
+            residents[zip_code].add((customer, name))
     distances = defaultdict(list)
     for accounts in residents.values():
         for (id_a, name_a), (id_b, name_b) in combinations(sorted(accounts), 2):
             distances[id_a, id_b].append(edit_distance(name_a, name_b))
-    expected = [(id_a, id_b, min(found)) for (id_a, id_b), found in distances.items() if id_a != id_b and min(found) <= 2]
+    expected = [(*ids, min(found)) for ids, found in distances.items() if ids[0] != ids[1] and min(found) <= 2]
     assert expected
     assert_same_rows(queries.near_duplicate_customers(spark, data_dir), expected)
 

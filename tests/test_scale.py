@@ -59,7 +59,8 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, plan_of, skewed, join):
 
 
 def test_top_rows_are_chosen_before_the_shuffle(plan_of, skewed):
-    assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan_of(top_per_group(skewed, "key", [F.col("value")], 3)))
+    plan = plan_of(top_per_group(skewed, "key", [F.col("value")], 3))
+    assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan)
 
 
 def test_order_value_forces_no_broadcast_and_shuffles_lines_by_order_once(spark, small_dir, plan_of, settings):

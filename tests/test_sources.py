@@ -69,7 +69,7 @@ def test_csv_columns_are_matched_by_each_files_own_header(read):
     rows, states = read(
         "customers",
         {
-            "a.csv": "﻿\nzip_code,id,points\r\n00101,1.0,5\r\n\r\n00102,two\r\n00103",
+            "a.csv": "\N{BYTE ORDER MARK}\nzip_code,id,points\r\n00101,1.0,5\r\n\r\n00102,two\r\n00103",
             "b.csv": ',"id","first_name",ID, gender\n0,3,Ana,9,F,surplus\n,,\n',
             "header.csv": "id,first_name\n",
             "nothing.csv": "",
@@ -99,7 +99,8 @@ def test_json_cells_pair_up_by_label_within_each_file(read):
             "login_attempts_3.json": f' [{{"id": {HUGE_ID}, "customer_id": [1]}}, {{"id": true}}, {{"id": 1.5}}] ',
         },
     )
-    assert_same_rows([row[:2] for row in rows], [(1, 10), (2, None), (None, 30), (4, 40), (HUGE_ID, None)] + [(None, None)] * 3)
+    with_an_id = [(1, 10), (2, None), (None, 30), (4, 40), (HUGE_ID, None)]
+    assert_same_rows([row[:2] for row in rows], with_an_id + [(None, None)] * 3)
 
 
 def test_json_flags_and_times(read):
@@ -143,12 +144,14 @@ def test_json_of_another_shape_gives_no_rows_at_all(read):
 
 def test_parquet_types_may_vary_between_files(read):
     skipped_hour = datetime(2024, 3, 10, 2, 30, 0, 1)
-    whole = parquet_file(status=["", "NA"], id=[HUGE_ID, None], created_at=pa.array([skipped_hour, None], pa.timestamp("ns")))
+    in_nanoseconds = pa.array([skipped_hour, None], pa.timestamp("ns"))
+    whole = parquet_file(status=["", "NA"], id=[HUGE_ID, None], created_at=in_nanoseconds)
+    doubles = [2.0**60, float("nan"), 1.5, 1e30]
     rows, states = read(
         "shop_orders",
         {
             "order-1.parquet": whole,
-            "order-2.parquet": parquet_file(id=pa.array([1, 2, 3, 4], pa.int32()), customer_id=[2.0**60, float("nan"), 1.5, 1e30]),
+            "order-2.parquet": parquet_file(id=pa.array([1, 2, 3, 4], pa.int32()), customer_id=doubles),
             "order-3.parquet": parquet_file(channel=["web"], ID=[5]),
             "order-4.parquet": parquet_file(created_at=pa.array([NOON], pa.timestamp("ms", "UTC"))),
             "order-none.parquet": parquet_file(id=pa.array([], pa.int64())),
@@ -156,9 +159,15 @@ def test_parquet_types_may_vary_between_files(read):
             "order-zero.parquet": b"",
         },
     )
-    expected = [(HUGE_ID, None, "", skipped_hour), (None, None, "NA", None), (1, 2**60, None, None), (None, None, None, NOON)]
+    expected = [
+        (HUGE_ID, None, "", skipped_hour),
+        (None, None, "NA", None),
+        (1, 2**60, None, None),
+        (None, None, None, NOON),
+    ]
     assert_same_rows(rows, expected + [(order, None, None, None) for order in (2, 3, 4, None)])
-    assert [states[f"order-{name}.parquet"] for name in ("none", "cut", "zero")] == ["empty", "unreadable", "unreadable"]
+    assert states["order-none.parquet"] == "empty"
+    assert states["order-cut.parquet"] == states["order-zero.parquet"] == "unreadable"
 
 
 @pytest.mark.parametrize("codec", ["null", "deflate", "snappy"])
@@ -166,11 +175,18 @@ def test_avro_is_read_by_its_own_schema(read, codec):
     fields = {
         "tags": {"type": "array", "items": {"type": "enum", "name": "tag", "symbols": ["GIFT", "SALE"]}},
         "amount": ["long", "null"],
-        "wrap": {"type": "record", "name": "wrap", "fields": [{"name": "note", "type": "string"}, {"name": "bow", "type": "boolean"}]},
+        "wrap": {
+            "type": "record",
+            "name": "wrap",
+            "fields": [{"name": "note", "type": "string"}, {"name": "bow", "type": "boolean"}],
+        },
         "order_id": "long",
         "coupon_id": ["null", "double"],
     }
-    blocks = [[(["SALE", "GIFT"], -2, ("für dich", True), HUGE_ID, 3.0)], [([], None, ("", False), 7, float("nan"))] * 2]
+    blocks = [
+        [(["SALE", "GIFT"], -2, ("für dich", True), HUGE_ID, 3.0)],
+        [([], None, ("", False), 7, float("nan"))] * 2,
+    ]
     rows, _ = read("order_items", {"order_item-1.avro": avro_file(fields, blocks, codec)})
     assert rows == [(HUGE_ID, None, None, -2, 3), (7, None, None, None, None), (7, None, None, None, None)]
 
@@ -204,7 +220,8 @@ def test_workbook_cells(read, shared_strings):
         [None, None, None, None, "red"],
     ]
     whole = workbook(sheet, shared_strings)
-    rows, states = read("products", {"product-1.xlsx": whole, "product-2.xlsx": whole[:200], "product-3.xlsx": workbook([])})
+    files = {"product-1.xlsx": whole, "product-2.xlsx": whole[:200], "product-3.xlsx": workbook([])}
+    rows, states = read("products", files)
     named = [(1, " <pen> & ink ", Decimal("6.99")), (2, None, Decimal("2.68")), (None, "a\rb", None)]
     assert [row[:3] for row in rows] == named + [(None, None, None)] * 2
     assert states == {"product-1.xlsx": "loaded", "product-2.xlsx": "unreadable", "product-3.xlsx": "empty"}
@@ -212,7 +229,7 @@ def test_workbook_cells(read, shared_strings):
 
 def test_legacy_workbooks_go_to_their_decoder(monkeypatch):
     # A stand-in with the interface of xlrd, which is optional.
-    rows = [[SimpleNamespace(ctype=1, value="id")], [SimpleNamespace(ctype=2, value=7.0)], [SimpleNamespace(ctype=0, value="")]]
+    rows = [[SimpleNamespace(ctype=kind, value=value)] for kind, value in ((1, "id"), (2, 7.0), (0, ""))]
     book = SimpleNamespace(sheet_by_index=lambda index: SimpleNamespace(get_rows=lambda: rows))
     decoder = SimpleNamespace(open_workbook=lambda **options: book, XL_CELL_BOOLEAN=4, XL_CELL_ERROR=5)
     monkeypatch.setitem(sys.modules, "xlrd", decoder)
@@ -238,7 +255,9 @@ def test_a_folder_gives_the_same_rows_whatever_the_size_of_its_files(spark, tmp_
         data_rows(customers, "file_name").select("id", "address", "file_name"),
         [(1, "a,\nb", "new [1]+ 5%.csv"), (2, None, "new [1]+ 5%.csv"), (3, " x\\", "b.csv")],
     )
-    assert_same_rows(data_rows(orders), [(1, 2, None, NOON), (None, 3, "", None), (None, None, "NA", None), (None,) * 4])
+    assert_same_rows(
+        data_rows(orders), [(1, 2, None, NOON), (None, 3, "", None), (None, None, "NA", None), (None, None, None, None)]
+    )
     assert_same_rows(file_log(orders).select("state", "row_count"), [("loaded", 1), ("loaded", 3), ("unreadable", 0)])
     assert_same_rows(data_rows(lines), [(1, None, None, 2, None)])
 

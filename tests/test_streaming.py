@@ -74,7 +74,9 @@ def test_a_stop_between_writing_a_batch_and_recording_it(spark, awkward_dir, tmp
     assert_matches_sql(job.read(), expected, awkward_dir)
 
 
-@pytest.mark.parametrize(("merge", "expected"), [(newest, [(1, None), (2, 7), (3, 1)]), (F.sum, [(1, 11), (2, 9), (3, 1)])])
+@pytest.mark.parametrize(
+    ("merge", "expected"), [(newest, [(1, None), (2, 7), (3, 1)]), (F.sum, [(1, 11), (2, 9), (3, 1)])]
+)
 def test_compacting_a_keyed_table_keeps_its_rows(warehouse, table, merge, expected):
     keyed = KeyedTable(warehouse, "rates", ("id",), merge, compact_every=2)
     for batch_id, rows in enumerate([[(1, 5), (2, 2)], [(1, 6), (3, 1)], [(1, None), (2, 7)]]):

@@ -23,7 +23,7 @@ def split_order_items(sales: Sales) -> tuple[DataFrame, DataFrame]:
     """The accepted lines, and the rejected ones with the first ``reason`` that applies.
 
     Of otherwise valid lines that are equal in every column, one is accepted and the others are ``repeated``.
-    Copies are counted rather than numbered, so a flood of them is judged once.
+    Copies are counted rather than numbered, so a flood of them is checked once.
     """
     columns = sales.order_items.columns
     lines = sales.order_items.groupBy(*columns).agg(F.count("*").alias("copies"))
@@ -35,11 +35,11 @@ def split_order_items(sales: Sales) -> tuple[DataFrame, DataFrame]:
         .when(F.isnull("amount") | (F.col("amount") < 1), "bad_amount")
         .when(F.col("coupon_id").isNotNull() & ~F.col("known_coupon_id"), "unknown_coupon")
     )
-    judged, is_valid = materialize(lines.select(*columns, "copies", reason.alias("reason"))), F.isnull("reason")
-    rejected = judged.where(~is_valid | (F.col("copies") > 1)).withColumns(
+    checked, is_valid = materialize(lines.select(*columns, "copies", reason.alias("reason"))), F.isnull("reason")
+    rejected = checked.where(~is_valid | (F.col("copies") > 1)).withColumns(
         {"copies": F.col("copies") - is_valid.cast("int"), "reason": F.coalesce("reason", F.lit("repeated"))}
     )
-    return judged.where(is_valid).select(*columns), repeat_rows(rejected, "copies")
+    return checked.where(is_valid).select(*columns), repeat_rows(rejected, "copies")
 
 
 def validate_order_items(warehouse: Warehouse) -> DataFrame:

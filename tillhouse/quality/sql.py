@@ -51,7 +51,7 @@ SELECT * FROM (
 """
 
 INCOMPLETE_ORDER_VALUES_SQL = """
-WITH judged AS (
+WITH checked AS (
     SELECT order_id, CASE
         WHEN NOT EXISTS (FROM products WHERE id = product_id) THEN 'product'
         WHEN amount IS NULL OR NOT EXISTS (FROM products WHERE id = product_id AND price IS NOT NULL) THEN 'price'
@@ -60,12 +60,12 @@ WITH judged AS (
     END AS fault
     FROM order_items
 )
-SELECT id AS order_id, count(judged.order_id) AS line_count,
+SELECT id AS order_id, count(checked.order_id) AS line_count,
        count(*) FILTER (fault = 'product') AS unknown_product_lines,
        count(*) FILTER (fault = 'price') AS unpriced_lines,
        count(*) FILTER (fault = 'coupon') AS missing_coupon_lines
 FROM (SELECT DISTINCT id FROM shop_orders WHERE status = 'FINISHED' AND id IS NOT NULL)
-LEFT JOIN judged ON judged.order_id = id
+LEFT JOIN checked ON checked.order_id = id
 GROUP BY id HAVING line_count = 0 OR count(fault) > 0
 """
 
