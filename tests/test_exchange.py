@@ -3,6 +3,7 @@
 import csv
 import json
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -28,6 +29,13 @@ def test_another_csv_reader_loses_nothing(spark, awkward_dir, tmp_path):
     assert_same_rows(records, [tuple("" if value is None else str(value) for value in row) for row in stored])
 
 
+def test_any_mix_of_special_characters_survives_a_csv_export(spark, table, tmp_path):
+    texts = ["".join(characters) for size in (1, 2, 3) for characters in product('a",\\# \r\n\0', repeat=size)]
+    customers = table("customers", [(None, text, None, "NA", None, text) for text in texts])
+    export_csv(customers, str(tmp_path))
+    assert_same_rows(read_csv_export(spark, str(tmp_path), customers.schema), customers)
+
+
 def test_an_export_replaces_the_previous_one(spark, table, tmp_path):
     with pytest.raises(FileNotFoundError):
         current_export(spark, str(tmp_path))

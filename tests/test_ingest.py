@@ -13,7 +13,7 @@ from tillhouse.ingest.loading import load
 from tillhouse.schemas import SCHEMAS
 from tillhouse.sources.csv_files import csv_cells, read_csv
 from tillhouse.sources.delivery import packed_delivery
-from tillhouse.sources.json_files import json_cells
+from tillhouse.sources.json_files import json_cells, read_json
 from tillhouse.sources.records import data_rows
 
 LOADERS = {
@@ -125,3 +125,12 @@ def test_an_inferred_schema_loads_every_column(files):
     assert_same_rows(data_rows(read_csv(delivered, schema)), [(0.5, None, 1, None), (None, "x", 2, True)])
     with pytest.raises(ValueError, match="more than 3"):
         infer_schema(csv_cells(delivered), max_columns=3)
+
+
+def test_an_inferred_json_schema_keeps_text_and_times(files):
+    delivered = files('{"note": {"0": "\\"a\\"\\n", "1": null}, "made_at": {"1": 0}}', '[{"note": 7, "rate": 0.5}]')
+    schema = infer_schema(json_cells(delivered), times_by_name=True)
+    assert_same_rows(
+        data_rows(read_json(delivered, schema)),
+        [(None, '"a"\n', None), (datetime(1970, 1, 1), None, None), (None, "7", 0.5)],
+    )

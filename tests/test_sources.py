@@ -1,9 +1,12 @@
 """The file readers, on small files with every kind of oddity. All content, damaged files included, is made up."""
 
+import csv
 import json
 import sys
 from datetime import datetime
 from decimal import Decimal
+from io import StringIO
+from itertools import product
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -90,6 +93,15 @@ def test_csv_fields_keep_their_text(read):
     assert [row[4] for row in rows] == [*texts, *[None] * len(MISSING_TOKENS), '12" pan']
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_reads_what_another_tool_wrote(read, line_end):
+    texts = ["".join(characters) for size in (1, 2, 3) for characters in product('a",\\# \r\n\0', repeat=size)]
+    content = StringIO()
+    csv.writer(content, lineterminator=line_end).writerows([("address", "zip_code"), *zip(texts, texts)])
+    rows, _ = read("customers", {"a.csv": content.getvalue()})
+    assert [row[4:] for row in rows] == list(zip(texts, texts))
+
+
 def test_json_cells_pair_up_by_label_within_each_file(read):
     rows, _ = read(
         "login_attempts",

@@ -10,7 +10,7 @@ from tillhouse.functions.measures import ratio
 from tillhouse.marts.sales import finished_order_ids
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.grouping import stack
-from tillhouse.operators.joins import lookup, semi_join
+from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
 
@@ -47,9 +47,10 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 10, min_share: float = 0.
     of higher products that could still extend it, and equal tails are merged. No task holds all of a set's baskets.
     """
     needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * baskets.count()))
+    baskets = baskets.without_rare_items(needed)
     pairs = materialize(baskets.pair_counts(needed))
     levels = [pairs.select(F.array("item").alias("stem"), F.col("partner").alias("item"), "baskets")]
-    tails = _whole_baskets(baskets, pairs)
+    tails = _whole_baskets(baskets)
     while not levels[-1].isEmpty():
         tails = materialize(_prune(_advance(tails), levels[-1]))
         extended = _advance(tails).select("stem", F.explode("tail").alias("item"), "baskets")
@@ -60,17 +61,15 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 10, min_share: float = 0.
     return stack(levels).select(listing.alias("product_ids"), F.size(products).alias("set_size"), "baskets")
 
 
-def _whole_baskets(baskets: Baskets, frequent_pairs: DataFrame) -> DataFrame:
+def _whole_baskets(baskets: Baskets) -> DataFrame:
     """Every basket as a tail of the empty set.
 
-    An oversized one keeps only the products of frequent pairs, of which there cannot be more than the mean basket
+    By now even an oversized one is of bounded size: there cannot be more frequent products than the mean basket
     size divided by the required share.
     """
     contents = baskets.ordinary
     if baskets.oversized is not None:
-        frequent = frequent_pairs.select(F.explode(F.array("item", "partner")).alias("item"))
-        kept = semi_join(baskets.oversized, frequent, "item")
-        contents = contents.union(kept.groupBy("basket").agg(F.sort_array(F.collect_list("item"))))
+        contents = contents.union(baskets.oversized.groupBy("basket").agg(F.sort_array(F.collect_list("item"))))
     no_products = F.slice("items", 1, 0)
     return contents.select(no_products.alias("stem"), F.col("items").alias("tail"), F.lit(1).alias("baskets"))
 

@@ -43,11 +43,19 @@ class Baskets:
         long = materialize(lines.groupBy("basket").count().where(F.col("count") > ordinary_lines).select("basket"))
         oversized = None
         if not long.isEmpty():
-            members = wanted(lines.join(long, "basket", "left_semi")).distinct()
-            oversized = materialize(lookup(members, group_sizes(members, "basket", "size"), "basket"))
+            oversized = materialize(_with_sizes(wanted(lines.join(long, "basket", "left_semi")).distinct()))
             lines = lines.join(long, "basket", "left_anti")
-        ordinary = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
-        return cls(materialize(wanted(ordinary)), oversized)
+        return cls(materialize(wanted(_as_arrays(lines))), oversized)
+
+    def without_rare_items(self, at_least: int) -> "Baskets":
+        """The same baskets with only the items that lie in ``at_least`` of them; those left empty are gone."""
+        common = materialize(self.item_counts().where(F.col("baskets") >= at_least))
+        members = self.ordinary.select("basket", F.explode("items").alias("item"))
+        ordinary = materialize(_as_arrays(members.join(common, "item", "left_semi")))
+        if self.oversized is None:
+            return Baskets(ordinary, None)
+        oversized = _with_sizes(self.oversized.drop("size").join(common, "item", "left_semi"))
+        return Baskets(ordinary, materialize(oversized))
 
     def count(self) -> int:
         """The number of baskets."""
@@ -121,6 +129,14 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("item", "partner"), swapped)), *rest)
 
 
+def _as_arrays(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+
+
+def _with_sizes(members: DataFrame) -> DataFrame:
+    return lookup(members, group_sizes(members, "basket", "size"), "basket")
+
+
 def _pair_up(members: DataFrame, others: DataFrame) -> DataFrame:
     partners = others.select("basket", F.col("item").alias("partner"))
     pairs = tiled_join(members.select("basket", "item"), partners, "basket")

@@ -4,6 +4,7 @@ The table is sorted into ranges of similar size, each range is worked on alone,
 travels on to the later ranges.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from typing import Literal, NamedTuple
 
@@ -37,12 +38,14 @@ def sort_order(directions: Mapping[str, Literal["asc", "desc"]]) -> list[Column]
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name``, which numbers all rows from 1 in ``order``, without gaps or ties."""
     ranged = _sorted_into_ranges(rows, order)
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_size"), F.min("_place").alias("_first_place"))
-    rows_before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
     # One row per range, so never more than the session has shuffle partitions.
-    shifts = sizes.select("_range", (rows_before + 1 - F.col("_first_place")).alias("_shift"))
-    numbered = ranged.join(F.broadcast(shifts), "_range")
-    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    ranges = sorted(ranged.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
+    shifts, rows_before = [0] * (ranges[-1]["_range"] + 1 if ranges else 1), 0
+    for index, first_place, size in ranges:
+        shifts[index] = rows_before + 1 - first_place
+        rows_before += size
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
+    return ranged.select(*rows.columns, (F.col("_place") + shift).alias(name))
 
 
 def running(

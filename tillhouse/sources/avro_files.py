@@ -81,6 +81,7 @@ def _reader(schema: str | list | dict, named: dict[str, Reader]) -> Reader:
 
 
 def _compound_reader(schema: dict, named: dict[str, Reader]) -> Reader:
+    """A reader for a type that is given as an object. Times come out as microseconds, which Spark keeps them in."""
     match schema["type"]:
         case "record":
             fields = {field["name"]: _reader(field["type"], named) for field in schema["fields"]}
@@ -95,6 +96,8 @@ def _compound_reader(schema: dict, named: dict[str, Reader]) -> Reader:
             return lambda data: schema["symbols"][_long(data)]
         case "fixed":
             return lambda data: _exactly(data, schema["size"])
+        case "long" if schema.get("logicalType", "").endswith("timestamp-millis"):
+            return lambda data: _long(data) * 1000
     return _reader(schema["type"], named)
 
 

@@ -54,7 +54,10 @@ def _parse(files: DataFrame) -> DataFrame:
 
 
 def _column_cells(name: str) -> Column:
-    """One cell of the column per record. Zipping maps hashes the labels, where one lookup each would be quadratic."""
+    """One cell of the column per record, in the order of ``labels``.
+
+    A column in another order is zipped with the labels, which hashes them; one lookup each would be quadratic.
+    """
     cells = F.coalesce(F.col("by_column")[name], F.create_map().cast(_CELLS))
     reordered = F.map_zip_with(F.map_from_arrays("labels", "labels"), cells, lambda label, _, cell: cell)
     by_label = F.map_values(F.when(F.map_keys(cells) == F.col("labels"), cells).otherwise(reordered))

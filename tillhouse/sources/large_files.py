@@ -1,4 +1,7 @@
-"""Files too large to decode whole, read by Spark's own scanners so that one file can keep many tasks busy."""
+"""Files too large to decode whole, read by Spark's own scanners.
+
+A Parquet or Avro file is split over many tasks. A CSV file may have line breaks inside quotes, so one task streams it.
+"""
 
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
