@@ -126,7 +126,16 @@ def test_similar_texts_misses_no_pair(spark, chance, max_edits, bucket_texts):
         if group == other and edit_distance(a, b) <= max_edits
     ]
     frame = spark.createDataFrame([*texts, ("x", None), (None, "a")], "grp string, name string")
-    assert_same_rows(similar_texts(frame, "grp", "name", max_edits, bucket_texts), expected)
+    assert_same_rows(similar_texts(frame, "grp", "name", max_edits, bucket_texts, direct_pairs=0), expected)
+
+
+def test_a_long_shared_text_does_not_slow_the_search(spark, chance):
+    shared = "".join(chance.choices("abé\U0001f381", k=1500))
+    endings = sorted({"".join(chance.choices("klmnop", k=6)) for _ in range(150)})
+    frame = spark.createDataFrame([("x", shared + ending) for ending in endings], "grp string, name string")
+    distances = {(a, b): edit_distance(a, b) for a, b in combinations(endings, 2)}
+    expected = [("x", shared + a, shared + b, distance) for (a, b), distance in distances.items() if distance <= 2]
+    assert_same_rows(similar_texts(frame, "grp", "name", 2, direct_pairs=0), expected)
 
 
 def test_heavy_hitters_keep_their_error_bound(spark, chance, settings):

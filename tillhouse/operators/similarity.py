@@ -5,19 +5,23 @@ Cut a text into k + 1 segments: after k edits one of them is still intact, and c
 as with a common surname, the shared segment is taken out and the same argument is applied to what remains.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import total
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.partitions import fill_cores
 from tillhouse.storage.scratch import materialize
 
 
-def similar_texts(rows: DataFrame, group: str, text: str, max_edits: int, bucket_texts: int = 64) -> DataFrame:
+def similar_texts(
+    rows: DataFrame, group: str, text: str, max_edits: int, bucket_texts: int = 64, direct_pairs: int = 1_000_000
+) -> DataFrame:
     """All pairs of different texts in one ``group`` that are at most ``max_edits`` edits apart.
 
-    Gives ``group``, ``text_a`` below ``text_b``, and their ``distance``. A bucket with more than ``bucket_texts``
-    texts is split further, which changes the work but never the result.
+    Gives ``group``, ``text_a`` below ``text_b``, and their ``distance``. Buckets of more than ``bucket_texts`` texts
+    are split further until together they hold no more than ``direct_pairs`` pairs. Both limits change the work but
+    never the result.
     """
     texts = materialize(rows.select(group, F.col(text).alias("text")).dropna().distinct())
     texts = fill_cores(texts).withColumns({"bucket": F.xxhash64(group), "rest": F.col("text")})
@@ -29,12 +33,13 @@ def similar_texts(rows: DataFrame, group: str, text: str, max_edits: int, bucket
         indexed, probes = _by_segment(indexed, max_edits, 0), _by_segment(probes, max_edits, max_edits)
         # Texts that agree in all but max_edits characters all match, so there is nothing to gain from a split.
         sizes = indexed.where(F.length("rest") > max_edits).groupBy("bucket").count()
-        crowded = materialize(sizes.where(F.col("count") > bucket_texts).select("bucket"))
+        crowded = materialize(sizes.where(F.col("count") > bucket_texts))
+        (crowded_pairs,) = crowded.agg(total(F.pow("count", 2))).first()
+        if crowded_pairs <= direct_pairs:
+            return stack([*matches, _compare(indexed, probes, group, max_edits)]).distinct()
         matches.append(_compare(indexed.join(crowded, "bucket", "left_anti"), probes, group, max_edits))
-        if crowded.isEmpty():
-            return stack(matches).distinct()
-        indexed = materialize(indexed.join(crowded, "bucket", "left_semi"))
-        probes = materialize(probes.join(crowded, "bucket", "left_semi").distinct())
+        shared_ends = materialize(_shared_ends(indexed.join(crowded, "bucket", "left_semi")))
+        indexed, probes = (materialize(_without_ends(side, shared_ends).distinct()) for side in (indexed, probes))
 
 
 def _by_segment(texts: DataFrame, max_edits: int, max_shift: int) -> DataFrame:
@@ -55,14 +60,35 @@ def _by_segment(texts: DataFrame, max_edits: int, max_shift: int) -> DataFrame:
     ).select(*texts.columns)
 
 
+def _shared_ends(indexed: DataFrame) -> DataFrame:
+    """Per bucket, how many characters at the ``head`` and at the ``tail`` of ``rest`` all its texts share."""
+
+    def shared_start(text: Column) -> Column:
+        agreement = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda low, high: low == high)
+        return F.greatest(F.array_position(agreement, False) - 1, F.lit(0)).cast("int")
+
+    rest = F.col("rest")
+    return indexed.groupBy("bucket").agg(shared_start(rest).alias("head"), shared_start(F.reverse(rest)).alias("tail"))
+
+
+def _without_ends(texts: DataFrame, shared_ends: DataFrame) -> DataFrame:
+    """The texts of the listed buckets without those ends, in which no segment could tell them apart.
+
+    Taking equally many characters off the same end of two texts never increases their distance.
+    """
+    middle = F.substring("rest", F.col("head") + 1, F.length("rest") - F.col("head") - F.col("tail"))
+    return texts.join(shared_ends, "bucket").withColumn("rest", middle).select(*texts.columns)
+
+
 def _compare(indexed: DataFrame, probes: DataFrame, group: str, max_edits: int) -> DataFrame:
-    candidates = probes.select("bucket", group, F.col("text").alias("other")).join(
-        indexed.select("bucket", group, "text"), ["bucket", group]
-    )
-    pairs = candidates.where(F.col("text") != F.col("other")).select(
+    """The matches within each bucket. The short rests are compared first, and the whole texts only if those match."""
+    others = probes.select("bucket", group, F.col("text").alias("other"), F.col("rest").alias("other_rest"))
+    candidates = others.join(indexed, ["bucket", group])
+    may_match = (F.col("text") != F.col("other")) & (F.levenshtein("rest", "other_rest", max_edits) >= 0)
+    pairs = candidates.select(
         group,
         F.least("text", "other").alias("text_a"),
         F.greatest("text", "other").alias("text_b"),
-        F.levenshtein("text", "other", max_edits).alias("distance"),
+        F.when(may_match, F.levenshtein("text", "other", max_edits)).alias("distance"),
     )
     return pairs.where(F.col("distance") >= 0)
