@@ -69,7 +69,9 @@ def test_order_value_forces_no_broadcast_and_shuffles_lines_by_order_once(spark,
     # Enough for the short list of coupons and for nothing else.
     settings({"spark.sql.autoBroadcastJoinThreshold": 1000})
     plan = plan_of(finished_order_value(order_items, finished_orders(orders), products, coupons))
-    assert (plan.count("BroadcastHashJoin"), plan.count("Exchange hashpartitioning(order_id")) == (1, 2)
+    above_the_lines = plan[: plan.index("FileScan parquet [order_id")]
+    assert plan.count("BroadcastHashJoin") == 1
+    assert re.findall(r"Exchange \w+\((\w+)", above_the_lines) == ["order_id", "product_id"]
 
 
 def test_reports_read_only_what_they_need(spark, small_dir, plan_of):

@@ -3,10 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import money_total
+from tillhouse.functions.measures import total
 from tillhouse.functions.pricing import HONOURED_COUPONS
 from tillhouse.functions.text import item_label
 from tillhouse.marts.sales import VALUE_COLUMNS, catalogue, with_values
+from tillhouse.operators.grouping import group_sizes
+from tillhouse.operators.joins import lookup
+
+_SEPARATOR = ", "
+_LINE_NO_DIGITS = 10
 
 
 def finished_order_value(
@@ -19,27 +24,35 @@ def finished_order_value(
     """One row per finished order with a catalogued line: its product list, total, discount and final value.
 
     Each value sums its own non-null line values. A line whose honoured coupon is unknown therefore counts in the
-    total but not in the final value. An order on several finished rows counts its lines that many times.
+    total but not in the final value. An order on several finished rows counts its lines that many times, which is
+    applied as a factor instead of by copying them.
 
     Orders are joined last, so that the grouping reuses their shuffle and sees no line that is not in the result.
     An order's labels do meet in one task, because its product list is a single text.
     """
-    order_ids = finished.select(F.col("id").alias("order_id"))
-    lines = order_items.join(catalogue(products), "product_id").join(order_ids, "order_id")
-    labels = _listed_by_line(item_label(F.col("product_name"), F.col("amount")), F.col("line_no"))
+    order_rows = group_sizes(finished.select(F.col("id").alias("order_id")), "order_id", "copies")
+    lines = lookup(order_items.join(catalogue(products), "product_id"), order_rows, "order_id")
+    copies = F.col("copies").cast("int")
+    labels = _listed_by_line(item_label(F.col("product_name"), F.col("amount")), F.col("line_no"), copies)
+    values = ((total(name) * copies).cast("double").alias(name) for name in VALUE_COLUMNS)
     return (
         with_values(lines, coupons, honoured)
-        .groupBy("order_id")
-        .agg(labels.alias("products_ordered"), *(money_total(name).alias(name) for name in VALUE_COLUMNS))
+        .groupBy("order_id", "copies")
+        .agg(labels.alias("products_ordered"), *values)
+        .drop("copies")
     )
 
 
-def _listed_by_line(label: Column, line_no: Column) -> Column:
-    """The non-null labels by line number, nulls last, then by label; null if there are none.
+def _listed_by_line(label: Column, line_no: Column, copies: Column) -> Column:
+    """The non-null labels, each ``copies`` times, by line number (nulls last) and label; null if there are none.
 
-    Spark sorts texts much faster than structs, so each label carries its 32-bit line number as ten digits.
+    Spark sorts texts much faster than structs, so each label carries its 32-bit line number as leading digits.
     """
     digits = F.coalesce(line_no + 4 * 10**9, F.lit(9 * 10**9)).cast("string")
-    entries = F.collect_list(F.concat(digits, label))
-    labels = F.transform(F.sort_array(entries), lambda entry: F.substr(entry, F.lit(11)))
-    return F.when(F.size(entries) > 0, F.array_join(labels, ", "))
+    entries = F.collect_list(F.concat(digits, F.lit(_SEPARATOR), label))
+    labels = F.transform(F.sort_array(entries), lambda entry: F.repeat(_after(entry, _LINE_NO_DIGITS), copies))
+    return F.when(F.size(entries) > 0, _after(F.array_join(labels, ""), len(_SEPARATOR)))
+
+
+def _after(text: Column, characters: int) -> Column:
+    return F.substr(text, F.lit(characters + 1))
