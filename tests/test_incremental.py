@@ -10,8 +10,9 @@ from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 from tests.made_up import stored_rows
 from tests.plain_readers import rows_for
 from tillhouse.incremental import deliveries, orders, queries, sql
+from tillhouse.marts.catalog import MARTS
 from tillhouse.marts.sql import BEST_SELLERS_SQL
-from tillhouse.plans.builds import build_mart
+from tillhouse.plans.builds import build_mart, refresh_marts
 from tillhouse.sources.delivery import PackedDelivery, packed_delivery
 from tillhouse.storage.tables import scratch_warehouse
 
@@ -106,13 +107,18 @@ def test_price_change_impact(spark, medium_dir):
 
 def test_the_log_may_come_in_overlapping_batches_in_any_order(spark, awkward_dir):
     warehouse = scratch_warehouse(spark, awkward_dir)
-    build_mart(warehouse, "finished_order_value")
+    refresh_marts(warehouse, "before")
     for batch in (F.col("update_id") >= 40, F.col("update_id") < 50, F.col("update_id") >= 40):
         orders.apply_order_updates(warehouse, warehouse["order_updates"].where(batch))
     assert_matches_sql(warehouse["shop_orders"].drop("last_updated_at"), sql.UPDATED_ORDERS_SQL, awkward_dir)
     assert_matches_sql(warehouse["finished_order_value"], sql.UPDATED_ORDER_VALUE_SQL, awkward_dir)
     assert_matches_sql(warehouse["best_sellers"], sql.UPDATED_BEST_SELLERS_SQL, awkward_dir)
 
+    updated = {name: warehouse[name] for name in MARTS}
+    refresh_marts(warehouse, "after")
+    for name, rows in updated.items():
+        assert_same_rows(rows, warehouse[name].select(*rows.columns))
+
 
 def test_taking_lines_back_tells_zero_from_null_from_unsold(shop, table, monkeypatch):
     warehouse = shop(

@@ -125,6 +125,8 @@ def test_an_inferred_schema_loads_every_column(files):
     assert_same_rows(data_rows(read_csv(delivered, schema)), [(0.5, None, 1, None), (None, "x", 2, True)])
     with pytest.raises(ValueError, match="more than 3"):
         infer_schema(csv_cells(delivered), max_columns=3)
+    with pytest.raises(ValueError, match=r"\['problem', 'id'\]"):
+        infer_schema(csv_cells(files("id,ID,problem\n1,2,3\n")))
 
 
 def test_an_inferred_json_schema_keeps_text_and_times(files):

@@ -83,7 +83,7 @@ def _audit(options: Namespace) -> None:
 
 
 def _update(options: Namespace) -> None:
-    """Apply a Parquet log of order changes to the orders, their values and the units sold."""
+    """Apply a Parquet log of order changes to the orders and to the marts that depend on them."""
     updates = get_session().read.schema(SCHEMAS["order_updates"]).parquet(options.log)
     apply_order_updates(_warehouse(options), updates)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.marts.catalog import MARTS
 from tillhouse.marts.order_value import finished_order_value
 from tillhouse.marts.products import with_product_names
 from tillhouse.marts.sales import finished_order_ids, finished_orders, is_finished
@@ -67,10 +68,19 @@ def adjust_best_sellers(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
 
 
 def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
-    """Apply a batch of the change log to the orders, their values and the units sold. Repeating it is harmless."""
+    """Apply a batch of the change log to a built warehouse: the orders and every mart that depends on them.
+
+    The two marts that compare all customers or suppliers are built again from the others. Repeating a batch is
+    harmless, which is also how a stopped run is completed.
+    """
     changed = materialize(upsert_orders(warehouse, updates))
+    finished = warehouse["finished_orders"]
+    newly_finished = finished_orders(changed).select(*finished.columns)
+    warehouse.replace("finished_orders", replace_keys(finished, newly_finished, "id", changed))
     reprice_orders(warehouse, changed)
     adjust_best_sellers(warehouse, changed)
+    for name in ("best_customers", "best_suppliers"):
+        MARTS[name].build(warehouse)
 
 
 def _open_ledger(warehouse: Warehouse) -> None:

@@ -1,10 +1,13 @@
 """Working out column types from the delivered values, for loads without a declared schema."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tillhouse.functions.conversions import is_number, whole_number
+from tillhouse.sources.records import BOOKKEEPING
 
 # JSON has no type for times, so they are known by the column's name.
 _TIME_COLUMN_NAME = r"(?:_at|_time)\z|\Atimestamp|\A(?:date|datetime|modified)\z"
@@ -52,4 +55,7 @@ def infer_schema(cells: DataFrame, times_by_name: bool = False, max_columns: int
     columns = infer_types(cells, times_by_name).orderBy("column_name").take(max_columns + 1)
     if len(columns) > max_columns:
         raise ValueError(f"the files have more than {max_columns} different columns; do they lack headers?")
+    spellings = Counter(name.lower() for name in (*BOOKKEEPING, *(column.column_name for column in columns)))
+    if clashes := [name for name, count in spellings.items() if count > 1]:
+        raise ValueError(f"declare a schema for these files; some names are reserved or differ only in case: {clashes}")
     return StructType([StructField(column.column_name, _SPARK_TYPES[column.inferred_type]) for column in columns])
