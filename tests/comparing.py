@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillhouse.schemas import SCHEMAS
-
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
@@ -37,10 +35,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 
 def _tables(data_dir: str):
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 

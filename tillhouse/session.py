@@ -7,6 +7,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Order lines compress to a few bytes each, so even a table of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # Batches of whole documents or files would otherwise take hundreds of megabytes in each Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # The streams accept rows however late, so their state lives on disk and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

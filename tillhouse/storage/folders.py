@@ -17,6 +17,11 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.child(name)))
 
+    def file_size(self, name: str) -> int | None:
+        """The bytes of an entry; none if it is a folder."""
+        status = self._files.getFileStatus(self._hadoop_path(self.child(name)))
+        return status.getLen() if status.isFile() else None
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder does not exist."""
         folder = self._hadoop_path(self.path)

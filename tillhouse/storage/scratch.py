@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import runs_in_one_process
+from tillhouse.session import runs_in_one_process, shuffle_partitions
 from tillhouse.storage.folders import Folder
 
 
@@ -40,6 +40,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, in buckets of ``key``, so that a later join or cogroup on it need not shuffle these rows."""
+    spark, table = rows.sparkSession, f"tillhouse_step_{uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_partitions(spark), key)
+    writer.saveAsTable(table, format="parquet", path=scratch_folder(spark, "step"))
+    stored = spark.table(table)
+    # The table is external, so this forgets its name and leaves its files to the plan that was just made.
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as it ends, not whenever the JVM next collects its garbage.
+
+    This suits a series of ``materialize`` steps, whose shuffles nothing reads again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several writes share them. Lineage stays, so lost parts are redone."""
