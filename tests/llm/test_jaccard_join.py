@@ -10,18 +10,20 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.made_up import awkward_rows, lowered, prose, words_of
 from tillhouse.llm import queries, sql
 from tillhouse.llm.count_tree import CountTree
-from tillhouse.llm.jaccard_join import drop_near_duplicates, jaccard_groups
+from tillhouse.llm.jaccard_join import drop_near_duplicates, jaccard_groups, jaccard_links
 from tillhouse.llm.shingles import JoinLayout
 
 CRAMPED = JoinLayout(shard_bytes=8000, fan_out=5, probe_every=3, hot_probes=8, crowd=6, chunk_shingles=3000)
 UNCROWDED = JoinLayout(crowd=10**9, chunk_shingles=5000)
 
 
+def shingles_of(text, width=5):
+    words = words_of(lowered(text))
+    return frozenset(tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words))))
+
+
 def all_pairs(rows, width=5, percent=75):
-    sets = []
-    for _, text in rows:
-        words = words_of(lowered(text))
-        sets.append({tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))})
+    sets = [shingles_of(text, width) for _, text in rows]
     groups = [{number} for number in range(len(rows))]
     for one, other in combinations(range(len(rows)), 2):
         common = len(sets[one] & sets[other])
@@ -54,6 +56,21 @@ def test_groups_are_exact_in_any_layout(documents, layout):
     assert_same_rows(jaccard_groups(documents(rows), layout=layout), all_pairs(rows))
 
 
+def test_every_link_between_different_sets_is_given_and_copies_are_only_counted(documents):
+    rows = near_threshold_rows() + [(900, None), (901, " "), (902, "a b"), (903, "A  b")]
+    sets = {doc_id: shingles_of(text) for doc_id, text in rows}
+    classes = {own: doc_id for doc_id, own in sorted(sets.items(), reverse=True) if own}
+
+    def link(one, other):
+        return bool(one) and 4 * len(one & other) >= 3 * len(one | other)
+
+    members, pairs = jaccard_links(documents(rows), layout=CRAMPED)
+    n_links = {doc_id: sum(link(own, other) for other in sets.values()) - bool(own) for doc_id, own in sets.items()}
+    assert_same_rows(members, [(n, len(own), classes.get(own, n), n_links[n]) for n, own in sets.items()])
+    linked = [(a, b) for a, b in combinations(sorted(classes, key=classes.get), 2) if link(a, b)]
+    assert_same_rows(pairs, [(classes[a], classes[b], len(a & b), len(a & b) / len(a | b)) for a, b in linked])
+
+
 def test_other_widths_and_thresholds(documents):
     chance = random.Random(5)
     rows = [(n, " ".join(chance.choices("abcdefghij", k=chance.randrange(12)))) for n in range(250)]

@@ -23,7 +23,8 @@ class CountTree:
     def __init__(self, sets: Sequence[np.ndarray], sizes: np.ndarray, min_percent: int):
         groups = max(8, sum(map(len, sets)) // (2 * len(sets)))
         self._points = np.array([np.bincount(tokens % groups, minlength=groups) for tokens in sets], np.int32)
-        self._sizes = sizes
+        self._sets = [np.sort(tokens) for tokens in sets]
+        self.sizes = sizes
         self._min_percent = min_percent
         self._order = _tile(np.column_stack([sizes, self._points]), np.arange(len(sets)))
         # Per level, from the points upwards: each box's upper corner and the smallest size in it.
@@ -40,10 +41,16 @@ class CountTree:
             corners, smallest = self._levels[height]
             boxes, box_of_point = np.unique(open_points // _FAN_OUT**height, return_inverse=True)
             bounds = np.minimum(corners[boxes], self._points[query]).sum(axis=1, dtype=np.int64)
-            may_hold = is_similar(bounds, self._sizes[query], smallest[boxes], self._min_percent)
+            may_hold = is_similar(bounds, self.sizes[query], smallest[boxes], self._min_percent)
             open_points = open_points[may_hold[box_of_point]]
         return self._order[open_points]
 
+    def verified_overlap(self, query: int, other: int) -> int:
+        """The exact number of tokens that two of the sets share if that makes them similar, and 0 otherwise."""
+        own, others = self._sets[query], self._sets[other]
+        overlap = np.count_nonzero(own.take(own.searchsorted(others), mode="clip") == others)
+        return overlap if is_similar(overlap, self.sizes[query], self.sizes[other], self._min_percent) else 0
+
 
 def _tile(coordinates: np.ndarray, members: np.ndarray) -> np.ndarray:
     """Order points so that each box holds neighbours: cut along the widest dimension, then do so within each slab."""

@@ -1,11 +1,16 @@
-"""An exact Jaccard self-join on word shingles, by count-vector R-trees, that gives the groups of linked documents.
+"""An exact Jaccard self-join on word shingles, by count-vector R-trees.
 
 Documents that share one of their rarest shingles meet in a cell. Each cell is cut into tiles of bounded size, and in
-each tile a ``CountTree`` proposes pairs whose sets are then compared. A pair is compared only while its documents are
-not yet connected, and no list of pairs is ever made. Large groups of copies are contracted first, in tiles that
-overlap at random, so that the exhaustive pass finds next to nothing left to do inside them.
+each tile a ``CountTree`` proposes pairs whose sets are then compared.
+
+``jaccard_links`` gives every link between different sets. ``jaccard_groups`` gives the groups that the links form,
+without ever listing pairs: a pair is compared only while its documents are not yet connected. Large groups of near
+copies are contracted first, in tiles that overlap at random, so that their cost follows their size, not its square.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,16 +18,28 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import text_or_empty, unused_name
 from tillhouse.llm.corpus import with_row_keys
-from tillhouse.llm.count_tree import CountTree, is_similar
+from tillhouse.llm.count_tree import CountTree
 from tillhouse.llm.shingles import JoinLayout, shared_shingles
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.grouping import group_totals
+from tillhouse.operators.joins import left_join_zeros, lookup
 from tillhouse.storage.scratch import materialize, releasing_shuffles
 
 # What a document weighs in a tile besides its shingles, so that tiles of very short texts stay small as well.
 _BASE_WEIGHT = 256
 
 
+class JaccardLinks(NamedTuple):
+    """A join in which documents with equal sets form a class, so that copies need not be paired with each other.
+
+    ``members`` has each row's id, ``n_shingles``, ``class_id`` (the lowest id in its class) and ``n_links``, the number
+    of other rows that it links with. ``pairs`` has ``class_a``, ``class_b``, ``n_common`` and ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def jaccard_groups(
     docs: DataFrame,
     identifier: str = "doc_id",
@@ -36,7 +53,8 @@ def jaccard_groups(
     A text's set is its distinct shingles of ``width`` words, with A to Z in lower case; shingles are compared by
     64-bit hashes. A shorter text is one shingle. Two rows link if their sets have a Jaccard similarity of
     ``min_percent`` or more. A null or blank text has an empty set and links with nothing. Rows with repeated or null
-    ids are documents like any other, and a null id is the highest. Other columns are ignored.
+    ids are documents like any other, and a null id is the highest. Texts count in full however long they are, other
+    columns are ignored, and no rows give no rows.
     """
     rows = with_row_keys(docs.select(F.col(identifier).alias("id"), text_or_empty(text).alias("text")), "id")
     groups = _groups(rows, width, min_percent, layout)
@@ -57,29 +75,76 @@ def drop_near_duplicates(
     """Keep one row of each of the ``jaccard_groups``, one with its lowest id, with all its columns as they are."""
     key = unused_name()
     keyed = with_row_keys(docs, identifier, key)
-    groups = _groups(keyed.select(F.col(key).alias("key"), text_or_empty(text).alias("text")), width, min_percent, layout)
+    rows = keyed.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
+    groups = _groups(rows, width, min_percent, layout)
     with releasing_shuffles(docs.sparkSession):
         surplus = materialize(groups.where(F.col("key") != F.col("root")).select(F.col("key").alias(key)))
     return keyed.join(surplus, key, "left_anti").drop(key)
 
 
+def jaccard_links(
+    docs: DataFrame,
+    identifier: str = "doc_id",
+    text: str = "text",
+    width: int = 5,
+    min_percent: int = 75,
+    layout: JoinLayout = JoinLayout(),
+) -> JaccardLinks:
+    """Every link that ``jaccard_groups`` follows, under the same rules. A row without words is a class of its own.
+
+    Exact copies cost nothing, but n different near copies of one text have about n * n / 2 links. Where only the
+    groups matter, ``jaccard_groups`` is spared that.
+    """
+    rows = with_row_keys(docs.select(F.col(identifier).alias("id"), text_or_empty(text).alias("text")), "id")
+    with releasing_shuffles(docs.sparkSession):
+        sets = materialize(shared_shingles(rows, width, min_percent, layout))
+        classes = materialize(_classes(sets))
+        firsts = classes.where(F.col("key") == F.col("label"))
+        candidates = _candidates(sets, layout).join(firsts.select("key", "label"), "key")
+        links = materialize(_links(_exhaustive_tiles(candidates), min_percent).distinct())
+
+    ends = links.select("one", "other").union(links.select("other", "one"))
+    partners = ends.toDF("label", "key").join(firsts.select("key", "copies"), "key")
+    linked = left_join_zeros(classes, group_totals(partners, "label", outside="copies"), "label")
+    ids = rows.select("key", "id")
+    members = ids.join(linked, "key", "left").withColumn("label", F.coalesce("label", "key"))
+    members = members.join(ids.toDF("label", "class_id"), "label").select(
+        F.col("id").alias(identifier),
+        F.coalesce("size", F.lit(0)).alias("n_shingles"),
+        "class_id",
+        F.coalesce(F.col("copies") - 1 + F.col("outside"), F.lit(0)).alias("n_links"),
+    )
+    pairs = links.join(ids.toDF("one", "class_a"), "one").join(ids.toDF("other", "class_b"), "other")
+    return JaccardLinks(members, pairs.select("class_a", "class_b", "n_common", "similarity"))
+
+
 def _groups(rows: DataFrame, width: int, min_percent: int, layout: JoinLayout) -> DataFrame:
     """``key``, ``size`` and ``root``, the lowest key of the component, for the rows that have words."""
-    if not 0 < min_percent <= 100:
-        raise ValueError("min_percent must be from 1 to 100")
     with releasing_shuffles(rows.sparkSession):
         sets = materialize(shared_shingles(rows, width, min_percent, layout))
-        weight = F.least(F.size("shared") + _BASE_WEIGHT, F.lit(layout.chunk_shingles // 4)) / layout.chunk_shingles
-        candidates = sets.where(F.col("prefix_length") > 0).withColumn("weight", weight)
-
-        crowds = component_roots(_search(_crowd_tiles(candidates), min_percent)).toDF("key", "label")
-        seats = materialize(_seats(_labelled(candidates, crowds)))
-        tiles = _exhaustive_tiles(seats).join(candidates.select("key", "size", "shared"), "key")
-        roots = component_roots(_search(tiles, min_percent)).toDF("label", "root")
+        candidates = _candidates(sets, layout)
+        crowds = component_roots(_connections(_crowd_tiles(candidates), min_percent)).toDF("key", "label")
+        tiles = _exhaustive_tiles(_labelled(candidates, crowds))
+        roots = component_roots(_connections(tiles, min_percent)).toDF("label", "root")
     rooted = _labelled(sets, crowds).join(roots, "label", "left")
     return rooted.select("key", "size", F.coalesce("root", "label").alias("root"))
 
 
+def _classes(sets: DataFrame) -> DataFrame:
+    """Each ``key`` with its ``size``, the number of ``copies`` of its set, and as ``label`` the lowest key among them."""
+    may_have_copies = F.size("shared") == F.col("size")
+    content = F.when(may_have_copies, F.col("shared").cast("string")).otherwise(F.col("key").cast("string"))
+    described = sets.select("key", "size", F.sha2(content, 256).alias("digest"))
+    classes = described.groupBy("digest").agg(F.min("key").alias("label"), F.count("*").alias("copies"))
+    return lookup(described, classes, "digest").drop("digest")
+
+
+def _candidates(sets: DataFrame, layout: JoinLayout) -> DataFrame:
+    """The documents that share enough to have a partner, each with its ``weight`` as a part of a full chunk."""
+    weight = F.least(F.size("shared") + _BASE_WEIGHT, F.lit(layout.chunk_shingles // 4)) / layout.chunk_shingles
+    return sets.where(F.col("prefix_length") > 0).withColumn("weight", weight)
+
+
 def _labelled(sets: DataFrame, crowds: DataFrame) -> DataFrame:
     """Documents with the same ``label`` are known to be connected."""
     return sets.join(crowds, "key", "left").withColumn("label", F.coalesce("label", "key"))
@@ -103,11 +168,12 @@ def _seats(candidates: DataFrame) -> DataFrame:
     return lookup(postings, unsettled, "shingle").drop("shingle").distinct()
 
 
-def _exhaustive_tiles(seats: DataFrame) -> DataFrame:
+def _exhaustive_tiles(candidates: DataFrame) -> DataFrame:
     """Cut each cell into chunks, and pair the chunks as tiles ``low`` and ``high`` so that any two labels meet.
 
     The cell's heaviest label has the last chunks to itself, and those are not paired with each other.
     """
+    seats = materialize(_seats(candidates))
     labels = seats.groupBy("cell", "label").agg(F.sum("weight").alias("weight"))
     cells = labels.groupBy("cell").agg(F.max(F.struct("weight", "label")).alias("host"), F.sum("weight").alias("all"))
     plans = cells.select(
@@ -121,34 +187,58 @@ def _exhaustive_tiles(seats: DataFrame) -> DataFrame:
     own = F.when(is_host, guests + F.pmod(lot, hosts)).otherwise(F.pmod(lot, guests))
     partners = _up_to(F.when(is_host, guests).otherwise(guests + hosts))
     paired = seats.join(materialize(plans), "cell").select("*", own.alias("own"), F.explode(partners).alias("partner"))
-    return paired.where(F.col("own") != F.col("partner")).select(
+    tiles = paired.where(F.col("own") != F.col("partner")).select(
         "key", "label", "cell", F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high")
     )
+    return tiles.join(candidates.select("key", "size", "shared"), "key")
 
 
 def _up_to(count: Column) -> Column:
     return F.sequence(F.lit(0), count - 1)
 
 
-def _search(tiles: DataFrame, min_percent: int) -> DataFrame:
+def _connections(tiles: DataFrame, min_percent: int) -> DataFrame:
     """Join each tile with itself, and link every label to the lowest one that it is then connected with."""
 
-    def connect(tile: pa.Table) -> pa.Table:
-        labels, sizes = tile["label"].to_numpy(), tile["size"].to_numpy()
-        sets = [np.sort(shared) for shared in tile["shared"].to_numpy()]
-        tree, roots = CountTree(sets, sizes, min_percent), labels.copy()
-        for query, own in enumerate(sets):
+    def connect(labels: np.ndarray, tree: CountTree) -> pa.Table:
+        roots = labels.copy()
+        for query in range(len(labels)):
             wanted = roots != roots[query]
             wanted[:query] = False
             for other in tree.candidates(query, wanted) if wanted.any() else ():
                 low, high = sorted((roots[query], roots[other]))
-                if low != high and is_similar(_overlap(own, sets[other]), sizes[query], sizes[other], min_percent):
+                if low != high and tree.verified_overlap(query, other):
                     roots[roots == high] = low
         return pa.table({"label": labels[labels != roots], "root": roots[labels != roots]})
 
-    members = tiles.select("cell", "low", "high", "label", "size", "shared")
-    return members.groupBy("cell", "low", "high").applyInArrow(connect, "label long, root long")
+    return _each_tile(connect, tiles, min_percent, "label long, root long")
+
+
+def _links(tiles: DataFrame, min_percent: int) -> DataFrame:
+    """Join each tile with itself, and give every similar pair of labels, ``one`` below ``other``."""
+
+    def pair_up(labels: np.ndarray, tree: CountTree) -> pa.Table:
+        found = [
+            (query, other, overlap)
+            for query, label in enumerate(labels)
+            for other in tree.candidates(query, labels > label)
+            if (overlap := tree.verified_overlap(query, other))
+        ]
+        one, other, n_common = np.array(found, np.int64).reshape(-1, 3).T
+        similarity = n_common / (tree.sizes[one] + tree.sizes[other] - n_common)
+        return pa.table({"one": labels[one], "other": labels[other], "n_common": n_common, "similarity": similarity})
+
+    return _each_tile(pair_up, tiles, min_percent, "one long, other long, n_common long, similarity double")
 
 
-def _overlap(one: np.ndarray, other: np.ndarray) -> int:
-    return np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
+def _each_tile(
+    search: Callable[[np.ndarray, CountTree], pa.Table], tiles: DataFrame, min_percent: int, schema: str
+) -> DataFrame:
+    """What ``search`` makes of each tile's labels and of the R-tree over its sets."""
+
+    def indexed(tile: pa.Table) -> pa.Table:
+        tree = CountTree(tile["shared"].to_numpy(), tile["size"].to_numpy(), min_percent)
+        return search(tile["label"].to_numpy(), tree)
+
+    members = tiles.select("cell", "low", "high", "label", "size", "shared")
+    return members.groupBy("cell", "low", "high").applyInArrow(indexed, schema)

@@ -8,7 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import hashes_of, list_array, offsets_of, places_within, portions, runs, scrambled, split_words
+from tillhouse.llm.batches import (
+    hashes_of,
+    list_array,
+    offsets_of,
+    places_within,
+    portions,
+    runs,
+    scrambled,
+    split_words,
+)
 from tillhouse.llm.corpus import text_bytes
 from tillhouse.llm.parcels import Routes, each_portion, each_shard, shards_for, unpack_all
 
@@ -66,6 +75,8 @@ def shared_shingles(rows: DataFrame, width: int, min_percent: int, layout: JoinL
     empty where too few are shared for any partner to reach ``min_percent``. Otherwise every partner has one of the
     first ``prefix_length`` in its own prefix. ``anchors`` are two of its crowded shingles, if any is in the prefix.
     """
+    if not 0 < min_percent <= 100:
+        raise ValueError("min_percent must be from 1 to 100")
     routes = Routes(shards_for(text_bytes(rows, "text"), layout.shard_bytes), layout.fan_out)
     hot = rows.sparkSession.sparkContext.broadcast(_hot_shingles(rows, width, layout))
 
@@ -90,7 +101,8 @@ def shared_shingles(rows: DataFrame, width: int, min_percent: int, layout: JoinL
         holders = holders[codes]
         back = np.flatnonzero((holders > 1) | (sizes > 0))
         back = back[np.argsort(owners[back], kind="stable")]
-        return routes.deal(scrambled(owners[back]) % routes.shards, *(each[back] for each in (hashes, owners, sizes, holders)))
+        destinations = scrambled(owners[back]) % routes.shards
+        return routes.deal(destinations, hashes[back], owners[back], sizes[back], holders[back])
 
     def collect(_: int, payloads: list[bytes]) -> pa.Table:
         return _sets(*unpack_all(payloads, 4), min_percent, layout.crowd)
