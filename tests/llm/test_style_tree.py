@@ -10,7 +10,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.made_up import prose
 from tillhouse.llm import queries
 from tillhouse.llm.page_outline import Outline
-from tillhouse.llm.style_tree import extract_main_text, style_tree, survey_pages
+from tillhouse.llm.style_tree import extract_main_text, style_tree, outline_pages
 
 PAGES = "page_id long, url string, html string"
 
@@ -26,6 +26,21 @@ MARKED = """<body class="has-sidebar"><form><div class="page with-sidebar"><head
 <ul><li>{second}</ul><section id="comments-12"><article>{noise}</article></section></article><div>{noise}</div></main>
 <aside>{noise}</aside><footer>{noise}</footer></div></form>"""
 
+_POST = "<div class=q><span>Ana, 3 May</span><p>{noise} {noise}</p></div>"
+
+# Layouts in which the article is neither named nor the longest text, or in which it could be taken for furniture.
+MISLEADING = {
+    "long thread": f"<div><div><h1>{{title}}</h1><p>{{first}}<p>{{second}}</div><div>{_POST * 6}</div></div>",
+    "thread inside": f"<article><h1>{{title}}</h1><p>{{first}}<p>{{second}}</p>{_POST * 2}</article>",
+    "captioned": "<div><h1>{title}</h1><p>{first}<p>{second}<div><h3>1 Comment</h3><p>{noise} {noise}</div></div>",
+    "one form": "<title>{title} | Site</title><form><div class=no-sidebar><h2>{title}</h2>{first}<br>{second}</form>",
+    "own header": "<div class=post><header><h1><a href=/>{title}</a></h1></header><div>{first}<p>{second}</div></div>",
+    "long list": "<div><a href=/>{noise}</a></div><div><p>{title}<ul><li>{first}</ul><p>{second}</div>",
+    "sections": "<div><div><h2>{title}</h2><p>{first}</div><div><p>{second}</div><div class=side>{noise}</div></div>",
+    "teasers": "<article><h1>{title}</h1>{first} {second}</article>" + "<article>{noise} {noise}</article>" * 4,
+    "table": "<table><tr><td><a href=/>{noise}</a><td><h1>{title}</h1>{first}<br>{second}<tr><td>(c) Site</table>",
+}
+
 
 def site(template, host, n_pages):
     """Pages, and the text that each should give."""
@@ -51,7 +66,7 @@ def site(template, host, n_pages):
     ids=range(6),
 )
 def test_markup_is_read_forgivingly(page, blocks):
-    assert [text for _, text in Outline(None, page).blocks] == blocks
+    assert [block.text for block in Outline(None, page).blocks] == blocks
 
 
 def test_entropy_alone_removes_the_template_of_a_site(spark):
@@ -66,9 +81,23 @@ def test_declared_furniture_goes_although_it_varies(spark, n_pages):
     assert_same_rows(extract_main_text(spark.createDataFrame(pages, PAGES)).select("url", "text"), texts)
 
 
+def test_misleading_layouts_alone_and_in_sites(spark):
+    sites = [site(page, f"{name}{size}.example", size) for name, page in MISLEADING.items() for size in (1, 5)]
+    pages = spark.createDataFrame([page for own, _ in sites for page in own], PAGES)
+    assert_same_rows(extract_main_text(pages).select("url", "text"), [text for _, own in sites for text in own])
+
+
+def test_a_plain_paragraph_goes_only_if_nearly_all_pages_repeat_it(spark):
+    template = "<article><h1>{title}</h1><p>{first}<p>Follow us for more<p>{second}</article>"
+    pages, texts = site(template, "every.example", 10)
+    assert_same_rows(extract_main_text(spark.createDataFrame(pages, PAGES)).select("url", "text"), texts)
+    without = [(number, url, page.replace("Follow us for more", "")) for number, url, page in pages[:2]]
+    assert extract_main_text(spark.createDataFrame(without + pages[2:], PAGES)).where("text like '%Follow%'").count() == 8
+
+
 def test_importance_is_one_minus_the_entropy_over_pages(spark):
     pages = [(n, f"//a.example/{n}", f"<div>same</div><div>kind{n % 2}!</div><div>own page {n}</div>") for n in range(4)]
-    tree = style_tree(survey_pages(spark.createDataFrame(pages, PAGES)))
+    tree = style_tree(outline_pages(spark.createDataFrame(pages, PAGES)))
     assert_same_rows(tree.where("chars > 0").select("chars", "content"), [(4.0, 0.4), (6.0, 0.7), (10.0, 1.0)])
 
 

@@ -2,127 +2,152 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 import xxhash
 
 # Kinds of HTML elements.
-_CONTAINERS = frozenset(
-    "article aside button center details dialog div dl fieldset figure footer form header main menu nav ol section "
-    "select svg table td ul".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_INLINE_CONTAINERS = frozenset("button select svg".split())
+_CONTAINERS = _INLINE_CONTAINERS | frozenset(
+    "article aside center details dialog div dl fieldset figure footer form header main menu nav ol section table td "
+    "ul".split()
 )
-_BLOCKS = _CONTAINERS | frozenset(
-    "address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hgroup legend li p pre summary tbody tfoot th "
-    "thead tr".split()
+_PARAGRAPHS = frozenset(
+    "address blockquote caption dd dt figcaption hgroup legend li p pre summary tbody tfoot th thead tr".split()
 )
+_BLOCKS = _CONTAINERS | HEADINGS | _PARAGRAPHS
 _EMPTY = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
-
-# Tags, and words in a class, id or role, by which pages declare something to be no part of their article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
-)
+
+# The elements whose end tag may be left out, each with the start tags that end it.
+_ENDED_BY = {
+    "p": _BLOCKS - _INLINE_CONTAINERS,
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 
 _MARKUP = re.compile(
-    r"""<(?:(script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
+    r"""<(?:(script|style|title|textarea|noscript|template|iframe)(?=[\s/>])(.*?)(?:</\1\s*>|\Z)"""
     r"""|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
     r"""|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*+>?)""",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
+_DIGITS = re.compile(r"\d+")
 _HOST = re.compile(r"\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:]+)", re.IGNORECASE)
 
 
 @dataclass(slots=True)
 class Node:
-    """A container. Its ``key`` is the same on all pages of a host that reach it by the same path."""
+    """A container, with the ``names`` in its class, id and role, and how many ``children`` it has of each label.
+
+    Its ``key`` is the same on all pages of a host that reach it by the same path.
+    """
 
     key: int
     parent: int
     tag: str = ""
-    furniture: bool = False
-    suspect: bool = False
-    has_title: bool = False
-    chars: int = 0
+    names: tuple[str, ...] = ()
     link_chars: int = 0
     children: dict[str, int] = field(default_factory=dict)
 
 
+class Block(NamedTuple):
+    """A run of text in the node number ``place``, with the tag of its block and that of the element it begins in."""
+
+    place: int
+    text: str
+    tag: str
+    first_tag: str
+
+
+class _Element(NamedTuple):
+    """An open element, with its node's number and the depth of the innermost open block."""
+
+    tag: str
+    place: int
+    block_depth: int
+    in_link: bool
+
+
 class Outline:
-    """A page's ``nodes``, parents first, and its ``blocks`` in page order, each a node's number and a text.
+    """A page's ``title``, its ``nodes``, parents first, and its ``blocks`` in page order.
 
-    Paragraphs, headings and list items without a class belong to the container around them. Scripts, styles and
-    comments are left out, character references are decoded, and white space becomes single spaces. Unclosed and stray
-    tags are tolerated. A page without a host is a site of its own.
+    A paragraph or heading without a name belongs to the container around it, and so does any inline element unless
+    ``stands_apart(names)`` says otherwise. A hidden element has the name ``hidden``. Scripts, styles and comments are
+    left out, character references are decoded, and white space becomes single spaces. Unclosed and stray tags are
+    tolerated. A page without a host is a site of its own.
     """
 
-    def __init__(self, url: str | None, html: str | None):
+    def __init__(self, url: str | None, html: str | None, stands_apart: Callable[..., bool] = lambda names: False):
         host = _HOST.match(url or "")
+        self.title = ""
         self.nodes = [Node(fingerprint(host[1].lower() if host else html or ""), -1)]
-        self.blocks: list[tuple[int, str]] = []
-        # Per open element: its tag, its node, where the innermost open block is, and whether it is within a link.
-        self._open = [("", 0, 0, False)]
+        self.blocks: list[Block] = []
+        self._stands_apart = stands_apart
+        self._open = [_Element("", 0, 0, False)]
         self._n_open = Counter()
-        self._pieces = []
+        self._pieces, self._first_tag = [], ""
 
-        parts = _MARKUP.split(html or "")
-        self._add_text(parts[0])
-        for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        first_text, *parts = _MARKUP.split(html or "")
+        self._add_text(first_text)
+        for raw_tag, raw_text, closing, tag, attributes, text in zip(*(parts[group::6] for group in range(6))):
             if closing:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
+            elif raw_tag and raw_tag.lower() == "title" and not self.title:
+                self.title = " ".join(_decoded(raw_text.partition(">")[2]).split())
             if text:
                 self._add_text(text)
         self._end_block()
-        self._settle_suspects()
 
     def _add_text(self, text: str) -> None:
-        if "&" in text:
-            text = unescape(_ENDLESS_NUMBER.sub("\ufffd", text))
+        element, text = self._open[-1], _decoded(text)
+        if not self._pieces:
+            if not text.strip():
+                return
+            self._first_tag = element.tag
         self._pieces.append(text)
-        _, node, _, in_link = self._open[-1]
-        if in_link:
-            self.nodes[node].link_chars += len(text.strip())
+        if element.in_link:
+            self.nodes[element.place].link_chars += len(text.strip())
 
     def _end_block(self) -> None:
         if self._pieces:
             text = " ".join("".join(self._pieces).split())
+            self.blocks.append(Block(self._open[-1].place, text, self._block_tag(), self._first_tag))
             self._pieces.clear()
-            if text:
-                _, node, block, _ = self._open[-1]
-                self.blocks.append((node, text))
-                self.nodes[node].chars += len(text)
-                self.nodes[node].has_title |= self._open[block][0] == "h1"
+
+    def _block_tag(self) -> str:
+        return self._open[self._open[-1].block_depth].tag
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in _EMPTY or attributes.endswith("/") and (tag == "svg" or self._n_open["svg"]):
-            if tag in ("br", "hr"):
-                self._end_block()
+        if tag in ("br", "hr"):
+            self._end_block()
+        if tag in _EMPTY or (attributes.endswith("/") and (tag == "svg" or self._n_open["svg"])):
             return
         is_block = tag in _BLOCKS
         if is_block:
             self._end_block()
-            while (around := self._open[self._open[-1][2]][0]) == "p" and tag not in ("button", "select", "svg") or tag in _ENDED_BY.get(around, ()):
-                self._end(around)
+            while tag in _ENDED_BY.get(self._block_tag(), ()):
+                self._end(self._block_tag())
 
-        _, node, block, in_link = self._open[-1]
-        words, hidden = _names(attributes) if attributes else ((), False)
-        named = tag not in ("article", "main") and not _FURNITURE_WORDS.isdisjoint(words) or "comment" in words
-        if tag in _CONTAINERS or is_block and words or named or hidden:
+        _, place, block_depth, in_link = self._open[-1]
+        names = _names(attributes) if attributes else ()
+        if tag in _CONTAINERS or (names and (is_block or self._stands_apart(names))):
             self._end_block()
-            is_banner = (tag == "header" or "header" in words) and not (self._n_open["article"] or self._n_open["main"])
-            furniture = hidden or tag in _FURNITURE_TAGS
-            node = self._add_node(node, tag, words, furniture, named or is_banner or tag == "form")
+            place = self._add_node(place, tag, names)
         self._n_open[tag] += 1
-        self._open.append((tag, node, len(self._open) if is_block else block, in_link or tag == "a"))
+        is_link = tag == "a" and self._block_tag() != "h1"
+        self._open.append(_Element(tag, place, len(self._open) if is_block else block_depth, in_link or is_link))
 
     def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -130,44 +155,37 @@ class Outline:
         if not self._n_open[tag]:
             return
         # The end of an inline element never ends a block.
-        floor = 0 if tag in _BLOCKS else self._open[-1][2]
+        floor = 0 if tag in _BLOCKS else self._open[-1].block_depth
         for depth in range(len(self._open) - 1, floor, -1):
-            if self._open[depth][0] == tag:
-                if self._open[depth - 1][1] != self._open[-1][1]:
+            if self._open[depth].tag == tag:
+                if self._open[depth - 1].place != self._open[-1].place:
                     self._end_block()
                 while len(self._open) > depth:
-                    self._n_open[self._open.pop()[0]] -= 1
+                    self._n_open[self._open.pop().tag] -= 1
                 return
 
-    def _add_node(self, parent: int, tag: str, words: list[str], furniture: bool, suspect: bool) -> int:
-        label, above = ".".join([tag, *words]), self.nodes[parent]
+    def _add_node(self, parent: int, tag: str, names: tuple[str, ...]) -> int:
+        label, above = ".".join([tag, *names]), self.nodes[parent]
         ordinal = above.children[label] = above.children.get(label, 0) + 1
-        kind = "main" if "main" in words and tag == "div" and not suspect else tag
-        self.nodes.append(Node(fingerprint(f"{above.key}/{label}/{ordinal}"), parent, kind, furniture, suspect))
+        self.nodes.append(Node(fingerprint(f"{above.key}/{label}/{ordinal}"), parent, tag, names))
         return len(self.nodes) - 1
 
-    def _settle_suspects(self) -> None:
-        """A name such as ``with-sidebar`` marks furniture unless the element wraps the title and most of the text."""
-        chars, titled = [node.chars for node in self.nodes], [node.has_title for node in self.nodes]
-        whole = sum(chars)
-        for number in range(len(self.nodes) - 1, 0, -1):
-            node = self.nodes[number]
-            node.furniture |= node.suspect and not (titled[number] and 2 * chars[number] > whole)
-            chars[node.parent] += chars[number]
-            titled[node.parent] |= titled[number]
-
 
 def fingerprint(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _names(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, without digits, and whether the element is hidden."""
-    words, hidden = [], False
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role"):
-            words += map(str.lower, _NAME_WORD.findall("".join(values)))
-        elif name == "hidden" or name == "style" and "display:none" in "".join(values).replace(" ", "").lower():
-            hidden = True
-    return words, hidden
+def _decoded(text: str) -> str:
+    return unescape(_ENDLESS_NUMBER.sub("�", text)) if "&" in text else text
+
+
+def _names(attributes: str) -> tuple[str, ...]:
+    """The names in an element's class, id and role, without the digits that differ from page to page."""
+    names = []
+    for attribute, *values in _ATTRIBUTE.findall(attributes):
+        attribute, value = attribute.lower(), "".join(values)
+        if attribute in ("class", "id", "role"):
+            names += _DIGITS.sub("", value).split()
+        elif attribute == "hidden" or (attribute == "style" and "display:none" in value.replace(" ", "").lower()):
+            names.append("hidden")
+    return tuple(names)

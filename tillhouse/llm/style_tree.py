@@ -3,13 +3,12 @@
 After Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining" (2003). The trees of all pages of a
 host are merged into one. A node is important to the degree that pages differ there, in how they lay it out and in
 what it says, and both are measured as entropies. Each page is then mapped onto the tree and loses its unimportant
-branches. Entropy cannot expose what changes from page to page, such as rotating adverts and comments, or anything
-on a host with a single page, so a node that the markup itself declares to be furniture starts with no importance.
+branches. A node that the page itself shows to be furniture starts with no importance; see ``page_hints``.
 
 The tree is a table with one row per node, made by aggregation, so no host is ever gathered in one task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,25 +17,21 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.columns import text_or_empty, unused_name, with_fields
+from tillhouse.llm.page_branches import Branch, prune
+from tillhouse.llm.page_hints import Hint, names_furniture, page_hints
 from tillhouse.llm.page_outline import Outline, fingerprint
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize, releasing_shuffles
 
-# How much of a node's importance comes from below it, to the power of the number of its styles.
-_ATTENUATION = 0.9
-# A branch becomes the main one if it has this share of what its parent is worth.
-_DOMINANCE = 0.6
-# How much more a branch is worth if it holds an article or main element.
-_LANDMARK_BONUS = 20
-
-_SURVEY = """
-    layout long,
-    nodes array<struct<
-        node: long, parent: int, tag: string, furniture: boolean, has_title: boolean, style: long, link_chars: long,
-        blocks: array<struct<block: long, chars: long>>
-    >>
-"""
-_TEXTS = "layout long, blocks array<struct<place: int, text: string>>"
+# Among text that varies, a block is part of the template if this share of a node's pages, and this many, have it.
+_TEMPLATE_SHARE = 0.9
+_TEMPLATE_PAGES = 8
+
+_NODES = """nodes array<struct<
+    node: long, parent: int, tag: string, furniture: boolean, has_title: boolean, style: long, link_chars: long,
+    blocks: array<struct<block: long, chars: long>>
+>>"""
+_BLOCKS = "blocks array<struct<place: int, block: long, text: string>>"
 
 
 def extract_main_text(
@@ -45,147 +40,122 @@ def extract_main_text(
     """Add ``text`` to every page: the blocks of its main branch in page order, joined by single spaces.
 
     Within that branch, a node goes if its importance is below ``min_importance`` times the branch's own. Without
-    ``use_hints`` only the entropies and links decide. A null or empty page has an empty text. Repeated pages count
-    each time; if a host has nothing but copies, nothing stands out and they keep their text. A page without a host is
-    judged alone. An input column ``text`` is replaced and all others pass through.
+    ``use_hints`` only the entropies and links decide. A null or empty page has an empty text, and a page is read to
+    its end however long it is. Branches that tie stay together. Repeated pages count each time; if a host has nothing
+    but copies, nothing stands out and they keep their text. A page without a host is judged alone, and no pages give
+    no rows. An input column ``text`` is replaced and all others pass through.
     """
     with releasing_shuffles(pages.sparkSession):
-        survey = materialize(survey_pages(pages, url, html, use_hints))
-        verdicts = materialize(_verdicts(survey, style_tree(survey), min_importance))
+        outlines = materialize(outline_pages(pages, url, html, use_hints))
+        verdicts = materialize(_verdicts(outlines, style_tree(outlines), min_importance))
+
+    def blocks_of(outline: Outline, _: list[Hint]) -> list[tuple]:
+        return [(block.place, fingerprint(block.text), block.text) for block in outline.blocks]
+
+    parsed, verdict = unused_name(), unused_name()
+    rows = with_fields(pages, F.struct(_from_outline(blocks_of, _BLOCKS, url, html, use_hints).alias(parsed)))
+    same_layout = F.col(parsed)["layout"] == F.col(verdict)["layout"]
+    rows = rows.join(verdicts.select(F.struct("*").alias(verdict)), same_layout, "left")
 
-    def texts(outline: Outline) -> tuple:
-        return _layout(outline, use_hints), outline.blocks
+    def is_kept(block: Column) -> Column:
+        return F.col(verdict)["kept"][block["place"]] & ~F.array_contains(F.col(verdict)["template"], block["block"])
 
-    parsed, layout, kept = unused_name(), unused_name(), unused_name()
-    rows = with_fields(pages, F.struct(_from_outline(texts, _TEXTS, url, html).alias(parsed)))
-    rows = rows.join(verdicts.toDF(layout, kept), F.col(parsed)["layout"] == F.col(layout), "left")
-    blocks = F.filter(F.col(parsed)["blocks"], lambda block: F.col(kept)[block["place"]])
-    return rows.withColumn("text", F.array_join(blocks["text"], " ")).drop(parsed, layout, kept)
+    text = F.array_join(F.filter(F.col(parsed)["blocks"], is_kept)["text"], " ")
+    return rows.withColumn("text", text).drop(parsed, verdict)
 
 
-def survey_pages(pages: DataFrame, url: str = "url", html: str = "html", use_hints: bool = True) -> DataFrame:
-    """Each page's nodes, with hashes in place of texts. Pages that have the same nodes share a ``layout``."""
+def outline_pages(pages: DataFrame, url: str = "url", html: str = "html", use_hints: bool = True) -> DataFrame:
+    """Each page's ``nodes``, with hashes in place of texts. Pages that have the same nodes share a ``layout``."""
 
-    def surveyed(outline: Outline) -> tuple:
+    def nodes_of(outline: Outline, hints: list[Hint]) -> list[tuple]:
         blocks = [{} for _ in outline.nodes]
-        for place, text in outline.blocks:
-            blocks[place][fingerprint(text)] = len(text)
-        nodes = [
-            (node.key, node.parent, *_hints(node, use_hints), fingerprint(str(node.children)), node.link_chars, list(own.items()))
-            for node, own in zip(outline.nodes, blocks)
+        for block in outline.blocks:
+            blocks[block.place][fingerprint(block.text)] = len(block.text)
+        return [
+            (node.key, node.parent, *hint, fingerprint(str(node.children)), node.link_chars, list(own.items()))
+            for node, hint, own in zip(outline.nodes, hints, blocks)
         ]
-        return _layout(outline, use_hints), nodes
 
-    return pages.select(F.inline(F.array(_from_outline(surveyed, _SURVEY, url, html))))
+    return pages.select(F.inline(F.array(_from_outline(nodes_of, _NODES, url, html, use_hints))))
 
 
-def style_tree(survey: DataFrame) -> DataFrame:
+def style_tree(outlines: DataFrame) -> DataFrame:
     """The merged trees of all hosts: per ``node`` its ``pages``, ``n_styles``, mean ``chars`` and two importances.
 
     ``presentation`` is the entropy of the ways in which pages fill the node with child containers. ``content`` is one
     minus the mean entropy of its blocks over the pages, times the share of its text that is no link. Entropies are
     to the base of the number of pages, so both lie between 0 and 1. Agreement among very few pages counts for less.
+    ``template`` lists the blocks that nearly all pages repeat in a node whose other text varies.
     """
-    nodes = survey.select(F.inline("nodes"))
+    nodes, pages, chars = outlines.select(F.inline("nodes")), F.col("pages"), F.col("chars")
     styles = nodes.groupBy("node", "style").agg(F.count("*").alias("pages"), F.sum("link_chars").alias("link_chars"))
-    layouts = styles.groupBy("node").agg(
-        F.count("*").alias("n_styles"),
-        F.sum(F.col("pages") * F.ln("pages")).alias("style_logs"),
-        F.sum("pages").alias("pages"),
-        F.sum("link_chars").alias("link_chars"),
+    layouts = materialize(
+        styles.groupBy("node").agg(
+            F.count("*").alias("n_styles"),
+            F.sum(pages * F.ln(pages)).alias("style_logs"),
+            F.sum(pages).alias("pages"),
+            F.sum("link_chars").alias("link_chars"),
+        )
     )
     blocks = nodes.select("node", F.inline("blocks")).groupBy("node", "block")
-    texts = blocks.agg(F.count("*").alias("holders"), F.sum("chars").alias("chars")).groupBy("node")
-    contents = texts.agg(F.sum(F.col("chars") * F.ln("holders")).alias("block_logs"), F.sum("chars").alias("chars"))
-
-    pages, chars = F.col("pages"), F.col("chars")
+    texts = blocks.agg(F.count("*").alias("holders"), F.sum(chars).alias("chars"))
+    is_fixed = F.col("holders") >= F.greatest(_TEMPLATE_SHARE * pages, F.lit(_TEMPLATE_PAGES))
+    contents = (
+        texts.join(layouts.select("node", "pages"), "node")
+        .groupBy("node")
+        .agg(
+            F.sum(chars * F.ln("holders")).alias("block_logs"),
+            F.sum(chars).alias("chars"),
+            F.collect_list(F.when(is_fixed, F.col("block"))).alias("fixed"),
+        )
+    )
 
     def variety(mean_log: Column) -> Column:
         return 1 - F.coalesce(F.try_divide(mean_log, F.ln(pages)) * (pages - 1) / (pages + 1), F.lit(0.0))
 
-    unlinked = F.greatest(1 - F.col("link_chars") / chars, F.lit(0.0))
+    text_variety, unlinked = variety(F.col("block_logs") / chars), F.greatest(1 - F.col("link_chars") / chars, F.lit(0.0))
     return layouts.join(contents, "node", "left").select(
         "node",
         "pages",
         "n_styles",
         F.coalesce(chars / pages, F.lit(0.0)).alias("chars"),
         variety(F.col("style_logs") / pages).alias("presentation"),
-        (variety(F.col("block_logs") / chars) * unlinked).alias("content"),
+        (text_variety * unlinked).alias("content"),
+        F.coalesce(F.when(text_variety > 0.5, F.col("fixed")), F.array()).alias("template"),
     )
 
 
-def _verdicts(survey: DataFrame, tree: DataFrame, min_importance: float) -> DataFrame:
-    """Per layout, whether each of its nodes keeps its text."""
+def _verdicts(outlines: DataFrame, tree: DataFrame, min_importance: float) -> DataFrame:
+    """Per layout, whether each of its nodes is ``kept``, and the blocks of the ``template`` that go all the same."""
 
     @F.arrow_udf("array<boolean>")
     def pruned(layouts: pa.Array) -> pa.Array:
-        return pa.array([_prune(nodes.as_py(), min_importance) for nodes in layouts], pa.list_(pa.bool_()))
-
-    places = survey.select("layout", F.posexplode("nodes").alias("place", "own"))
-    places = places.select("layout", "place", *(f"own.{name}" for name in ("node", "parent", "tag", "furniture", "has_title")))
-    mapped = lookup(places.distinct(), tree, "node")
-    described = F.struct("place", *(name for name in mapped.columns if name not in ("layout", "place", "node")))
-    layouts = mapped.groupBy("layout").agg(F.sort_array(F.collect_list(described)).alias("nodes"))
-    return layouts.select("layout", pruned("nodes").alias("kept"))
-
-
-def _prune(nodes: list[dict], min_importance: float) -> list[bool]:
-    """Walk down to the main branch, then keep those of its nodes that are about as important as it is."""
-    _weigh(nodes)
-    main = nodes[0]
-    while main["branches"] and main["tag"] != "article":
-        best = max(main["branches"], key=lambda branch: branch["worth"])
-        whole = main["content"] * main["chars"] + sum(branch["worth"] for branch in main["branches"])
-        loses_title = best["title"] < min_importance <= main["title"] and best["tag"] not in ("article", "main")
-        if best["worth"] <= _DOMINANCE * whole or loses_title or best["tag"] in ("p", "li", "blockquote", "pre"):
-            break
-        main = best
-
-    kept, waiting = [False] * len(nodes), [main]
-    least = min_importance * main["informative"] / max(main["all_chars"], 1e-9)
-    while waiting:
-        node = waiting.pop()
-        kept[node["place"]] = node["content"] > 0 and node["content"] >= least
-        waiting += node["branches"]
-    return kept
-
-
-def _weigh(nodes: list[dict]) -> None:
-    """From the leaves up, give each node its ``branches``, its composite importance and what it is ``worth``."""
-    for node in nodes:
-        node["branches"] = []
-    for node in reversed(nodes):
-        branches, own = node["branches"], node["content"] * node["chars"]
-        node["all_chars"] = node["chars"] + sum(branch["all_chars"] for branch in branches)
-        node["informative"] = own + sum(branch["informative"] for branch in branches)
-        node["title"] = max([node["content"] * node["has_title"], *(branch["title"] for branch in branches)])
-        node["landmark"] = node["tag"] in ("article", "main") or any(branch["landmark"] for branch in branches)
-        below = own + sum(branch["composite"] * branch["all_chars"] for branch in branches)
-        share = _ATTENUATION ** node["n_styles"] if branches else 1
-        node["composite"] = (1 - share) * node["presentation"] + share * below / max(node["all_chars"], 1e-9)
-        node["worth"] = node["composite"] * node["all_chars"] * (_LANDMARK_BONUS if node["landmark"] else 1)
-        if node["parent"] >= 0 and not node["furniture"]:
-            nodes[node["parent"]]["branches"].append(node)
-
-
-def _hints(node, use_hints: bool) -> tuple[str, bool, bool]:
-    return (node.tag, node.furniture, node.has_title) if use_hints else ("", False, node.has_title)
-
-
-def _layout(outline: Outline, use_hints: bool) -> int:
-    return fingerprint(str([(node.key, _hints(node, use_hints)) for node in outline.nodes]))
-
-
-def _from_outline(describe, fields: str, url: str, html: str) -> Column:
-    """The struct that ``describe`` makes of each page's outline."""
-    schema = StructType.fromDDL(fields)
+        pages = ([Branch(**node) for node in nodes.as_py()] for nodes in layouts)
+        return pa.array([prune(nodes, min_importance) for nodes in pages], pa.list_(pa.bool_()))
+
+    own = ["parent", "tag", "furniture", "has_title"]
+    places = outlines.select("layout", F.posexplode("nodes").alias("place", "own"))
+    places = places.select("layout", "place", *(f"own.{name}" for name in ["node", *own])).distinct()
+    branch = F.struct("place", *own, "n_styles", "chars", "presentation", "content")
+    layouts = lookup(places, tree, "node").groupBy("layout")
+    described = layouts.agg(F.collect_list(branch).alias("nodes"), F.flatten(F.collect_list("template")).alias("template"))
+    return described.select("layout", pruned(F.sort_array("nodes")).alias("kept"), "template")
+
+
+def _from_outline(
+    describe: Callable[[Outline, list[Hint]], list[tuple]], described: str, url: str, html: str, use_hints: bool
+) -> Column:
+    """A struct of each page's ``layout`` and of the field ``described``, which ``describe`` makes of its outline."""
+    schema = StructType.fromDDL(f"layout long, {described}")
     arrow_type = to_arrow_type(schema)
 
-    @F.arrow_udf(schema)
-    def described(urls: pa.Array, pages: pa.Array) -> pa.Array:
-        def outlines() -> Iterator[Outline]:
-            return (Outline(address.as_py(), page.as_py()) for address, page in zip(urls, pages))
+    def read_page(address: pa.Scalar, page: pa.Scalar) -> tuple[int, list[tuple]]:
+        outline = Outline(address.as_py(), page.as_py(), names_furniture)
+        hints = page_hints(outline, use_hints)
+        return fingerprint(str([(node.key, *hint) for node, hint in zip(outline.nodes, hints)])), describe(outline, hints)
 
-        return pa.array(list(map(describe, outlines())), arrow_type)
+    @F.arrow_udf(schema)
+    def read_pages(urls: pa.Array, pages: pa.Array) -> pa.Array:
+        return pa.array(list(map(read_page, urls, pages)), arrow_type)
 
-    return described(text_or_empty(url), text_or_empty(html))
+    return read_pages(text_or_empty(url), text_or_empty(html))
