@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 from tests.made_up import stored_rows
 from tests.plain_readers import rows_for
+from tests.spoiling import only_readable
 from tillhouse.incremental import deliveries, orders, queries, sql
 from tillhouse.marts.catalog import MARTS
 from tillhouse.marts.sql import BEST_SELLERS_SQL
 from tillhouse.plans.builds import build_mart, refresh_marts
 from tillhouse.sources.delivery import PackedDelivery, packed_delivery
+from tillhouse.storage.ranges import WIDTH_SETTING
 from tillhouse.storage.tables import scratch_warehouse
 
 
@@ -133,7 +136,7 @@ def test_taking_lines_back_tells_zero_from_null_from_unsold(shop, table, monkeyp
         raise InterruptedError
 
     with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
-        stopped.setattr(warehouse, "replace", stop)
+        stopped.setattr(warehouse, "replace_partitions", stop)
         orders.adjust_best_sellers(warehouse, returned)
     assert_same_rows(orders.adjust_best_sellers(warehouse, returned), [(1, "pen", 0), (2, "pen", None)])
 
@@ -145,3 +148,24 @@ def test_adjusting_starts_afresh_after_a_full_build(shop, table):
     warehouse.replace("order_items", table("order_items", [(1, 1, 1, 4, None)]))
     build_mart(warehouse, "best_sellers")
     assert_same_rows(orders.adjust_best_sellers(warehouse, no_changes), [(1, "pen", 4)])
+
+
+def test_one_update_leaves_all_other_ranges_unread_and_unwritten(shop, table, settings):
+    settings({WIDTH_SETTING: 10})
+    warehouse = shop(
+        shop_orders=[(number, 1, "FINISHED", None) for number in range(30)],
+        order_items=[(number, 1, number, 2, None) for number in range(30)],
+        products=[(number, "pen", Decimal(1), None, None) for number in range(30)],
+    )
+    build_mart(warehouse, "best_sellers")
+
+    def take_back(order):
+        changed = orders.upsert_orders(warehouse, table("order_updates", [(order, order, 1, "RETURNED", None, None)]))
+        return orders.reprice_orders(warehouse, changed), orders.adjust_best_sellers(warehouse, changed)
+
+    take_back(5)
+    with only_readable(warehouse, ranges=(1,)):
+        values, sellers = take_back(15)
+    assert_same_rows(sellers, build_mart(warehouse, "best_sellers"))
+    assert_same_rows(values, warehouse["finished_order_value"])
+    assert values.count() == 28

@@ -9,6 +9,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
+from tillhouse.storage.folders import Folder
+from tillhouse.storage.ranges import COUNT_SETTING, RangedTable
 from tillhouse.storage.scratch import materialize, shared_folder
 from tillhouse.storage.tables import Tables
 from tillhouse.storage.warehouse import Warehouse
@@ -95,3 +97,34 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_append_after_3000_others_lists_nothing_and_looks_at_few_markers(spark, warehouse, monkeypatch):
+    warehouse.append("numbers", spark.range(1))
+    markers = Path(warehouse.root, "numbers", "_versions")
+    for number in range(2, 3001):
+        (markers / f"{number:08d}.json").write_text((markers / "00000001.json").read_text())
+    looked_at, holds = set(), Folder.holds
+    monkeypatch.setattr(Folder, "holds", lambda folder, name: looked_at.add(name) or holds(folder, name))
+    monkeypatch.delattr(Folder, "names")
+
+    warehouse.append("numbers", spark.range(1, 2))
+    assert_same_rows(warehouse["numbers"], [(0,), (1,)])
+    assert (markers / "00003001.json").exists() and len(looked_at) < 30
+
+
+def test_a_write_that_another_has_overtaken_is_refused(spark, warehouse):
+    slow = warehouse.draft("numbers", spark.range(1))
+    warehouse.replace("numbers", spark.range(2))
+    with pytest.raises(RuntimeError, match="another job"):
+        warehouse.publish("numbers", slow)
+    assert warehouse["numbers"].count() == 2
+
+
+def test_scattered_keys_give_a_bounded_number_of_partitions(spark, warehouse, settings):
+    settings({COUNT_SETTING: 5})
+    scattered = spark.range(200).select(F.when(F.col("id") > 0, F.xxhash64("id")).alias("id"))
+    ranged = RangedTable(warehouse, "numbers", "id")
+    ranged.replace(scattered)
+    assert len(warehouse.current("numbers").parts) == 5
+    assert_same_rows(ranged.around(scattered), scattered)

@@ -1,19 +1,23 @@
 """Streams lose and double nothing when they are stopped at the worst moment."""
 
 import os
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.spoiling import only_readable
 from tillhouse.marts.sql import CUSTOMER_LOGIN_COUNT_SQL
+from tillhouse.storage.batches import KeyedTable, append_batch, newest
+from tillhouse.storage.ranges import WIDTH_SETTING
 from tillhouse.storage.tables import scratch_warehouse
 from tillhouse.streaming import queries, sql
 from tillhouse.streaming.landing import arriving
 from tillhouse.streaming.logins import CustomerLoginCount, LoginFileLoader, SuccessfulLogins
-from tillhouse.streaming.orders import BestSellerBoard
-from tillhouse.streaming.sinks import KeyedTable, append_batch, newest
+from tillhouse.streaming.orders import BestSellerBoard, FinishedOrderValue
 
 
 def catch_up(job, folder):
@@ -82,7 +86,7 @@ def test_compacting_a_keyed_table_keeps_its_rows(warehouse, table, merge, expect
     for batch_id, rows in enumerate([[(1, 5), (2, 2)], [(1, 6), (3, 1)], [(1, None), (2, 7)]]):
         for _ in range(2):
             keyed.upsert(table("coupons", rows), batch_id)
-        assert_same_rows(keyed.touched_by(batch_id, "id").select("id"), [row[:1] for row in rows])
+        assert_same_rows(keyed.last_touched().select("id"), [row[:1] for row in rows])
     assert_same_rows(keyed.read(), expected)
     assert warehouse["rates"].count() == 5
 
@@ -91,3 +95,38 @@ def test_a_stream_that_lost_its_progress_is_stopped(spark, warehouse):
     append_batch(warehouse, "numbers", spark.range(1), 5)
     with pytest.raises(RuntimeError, match="progress"):
         append_batch(warehouse, "numbers", spark.range(1), 0)
+
+
+def test_a_batch_with_a_very_old_and_a_new_key_reads_only_their_ranges(shop, table, settings):
+    settings({WIDTH_SETTING: 10})
+    orders = [(order, 1, "FINISHED", datetime(1970, 1, 1) + timedelta(days=order)) for order in range(50)]
+    warehouse = shop(shop_orders=orders, products=[(1, "pen", Decimal(2), None, None)])
+    values, board = FinishedOrderValue(warehouse), BestSellerBoard(warehouse, days_per_range=10)
+
+    def write(batch_id, new_orders, ordered):
+        lines = table("order_items", [(order, 1, 1, 1, None) for order in ordered])
+        values.write_batch(values.changes(table("shop_orders", new_orders), lines), batch_id)
+        board.write_batch(board.changes(lines), batch_id)
+
+    write(0, orders, range(50))
+    with only_readable(warehouse, ranges=(0, 4)):
+        write(1, [], [0, 49])
+    assert_same_rows(values.read().where("final_value != 2").select("order_id", "final_value"), [(0, 4), (49, 4)])
+    assert_same_rows(board.read().groupBy("units").count(), [(1, 48), (2, 2)])
+
+
+def test_only_crowded_ranges_are_compacted(warehouse, table):
+    keyed = KeyedTable(warehouse, "rates", ("id",), F.sum, compact_every=2, width=10)
+    keyed.upsert(table("coupons", [(1, 1), (11, 1)]), 0)
+    with only_readable(warehouse, ranges=(1,)):
+        for batch_id in (1, 2, 3):
+            keyed.upsert(table("coupons", [(11, 1)]), batch_id)
+    assert_same_rows(keyed.read(), [(1, 1), (11, 4)])
+    assert warehouse["rates"].count() == 3
+
+
+def test_appended_batches_are_merged_run_by_run(spark, warehouse):
+    for batch_id in range(7):
+        append_batch(warehouse, "numbers", spark.range(batch_id, batch_id + 1), batch_id, compact_every=3)
+    assert_same_rows(warehouse["numbers"], zip(range(7), range(7)))
+    assert len(warehouse["numbers"].inputFiles()) == 3

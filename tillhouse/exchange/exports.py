@@ -1,37 +1,50 @@
 """Exporting tables as folders of CSV files or column-oriented JSON shards.
 
 An export replaces the previous one whole. It is written to a new subfolder and takes over only when complete, so
-a consumer never finds a mix of two exports; ``current_export`` says which subfolder counts.
+a consumer never finds a mix of two exports. For other tools, the text file ``_current`` names that subfolder.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from tillhouse.functions.times import epoch_millis
-from tillhouse.sources.csv_files import CSV_OPTIONS, csv_scanner
 from tillhouse.sources.delivery import FolderDelivery
 from tillhouse.sources.formats import JSON
 from tillhouse.sources.records import data_rows
 from tillhouse.storage.versions import VersionedFolder
 
+POINTER_FILE = "_current"
+
+# The common dialect: a header, doubled quotes instead of backslash escapes, and white space left as it is.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def current_export(spark: SparkSession, folder: str) -> str:
     """The path of the last complete export to ``folder``."""
-    for version in VersionedFolder(spark, folder).newest_first():
-        return version.path
+    exports = VersionedFolder(spark, folder)
+    if marker := exports.newest():
+        return exports.child(marker["write"])
     raise FileNotFoundError(f"{folder} holds no complete export")
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:
     """Write UTF-8 CSV files, each with a header, and return their path. Null and empty text are empty fields."""
-    writer = rows.write.format("csv").options(**CSV_OPTIONS, emptyValue="", lineSep="\n")
-    return VersionedFolder(rows.sparkSession, folder).publish(writer, {"format": "csv"}).path
+    writer = rows.write.format("csv").options(**_CSV_OPTIONS, emptyValue="")
+    return _publish(writer, VersionedFolder(rows.sparkSession, folder))
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the current CSV export. Unlike in a delivery, text such as ``NA`` is taken literally."""
-    return csv_scanner(spark).option("lineSep", "\n").schema(schema).load(current_export(spark, folder))
+    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(current_export(spark, folder))
 
 
 def export_json_columns(rows: DataFrame, folder: str, prefix: str, shard_rows: int = 100_000) -> str:
@@ -51,7 +64,7 @@ def export_json_columns(rows: DataFrame, folder: str, prefix: str, shard_rows: i
     columns = [F.map_from_arrays("labels", F.col("records").getField(name)).alias(name) for name in rows.columns]
     writer = shards.select(*columns).write.format("json").option("maxRecordsPerFile", 1)
     writer = writer.option("mapreduce.output.basename", f"{prefix}_part")
-    return VersionedFolder(rows.sparkSession, folder).publish(writer, {"format": "json"}).path
+    return _publish(writer, VersionedFolder(rows.sparkSession, folder))
 
 
 def read_json_export(spark: SparkSession, folder: str, prefix: str, schema: StructType) -> DataFrame:
@@ -59,5 +72,12 @@ def read_json_export(spark: SparkSession, folder: str, prefix: str, schema: Stru
     return data_rows(FolderDelivery(spark, current_export(spark, folder)).records([f"{prefix}_*.json"], JSON, schema))
 
 
+def _publish(writer: DataFrameWriter, exports: VersionedFolder) -> str:
+    write = exports.draft(writer)
+    exports.publish(write, {})
+    exports.overwrite_text(POINTER_FILE, f"{write}\n")
+    return exports.child(write)
+
+
 def _json_value(field: StructField) -> Column:
     return epoch_millis(F.col(field.name)) if isinstance(field.dataType, TimestampNTZType) else F.col(field.name)

@@ -1,4 +1,8 @@
-"""Applying the log of order changes to the orders and to the marts that are built on them."""
+"""Applying the log of order changes to the orders and to the marts that are built on them.
+
+Orders, lines and marts are kept in ranges of their ids, and a batch of changes reads and writes only the ranges
+that it names. The first batch after a full build lays the tables out that way.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +13,11 @@ from tillhouse.marts.products import with_product_names
 from tillhouse.marts.sales import finished_order_ids, finished_orders, is_finished
 from tillhouse.operators.grouping import group_totals, having, latest_rows, stack
 from tillhouse.operators.joins import left_join_zeros, replace_keys, semi_join
+from tillhouse.storage.batches import KeyedTable
+from tillhouse.storage.ranges import RangedTable
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
-# Per change of an order, +1 if it began to count as sold and -1 if it ceased to.
-LEDGER_TABLE = "counted_orders"
-UNITS_TABLE = "units_sold"
-
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each order's winning update: the latest ``updated_at``, null being earliest, then the highest ``update_id``."""
@@ -29,16 +31,20 @@ def changed_orders(updates: DataFrame) -> DataFrame:
 
 
 def upsert_orders(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Replace all stored rows of each updated order with its winning update, and return the rows that won.
+    """Replace all stored rows of each updated order with its winning update, and return those orders' rows.
 
     Each order keeps the id and time of its update, so an old change in a later batch never undoes a newer one.
     """
-    incoming = materialize(changed_orders(updates))
-    stored = stack([warehouse["shop_orders"], incoming.limit(0)])
-    applied = semi_join(having(stored, "last_update_id"), incoming, "id")
-    winners = latest_rows(applied.unionByName(incoming), "id", ["last_updated_at", "last_update_id"])
-    warehouse.replace("shop_orders", replace_keys(stored, winners, "id", incoming))
-    return winners
+    orders, incoming = RangedTable(warehouse, "shop_orders", "id"), materialize(changed_orders(updates))
+
+    def merge(stored: DataFrame) -> DataFrame:
+        stored = stack([stored, incoming.limit(0)])
+        applied = semi_join(having(stored, "last_update_id"), incoming, "id")
+        winners = latest_rows(stack([applied, incoming]), "id", ["last_updated_at", "last_update_id"])
+        return replace_keys(stored, winners, "id", incoming)
+
+    orders.change_around(incoming, merge)
+    return semi_join(orders.around(incoming), incoming, "id")
 
 
 def reprice_orders(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
@@ -47,10 +53,10 @@ def reprice_orders(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
     Only their lines are priced. Orders that became finished are added, and those that no longer are drop out.
     """
     order_ids = changed.select(F.col("id").alias("order_id"))
-    lines = semi_join(warehouse["order_items"], order_ids, "order_id")
+    lines = semi_join(_lines_around(warehouse, order_ids), order_ids, "order_id")
     repriced = finished_order_value(lines, finished_orders(changed), warehouse["products"], warehouse["coupons"])
-    merged = replace_keys(warehouse["finished_order_value"], repriced, "order_id", order_ids)
-    return warehouse.replace("finished_order_value", merged)
+    RangedTable(warehouse, "finished_order_value", "order_id").replace_keys(repriced, order_ids)
+    return warehouse["finished_order_value"]
 
 
 def adjust_best_sellers(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
@@ -60,11 +66,14 @@ def adjust_best_sellers(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
     the lines of orders that became finished are added and those of orders that ceased to be are taken back. An
     order's lines must not change while it counts.
     """
-    if not warehouse.notes("best_sellers").get("from_ledger"):
-        _open_ledger(warehouse)
-    _record_flips(warehouse, changed)
-    units = _apply_ledger(warehouse).withColumn("product_purchased", F.when(F.col("amounts") > 0, F.col("units")))
-    return warehouse.replace("best_sellers", with_product_names(units, warehouse["products"]), from_ledger=True)
+    ledger = _SalesLedger(warehouse)
+    if "batch" in warehouse.notes("best_sellers"):
+        ledger.post()
+    else:
+        ledger.open()
+    ledger.enter(changed)
+    ledger.post()
+    return warehouse["best_sellers"]
 
 
 def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -74,44 +83,61 @@ def apply_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     harmless, which is also how a stopped run is completed.
     """
     changed = materialize(upsert_orders(warehouse, updates))
-    finished = warehouse["finished_orders"]
-    newly_finished = finished_orders(changed).select(*finished.columns)
-    warehouse.replace("finished_orders", replace_keys(finished, newly_finished, "id", changed))
+    newly_finished = finished_orders(changed).to(warehouse["finished_orders"].schema)
+    RangedTable(warehouse, "finished_orders", "id").replace_keys(newly_finished, changed)
     reprice_orders(warehouse, changed)
     adjust_best_sellers(warehouse, changed)
     for name in ("best_customers", "best_suppliers"):
         MARTS[name].build(warehouse)
 
 
-def _open_ledger(warehouse: Warehouse) -> None:
-    counted = finished_order_ids(warehouse["shop_orders"]).distinct()
-    entries = warehouse.replace(LEDGER_TABLE, counted.withColumns({"step": F.lit(1), "batch": F.lit(0)}), batch=0)
-    warehouse.replace(UNITS_TABLE, _totals(_line_changes(warehouse, entries)), batch=0)
-
-
-def _record_flips(warehouse: Warehouse, orders: DataFrame) -> None:
-    """Add an entry for each order whose state differs from the ledger's; the same input again adds none."""
-    wanted = having(orders, "id").groupBy(F.col("id").alias("order_id")).agg(F.max(is_finished()).alias("finished"))
-    counted = group_totals(semi_join(warehouse[LEDGER_TABLE], wanted, "order_id"), "order_id", counted="step")
-    step = (F.col("finished").cast("int") - F.col("counted")).cast("int")
-    batch = warehouse.notes(LEDGER_TABLE)["batch"] + 1
-    flips = left_join_zeros(wanted, counted, "order_id").select("order_id", step.alias("step")).where("step != 0")
-    warehouse.append(LEDGER_TABLE, flips.withColumn("batch", F.lit(batch)), batch=batch)
-
-
-def _apply_ledger(warehouse: Warehouse) -> DataFrame:
-    """Add to the totals the entries that they do not include yet, which also makes up for a stopped run."""
-    entries = warehouse[LEDGER_TABLE].where(F.col("batch") > warehouse.notes(UNITS_TABLE)["batch"])
-    totals = _totals(warehouse[UNITS_TABLE].unionByName(_line_changes(warehouse, entries)))
-    return warehouse.replace(UNITS_TABLE, totals, batch=warehouse.notes(LEDGER_TABLE)["batch"])
-
-
-def _line_changes(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
-    """Counting lines and non-null amounts beside the units tells a sum of 0 from no amounts and from no lines."""
-    step, amount = F.col("step"), F.col("amount")
-    changes = {"units": step * amount, "amounts": F.when(amount.isNotNull(), step), "lines": step}
-    return warehouse["order_items"].join(entries, "order_id").withColumns(changes).select("product_id", *changes)
+class _SalesLedger:
+    """Which orders count as sold, and what that adds up to per product.
 
+    An entry has a ``step`` of +1 if its order began to count and of -1 if it ceased to. Entries, totals and the mart
+    each record their last batch, so a run that stops between two of them is completed by the next.
+    """
 
-def _totals(changes: DataFrame) -> DataFrame:
-    return group_totals(changes, "product_id", units="units", amounts="amounts", lines="lines").where("lines > 0")
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._entries = KeyedTable(warehouse, "counted_orders", ("order_id",), merge=F.sum)
+        self._totals = KeyedTable(warehouse, "units_sold", ("product_id",), merge=F.sum)
+        self._mart = RangedTable(warehouse, "best_sellers", "product_id")
+
+    def open(self) -> None:
+        """Start from the orders that are finished now."""
+        counted = finished_order_ids(self._warehouse["shop_orders"]).distinct()
+        self._entries.restart(counted.withColumn("step", F.lit(1)), 0)
+        self._totals.restart(self._last_entries_per_product(), 0)
+        self._mart.replace(self._sellers(self._totals.read()), batch=0)
+
+    def enter(self, orders: DataFrame) -> None:
+        """Add an entry for each order whose state differs from the ledger's; the same input again adds none."""
+        by_order = having(orders, "id").groupBy(F.col("id").alias("order_id"))
+        wanted = by_order.agg(F.max(is_finished()).cast("int").alias("finished"))
+        steps = left_join_zeros(wanted, self._entries.read_keys(wanted), "order_id")
+        flips = steps.select("order_id", (F.col("finished") - F.col("step")).alias("step")).where("step != 0")
+        self._entries.upsert(flips, self._entries.last_batch_id() + 1)
+
+    def post(self) -> None:
+        """Carry the last batch of entries on to the totals and the mart, unless they have it."""
+        batch = self._entries.last_batch_id()
+        if self._warehouse.notes("best_sellers")["batch"] < batch:
+            self._totals.upsert(self._last_entries_per_product(), batch)
+            self._mart.replace_keys(self._sellers(self._totals.last_touched()), self._totals.last_batch(), batch=batch)
+
+    def _last_entries_per_product(self) -> DataFrame:
+        """Counting lines and non-null amounts beside the units tells a sum of 0 from no amounts and from no lines."""
+        entries, step, amount = self._entries.last_batch(), F.col("step"), F.col("amount")
+        changes = {"units": step * amount, "amounts": F.when(amount.isNotNull(), step), "lines": step}
+        lines = _lines_around(self._warehouse, entries).select("order_id", "product_id", "amount")
+        changed = lines.join(entries, "order_id").withColumns(changes)
+        return group_totals(changed, "product_id", **{name: name for name in changes})
+
+    def _sellers(self, totals: DataFrame) -> DataFrame:
+        sold = totals.where("lines > 0").withColumn("product_purchased", F.when(F.col("amounts") > 0, F.col("units")))
+        return with_product_names(sold, self._warehouse["products"])
+
+
+def _lines_around(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    return RangedTable(warehouse, "order_items", "order_id").around(orders)

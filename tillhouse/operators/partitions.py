@@ -17,15 +17,6 @@ def hot_keys(rows: DataFrame, key: str, more_rows_than: int) -> list:
     return [row[key] for row in sizes.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()]
 
 
-def within_range_of(value: Column, rows: DataFrame, column: str) -> Column:
-    """Whether ``value`` lies between the lowest and the highest ``column`` of ``rows``.
-
-    Ahead of a join to a small batch, this lets the scan of a table that is stored in that order skip most files.
-    """
-    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-    return value.between(F.lit(lowest), F.lit(highest))
-
-
 def fill_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan with fewer splits than the cluster has cores, ahead of heavy work per row. Others stay as is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

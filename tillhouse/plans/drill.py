@@ -3,8 +3,6 @@
 from contextlib import suppress
 from typing import Any, NoReturn
 
-from pyspark.sql import DataFrameWriter
-
 from tillhouse.plans.builds import refresh_marts
 from tillhouse.storage.versions import VersionedFolder
 from tillhouse.storage.warehouse import Warehouse
@@ -15,8 +13,7 @@ class _Stop(BaseException):
 
 
 class _StoppingFolder(VersionedFolder):
-    def publish(self, writer: DataFrameWriter, marker: dict[str, Any]) -> NoReturn:
-        self.draft(writer)
+    def publish(self, write: str, marker: dict[str, Any]) -> NoReturn:
         raise _Stop
 
 

@@ -1,7 +1,12 @@
 """Small file operations on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
+# The folders that this process has made, which are the only ones that it will remove.
+_MADE_HERE: set[str] = set()
+
 
 class Folder:
     """A folder, reached through the session's Hadoop configuration and credentials."""
@@ -38,13 +43,16 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        draft = f"{name}.draft"
-        stream = self._files.create(self._hadoop_path(self.child(draft)), False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        self.overwrite_text(draft, text)
+        self.move(draft, name)
+
+    def overwrite_text(self, name: str, text: str) -> None:
+        stream = self._files.create(self._hadoop_path(self.child(name)), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
 
     def move(self, name: str, new_name: str) -> None:
         """Give an entry another name, or another place below this folder."""
@@ -53,11 +61,20 @@ class Folder:
         if not self._files.rename(self._hadoop_path(self.child(name)), target):
             raise OSError(f"could not move {self.child(name)} to {self.child(new_name)}")
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new subfolder that is removed when the application ends."""
+    def make(self, name: str) -> str:
+        """Create a subfolder that does not exist yet, and return its path."""
         if self.holds(name):
             raise FileExistsError(self.child(name))
-        made = self._hadoop_path(self.child(name))
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
+        self._files.mkdirs(self._hadoop_path(self.child(name)))
+        _MADE_HERE.add(self.child(name))
         return self.child(name)
+
+    def make_temporary(self, name: str) -> str:
+        """Create a new subfolder that is removed when the application ends."""
+        made = self.make(name)
+        self._files.deleteOnExit(self._hadoop_path(made))
+        return made
+
+    def remove_own(self, name: str) -> bool:
+        """Remove a subfolder if this process made it, and say whether it did. Any other folder is left alone."""
+        return self.child(name) in _MADE_HERE and self._files.delete(self._hadoop_path(self.child(name)), True)

@@ -1,65 +1,66 @@
-"""Replacing output safely: write a new folder beside the old one, then mark it complete.
+"""Replacing output safely: write a new folder beside the old ones, then record it as the next version.
 
-Overwriting in place leaves nothing readable if the job stops halfway. Here each write goes to a numbered folder
-of its own and counts only once its marker file exists::
+Overwriting in place leaves nothing readable if the job stops halfway. Here each write goes to a folder of its own
+and counts only once a numbered marker file names it::
 
-    customers/v00000001-3f2a9c1e/part-*.parquet, _complete.json
-    customers/v00000002-b71d04aa/part-*.parquet                  (stopped, so ignored)
+    customers/v00000001-3f2a9c1e/part-*.parquet
+    customers/v00000002-b71d04aa/part-*.parquet    (stopped, so ignored)
+    customers/_versions/00000001.json
 
-Nothing is ever deleted, so a job may read the very table it replaces.
+A write deletes nothing, so a job may read the very table that it replaces.
 """
 
 import json
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from bisect import bisect_left
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrameWriter
 
 from tillhouse.storage.folders import Folder
 
-_MARKER = "_complete.json"
-_VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
+_WRITE_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
 
-@dataclass(frozen=True)
-class Version:
-    """One complete write: where it lies and what its writer recorded in the marker file."""
+class VersionedFolder(Folder):
+    """The successive versions of one output. It expects one writer at a time and any number of readers."""
 
-    path: str
-    marker: dict[str, Any]
+    def newest(self) -> dict[str, Any] | None:
+        """The last marker, whose ``write`` names its folder; ``None`` if no write has completed."""
+        number = self._newest_number()
+        return json.loads(self.read_text(_marker_name(number))) if number else None
 
+    def draft(self, writer: DataFrameWriter) -> str:
+        """Run ``writer`` into a new folder that readers ignore so far, and return the folder's name."""
+        write = f"v{self._newest_number() + 1:08d}-{uuid4().hex[:8]}"
+        writer.mode("append").save(self.make(write))
+        return write
 
-class VersionedFolder:
-    """The successive versions of one output. It expects one writer at a time and any number of readers."""
+    def publish(self, write: str, marker: dict[str, Any]) -> None:
+        """Make a draft the newest version. This fails if another write has completed since it was begun."""
+        name = _marker_name(_number(write))
+        if self.holds(name):
+            raise RuntimeError(f"another job has changed {self.path} meanwhile")
+        self.write_text(name, json.dumps({**marker, "write": write}))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
+    def past_writes(self) -> list[str]:
+        """The folders, complete or not, of all writes that can no longer become a new version."""
+        newest = self._newest_number()
+        return [name for name in self.names() if _WRITE_NAME.fullmatch(name) and _number(name) <= newest]
 
-    def publish(self, writer: DataFrameWriter, marker: dict[str, Any]) -> Version:
-        """Run ``writer`` into a new folder and make that the newest version."""
-        name = self.draft(writer)
-        self._folder.write_text(f"{name}/{_MARKER}", json.dumps(marker))
-        return Version(self._folder.child(name), marker)
+    def _newest_number(self) -> int:
+        """Markers are numbered without gaps, so a binary search finds the last one without listing them."""
+        beyond = 1
+        while self.holds(_marker_name(beyond)):
+            beyond *= 2
+        numbers = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(numbers, True, key=lambda number: not self.holds(_marker_name(number)))
 
-    def draft(self, writer: DataFrameWriter) -> str:
-        """Run ``writer`` into a new folder that readers ignore so far, and return the folder's name."""
-        last = max((int(_VERSION_NAME.fullmatch(name)[1]) for name in self._names()), default=0)
-        name = f"v{last + 1:08d}-{uuid4().hex[:8]}"
-        writer.save(self._folder.child(name))
-        return name
-
-    def newest_first(self) -> Iterator[Version]:
-        """The complete versions."""
-        for name in reversed(self._names()):
-            if self._folder.holds(f"{name}/{_MARKER}"):
-                yield Version(self._folder.child(name), json.loads(self._folder.read_text(f"{name}/{_MARKER}")))
-
-    def paths_before(self, version: Version) -> list[str]:
-        """The folders, complete or not, that were begun before ``version``."""
-        return [path for path in map(self._folder.child, self._names()) if path < version.path]
-
-    def _names(self) -> list[str]:
-        return [name for name in self._folder.names() if _VERSION_NAME.fullmatch(name)]
+
+def _marker_name(number: int) -> str:
+    return f"_versions/{number:08d}.json"
+
+
+def _number(write: str) -> int:
+    return int(_WRITE_NAME.fullmatch(write)[1])

@@ -1,17 +1,21 @@
 """The warehouse: named Parquet tables under one root, each changed completely or not at all."""
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass, field, replace
 from functools import reduce
-from itertools import groupby
 from typing import Any, Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.session import with_job_settings
 from tillhouse.storage.folders import Folder
-from tillhouse.storage.versions import Version, VersionedFolder
+from tillhouse.storage.versions import VersionedFolder
+
+_WHOLE_TABLE = ""
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableSource(Protocol):
@@ -22,12 +26,31 @@ class TableSource(Protocol):
     def names(self) -> list[str]: ...
 
 
+@dataclass(frozen=True)
+class Version:
+    """A table after the ``write`` of that name. ``parts`` lists each partition's folders, oldest first."""
+
+    write: str
+    schema: StructType
+    partition_by: str | None
+    parts: dict[str, list[str]]
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def written_partitions(self) -> list[str]:
+        """The partitions to which this version's own write added rows."""
+        return [partition for partition, folders in self.parts.items() if _write_of(folders[-1]) == self.write]
+
+    def partition_as_table(self, partition: str, schema: StructType) -> "Version":
+        """An unpartitioned table of one partition's rows, with only the columns in ``schema``."""
+        return Version(self.write, schema, None, {_WHOLE_TABLE: self.parts.get(partition, [])})
+
+
 class Warehouse:
     """Reads and writes tables by name.
 
-    A table is its last full version plus the rows and partitions written since. A warehouse may start from
-    ``base`` tables: each is read in place, and left untouched, until the warehouse writes its own of that name.
-    Keyword arguments of a write are kept with it and come back from ``notes``.
+    A warehouse may start from ``base`` tables: each is read in place, and left untouched, until the warehouse writes
+    its own of that name. Keyword arguments of a write are kept with it and come back from ``notes``. A partition
+    column whose name starts with an underscore only places the rows, and readers do not see it.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: TableSource | None = None):
@@ -37,89 +60,159 @@ class Warehouse:
 
     def __contains__(self, table: str) -> bool:
         """Whether this warehouse has completed a write of ``table``."""
-        return any(self.versions(table).newest_first())
+        return self.current(table) is not None
 
     def __getitem__(self, table: str) -> DataFrame:
         """The table as it stands now; later writes do not change the returned rows."""
-        versions = self._current_versions(table)
-        if not versions:
-            if self.base is None:
-                raise KeyError(f"there is no table {table} in {self.root}")
-            return self.base[table]
-        parts, rewritten = [], F.lit(False)
-        for _, run in groupby(versions, _scan_group):
-            alike = list(run)
-            parts.append(self._rows(*alike).where(~rewritten))
-            if partitions := alike[0].marker.get("partitions"):
-                rewritten |= _in_partitions(alike[0].marker["partition_by"], partitions)
-        return reduce(lambda older, newer: older.unionByName(newer, allowMissingColumns=True), reversed(parts))
+        if version := self.current(table):
+            return self.rows(table, version)
+        if self.base is None:
+            raise KeyError(f"there is no table {table} in {self.root}")
+        return self.base[table]
 
     def names(self) -> list[str]:
         """The names of all tables that can be read."""
         own = {name for name in Folder(self.spark, self.root).names() if name in self}
         return sorted(own.union(self.base.names() if self.base else ()))
 
+    def current(self, table: str) -> Version | None:
+        """The version that the last complete write of ``table`` left, if there was one."""
+        marker = self.versions(table).newest()
+        return marker and Version(**marker | {"schema": StructType.fromJson(marker["schema"])})
+
     def notes(self, table: str) -> dict[str, Any]:
         """What the last complete write of ``table`` recorded; empty if there was none."""
-        return next((version.marker["notes"] for version in self.versions(table).newest_first()), {})
+        version = self.current(table)
+        return version.notes if version else {}
+
+    def rows(self, table: str, version: Version) -> DataFrame:
+        """The rows of one version of ``table``, or of a draft."""
+        if version.partition_by and not version.partition_by.startswith("_"):
+            return self._rows_with_partition(table, version)
+        columns = StructType([column for column in version.schema if column.name != version.partition_by])
+        folders = [f"{self.root}/{table}/{folder}" for own in version.parts.values() for folder in own]
+        return self.spark.read.schema(columns).parquet(*folders) if folders else self._no_rows(columns)
+
+    def partitions(self, table: str, values: Iterable[object]) -> DataFrame:
+        """The rows of the partitions named by ``values``. The other partitions are not even listed."""
+        version, wanted = self.current(table), _partition_names(values)
+        parts = {partition: folders for partition, folders in version.parts.items() if partition in wanted}
+        return self.rows(table, replace(version, parts=parts))
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, whatever its rows and columns were, and return them as stored."""
-        return self._write(table, rows, partition_by, full=True, notes=notes)
+        return self.publish(table, self.draft(table, rows, partition_by), **notes)
 
-    def append(self, table: str, rows: DataFrame, **notes: Any) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> DataFrame:
         """Add ``rows`` without rewriting the stored ones, and return them. A base table is first copied in."""
         if self.base and table not in self and table in self.base.names():
-            self.replace(table, self.base[table])
-        return self._write(table, rows, None, full=table not in self, notes=notes)
+            self.replace(table, self.base[table], partition_by)
+        return self.rows(table, self._add(table, rows, partition_by, (), notes))
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, values: Iterable[object]) -> None:
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition_by: str, values: Iterable[object], **notes: Any
+    ) -> None:
         """Replace the partitions named by ``values`` with their share of ``rows``, even if that is empty."""
-        partitions = [None if value is None else str(value) for value in values]
-        chosen = rows.where(_in_partitions(partition_by, partitions))
-        self._write(table, chosen, partition_by, full=table not in self, partitions=partitions, notes={})
+        replaced = _partition_names(values)
+        value = rows[partition_by].cast("string")
+        chosen = rows.where(value.isin(*replaced) | (value.isNull() & (_NULL_PARTITION in replaced)))
+        self._add(table, chosen, partition_by, replaced, notes)
+
+    def draft(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Version:
+        """Write ``rows`` for ``table`` without showing them to its readers, so that they can be checked first."""
+        versions, writer = self.versions(table), rows.write.format("parquet")
+        if partition_by is None:
+            write = versions.draft(writer)
+            return Version(write, rows.schema, None, {_WHOLE_TABLE: [write]})
+        write = versions.draft(writer.partitionBy(partition_by))
+        parts = {unquote(folder.partition("=")[2]): [folder] for folder in self._partition_folders(table, write)}
+        return Version(write, rows.schema, partition_by, parts)
+
+    def publish(self, table: str, draft: Version, **notes: Any) -> DataFrame:
+        """Make a draft the whole table, and return its rows."""
+        self._record(table, replace(draft, notes=notes))
+        return self.rows(table, draft)
+
+    def rewrite(self, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace ``table`` with what ``change`` makes of its rows, keeping its partitioning and its notes."""
+        version = self.current(table)
+        if version and version.partition_by:
+            rows = change(self._rows_with_partition(table, version)).hint("rebalance", version.partition_by)
+            self.replace(table, rows, version.partition_by, **version.notes)
+        else:
+            self.replace(table, change(self[table]), **self.notes(table))
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that many appends have scattered as one version with the same rows and notes."""
-        versions = self._current_versions(table)
-        if len(versions) > 1:
-            self.replace(table, self[table], versions[-1].marker["partition_by"], **self.notes(table))
+        """Rewrite a table that many writes have scattered as one write with the same rows and notes."""
+        version = self.current(table)
+        if version and len(_folders_by_write(version)) > 1:
+            self.rewrite(table, lambda rows: rows)
 
     def superseded(self, table: str) -> list[str]:
         """Folders that the table no longer needs; a retention job may remove them once their readers are done."""
-        versions = self._current_versions(table)
-        return self.versions(table).paths_before(versions[-1]) if versions else []
+        # Listing first keeps a write that completes meanwhile out of the result.
+        writes, version, unused = self.versions(table).past_writes(), self.current(table), []
+        in_use = _folders_by_write(version) if version else {}
+        for write in writes:
+            if write not in in_use and write != version.write:
+                unused.append(write)
+            elif version.partition_by:
+                unused += sorted(set(self._partition_folders(table, write)).difference(in_use.get(write, ())))
+        return [f"{self.root}/{table}/{folder}" for folder in unused]
+
+    def discard_superseded(self, table: str) -> list[str]:
+        """Remove the superseded writes that this process made itself, and return the superseded folders that remain."""
+        versions = self.versions(table)
+        return [path for path in self.superseded(table) if not versions.remove_own(path.removeprefix(versions.child("")))]
 
     def versions(self, table: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{table}")
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None, **marker: Any) -> DataFrame:
-        writer = rows.write.format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        marker |= {"partition_by": partition_by, "schema": rows.schema.jsonValue()}
-        return self._rows(self.versions(table).publish(writer, marker))
-
-    def _current_versions(self, table: str) -> list[Version]:
-        """The versions back to the last full one, newest first."""
-        current = []
-        for version in self.versions(table).newest_first():
-            current.append(version)
-            if version.marker["full"]:
-                break
-        return current
-
-    def _rows(self, *alike: Version) -> DataFrame:
-        schema = StructType.fromJson(alike[0].marker["schema"])
-        return self.spark.read.schema(schema).parquet(*(version.path for version in alike))
-
-
-def _scan_group(version: Version) -> object:
-    """Successive versions of one schema share a scan, unless they are partitioned."""
-    return version.path if version.marker["partition_by"] else version.marker["schema"]
-
-
-def _in_partitions(column: str, partitions: list[str | None]) -> Column:
-    value = F.col(column).cast("string")
-    named = value.isin([partition for partition in partitions if partition is not None])
-    return F.when(value.isNull(), None in partitions).otherwise(named)
+    def _add(
+        self, table: str, rows: DataFrame, partition_by: str | None, replaced: Collection[str], notes: dict[str, Any]
+    ) -> Version:
+        """Publish the stored partitions, less the ``replaced`` ones, together with ``rows``. Returns their draft."""
+        stored = self.current(table) or Version("", rows.schema, partition_by, {})
+        if stored.partition_by != partition_by:
+            raise ValueError(f"{table} is partitioned by {stored.partition_by}, not by {partition_by}")
+        if rows.schema.simpleString() != stored.schema.simpleString():
+            rows = self._no_rows(stored.schema).unionByName(rows, allowMissingColumns=True)
+        draft = self.draft(table, rows, partition_by)
+        parts = {partition: folders for partition, folders in stored.parts.items() if partition not in replaced}
+        parts |= {partition: parts.get(partition, []) + folders for partition, folders in draft.parts.items()}
+        self._record(table, replace(draft, parts=parts, notes=notes))
+        return draft
+
+    def _record(self, table: str, version: Version) -> None:
+        self.versions(table).publish(version.write, vars(version) | {"schema": version.schema.jsonValue()})
+
+    def _rows_with_partition(self, table: str, version: Version) -> DataFrame:
+        scans = [
+            self.spark.read.schema(version.schema)
+            .option("basePath", f"{self.root}/{table}/{write}")
+            .parquet(*(f"{self.root}/{table}/{folder}" for folder in folders))
+            for write, folders in _folders_by_write(version).items()
+        ]
+        return reduce(DataFrame.union, scans) if scans else self._no_rows(version.schema)
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return self.spark.createDataFrame([], schema).limit(0)
+
+    def _partition_folders(self, table: str, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in Folder(self.spark, f"{self.root}/{table}/{write}").names() if "=" in name]
+
+
+def _partition_names(values: Iterable[object]) -> set[str]:
+    return {_NULL_PARTITION if value is None else str(value) for value in values}
+
+
+def _folders_by_write(version: Version) -> dict[str, list[str]]:
+    grouped = defaultdict(list)
+    for folders in version.parts.values():
+        for folder in folders:
+            grouped[_write_of(folder)].append(folder)
+    return grouped
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]

@@ -7,8 +7,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.storage.batches import BATCH, KeyedTable, append_batch
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.sinks import KeyedTable, append_batch
 
 
 @dataclass(frozen=True)
@@ -42,4 +42,6 @@ class StreamJob(ABC):
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        return KeyedTable(self.warehouse, self.table, self.key).read() if self.key else self.warehouse[self.table]
+        if self.key:
+            return KeyedTable(self.warehouse, self.table, self.key).read()
+        return self.warehouse[self.table].drop(BATCH)

@@ -1,11 +1,13 @@
 """Streams of login attempts.
 
-Attempts arrive weeks late and must still count, so these jobs set no watermark. Their state is aggregated before
-the shuffle and kept on disk.
+Attempts arrive weeks late and must still count, so these jobs set no watermark. Their rows are combined before
+the shuffle, and their state is kept on disk.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ from tillhouse.marts.customers import login_counts, successful_logins, with_cust
 from tillhouse.operators.grouping import having
 from tillhouse.sources.delivery import name_matches
 from tillhouse.sources.records import data_rows, file_log
+from tillhouse.storage.batches import append_batch
 from tillhouse.storage.scratch import cached
 from tillhouse.streaming.jobs import StreamJob
-from tillhouse.streaming.sinks import append_batch
 
 
 class LoginFileLoader(StreamJob):
@@ -44,11 +46,12 @@ class SuccessfulLogins(StreamJob):
     inputs = ("login_attempts",)
 
     def changes(self, attempts: DataFrame) -> DataFrame:
-        # dropDuplicates would send a flood of copies to one task, whereas an aggregate merges them before the
-        # shuffle. In a stream the current time is that of the batch, so it shows whether an earlier batch had the row.
-        logins = successful_logins(attempts).withColumn("batch_time", F.current_timestamp())
-        seen = logins.groupBy(*attempts.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-        return seen.where("is_first").drop("is_first")
+        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+        # In a stream, dropDuplicates merges nothing before its shuffle, so a flood of copies would go to one task.
+        return successful_logins(attempts).mapInArrow(thin_out, attempts.schema).dropDuplicates()
 
 
 class CustomerLoginCount(StreamJob):

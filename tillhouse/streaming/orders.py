@@ -1,7 +1,8 @@
 """Streams of orders, their changes and their lines, any of which may come late and in any order.
 
 Lines are joined to the standing tables within each batch. There Spark can split a hot product or order over many
-tasks, which it cannot do in a stream that keeps state.
+tasks, which it cannot do in a stream that keeps state. Orders and running sums are stored in ranges, and a batch
+reads only the ranges that it has rows for.
 """
 
 from dataclasses import dataclass
@@ -13,9 +14,9 @@ from tillhouse.incremental.orders import latest_updates
 from tillhouse.marts.sales import VALUE_COLUMNS, finished_order_ids, weigh_by_order, weigh_by_product, with_values
 from tillhouse.operators.grouping import group_totals, stack
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.operators.partitions import within_range_of
+from tillhouse.storage.batches import KeyedTable
+from tillhouse.storage.ranges import RangedTable
 from tillhouse.streaming.jobs import StreamJob
-from tillhouse.streaming.sinks import KeyedTable
 
 
 class OrderStatus(StreamJob):
@@ -51,7 +52,7 @@ class FinishedOrderValue(StreamJob):
         sums = KeyedTable(self.warehouse, f"{self.table}_sums", self.key, merge=F.sum)
         sums.upsert(group_totals(stack([rows.where(~is_line), lines]), "order_id", **measures), batch_id)
 
-        sold = sums.touched_by(batch_id, "order_id").where((F.col("copies") > 0) & (F.col("line_count") > 0))
+        sold = sums.last_touched().where((F.col("copies") > 0) & (F.col("line_count") > 0))
         values = ((F.col(name) * F.col("copies")).cast("double").alias(name) for name in VALUE_COLUMNS)
         super().write_batch(sold.select("order_id", *values), batch_id)
 
@@ -69,16 +70,17 @@ class BestSellerBoard(StreamJob):
     key = ("order_date", "rank")
 
     places: int = 10
+    days_per_range: int = 28
 
     def changes(self, order_items: DataFrame) -> DataFrame:
         return order_items.select("order_id", "product_id", "amount")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        orders = self.warehouse["shop_orders"].where(within_range_of(F.col("id"), rows, "order_id"))
+        orders = RangedTable(self.warehouse, "shop_orders", "id").around(rows, "order_id")
         sold = weigh_by_product(weigh_by_order(rows, orders, "order_date"), self.warehouse["products"])
-        units = KeyedTable(self.warehouse, f"{self.table}_units", ("order_date", "product_id"), merge=F.sum)
-        units.upsert(group_totals(sold, units.key, units="units"), batch_id)
+        per_day = ("order_date", "product_id")
+        units = KeyedTable(self.warehouse, f"{self.table}_units", per_day, merge=F.sum, width=self.days_per_range)
+        units.upsert(group_totals(sold, per_day, units="units"), batch_id)
 
-        days = units.touched_by(batch_id, "order_date")
-        board = top_per_group(days, "order_date", [F.desc("units"), F.asc("product_id")], self.places)
+        board = top_per_group(units.last_touched(), "order_date", [F.desc("units"), F.asc("product_id")], self.places)
         super().write_batch(board, batch_id)
