@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from tests.made_up import as_arrow, awkward_shop, write_shop
 from tests.plain_readers import DeliveredFile, read_delivery
 from tillhouse.schemas import SCHEMAS
 from tillhouse.session import STARTUP_SETTINGS, with_job_settings
+from tillhouse.sources.delivery import PackedDelivery
 from tillhouse.storage.tables import Tables
 from tillhouse.storage.warehouse import Warehouse
 
@@ -72,6 +74,18 @@ def table(spark: SparkSession) -> Callable[[str, list[tuple]], DataFrame]:
     return lambda name, rows: spark.createDataFrame(as_arrow(name, rows), SCHEMAS[name])
 
 
+@pytest.fixture
+def packed(table: Callable[[str, list[tuple]], DataFrame]) -> Callable[[dict[str, str | bytes]], PackedDelivery]:
+    """Makes a packed delivery from ``{file name: content}``."""
+
+    def of_kind(files: dict[str, str | bytes], kind: type) -> list[tuple]:
+        return [(name, datetime(2025, 1, 1), content) for name, content in files.items() if isinstance(content, kind)]
+
+    return lambda files: PackedDelivery(
+        table("text_files", of_kind(files, str)), table("binary_files", of_kind(files, bytes))
+    )
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

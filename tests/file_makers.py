@@ -101,7 +101,7 @@ def _avro_value(schema: object, value: object) -> bytes:
         case "string":
             return _avro_long(len(value.encode())) + value.encode()
         case list(branches):
-            index = [branch == "null" for branch in branches].index(value is None)
+            index = max(place for place, branch in enumerate(branches) if (branch == "null") == (value is None))
             return _avro_long(index) + _avro_value(branches[index], value)
         case {"type": "record", "fields": fields}:
             return b"".join(_avro_value(field["type"], cell) for field, cell in zip(fields, value, strict=True))

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from tests.made_up import stored_rows
 from tillhouse.functions.conversions import MISSING_TOKENS
 from tillhouse.ingest.feeds import FEEDS
-from tillhouse.sources.avro_files import avro_scanner
+from tillhouse.sources.avro_files import AVRO_READER
 
 
 class DeliveredFile(NamedTuple):
@@ -57,7 +57,7 @@ def _avro_records(spark: SparkSession, data_dir: str, scratch: Path) -> dict[str
         if name.endswith(".avro") and content.startswith(b"Obj"):
             (scratch / name).write_bytes(content)
             records[name] = []
-    scan = avro_scanner(spark).schema(FEEDS["order_items"].schema).load(str(scratch))
+    scan = spark.read.format(AVRO_READER).schema(FEEDS["order_items"].schema).load(str(scratch))
     for row in scan.select("*", "_metadata.file_name").collect():
         records[row.file_name].append(row.asDict())
     return records

@@ -1,18 +1,21 @@
 """The loaders on the shop's delivery, compared with plain readers."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from tests.comparing import assert_same_rows
+from tests.file_makers import avro_file, parquet_file, workbook
 from tests.plain_readers import rows_for
 from tillhouse.ingest import queries
-from tillhouse.ingest.feeds import FEEDS
-from tillhouse.ingest.inference import infer_schema, infer_types
+from tillhouse.ingest.feeds import FEEDS, delivery_feeds
 from tillhouse.ingest.loading import load
+from tillhouse.ingest.rejections import QUARANTINE_TABLE, quarantine_rejected_values
+from tillhouse.ingest.undeclared import undeclared_cells
 from tillhouse.schemas import SCHEMAS
 from tillhouse.sources.csv_files import csv_cells, read_csv
 from tillhouse.sources.delivery import packed_delivery
+from tillhouse.sources.inference import infer_schema, infer_types, with_kinds
 from tillhouse.sources.json_files import json_cells, read_json
 from tillhouse.sources.records import data_rows
 
@@ -120,19 +123,104 @@ def test_json_types_know_times_by_name(files):
 
 def test_an_inferred_schema_loads_every_column(files):
     delivered = files("id,credit\n1,0.5\n", "vip,id,e.mail\nTrue,2.0,x\n")
-    schema = infer_schema(csv_cells(delivered))
+    schema = infer_schema(with_kinds(csv_cells(delivered)))
     assert schema.simpleString() == "struct<credit:double,e.mail:string,id:bigint,vip:boolean>"
     assert_same_rows(data_rows(read_csv(delivered, schema)), [(0.5, None, 1, None), (None, "x", 2, True)])
-    with pytest.raises(ValueError, match="more than 3"):
-        infer_schema(csv_cells(delivered), max_columns=3)
-    with pytest.raises(ValueError, match=r"\['problem', 'id'\]"):
-        infer_schema(csv_cells(files("id,ID,problem\n1,2,3\n")))
+
+
+def test_no_name_is_reserved_and_leading_zeros_stay(shop, spark, tmp_path):
+    contents = ["id,modified_at,problem,zip\n1,noon,2,00101\n", "ID,_file,is_record,values,zip\n3,4,5,6,20202\n"]
+    shop(text_files=[(f"{number}.csv", datetime(2025, 1, 1), content) for number, content in enumerate(contents)])
+    loaded = queries.ingest_customers_inferred(spark, str(tmp_path))
+    assert loaded.columns == ["_file", "id", "ID_2", "is_record", "modified_at", "problem", "values", "zip"]
+    assert_same_rows(loaded, [(None, 1, None, None, "noon", 2, None, "00101"), (4, None, 3, 5, None, None, 6, "20202")])
+
+
+def test_there_is_no_limit_to_the_columns_that_are_found(files):
+    content = ",".join(f"c{number}" for number in range(2500)) + "\n1\n"
+    assert len(infer_schema(with_kinds(csv_cells(files(content))))) == 2500
 
 
 def test_an_inferred_json_schema_keeps_text_and_times(files):
     delivered = files('{"note": {"0": "\\"a\\"\\n", "1": null}, "made_at": {"1": 0}}', '[{"note": 7, "rate": 0.5}]')
-    schema = infer_schema(json_cells(delivered), times_by_name=True)
+    schema = infer_schema(with_kinds(json_cells(delivered), times_by_name=True))
     assert_same_rows(
         data_rows(read_json(delivered, schema)),
         [(None, '"a"\n', None), (datetime(1970, 1, 1), None, None), (None, "7", 0.5)],
     )
+
+
+# Per table: made-up files with undeclared columns, and each cell's row, column and value.
+UNDECLARED = {
+    "customers": (
+        {"1.csv": "id,ID,code,a.`b`\n1,9,007,NA\n", "2.csv": "code,id,a.`b`\n8,2,0.5\n"},
+        [(1, "ID", 9), (1, "code", "007"), (2, "code", "8"), (2, "a.`b`", 0.5)],
+    ),
+    "login_attempts": (
+        {"login_attempts_1.json": '[{"id": 1, "vpn": "True", "seen_at": 0}, {"id": 2, "vpn": false, "note": ""}]'},
+        [(1, "vpn", True), (1, "seen_at", datetime(1970, 1, 1)), (2, "vpn", False), (2, "note", "")],
+    ),
+    "shop_orders": (
+        {
+            "order-1.parquet": parquet_file(id=[1], weight=[2], mixed=[3], due=[date(2025, 1, 2)], note=["NA"]),
+            "order-2.parquet": parquet_file(id=[2, 3], weight=[0.5, float("nan")], mixed=["x", None]),
+        },
+        [(1, "weight", 2.0), (1, "mixed", "3"), (1, "due", "2025-01-02"), (1, "note", "NA")]
+        + [(2, "weight", 0.5), (2, "mixed", "x")],
+    ),
+    "order_items": (
+        {
+            "order_item-1.avro": avro_file({"order_id": "long", "gift": "boolean", "bin": "int"}, [[(1, True, 4)]]),
+            "order_item-2.avro": avro_file({"tags": {"type": "array", "items": "long"}}, [[([5, 6],)]]),
+        },
+        [(1, "gift", True), (1, "bin", 4), (None, "tags", "[5,6]")],
+    ),
+    "products": ({"product-1.xlsx": workbook([["id", "stock", None], [1, 7.0, 8], [2, "n/a"]])}, [(1, "stock", 7)]),
+}
+
+
+@pytest.mark.parametrize("target", UNDECLARED)
+def test_undeclared_columns_are_kept_in_types_of_their_own(packed, warehouse, target):
+    contents, expected = UNDECLARED[target]
+    load(delivery_feeds(all_columns=True)[target], packed(contents), warehouse)
+    kinds = (int, float, bool, datetime, str)
+    assert_same_rows(
+        undeclared_cells(warehouse[target], SCHEMAS[target].names[0]),
+        [(row, column, *(value if type(value) is kind else None for kind in kinds)) for row, column, value in expected],
+    )
+
+
+def test_rejected_values_are_told_from_missing_ones(packed, warehouse):
+    contents = {
+        "1.csv": "id\n1\npending\nNA\npending\n",
+        "2.csv": "id\n 1.5\n",
+        "login_attempts_1.json": '[{"id": "NA"}, {"id": 0.5}, {"id": null}, {}]',
+        "login_attempts_2.json": '[{"id": "cut off"}',
+        "order-1.parquet": parquet_file(id=[1.0, 2.5, float("nan")]),
+        "order_item-1.avro": avro_file({"line_no": "long", "amount": "string"}, [[(2**40, "")]]),
+        "product-1.xlsx": workbook([["price"], ["on request"], [1e11], ["N/A"], [2]]),
+    }
+    losses = quarantine_rejected_values(packed(contents), warehouse)
+    assert_same_rows(
+        losses.where("rejected_count > 0"),
+        [
+            ("customers", "id", 1, 1, 3, 2, " 1.5"),
+            ("login_attempts", "id", 0, 2, 2, 1, "NA"),
+            ("shop_orders", "id", 1, 1, 1, 1, None),
+            ("order_items", "line_no", 0, 0, 1, 1, None),
+            ("order_items", "amount", 0, 0, 1, 1, ""),
+            ("products", "price", 1, 1, 2, 1, "on request"),
+        ],
+    )
+    assert_same_rows(
+        warehouse[QUARANTINE_TABLE].where("table_name in ('customers', 'shop_orders')").select("file_name", "value"),
+        [("1.csv", "pending"), ("1.csv", "pending"), ("2.csv", " 1.5"), ("order-1.parquet", "2.5")],
+    )
+
+
+def test_the_counts_of_values_add_up_to_the_delivered_rows(spark, medium_dir, delivered):
+    for row in queries.rejected_values(spark, medium_dir).collect():
+        place = SCHEMAS[row.table_name].names.index(row.column_name)
+        values = [record[place] for record in rows_for(delivered, row.table_name)]
+        assert row.loaded_count == len(values) - values.count(None)
+        assert row.missing_count + row.rejected_count == values.count(None)

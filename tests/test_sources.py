@@ -5,12 +5,14 @@ import json
 import sys
 from datetime import datetime
 from decimal import Decimal
-from io import StringIO
+from io import BytesIO, StringIO
 from itertools import product
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
@@ -18,7 +20,9 @@ from tests.file_makers import RawCell, avro_file, parquet_file, workbook
 from tests.made_up import HUGE_ID
 from tillhouse.functions.conversions import MISSING_TOKENS, whole_number
 from tillhouse.ingest.feeds import FEEDS
-from tillhouse.sources.delivery import FolderDelivery, PackedDelivery, name_matches
+from tillhouse.ingest.loading import audit_files
+from tillhouse.sources.binary_files import decode_files
+from tillhouse.sources.delivery import FolderDelivery, name_matches
 from tillhouse.sources.records import data_rows, file_log
 from tillhouse.sources.workbooks import decode_workbook
 
@@ -27,15 +31,26 @@ NULLABLE_LONG = ["null", "long"]
 
 
 @pytest.fixture
-def read(table):
+def read(packed):
     """Reads ``{file name: content}`` as one table's feed; gives its rows and each file's state."""
+    return lambda target, files: rows_and_states(FEEDS[target].records(packed(files)))
 
-    def read_files(target, files):
-        text, binary = ([(n, NOON, c) for n, c in files.items() if isinstance(c, kind)] for kind in (str, bytes))
-        records = FEEDS[target].records(PackedDelivery(table("text_files", text), table("binary_files", binary)))
-        return rows_of(data_rows(records)), dict(rows_of(file_log(records).select("file_name", "state")))
 
-    return read_files
+@pytest.fixture(params=["packed", "in a folder"])
+def deliver(request, spark, packed, tmp_path):
+    """Makes a delivery of either kind from ``{file name: content}``."""
+
+    def in_a_folder(files):
+        for name, content in files.items():
+            (tmp_path / name).write_bytes(content.encode() if isinstance(content, str) else content)
+        return FolderDelivery(spark, str(tmp_path))
+
+    return packed if request.param == "packed" else in_a_folder
+
+
+def rows_and_states(records):
+    in_order = sorted(rows_of(data_rows(records, "file_name", "record_no")), key=lambda row: row[-2:])
+    return [row[:-2] for row in in_order], dict(rows_of(file_log(records).select("file_name", "state")))
 
 
 def test_whole_numbers(spark):
@@ -245,22 +260,20 @@ def test_legacy_workbooks_go_to_their_decoder(monkeypatch):
     book = SimpleNamespace(sheet_by_index=lambda index: SimpleNamespace(get_rows=lambda: rows))
     decoder = SimpleNamespace(open_workbook=lambda **options: book, XL_CELL_BOOLEAN=4, XL_CELL_ERROR=5)
     monkeypatch.setitem(sys.modules, "xlrd", decoder)
-    assert decode_workbook(b"\xd0\xcf\x11\xe0", ["id", "name"]).to_pylist() == [{"id": "7.0", "name": None}]
+    (cells,) = decode_workbook(pa.py_buffer(b"\xd0\xcf\x11\xe0"), ["id", "name"])
+    assert cells.to_pylist() == [{"id": {"text": "7.0", "is_text": False}, "name": None}]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [2**20, 1], ids=["decoded whole", "scanned"])
-def test_a_folder_gives_the_same_rows_whatever_the_size_of_its_files(spark, tmp_path, whole_file_bytes):
+def test_files_give_the_same_rows_wherever_they_lie(deliver):
     files = {
-        "new [1]+ 5%.csv": b'id,address\r\n1.0,"a,\nb"\r\n2,NA\r\n',
-        "b.csv": b"address,id\n x\\,3\n",
+        "new [1]+ 5%.csv": 'id,address\r\n1.0,"a,\nb"\r\n2,NA\r\n',
+        "b.csv": "address,id\n x\\,3\n",
         "order-1.parquet": parquet_file(id=[1], customer_id=[2], created_at=[NOON]),
         "order-2.parquet": parquet_file(customer_id=[3.0, float("nan"), 0.5], status=["", "NA", None]),
         "order-3.parquet": b"export failed",
-        "order_item-1.avro": avro_file({"amount": "long", "order_id": NULLABLE_LONG}, [[(2, 1)]], "deflate"),
+        "order_item-[1]+ 5%.avro": avro_file({"amount": "long", "order_id": NULLABLE_LONG}, [[(2, 1)]], "deflate"),
     }
-    for name, content in files.items():
-        (tmp_path / name).write_bytes(content)
-    delivery = FolderDelivery(spark, str(tmp_path), whole_file_bytes)
+    delivery = deliver(files)
     customers, orders, lines = (FEEDS[name].records(delivery) for name in ("customers", "shop_orders", "order_items"))
 
     assert_same_rows(
@@ -280,3 +293,97 @@ def test_files_of_other_names_are_not_opened(spark, tmp_path, settings):
     # Opening a file above this size is an error.
     settings({"spark.sql.sources.binaryFile.maxLength": 1000})
     assert data_rows(FEEDS["customers"].records(FolderDelivery(spark, str(tmp_path)))).first().id == 1
+
+
+def test_line_ends_may_be_mixed_and_header_names_may_differ_only_in_case(deliver):
+    files = {
+        "1.csv": "id,first_name\r\n1,Ana\n2,Bo\r\n3,Cy\n",
+        "2.csv": "id,first_name\n4,Ana\r\n5,Bo\n",
+        "3.csv": 'id,first_name\r\n6,"a\r\nb"\r\n',
+        "4.csv": "id,ID,first_name\n7,9,Ana\n",
+    }
+    rows = data_rows(FEEDS["customers"].records(deliver(files))).select("id", "first_name")
+    assert_same_rows(rows, enumerate(["Ana", "Bo", "Cy", "Ana", "Bo", "a\r\nb", "Ana"], start=1))
+
+
+def test_a_long_csv_file_keeps_its_records_whole_and_in_order(deliver):
+    content = "\n" * 2000 + "id,address\n" + "".join(f'{number},"a\n\n{number}"\r\n\n' for number in range(3500))
+    rows = data_rows(FEEDS["customers"].records(deliver({"a.csv": content})), "record_no").orderBy("record_no")
+    assert rows_of(rows.select("id", "address")) == [(number, f"a\n\n{number}") for number in range(3500)]
+
+
+def test_a_cell_that_does_not_fit_costs_neither_its_row_nor_its_file(deliver):
+    delivery = deliver(
+        {
+            "order-1.parquet": parquet_file(id=["1", "2", "x"], status=[7, None, 8], created_at=[[1], [], None]),
+            "order-2.parquet": parquet_file(id=pa.array([3, 2**63], pa.uint64()), created_at=["2025-01-01T12:00", "?"]),
+            "order_item-1.avro": avro_file({"order_id": "int", "line_no": "long"}, [[(1, 2**40), (2, 5)]]),
+            "order_item-2.avro": avro_file({"order_id": "double", "coupon_id": "string"}, [[(3.0, ""), (0.5, "4")]]),
+        }
+    )
+    orders, order_files = rows_and_states(FEEDS["shop_orders"].records(delivery))
+    lines, line_files = rows_and_states(FEEDS["order_items"].records(delivery))
+    assert_same_rows(
+        [(order, status, time) for order, _, status, time in orders],
+        [(1, "7", None), (2, None, None), (None, "8", None), (3, None, NOON), (None, None, None)],
+    )
+    assert_same_rows(
+        [(order, line, coupon) for order, line, _, _, coupon in lines],
+        [(1, None, None), (2, 5, None), (3, None, None), (None, None, 4)],
+    )
+    assert {*order_files.values(), *line_files.values()} == {"loaded"}
+
+
+def test_an_audit_lists_damaged_files_and_files_of_no_bytes(deliver):
+    whole = avro_file({"order_id": NULLABLE_LONG}, [[(1,)], [(2,), (None,)]], "snappy")
+    plain = avro_file({"order_id": NULLABLE_LONG}, [[(1,)], [(2,)]])
+    files = {
+        "order_item-whole.avro": (whole, "loaded", 3),
+        "order_item-copy.avro": (whole, "loaded", 3),
+        "order_item-cut.avro": (whole[:-20], "unreadable", 0),
+        "order_item-checksum.avro": (whole[:-17] + bytes([whole[-17] ^ 1]) + whole[-16:], "unreadable", 0),
+        "order_item-branch.avro": (plain[:-18] + b"\x08" + plain[-17:], "unreadable", 0),
+        "order_item-schema.avro": (plain.replace(b'"long"', b'"lung"'), "unreadable", 0),
+        "order_item-zero.avro": (b"", "unreadable", 0),
+        "order-zero.parquet": (b"", "unreadable", 0),
+        "product-zero.xlsx": (b"", "unreadable", 0),
+        "coupons.json": ("", "unreadable", 0),
+        "zero.csv": ("", "empty", 0),
+        "zero.txt": ("", "ignored", 0),
+    }
+    audit = audit_files(deliver({name: content for name, (content, _, _) in files.items()}))
+    expected = [(name, state, rows, len(content)) for name, (content, state, rows) in files.items()]
+    assert_same_rows(audit.select("file_name", "state", "row_count", "size_bytes"), expected)
+
+
+def test_a_parquet_file_of_many_batches_is_all_or_nothing(packed):
+    file = BytesIO()
+    pq.write_table(pa.table({"id": range(300_000)}), file, row_group_size=50_000, use_dictionary=False)
+    whole, last_page = file.getvalue(), pq.read_metadata(file).row_group(5).column(0).data_page_offset
+    files = {"order-1.parquet": whole, "order-2.parquet": whole[:last_page] + bytes(40) + whole[last_page + 40 :]}
+    log = file_log(FEEDS["shop_orders"].records(packed(files)))
+    assert_same_rows(log.select("state", "row_count"), [("loaded", 300_000), ("unreadable", 0)])
+
+
+def test_avro_fields_may_have_any_type_and_differ_only_in_case(read):
+    many_branches = [*({"type": "fixed", "name": f"f{size}", "size": size} for size in range(1, 70)), "long"]
+    digits = {"type": "enum", "name": "digit", "symbols": ["one"]}
+    files = {
+        "order_item-1.avro": avro_file({"order_id": many_branches}, [[(1,)]]),
+        "order_item-2.avro": avro_file({"ORDER_ID": "long", "order_id": "long"}, [[(9, 2)]]),
+        "order_item-3.avro": avro_file({"order_id": "long", "amount": digits}, [[(3, "one")]]),
+    }
+    assert_same_rows(read("order_items", files)[0], [(order, None, None, None, None) for order in (1, 2, 3)])
+
+
+def test_a_repeated_key_inside_a_json_cell_does_not_cost_the_file(read):
+    rows, _ = read("login_attempts", {"login_attempts_1.json": '[{"id": 1, "device": {"os": 1, "os": 2}}]'})
+    assert rows == [(1, None, None, None)]
+
+
+def test_a_fault_in_a_decoder_is_not_taken_for_damage(table):
+    def faulty(content):
+        yield {}["batch"]
+
+    with pytest.raises(PythonException, match="KeyError"):
+        decode_files(table("binary_files", [("a", NOON, b"")]), faulty, ["id bigint"]).collect()

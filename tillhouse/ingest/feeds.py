@@ -9,17 +9,22 @@ from pyspark.sql.types import StructType
 from tillhouse.schemas import SOURCE_SCHEMAS
 from tillhouse.sources.delivery import Delivery
 from tillhouse.sources.formats import AVRO, CSV, JSON, PARQUET, WORKBOOK, FileFormat
-from tillhouse.sources.workbooks import workbook_patterns
+from tillhouse.sources.inference import infer_schema
+from tillhouse.sources.workbooks import reads_legacy_workbooks
 
 
 @dataclass(frozen=True)
 class Feed:
-    """The files of one source table: their names, their format and the columns to take from them."""
+    """The files of one source table: their names, their format and the columns to take from them.
+
+    With ``all_columns``, every other named column of any file is taken too, in the type that all its values fit.
+    """
 
     table: str
     patterns: tuple[str, ...]
     file_format: FileFormat
     schema: StructType
+    all_columns: bool = False
 
     def files(self, delivery: Delivery) -> DataFrame:
         """The feed's whole files in ``delivery``."""
@@ -27,9 +32,19 @@ class Feed:
 
     def records(self, delivery: Delivery) -> DataFrame:
         """The feed's records in ``delivery``, in the shape that ``tillhouse.sources.records`` describes."""
-        return delivery.records(self.patterns, self.file_format, self.schema)
+        schema = infer_schema(self.kinds(delivery), self.schema) if self.all_columns else self.schema
+        return delivery.records(self.patterns, self.file_format, schema)
+
+    def kinds(self, delivery: Delivery) -> DataFrame:
+        """``column_name`` and ``kind`` of whatever the feed's files hold."""
+        return delivery.kinds(self.patterns, self.file_format)
+
 
+def _workbooks(stem: str) -> tuple[str, ...]:
+    return (f"{stem}.xlsx", f"{stem}.xls") if reads_legacy_workbooks() else (f"{stem}.xlsx",)
 
+
+# The feeds of an export that comes in shards.
 FEEDS = {
     table: Feed(table, patterns, file_format, SOURCE_SCHEMAS[table])
     for table, patterns, file_format in (
@@ -38,13 +53,26 @@ FEEDS = {
         ("coupons", ("coupons.json",), JSON),
         ("shop_orders", ("order-*.parquet",), PARQUET),
         ("order_items", ("order_item-*.avro",), AVRO),
-        ("products", workbook_patterns("product-*"), WORKBOOK),
-        ("product_categories", workbook_patterns("product_category"), WORKBOOK),
-        ("suppliers", workbook_patterns("supplier-*"), WORKBOOK),
+        ("products", _workbooks("product-*"), WORKBOOK),
+        ("product_categories", _workbooks("product_category"), WORKBOOK),
+        ("suppliers", _workbooks("supplier-*"), WORKBOOK),
     )
 }
 
+# What a table's file is called when the whole table is exported as one.
+SINGLE_FILES = {
+    "shop_orders": "order.parquet",
+    "order_items": "order_item.avro",
+    "products": "product.xls",
+    "product_categories": "product_category.xls",
+    "suppliers": "supplier.xls",
+}
+
 
-def feeds_named(patterns: Mapping[str, Sequence[str]]) -> dict[str, Feed]:
-    """All feeds, with other file name patterns for the tables in ``patterns``."""
-    return FEEDS | {table: replace(FEEDS[table], patterns=tuple(names)) for table, names in patterns.items()}
+def delivery_feeds(patterns: Mapping[str, Sequence[str]] | None = None, all_columns: bool = False) -> dict[str, Feed]:
+    """The feeds of any export, in shards or in single files. ``patterns`` gives some tables other file names instead."""
+    names = {table: (*FEEDS[table].patterns, name) for table, name in SINGLE_FILES.items()} | dict(patterns or {})
+    return {
+        table: replace(feed, patterns=tuple(names.get(table, feed.patterns)), all_columns=all_columns)
+        for table, feed in FEEDS.items()
+    }

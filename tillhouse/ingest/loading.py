@@ -2,20 +2,30 @@
 
 import logging
 from collections.abc import Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import total
 from tillhouse.ingest.feeds import FEEDS, Feed
 from tillhouse.operators.grouping import having, stack
 from tillhouse.sources.delivery import Delivery
-from tillhouse.sources.records import data_rows, file_log
-from tillhouse.storage.scratch import cached
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.sources.records import file_log, free_name, quoted
+from tillhouse.sources.workbooks import reads_legacy_workbooks
+from tillhouse.storage.warehouse import Version, Warehouse
 
 logger = logging.getLogger(__name__)
 
-_FILES_NAMED_IN_A_WARNING = 5
+
+class LoadReport(NamedTuple):
+    """What a feed's files hold. ``outcome`` is ``replaced``, or else why the table was left as it was."""
+
+    table_name: str
+    file_count: int
+    unreadable_files: int
+    delivered_rows: int
+    outcome: str
 
 
 def log_table(table: str) -> str:
@@ -26,20 +36,72 @@ def log_table(table: str) -> str:
 def load(feed: Feed, delivery: Delivery, warehouse: Warehouse) -> DataFrame:
     """Replace the feed's table with the delivered records, repeats included, and return its rows.
 
-    An unreadable file gives no rows and does not stop the load. Every file is listed in ``<table>_files``.
+    An unreadable file gives no rows and does not stop the load, and neither does a feed without any file; both are
+    warned of. Every file is listed in ``<table>_files``.
     """
-    with cached(feed.records(delivery)) as records:
-        rows = warehouse.replace(feed.table, data_rows(records))
-        warn_of_unreadable_files(feed.table, warehouse.replace(log_table(feed.table), file_log(records)))
-    return rows
+    return _DraftLoad(feed, delivery, warehouse).publish()
+
+
+def load_if_sound(feed: Feed, delivery: Delivery, warehouse: Warehouse, max_unreadable: int = 0) -> LoadReport:
+    """Like ``load``, but leave the table as it is if the feed has no file or over ``max_unreadable`` unreadable ones."""
+    draft = _DraftLoad(feed, delivery, warehouse)
+    if not draft.figures["file_count"]:
+        outcome = "no_files"
+    elif draft.figures["unreadable_files"] > max_unreadable:
+        outcome = "unreadable"
+    else:
+        outcome = "replaced"
+        draft.publish()
+    return LoadReport(feed.table, outcome=outcome, **draft.figures)
+
+
+class _DraftLoad:
+    """A feed's rows and the log of its files, written in one pass over the files but not yet shown to any reader."""
+
+    def __init__(self, feed: Feed, delivery: Delivery, warehouse: Warehouse):
+        self._table, self._warehouse = feed.table, warehouse
+        self._rows, files = self._draft_rows(feed.records(delivery))
+        figures = Observation()
+        counts = {"file_count": F.count("*"), "unreadable_files": F.count("problem"), "delivered_rows": total("row_count")}
+        files = files.observe(figures, *(count.alias(name) for name, count in counts.items()))
+        self._log = warehouse.draft(log_table(feed.table), files)
+        self.figures = dict.fromkeys(counts, 0) | figures.get
+
+        if not self.figures["file_count"]:
+            logger.warning("%s: no delivered file is named %s", feed.table, " or ".join(feed.patterns))
+        if self.figures["unreadable_files"]:
+            warn_of_unreadable_files(feed.table, warehouse.rows(log_table(feed.table), self._log))
+
+    def publish(self) -> DataFrame:
+        rows = self._warehouse.publish(self._table, self._rows)
+        self._warehouse.publish(log_table(self._table), self._log)
+        return rows
+
+    def _draft_rows(self, records: DataFrame) -> tuple[Version, DataFrame]:
+        """Placeholders go to a folder of their own, and each row's file to a column that the table does not show."""
+        schema = records.schema["values"].dataType
+        file, is_record = free_name("_file", schema.names), free_name("is_record", schema.names)
+        rows = records.select(
+            "values.*",
+            F.struct("file_name", "modified_at", "problem").alias(file),
+            F.col("record_no").isNotNull().cast("int").alias(is_record),
+        )
+        draft = self._warehouse.draft(self._table, rows, is_record)
+        written = self._warehouse.rows(self._table, draft)
+        files = file_log(written.select(f"{quoted(file)}.*", F.nullif(F.col(is_record), F.lit(0)).alias("record_no")))
+        return draft.partition_as_table("1", schema), files
 
 
 def warn_of_unreadable_files(table: str, files: DataFrame) -> None:
-    """Log a warning if any of ``files``, given as records or as a file log, has a problem."""
-    examples = having(files, "problem").select("file_name").take(_FILES_NAMED_IN_A_WARNING)
-    if examples:
-        names = ", ".join(file.file_name for file in examples)
-        logger.warning("%s: skipped unreadable files such as %s; %s lists them all", table, names, log_table(table))
+    """Log a warning for each of ``files``, given as records or as a file log, that has a problem."""
+    for file in having(files, "problem").select("file_name", "problem").toLocalIterator():
+        logger.warning("%s: %s gives no rows: %s", table, file.file_name, file.problem)
+
+
+def warn_of_missing_decoder(delivery: Delivery) -> None:
+    """Log a warning if the delivery holds legacy workbooks, whether or not a feed takes them, that cannot be read."""
+    if not reads_legacy_workbooks() and (count := delivery.listing().where(F.col("file_name").endswith(".xls")).count()):
+        logger.warning("%d delivered .xls files have no decoder; install xlrd to read them", count)
 
 
 def audit_files(delivery: Delivery, feeds: Iterable[Feed] = FEEDS.values()) -> DataFrame:

@@ -5,11 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.ingest.feeds import FEEDS
-from tillhouse.ingest.inference import infer_schema, infer_types
 from tillhouse.ingest.loading import audit_files, load
+from tillhouse.ingest.rejections import quarantine_rejected_values
 from tillhouse.operators.grouping import stack_labelled
 from tillhouse.sources.csv_files import csv_cells
 from tillhouse.sources.delivery import packed_delivery
+from tillhouse.sources.inference import infer_schema, infer_types
 from tillhouse.sources.json_files import json_cells
 from tillhouse.storage.tables import scratch_warehouse
 
@@ -59,6 +60,11 @@ def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(packed_delivery(spark, data_dir))
 
 
+def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine every delivered value that does not fit its column, and count the loss per column."""
+    return quarantine_rejected_values(packed_delivery(spark, data_dir), scratch_warehouse(spark))
+
+
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every column in the delivered customer CSV files and login JSON shards."""
     delivery = packed_delivery(spark, data_dir)
@@ -70,7 +76,7 @@ def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_customers_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files without a declared schema: every named column, under its inferred type."""
     delivery, feed = packed_delivery(spark, data_dir), FEEDS["customers"]
-    inferred = replace(feed, table="customers_inferred", schema=infer_schema(csv_cells(feed.files(delivery))))
+    inferred = replace(feed, table="customers_inferred", schema=infer_schema(feed.kinds(delivery)))
     return load(inferred if inferred.schema.names else feed, delivery, scratch_warehouse(spark))
 
 

@@ -9,6 +9,8 @@ JOB_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Batches of whole documents or files would otherwise take hundreds of megabytes in each Python worker.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # A key that is repeated inside one cell of a JSON file is no reason to refuse the file.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # The streams accept rows however late, so their state lives on disk and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,151 +1,169 @@
-"""Avro container files, each read by its own embedded schema and compression."""
+"""Avro container files, decoded by Spark's own reader, each by its embedded schema and compression.
+
+Avro resolves every file's schema against the one that the reader asks for. Asking for a union of all plain types
+therefore lets one scan read files in which a field is absent, a number or text. A file counts only if the scan gives
+as many records as its blocks announce, so a damaged one gives none at all.
+"""
 
 import json
-import struct
-import zlib
-from collections.abc import Callable, Iterator
-from itertools import islice
-from operator import length_hint
-from typing import Any
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
-
-from tillhouse.sources.binary_files import decode_files
-
-ByteStream = Iterator[int]
-Reader = Callable[[ByteStream], Any]
-
-_MAGIC = b"Obj\x01"
-_SYNC_SIZE = 16
-# No valid block grows more than this, so a damaged length cannot exhaust a worker's memory.
-_MOST_SNAPPY_EXPANSION = 32
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, TimestampType
+
+from tillhouse.functions.times import utc_wall_clock
+from tillhouse.operators.grouping import group_sizes, having, stack
+from tillhouse.sources.avro_containers import inspect_container
+from tillhouse.sources.records import as_records, delivered_names
+from tillhouse.sources.stored_files import StoredFiles
+from tillhouse.sources.typed_cells import SLOTS, TYPED_CELL, read_typed_cell
+from tillhouse.storage.scratch import materialize
+
+# Under its full name the reader works without any add-on.
+AVRO_READER = "org.apache.spark.sql.avro.AvroFileFormat"
+
+_ANY_PLAIN_TYPE = ["null", "boolean", "long", "double", "string", "bytes"]
+_SLOT_OF_TYPE = {"int": "whole", "float": "real"} | {kind: slot for slot, kind in reversed(SLOTS.items())}
+
+# The kind of column that each of Avro's plain and logical types gives; any other type gives text.
+_KINDS = {
+    "null": None,
+    "boolean": "boolean",
+    "int": "bigint",
+    "long": "bigint",
+    "float": "double",
+    "double": "double",
+    "decimal": "double",
+    "date": "date",
+    "timestamp-millis": "timestamp",
+    "timestamp-micros": "timestamp",
+    "local-timestamp-millis": "timestamp",
+    "local-timestamp-micros": "timestamp",
+}
 
 
-def read_avro(files: DataFrame, schema: StructType) -> DataFrame:
+def read_avro(files: StoredFiles, schema: StructType) -> DataFrame:
     """The files' records under ``schema``. Fields match by exact name; those that a file lacks are null."""
-    return decode_files(files, _decode, schema)
-
-
-def avro_scanner(spark: SparkSession) -> DataFrameReader:
-    """Spark's own reader, which splits a large file over many tasks. Its full name works without any add-on."""
-    return spark.read.format("org.apache.spark.sql.avro.AvroFileFormat")
-
-
-def _decode(content: bytes, columns: list[str]) -> pa.Table:
-    if not content.startswith(_MAGIC):
-        raise ValueError("not an Avro container")
-    file = iter(content[len(_MAGIC) :])
-    header = {_text(file): _bytes(file) for _ in _entries(file)}
-    sync = _exactly(file, _SYNC_SIZE)
-    named: dict[str, Reader] = {}
-    fields = [(field["name"], _reader(field["type"], named)) for field in json.loads(header["avro.schema"])["fields"]]
-    cells = []
-    while length_hint(file):
-        count = _long(file)
-        block = iter(_decompress(_bytes(file), header.get("avro.codec", b"null")))
-        if _exactly(file, _SYNC_SIZE) != sync:
-            raise ValueError("a block does not end in the file's sync marker")
-        cells += [read(block) for _ in range(count) for _, read in fields]
-    wanted = {name: cells[place :: len(fields)] for place, (name, _) in enumerate(fields) if name in columns}
-    return pa.table(wanted or {"": pa.nulls(len(cells) // max(len(fields), 1))})
-
-
-def _decompress(block: bytes, codec: bytes) -> bytes:
-    if codec == b"null":
-        return block
-    if codec == b"deflate":
-        return zlib.decompress(block, wbits=-zlib.MAX_WBITS)
-    if codec == b"snappy":
-        size = min(_unsigned(iter(block)), _MOST_SNAPPY_EXPANSION * len(block))
-        data = pa.decompress(block[:-4], size, codec="snappy", asbytes=True)
-        if zlib.crc32(data) != int.from_bytes(block[-4:], "big"):
-            raise ValueError("a block fails its checksum")
-        return data
-    raise NotImplementedError(f"the codec {codec.decode()} is not supported")
-
-
-def _reader(schema: str | list | dict, named: dict[str, Reader]) -> Reader:
-    """A function that reads one value of ``schema``. ``named`` gathers the types that later fields may cite."""
-    if isinstance(schema, str):
-        return _PRIMITIVES.get(schema) or (lambda data: named[schema.rpartition(".")[2]](data))
-    if isinstance(schema, list):
-        # A union starts with the number of its branch, which is encoded as one byte of twice that value.
-        branches = {2 * index: _reader(branch, named) for index, branch in enumerate(schema[:64])}
-        return lambda data: branches[next(data, None)](data)
-    reader = _compound_reader(schema, named)
-    if "name" in schema:
-        named[schema["name"].rpartition(".")[2]] = reader
-    return reader
-
-
-def _compound_reader(schema: dict, named: dict[str, Reader]) -> Reader:
-    """A reader for a type that is given as an object. Times come out as microseconds, which Spark keeps them in."""
-    match schema["type"]:
-        case "record":
-            fields = {field["name"]: _reader(field["type"], named) for field in schema["fields"]}
-            return lambda data: {name: read(data) for name, read in fields.items()}
-        case "array":
-            item = _reader(schema["items"], named)
-            return lambda data: [item(data) for _ in _entries(data)]
-        case "map":
-            value = _reader(schema["values"], named)
-            return lambda data: {_text(data): value(data) for _ in _entries(data)}
-        case "enum":
-            return lambda data: schema["symbols"][_long(data)]
-        case "fixed":
-            return lambda data: _exactly(data, schema["size"])
-        case "long" if schema.get("logicalType", "").endswith("timestamp-millis"):
-            return lambda data: _long(data) * 1000
-    return _reader(schema["type"], named)
-
-
-def _entries(data: ByteStream) -> Iterator[int]:
-    """Step through an array or a map; the caller reads each entry. A negative count is followed by a byte size."""
-    while count := _long(data):
-        if count < 0:
-            _long(data)
-        yield from range(abs(count))
-
-
-def _unsigned(data: ByteStream) -> int:
-    value = shift = 0
-    for byte in data:
-        if byte < 0x80:
-            return value | byte << shift
-        value |= (byte & 0x7F) << shift
-        shift += 7
-    raise EOFError("the file is cut off")
-
-
-def _long(data: ByteStream) -> int:
-    zigzag = _unsigned(data)
-    return (zigzag >> 1) ^ -(zigzag & 1)
-
-
-def _exactly(data: ByteStream, size: int) -> bytes:
-    chunk = bytes(islice(data, size))
-    if len(chunk) != size:
-        raise EOFError("the file is cut off")
-    return chunk
-
-
-def _bytes(data: ByteStream) -> bytes:
-    return _exactly(data, _long(data))
-
-
-def _text(data: ByteStream) -> str:
-    return _bytes(data).decode()
-
-
-_PRIMITIVES: dict[str, Reader] = {
-    "null": lambda data: None,
-    "boolean": lambda data: _exactly(data, 1) != b"\0",
-    "int": _long,
-    "long": _long,
-    "float": lambda data: struct.unpack("<f", _exactly(data, 4))[0],
-    "double": lambda data: struct.unpack("<d", _exactly(data, 8))[0],
-    "bytes": _bytes,
-    "string": _text,
-}
+    containers, cells = materialize(_containers(files)), [f"cell_{place}" for place in range(len(schema))]
+    nothing = containers.limit(0).select("stored_name", *(F.lit(None).cast(TYPED_CELL).alias(cell) for cell in cells))
+    decoded = stack([nothing, *_scans(files, containers, delivered_names(schema))])
+    # Stored, so that the records which are counted are the very ones that are passed on.
+    decoded = materialize(decoded.withColumn("record_no", F.monotonically_increasing_id()))
+
+    counted = containers.join(group_sizes(decoded, "stored_name", "found"), "stored_name", "left").fillna({"found": 0})
+    shortfall = F.when(F.col("found") != F.col("record_count"), "a block cannot be decoded")
+    judged = counted.withColumn("problem", F.coalesce("problem", shortfall))
+    gives_rows = F.isnull("problem") & (F.col("found") > 0)
+    records = decoded.join(judged.where(gives_rows).select("stored_name", "file_name", "modified_at"), "stored_name")
+    placeholders = judged.where(~gives_rows).select("file_name", "modified_at", "problem")
+    return as_records(stack([records, placeholders]), schema, [F.col(cell) for cell in cells], read_typed_cell)
+
+
+def avro_kinds(files: StoredFiles) -> DataFrame:
+    """``column_name`` and ``kind`` of each field in the schemas of the files that have records."""
+    kinds = [
+        (field["name"], _KINDS.get(type_name, "string"))
+        for schema in _schemas(_containers(files))
+        for field in json.loads(schema)["fields"]
+        for type_name in _type_names(field["type"])
+    ]
+    return files.names.sparkSession.createDataFrame(kinds, "column_name string, kind string")
+
+
+def _containers(files: StoredFiles) -> DataFrame:
+    """Each delivered file with its ``schema`` and ``record_count``, or else a ``problem``, as found by the executors."""
+
+    @F.arrow_udf("schema string, record_count bigint, problem string")
+    def inspected(contents: pa.Array) -> pa.Array:
+        fields = pa.struct({"schema": pa.string(), "record_count": pa.int64(), "problem": pa.string()})
+        return pa.array([inspect_container(content.as_buffer()) for content in contents], fields)
+
+    found = files.scan("binaryFile").select("stored_name", inspected("content").alias("container"))
+    containers = files.names.join(found, "stored_name", "left").select(*files.names.columns, "container.*")
+    # No scan shows a file of no bytes.
+    problem = F.when(F.isnull("record_count"), "not an Avro container").otherwise(F.col("problem"))
+    return containers.withColumn("problem", problem)
+
+
+def _schemas(containers: DataFrame) -> list[str]:
+    """The different schemas of the files that have records; there is one per version of the exporting program."""
+    in_use = having(containers, "schema").where(F.col("record_count") > 0)
+    return sorted(row.schema for row in in_use.select("schema").distinct().collect())
+
+
+def _scans(files: StoredFiles, containers: DataFrame, names: Sequence[str]) -> Iterator[DataFrame]:
+    """One scan for all files, unless they differ in a wanted field that is not plain, such as an enum or a time."""
+    alike = defaultdict(list)
+    for schema in _schemas(containers):
+        alike[json.dumps(_request(json.loads(schema), names))].append(schema)
+    for request, schemas in alike.items():
+        aliased = json.loads(request) | {"aliases": sorted({_full_name(json.loads(schema)) for schema in schemas})}
+        try:
+            scan = files.scan(AVRO_READER, avroSchema=json.dumps(aliased), ignoreCorruptFiles=True)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName().startswith("org.apache.avro."):
+                continue
+            raise
+        rows = scan.select(
+            "stored_name",
+            *(
+                _typed_cell(scan[name], scan.schema[name].dataType).alias(f"cell_{place}")
+                for place, name in enumerate(f"wanted_field_{place}" for place in range(len(names)))
+            ),
+        )
+        own_files = containers.where(F.col("schema").isin(schemas))
+        yield rows if len(alike) == 1 else rows.join(own_files, "stored_name", "left_semi")
+
+
+def _request(written: dict, names: Sequence[str]) -> dict:
+    """The schema to ask for in a file that was ``written`` with this one. Fields are renamed, as Spark ignores case.
+
+    A type that is not plain must be asked for as it was written, along with any types that it may refer to.
+    """
+    plain = {"int", "float", *_ANY_PLAIN_TYPE}
+    special = {field["name"]: field["type"] for field in written["fields"] if set(_type_names(field["type"])) - plain}
+    if special.keys().isdisjoint(names):
+        special = {}
+    renamed = {name: f"wanted_field_{place}" for place, name in enumerate(names)}
+    fields = [
+        {"name": renamed.get(name, f"other_field_{place}"), "aliases": [name], "type": own_type}
+        for place, (name, own_type) in enumerate(special.items())
+    ]
+    fields += [
+        {"name": renamed[name], "aliases": [name], "type": _ANY_PLAIN_TYPE, "default": None}
+        for name in names
+        if name not in special
+    ]
+    return {"type": "record", "name": _full_name(written) if special else "wanted", "fields": fields}
+
+
+def _full_name(record: dict) -> str:
+    return record["name"] if "." in record["name"] else f"{record.get('namespace') or ''}.{record['name']}"
+
+
+def _type_names(avro_type: str | list | dict) -> list[str]:
+    """The name of a type, its logical one if it has that; for a union, those of its branches."""
+    if isinstance(avro_type, list):
+        return [name for branch in avro_type for name in _type_names(branch)]
+    if isinstance(avro_type, dict):
+        return _type_names(avro_type.get("logicalType") or avro_type.get("type"))
+    return [avro_type]
+
+
+def _typed_cell(value: Column, read_as: DataType) -> Column:
+    """Spark gives a union as a struct with one member per branch."""
+    is_union = isinstance(read_as, StructType) and read_as.names[:2] == ["member0", "member1"]
+    slots = {slot: [F.lit(None).cast(kind)] for slot, kind in SLOTS.items()}
+    for member, kind in [(value[each.name], each.dataType) for each in read_as] if is_union else [(value, read_as)]:
+        if isinstance(kind, TimestampType):
+            slots["time"].append(utc_wall_clock(member))
+        elif isinstance(kind, (StructType, ArrayType, MapType)):
+            slots["other"].append(F.to_json(member))
+        else:
+            slot = _SLOT_OF_TYPE.get(kind.simpleString(), "other")
+            slots[slot].append(member.cast(SLOTS[slot]))
+    return F.struct(*(F.coalesce(*members).alias(slot) for slot, members in slots.items()))

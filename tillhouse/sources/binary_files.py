@@ -1,87 +1,92 @@
 """Decoding binary files on the executors, one file at a time, into Arrow columns.
 
-Spark's own Parquet and Avro readers take paths only, apply one physical schema to a whole scan, and either stop at
-a damaged file or keep part of it. Decoding each file apart lets types vary and makes every file all or nothing.
+Spark's own Parquet reader takes paths only, applies one physical schema to a whole scan, and either stops at a
+damaged file or keeps part of it. Decoding each file apart lets types vary and makes every file all or nothing.
 """
 
-import struct
-import zlib
-from collections.abc import Callable, Iterator
-from xml.etree.ElementTree import ParseError
-from zipfile import BadZipFile
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-# Takes a file's content and the wanted column names; returns all its records with whichever of those it has.
-Decoder = Callable[[bytes, list[str]], pa.Table]
-
-# What the decoders raise on damaged content. Anything else, such as running out of memory, fails the task.
-_DAMAGE = (
-    ValueError,
-    TypeError,
-    LookupError,
-    OverflowError,
-    EOFError,
-    OSError,
-    RuntimeError,
-    BadZipFile,
-    ParseError,
-    struct.error,
-    zlib.error,
-)
-_BATCH_ROWS = 50_000
-
-
-def decode_files(files: DataFrame, decoder: Decoder, schema: StructType) -> DataFrame:
-    """The files' records under ``schema``, with a ``problem`` for each file on which ``decoder`` fails."""
-    bookkeeping = StructType.fromDDL("file_name string, modified_at timestamp_ntz, problem string, record_no bigint")
-    result_schema = StructType([*bookkeeping, *schema])
-    declared, result = to_arrow_schema(schema), to_arrow_schema(result_schema)
+from pyspark.sql.types import StructField, StructType
+
+from tillhouse.sources.records import Cell, as_records, delivered_names
+
+# Takes a file's content and gives all its records, in batches of bounded size.
+Decoder = Callable[..., Iterator[pa.RecordBatch]]
+
+BATCH_ROWS = 50_000
+
+_BOOKKEEPING = "file_name string, modified_at timestamp_ntz, problem string, record_no bigint"
+
+
+class UnreadableFile(Exception):
+    """A file cannot be read in its format. Only this makes a load pass a file over; any other error stops it."""
+
+
+@contextmanager
+def damage_on(*errors: type[Exception]) -> Iterator[None]:
+    """Around a call into a format's own library: take these errors of it for damage to the file."""
+    try:
+        yield
+    except errors as error:
+        raise UnreadableFile(f"{type(error).__name__}: {error}") from error
+
+
+def decode_records(
+    files: DataFrame, schema: StructType, decoder: Decoder, cell_type: str, read: Callable[[Column, StructField], Cell]
+) -> DataFrame:
+    """The files' records. ``decoder(content, columns)`` gives a column of ``cell_type`` for each name in ``columns``."""
+    cells = [f"cell_{place}" for place in range(len(schema))]
+    decoder = partial(decoder, columns=delivered_names(schema))
+    decoded = decode_files(files, decoder, [f"{cell} {cell_type}" for cell in cells])
+    return as_records(decoded, schema, [F.col(cell) for cell in cells], read)
+
+
+def decode_files(files: DataFrame, decoder: Decoder, columns: Sequence[str]) -> DataFrame:
+    """The ``columns``, each a name and a type, that ``decoder(content)`` gives, after the bookkeeping columns."""
+    schema = StructType.fromDDL(", ".join([_BOOKKEEPING, *columns]))
+    arrow_schema = to_arrow_schema(schema)
+
+    def decode_file(name: pa.Scalar, modified_at: pa.Scalar, content: pa.Scalar) -> Iterator[pa.Table]:
+        def rows(size: int, **filled: object) -> pa.Table:
+            filled |= {"file_name": pa.repeat(name, size), "modified_at": pa.repeat(modified_at, size)}
+            absent = {field.name: pa.nulls(size, field.type) for field in arrow_schema if field.name not in filled}
+            return pa.table(filled | absent, schema=arrow_schema)
+
+        given, problem = 0, None
+        try:
+            for batch in _all_or_nothing(partial(decoder, content.as_buffer())):
+                cells = dict(zip(arrow_schema.names[-len(columns) :], batch.columns))
+                yield rows(len(batch), record_no=np.arange(given, given + len(batch)), **cells)
+                given += len(batch)
+        except UnreadableFile as error:
+            problem = str(error)
+        if not given:
+            yield rows(1, problem=[problem])
 
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, waiting_rows = [], 0
-        for batch in batches:
-            for name, modified_at, content in zip(*batch.columns):
-                waiting.append(_decode_file(name, modified_at, content.as_py(), decoder, declared, result))
-                waiting_rows += waiting[-1].num_rows
-                if waiting_rows >= _BATCH_ROWS:
-                    yield from pa.concat_tables(waiting).combine_chunks().to_batches(_BATCH_ROWS)
-                    waiting, waiting_rows = [], 0
+        for table in (table for batch in batches for file in zip(*batch.columns) for table in decode_file(*file)):
+            waiting.append(table)
+            waiting_rows += len(table)
+            if waiting_rows >= BATCH_ROWS:
+                yield from pa.concat_tables(waiting).combine_chunks().to_batches()
+                waiting, waiting_rows = [], 0
         if waiting:
             yield from pa.concat_tables(waiting).combine_chunks().to_batches()
 
-    return files.select("file_name", "modified_at", "content").mapInArrow(decode_partition, result_schema)
+    return files.select("file_name", "modified_at", "content").mapInArrow(decode_partition, schema)
 
 
-def _decode_file(
-    name: pa.Scalar, modified_at: pa.Scalar, content: bytes, decoder: Decoder, declared: pa.Schema, result: pa.Schema
-) -> pa.Table:
-    try:
-        found = decoder(content, declared.names)
-        size, present = found.num_rows, [field for field in declared if field.name in found.schema.names]
-        values = {field.name: _fit(found[field.name], field.type) for field in present}
-        columns = values | {"record_no": np.arange(size)} if size else {}
-    except _DAMAGE as error:
-        size, columns = 0, {"problem": [f"{type(error).__name__}: {error}"]}
-    size = max(size, 1)
-    columns |= {"file_name": pa.repeat(name, size), "modified_at": pa.repeat(modified_at, size)}
-    absent = {field.name: pa.nulls(size, field.type) for field in result if field.name not in columns}
-    return pa.table(columns | absent, schema=result)
-
-
-def _fit(values: pa.ChunkedArray, wanted: pa.DataType) -> pa.ChunkedArray:
-    """Convert a column to its declared type. Numbers that are not whole, or do not fit, become null."""
-    if values.type == wanted:
-        return values
-    if pa.types.is_timestamp(values.type) and pa.types.is_timestamp(wanted):
-        return pc.local_timestamp(values).cast(wanted, safe=False)
-    if pa.types.is_integer(wanted) and pa.types.is_floating(values.type):
-        bound = 2.0 ** (wanted.bit_width - 1)
-        fits = pc.and_(pc.equal(values, pc.floor(values)), pc.less(pc.abs(values), bound))
-        return pc.if_else(fits, values, None).cast(wanted, safe=False)
-    return values.cast(wanted)
+def _all_or_nothing(decode: Callable[[], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """Decode to the end before giving anything. A file of many batches is decoded again rather than held."""
+    batches = decode()
+    first = list(islice(batches, 4))
+    return decode() if sum(1 for _ in batches) else iter(first)

@@ -4,63 +4,63 @@ Spark's own reader matches the files of one scan by column position. Here every
 its columns are found by the names in its own header.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions.conversions import from_text, unless_missing
-from tillhouse.sources.records import explode_records
-
-# The common dialect: a header, doubled quotes instead of backslash escapes, and white space left as it is.
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+from tillhouse.sources.records import Cell, as_records, delivered_names
+
+_LINES_PER_PIECE = 1000
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_PIECE = rf"\G(?:\A\uFEFF++)?+((?:(?:\r?\n)*+(?!\z){_LINE}){{1,{_LINES_PER_PIECE}}}+)"
 
 
 def read_csv(files: DataFrame, schema: StructType) -> DataFrame:
     """The files' records under ``schema``. Absent columns and fields are null; undeclared columns are ignored."""
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in delivered_names(schema)))
+    lines = _pieces(files).withColumn("places", places).select("*", F.posexplode_outer("records").alias("line", "record"))
+    numbered = {"record_no": F.col("piece_no") * _LINES_PER_PIECE + F.col("line"), "problem": F.lit(None).cast("string")}
     texts = [_unquoted(F.get("record", F.col("places")[index])) for index in range(len(schema))]
-    return explode_records(_split(files).withColumn("places", places), schema, texts, from_text)
+    return as_records(lines.withColumns(numbered), schema, texts, _read_field)
 
 
 def csv_cells(files: DataFrame) -> DataFrame:
     """One row per record and header column, with ``column_name`` and the field's ``text`` (null if missing)."""
-    records = _split(files).select("header", F.explode_outer("records").alias("record"))
+    records = _pieces(files).select("header", F.explode_outer("records").alias("record"))
     cells = records.where(F.col("record").isNotNull()).select(
         "record", F.posexplode("header").alias("place", "column_name")
     )
     return cells.select("column_name", unless_missing(_unquoted(F.get("record", "place"))).alias("text"))
 
 
-def csv_scanner(spark: SparkSession) -> DataFrameReader:
-    """Spark's own streaming reader, for files of one header that are too large to hold in memory."""
-    return spark.read.format("csv").options(**CSV_OPTIONS)
+def _pieces(files: DataFrame) -> DataFrame:
+    """Cut each file into runs of whole lines, so that the fields of a large one are never all in memory at once.
 
+    A piece has its file's ``header`` names and its own ``records``, each an array of fields that are still quoted.
+    """
+    cut = files.select("file_name", "modified_at", F.regexp_extract_all("content", F.lit(_PIECE)).alias("pieces"))
+    header = F.transform(_fields(F.get(_lines(F.get("pieces", 0)), 0)), _unquoted)
+    pieces = cut.withColumn("header", header).select("*", F.posexplode_outer("pieces").alias("piece_no", "piece"))
+    lines = F.filter(_lines(F.col("piece")), lambda _, number: F.col("piece_no") + number > 0)
+    return pieces.select("file_name", "modified_at", "header", "piece_no", F.transform(lines, _fields).alias("records"))
+
+
+def _lines(text: Column) -> Column:
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_LINE)), "")
 
-def _split(files: DataFrame) -> DataFrame:
-    """Give each file its ``header`` names and its ``records``, each an array of fields that are still quoted."""
-    text = F.ltrim("content", F.lit("\N{BYTE ORDER MARK}"))
-    lines = F.array_remove(F.regexp_extract_all(text, F.lit(_LINE)), "")
-    rows = F.transform(lines, lambda line: F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")))
-    return files.withColumn("rows", rows).select(
-        "file_name",
-        "modified_at",
-        F.lit(None).cast("string").alias("problem"),
-        F.transform(F.get("rows", 0), _unquoted).alias("header"),
-        F.slice("rows", 2, F.size("rows")).alias("records"),
-    )
+
+def _fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
 
 
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
+
+
+def _read_field(text: Column, field: StructField) -> Cell:
+    return Cell(from_text(text, field.dataType), unless_missing(text), F.lit(True))

@@ -6,14 +6,15 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.grouping import stack, stack_labelled
 from tillhouse.operators.partitions import fill_cores
-from tillhouse.sources.formats import FileFormat
-from tillhouse.sources.large_files import scan_large_files, scanned_file
+from tillhouse.sources.formats import FileFormat, Files
+from tillhouse.sources.stored_files import StoredFiles, name_in, scanned_file, unpack
 from tillhouse.storage.tables import Tables
 
 
@@ -32,9 +33,20 @@ class Delivery(ABC):
     def files(self, patterns: Sequence[str], as_text: bool) -> DataFrame:
         """``file_name``, ``modified_at`` and ``content`` of the matching files."""
 
+    @abstractmethod
+    def stored(self, patterns: Sequence[str]) -> StoredFiles:
+        """The matching binary files, in a place where Spark's own readers can scan them."""
+
     def records(self, patterns: Sequence[str], file_format: FileFormat, schema: StructType) -> DataFrame:
         """The matching files' records, in the shape that ``tillhouse.sources.records`` describes."""
-        return file_format.read(self.files(patterns, file_format.is_text), schema)
+        return file_format.read(self._input(patterns, file_format), schema)
+
+    def kinds(self, patterns: Sequence[str], file_format: FileFormat) -> DataFrame:
+        """``column_name`` and ``kind`` of whatever the matching files hold."""
+        return file_format.kinds(self._input(patterns, file_format))
+
+    def _input(self, patterns: Sequence[str], file_format: FileFormat) -> Files:
+        return self.stored(patterns) if file_format.from_storage else self.files(patterns, file_format.is_text)
 
 
 class PackedDelivery(Delivery):
@@ -42,6 +54,7 @@ class PackedDelivery(Delivery):
 
     def __init__(self, text_files: DataFrame, binary_files: DataFrame):
         self._sources = {"text_files": text_files, "binary_files": binary_files}
+        self._unpacked: dict[tuple[str, ...], StoredFiles] = {}
 
     def listing(self) -> DataFrame:
         size = F.octet_length("content").cast("bigint").alias("size_bytes")
@@ -54,36 +67,41 @@ class PackedDelivery(Delivery):
         chosen = self._sources[self.source_of(as_text)].where(name_matches(patterns))
         return fill_cores(chosen) if any("*" in pattern for pattern in patterns) else chosen
 
+    def stored(self, patterns: Sequence[str]) -> StoredFiles:
+        if tuple(patterns) not in self._unpacked:
+            self._unpacked[tuple(patterns)] = unpack(self.files(patterns, as_text=False))
+        return self._unpacked[tuple(patterns)]
+
 
 class FolderDelivery(Delivery):
-    """Files in a folder. Like every Spark scan, it passes over files of no bytes and names that start with . or _.
+    """Files in a folder. Like every Spark scan, it passes over names that start with . or _.
 
-    CSV, Parquet and Avro files above ``whole_file_bytes`` are scanned piece by piece instead of decoded whole.
+    A task holds one file's bytes at a time, and Spark refuses a file of more than 2 GB. A file of no bytes is listed
+    like any other, but has no ``modified_at``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, whole_file_bytes: int = 32 * 2**20):
-        self._scan = spark.read.format("binaryFile").load(folder)
+    def __init__(self, spark: SparkSession, folder: str):
+        scan = spark.read.format("binaryFile").load(folder)
+        filled = scan.select(*scanned_file(), "content", "length")
+        # The scan skips files of no bytes, although they are in the list that it was planned from.
+        paths = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
+        hollow = paths.select(name_in(F.col("path")).alias("file_name")).join(filled, "file_name", "left_anti")
+        self._files = stack([filled, hollow.withColumns({"content": F.lit(b""), "length": F.lit(0)})])
         self._folder = folder
-        self._whole_file_bytes = whole_file_bytes
 
     def listing(self) -> DataFrame:
-        files = self._scan.select(F.lit(self._folder).alias("source"), *scanned_file(), "length")
-        return files.select("source", "file_name", F.col("length").alias("size_bytes"))
+        return self._files.select(F.lit(self._folder).alias("source"), "file_name", F.col("length").alias("size_bytes"))
 
     def source_of(self, is_text: bool) -> str:
         return self._folder
 
     def files(self, patterns: Sequence[str], as_text: bool) -> DataFrame:
         content = F.col("content").cast("string" if as_text else "binary")
-        return self._scan.select(*scanned_file(), content, "path", "length").where(name_matches(patterns))
+        return self._files.where(name_matches(patterns)).select("file_name", "modified_at", content)
 
-    def records(self, patterns: Sequence[str], file_format: FileFormat, schema: StructType) -> DataFrame:
-        if file_format.scanner is None:
-            return super().records(patterns, file_format, schema)
-        files, is_large = self.files(patterns, file_format.is_text), F.col("length") > self._whole_file_bytes
-        decoded = file_format.read(files.where(~is_large), schema)
-        scanned = scan_large_files(files.where(is_large), file_format, schema)
-        return decoded if scanned is None else stack([decoded, scanned])
+    def stored(self, patterns: Sequence[str]) -> StoredFiles:
+        names = self.files(patterns, as_text=False).drop("content").withColumn("stored_name", F.col("file_name"))
+        return StoredFiles(self._folder, patterns, names)
 
 
 def packed_delivery(spark: SparkSession, data_dir: str) -> PackedDelivery:

@@ -1,29 +1,37 @@
-"""The file formats that a delivery may hold."""
+"""The file formats that a delivery may hold. Each has one reader, whatever a file's size and wherever it lies."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.avro_files import avro_scanner, read_avro
-from tillhouse.sources.csv_files import csv_scanner, read_csv
-from tillhouse.sources.json_files import read_json
-from tillhouse.sources.parquet_files import parquet_scanner, read_parquet
-from tillhouse.sources.workbooks import read_workbooks
+from tillhouse.sources.avro_files import avro_kinds, read_avro
+from tillhouse.sources.csv_files import csv_cells, read_csv
+from tillhouse.sources.inference import with_kinds
+from tillhouse.sources.json_files import json_cells, read_json
+from tillhouse.sources.parquet_files import parquet_kinds, read_parquet
+from tillhouse.sources.stored_files import StoredFiles
+from tillhouse.sources.workbooks import read_workbooks, workbook_cells
+
+Files = DataFrame | StoredFiles
 
 
 @dataclass(frozen=True)
 class FileFormat:
-    """``read`` decodes whole files; ``scanner``, where Spark has one, reads files of any size from their paths."""
+    """``read`` gives the files' records, and ``kinds`` the ``column_name`` and ``kind`` of whatever they hold.
+
+    Both take the whole files as rows or, if the format is read ``from_storage``, as ``StoredFiles``.
+    """
 
     is_text: bool
-    read: Callable[[DataFrame, StructType], DataFrame]
-    scanner: Callable[[SparkSession], DataFrameReader] | None = None
+    read: Callable[[Files, StructType], DataFrame]
+    kinds: Callable[[Files], DataFrame]
+    from_storage: bool = False
 
 
-CSV = FileFormat(is_text=True, read=read_csv, scanner=csv_scanner)
-JSON = FileFormat(is_text=True, read=read_json)
-PARQUET = FileFormat(is_text=False, read=read_parquet, scanner=parquet_scanner)
-AVRO = FileFormat(is_text=False, read=read_avro, scanner=avro_scanner)
-WORKBOOK = FileFormat(is_text=False, read=read_workbooks)
+CSV = FileFormat(is_text=True, read=read_csv, kinds=lambda files: with_kinds(csv_cells(files)))
+JSON = FileFormat(is_text=True, read=read_json, kinds=lambda files: with_kinds(json_cells(files), times_by_name=True))
+PARQUET = FileFormat(is_text=False, read=read_parquet, kinds=parquet_kinds)
+AVRO = FileFormat(is_text=False, read=read_avro, kinds=avro_kinds, from_storage=True)
+WORKBOOK = FileFormat(is_text=False, read=read_workbooks, kinds=lambda files: with_kinds(workbook_cells(files)))

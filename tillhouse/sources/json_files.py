@@ -6,10 +6,11 @@ one record per label found in any column, and cells pair up by label, never by p
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
 
 from tillhouse.functions.conversions import from_text, iso_time, time_from_epoch_millis
-from tillhouse.sources.records import explode_records
+from tillhouse.session import with_job_settings
+from tillhouse.sources.records import DELIVERED_AS, Cell, as_records, delivered_names
 
 # Cells are kept as variants, which tell the text "true" from the flag and the text "7" from the number.
 _CELLS = "map<string, variant>"
@@ -21,9 +22,11 @@ def read_json(files: DataFrame, schema: StructType) -> DataFrame:
     """The files' records under ``schema``. A file that is not valid JSON of either shape gives none at all."""
     labels = F.array_distinct(F.flatten(F.transform(F.map_values("by_column"), lambda cells: F.map_keys(cells))))
     parsed = _parse(files).withColumn("labels", labels)
-    records = F.arrays_zip(*(_column_cells(name).alias(name) for name in schema.names))
+    columns = {f"column_{place}": _column_cells(name) for place, name in enumerate(delivered_names(schema))}
+    records = F.arrays_zip(*(cells.alias(column) for column, cells in columns.items()))
     parsed = parsed.select("file_name", "modified_at", "problem", F.when(F.isnull("problem"), records).alias("records"))
-    return explode_records(parsed, schema, [F.to_json(F.col("record")[name]) for name in schema.names], _typed)
+    exploded = parsed.select("*", F.posexplode_outer("records").alias("record_no", "record"))
+    return as_records(exploded, schema, [F.to_json(F.col("record")[column]) for column in columns], _read_cell)
 
 
 def json_cells(files: DataFrame) -> DataFrame:
@@ -43,6 +46,7 @@ def _parse(files: DataFrame) -> DataFrame:
     Spark's parser stops after the first value. The content is therefore parsed as the only element of an array,
     followed by a closing field, which exposes anything that comes after that value.
     """
+    with_job_settings(files.sparkSession)
     opening = F.when(F.col("content").rlike(r"\A\s*+\["), '{"by_record":[').otherwise('{"by_column":[')
     document = F.from_json(F.concat(opening, "content", F.lit('],"ended":true}')), _ENVELOPE, _STRICT)
     parsed = files.select("file_name", "modified_at", F.inline_outer(F.array(document))).withColumns(
@@ -64,11 +68,13 @@ def _column_cells(name: str) -> Column:
     return F.coalesce(by_label, F.transform("by_record", lambda record: record[name]))
 
 
-def _typed(json: Column, data_type: DataType) -> Column:
-    """Convert one cell, given as JSON text."""
-    unquoted = F.btrim(json, F.lit('"'))
-    if isinstance(data_type, BooleanType):
-        return F.when(json.isin("true", '"t"'), True).when(json.isin("false", '"f"'), False)
-    if isinstance(data_type, TimestampNTZType):
-        return F.when(json.startswith('"'), iso_time(unquoted)).otherwise(time_from_epoch_millis(json))
-    return F.parse_json(json).cast("string") if isinstance(data_type, StringType) else from_text(unquoted, data_type)
+def _read_cell(json: Column, field: StructField) -> Cell:
+    """Convert one cell, given as JSON text. A declared flag is stricter than one that was inferred from the values."""
+    is_text, unquoted, spelling = json.startswith('"'), F.btrim(json, F.lit('"')), F.parse_json(json).cast("string")
+    if isinstance(field.dataType, BooleanType) and DELIVERED_AS not in field.metadata:
+        value = F.when(json.isin("true", '"t"'), True).when(json.isin("false", '"f"'), False)
+    elif isinstance(field.dataType, TimestampNTZType):
+        value = F.when(is_text, iso_time(unquoted)).otherwise(time_from_epoch_millis(json))
+    else:
+        value = spelling if isinstance(field.dataType, StringType) else from_text(unquoted, field.dataType)
+    return Cell(value, spelling, is_text)

@@ -1,35 +1,73 @@
 """The shape that every file reader returns.
 
-A reader takes whole files (``file_name``, ``modified_at``, ``content``) and a declared schema. It returns one row
-per record: the schema's columns, the file's name and time, and a ``record_no`` that rises through the file. A file
-without records gives a single placeholder row with a null ``record_no``, whose ``problem`` says what was wrong if
-the file could not be read. One pass therefore yields both the data and an account of every file.
+A reader takes files and a schema, and returns one row per record:
+
+- ``file_name``, ``modified_at`` and a ``record_no`` that tells the file's records apart; in a text file it rises.
+- ``values``, a struct of the schema's columns. They may therefore have any names, those of this list included.
+- ``rejected``, the ``column_name``, ``value`` and ``is_text`` of each cell that held something but became null.
+
+A file without records gives a single placeholder row with a null ``record_no``, whose ``problem`` says what was wrong
+if the file could not be read. One pass therefore yields both the data and an account of every file.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain, count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructField, StructType
 
 BOOKKEEPING = ("file_name", "modified_at", "problem", "record_no")
 
+# The metadata in which a column that was found in the files, rather than declared, keeps its name there.
+DELIVERED_AS = "delivered_as"
+
+
+class Cell(NamedTuple):
+    """A cell's ``value`` in its column's type, its ``spelling`` as delivered (null if missing), and whether it is text."""
+
+    value: Column
+    spelling: Column
+    is_text: Column
+
+
+def delivered_names(schema: StructType) -> list[str]:
+    """The names by which the files know the schema's columns."""
+    return [field.metadata.get(DELIVERED_AS, field.name) for field in schema]
 
-def explode_records(
-    parsed: DataFrame, schema: StructType, texts: Sequence[Column], convert: Callable[[Column, DataType], Column]
+
+def free_name(wanted: str, taken: Iterable[str]) -> str:
+    """``wanted``, numbered from 2 if Spark, which ignores case, could not tell it from a name that is ``taken``."""
+    lowered = {name.lower() for name in taken}
+    return next(name for name in chain([wanted], (f"{wanted}_{n}" for n in count(2))) if name.lower() not in lowered)
+
+
+def quoted(name: str) -> str:
+    """A reference to the column of this name, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def as_records(
+    rows: DataFrame, schema: StructType, contents: Sequence[Column], read: Callable[[Column, StructField], Cell]
 ) -> DataFrame:
-    """Unfold each file's ``records`` array. ``texts`` takes each declared column's text out of a ``record``."""
-    exploded = parsed.select("*", F.posexplode_outer("records").alias("record_no", "record"))
-    # A step of its own, so that a conversion which looks at a text several times does not extract it each time.
-    extracted = exploded.withColumns({f"text_{place}": text for place, text in enumerate(texts)})
-    values = (convert(F.col(f"text_{place}"), field.dataType).alias(field.name) for place, field in enumerate(schema))
-    return extracted.withColumn("record_no", F.col("record_no").cast("bigint")).select(*BOOKKEEPING, *values)
+    """Records from ``rows`` that have the bookkeeping columns. ``read`` makes a cell of each column's ``contents``."""
+    # A step of its own, so that a conversion which looks at a cell several times does not extract it each time.
+    extracted = rows.select(*BOOKKEEPING, *(content.alias(f"cell_{place}") for place, content in enumerate(contents)))
+    values, rejected = [], []
+    for place, field in enumerate(schema):
+        value, spelling, is_text = read(F.col(f"cell_{place}"), field)
+        rejection = F.struct(F.lit(field.name).alias("column_name"), spelling.alias("value"), is_text.alias("is_text"))
+        values.append(value.alias(field.name, metadata=field.metadata))
+        rejected.append(F.when(value.isNull() & spelling.isNotNull(), rejection))
+    return extracted.withColumn("record_no", F.col("record_no").cast("bigint")).select(
+        *BOOKKEEPING, F.struct(*values).alias("values"), F.array_compact(F.array(*rejected)).alias("rejected")
+    )
 
 
 def data_rows(records: DataFrame, *keep: str) -> DataFrame:
-    """The real records, with the declared columns and the bookkeeping columns named in ``keep``."""
-    declared = [f"`{name.replace('`', '``')}`" for name in records.columns if name not in BOOKKEEPING]
-    return records.where(F.col("record_no").isNotNull()).select(*declared, *keep)
+    """The real records, with the schema's columns and the bookkeeping columns named in ``keep``."""
+    return records.where(F.col("record_no").isNotNull()).select("values.*", *keep)
 
 
 def file_log(records: DataFrame) -> DataFrame:

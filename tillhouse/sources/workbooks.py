@@ -6,77 +6,105 @@ Python only lifts the cells' texts out of a file; Spark converts them.
 
 import posixpath
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Sequence
 from importlib import import_module
 from importlib.util import find_spec
 from io import BytesIO
 from xml.etree import ElementTree
-from xml.etree.ElementTree import Element
-from zipfile import ZipFile
+from xml.etree.ElementTree import Element, ParseError
+from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from tillhouse.functions.conversions import from_text
-from tillhouse.sources.binary_files import decode_files
+from tillhouse.functions.conversions import from_text, unless_missing
+from tillhouse.sources.binary_files import UnreadableFile, damage_on, decode_files, decode_records
+from tillhouse.sources.records import Cell
 
-# A row's texts by column number, counted from 1.
-SheetRow = dict[int, str]
+# A row's filled cells by column number, counted from 1: what each says, and whether it was typed as text.
+SheetRow = dict[int, tuple[str, bool]]
 
 _LEGACY_MAGIC = b"\xd0\xcf\x11\xe0"
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _FRACTION = re.compile(r"-?\d+\.0*[1-9]\d*")
 _FAILED_FORMULA = "#N/A"
+_ZIP_DAMAGE = (BadZipFile, ParseError, zlib.error, EOFError, KeyError, ValueError)
 
 
-def workbook_patterns(stem: str) -> tuple[str, ...]:
-    """File name patterns for the kinds of workbook that can be read here."""
-    return (f"{stem}.xlsx", f"{stem}.xls") if find_spec("xlrd") else (f"{stem}.xlsx",)
+def reads_legacy_workbooks() -> bool:
+    return find_spec("xlrd") is not None
 
 
 def read_workbooks(files: DataFrame, schema: StructType) -> DataFrame:
     """One record per row below the header that has any cell filled. Columns match by exact header name."""
-    texts = decode_files(files, decode_workbook, StructType([StructField(name, StringType()) for name in schema.names]))
-    return texts.withColumns({field.name: from_text(F.col(field.name), field.dataType) for field in schema})
 
+    def read_cell(cell: Column, field: StructField) -> Cell:
+        return Cell(from_text(cell["text"], field.dataType), unless_missing(cell["text"]), cell["is_text"])
 
-def decode_workbook(content: bytes, columns: list[str]) -> pa.Table:
-    """The texts in the named columns of the workbook's first sheet."""
-    rows = _legacy_rows(content) if content.startswith(_LEGACY_MAGIC) else _rows(content)
-    places = {name: place for place, name in reversed(next(rows, {}).items())}
-    filled = [row for row in rows if any(row.values())]
-    return pa.table({name: pa.array([row.get(places.get(name)) for row in filled], pa.string()) for name in columns})
+    return decode_records(files, schema, decode_workbook, "struct<text: string, is_text: boolean>", read_cell)
+
+
+def workbook_cells(files: DataFrame) -> DataFrame:
+    """One row per record and header column, with ``column_name`` and the cell's ``text`` (null if missing)."""
+
+    def all_cells(content: pa.Buffer) -> Iterator[pa.RecordBatch]:
+        places, rows = _first_sheet(content)
+        for name, place in places.items():
+            texts = pa.array([row[place][0] if place in row else None for row in rows], pa.string())
+            yield pa.record_batch({"column_name": pa.repeat(name, len(rows)), "text": texts})
+
+    cells = decode_files(files, all_cells, ["column_name string", "text string"])
+    return cells.select("column_name", unless_missing(F.col("text")).alias("text"))
+
+
+def decode_workbook(content: pa.Buffer, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The cells in the named columns of the workbook's first sheet, which holds about a million rows at most."""
+    (places, rows), cell_type = _first_sheet(content), pa.struct({"text": pa.string(), "is_text": pa.bool_()})
+    yield pa.record_batch({name: pa.array([row.get(places.get(name)) for row in rows], cell_type) for name in columns})
+
+
+def _first_sheet(content: pa.Buffer) -> tuple[dict[str, int], list[SheetRow]]:
+    """The column number of each name in the header, and the later rows that have any cell filled."""
+    data = bytes(content)
+    rows = _legacy_rows(data) if data.startswith(_LEGACY_MAGIC) else _rows(data)
+    filled = ({place: cell for place, cell in row.items() if cell[0]} for row in rows)
+    return {name: place for place, (name, _) in reversed(next(filled, {}).items())}, [row for row in filled if row]
 
 
 def _rows(content: bytes) -> Iterator[SheetRow]:
-    with ZipFile(BytesIO(content)) as archive:
-        sheet, shared_part = _find_parts(archive)
-        shared = [_rich_text(item) for item in _elements(archive, shared_part, "si")] if shared_part else []
-        for row in _elements(archive, sheet, "row"):
-            cells, place = {}, 0
-            for cell in row:
-                place = _column_number(cell.get("r", "")) or place + 1
-                cells[place] = _cell_text(cell, shared)
-            yield cells
+    with damage_on(*_ZIP_DAMAGE):
+        archive = ZipFile(BytesIO(content))
+    sheet, shared_part = _find_parts(archive)
+    strings = _elements(archive, shared_part, "si") if shared_part else ()
+    shared = {str(number): _rich_text(item) for number, item in enumerate(strings)}
+    for row in _elements(archive, sheet, "row"):
+        cells, place = {}, 0
+        for cell in row:
+            place = _column_number(cell.get("r", "")) or place + 1
+            cells[place] = _cell_text(cell, shared), cell.get("t") in ("s", "inlineStr", "str")
+        yield cells
 
 
 def _find_parts(archive: ZipFile) -> tuple[str, str | None]:
     """Where the archive keeps its first sheet, in the workbook's own order, and its shared strings."""
     parts, shared = {}, None
     for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
-        parts[link.attrib["Id"]] = part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
-        if link.attrib["Type"].endswith("/sharedStrings"):
+        parts[link.get("Id")] = part = posixpath.normpath(posixpath.join("/xl", link.get("Target", "")))[1:]
+        if link.get("Type", "").endswith("/sharedStrings"):
             shared = part
     sheets = _elements(archive, "xl/workbook.xml", "sheet")
     links = [value for sheet in sheets for name, value in sheet.items() if name.endswith("}id")]
+    if not links or links[0] not in parts:
+        raise UnreadableFile("the workbook has no first sheet")
     return parts[links[0]], shared
 
 
 def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
     """Stream the elements named ``tag`` out of an XML part, forgetting each after use."""
-    with archive.open(part) as xml:
+    with damage_on(*_ZIP_DAMAGE), archive.open(part) as xml:
         for _, element in ElementTree.iterparse(xml):
             if _local_name(element) == tag:
                 yield element
@@ -94,7 +122,7 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _cell_text(cell: Element, shared: list[str]) -> str:
+def _cell_text(cell: Element, shared: dict[str, str]) -> str:
     children = {_local_name(child): child for child in cell}
     if "is" in children:
         return _rich_text(children["is"])
@@ -102,8 +130,10 @@ def _cell_text(cell: Element, shared: list[str]) -> str:
     if not value:
         return ""
     match cell.get("t"):
+        case "s" if value.strip() in shared:
+            return shared[value.strip()]
         case "s":
-            return shared[int(value)]
+            raise UnreadableFile("a cell refers to a string that the workbook lacks")
         case "b":
             return str(value == "1")
         case "e":
@@ -124,11 +154,12 @@ def _legacy_rows(content: bytes) -> Iterator[SheetRow]:
     try:
         xlrd = import_module("xlrd")
     except ImportError as error:
-        raise ValueError("a legacy or encrypted workbook, and xlrd is not installed") from error
+        raise UnreadableFile("there is no decoder for legacy workbooks; install xlrd") from error
     try:
         sheet = xlrd.open_workbook(file_contents=content, on_demand=True).sheet_by_index(0)
     except (xlrd.XLRDError, xlrd.compdoc.CompDocError) as error:
-        raise ValueError(str(error)) from error
+        raise UnreadableFile(str(error)) from error
     as_text = {xlrd.XL_CELL_BOOLEAN: lambda value: str(bool(value)), xlrd.XL_CELL_ERROR: lambda _: _FAILED_FORMULA}
     for row in sheet.get_rows():
-        yield {place: as_text.get(cell.ctype, str)(cell.value) for place, cell in enumerate(row, start=1)}
+        cells = ((as_text.get(cell.ctype, str)(cell.value), isinstance(cell.value, str)) for cell in row)
+        yield dict(enumerate(cells, start=1))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import SCHEMAS
-from tillhouse.sources.large_files import scanned_file
+from tillhouse.sources.stored_files import scanned_file
 
 _OPTIONS = {
     "recursiveFileLookup": True,
