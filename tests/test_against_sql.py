@@ -31,8 +31,10 @@ SQL_OF = {
     marts.best_sellers: marts_sql.BEST_SELLERS_SQL,
     marts.best_suppliers: marts_sql.BEST_SUPPLIERS_SQL,
     plans.marts_refresh_restart: plans_sql.MARTS_REFRESH_RESTART_SQL,
+    plans.erase_customers: plans_sql.ERASURE_REPORT_SQL,
     exchange.scan_sql_query: exchange_sql.LINES_OF_FINISHED_ORDERS_SQL,
     exchange.database_round_trip: marts_sql.FINISHED_ORDERS_SQL,
+    exchange.database_parallel_query: exchange_sql.LINES_OF_FINISHED_ORDERS_SQL,
     exchange.sink_table_replace: exchange_sql.REPLACED_TABLE_STATES_SQL,
     exchange.sink_csv: exchange_sql.EXPORTED_CUSTOMERS_SQL,
     exchange.sink_json: exchange_sql.EXPORTED_LOGIN_ATTEMPTS_SQL,
@@ -55,6 +57,7 @@ SQL_OF = {
     incremental.incremental_order_value: incremental_sql.UPDATED_ORDER_VALUE_SQL,
     incremental.incremental_best_sellers: incremental_sql.UPDATED_BEST_SELLERS_SQL,
     reports.sales_fact_table: reports_sql.SALES_FACTS_SQL,
+    reports.dimension_tables: reports_sql.DIMENSION_ROWS_SQL,
     reports.daily_revenue: reports_sql.DAILY_REVENUE_SQL,
     reports.revenue_rollup: reports_sql.REVENUE_ROLLUP_SQL,
     reports.coupon_effectiveness: reports_sql.COUPON_EFFECTIVENESS_SQL,

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_same_rows
+from tests.file_makers import avro_file, parquet_file
 from tests.made_up import stored_rows
 from tillhouse.cli import main
 from tillhouse.exchange.database import URL_SETTING, default_database
@@ -61,6 +62,8 @@ def test_export_and_publish(spark, built, tmp_path, settings, capsys):
     settings({URL_SETTING: database.url})
     run(built, "publish", "best_sellers")
     assert_same_rows(database.read("best_sellers", "product_id"), built["best_sellers"])
+    run(built, "fetch", "fetched", "SELECT * FROM best_sellers", "--split-by", "product_id")
+    assert_same_rows(built["fetched"], built["best_sellers"])
 
 
 def test_refresh_update_and_stream_on_stored_tables(spark, small_dir, warehouse, tmp_path):
@@ -76,3 +79,19 @@ def test_refresh_update_and_stream_on_stored_tables(spark, small_dir, warehouse,
 def test_list_describes_the_queries(capsys):
     main(["list"])
     assert "best_sellers: Units sold per product" in capsys.readouterr().out
+
+
+def test_single_files_need_no_option_and_extra_columns_can_be_kept(warehouse, tmp_path, caplog):
+    folder = tmp_path / "export"
+    folder.mkdir()
+    (folder / "order.parquet").write_bytes(parquet_file(id=[1, 2], status=["FINISHED", "OPEN"], channel=["web", "app"]))
+    (folder / "order_item.avro").write_bytes(avro_file({"order_id": "long"}, [[(1,)]]))
+    # Only the first bytes of a legacy workbook, made up for the test.
+    (folder / "product.xls").write_bytes(b"\xd0\xcf\x11\xe0")
+    run(warehouse, "build", "--delivery", str(folder), "--all-columns")
+
+    assert_same_rows(warehouse["finished_orders"].select("id", "channel"), [(1, "web")])
+    assert_same_rows(warehouse["order_items"].select("order_id"), [(1,)])
+    assert "product.xls gives no rows" in caplog.text and "no delivered file is named *.csv" in caplog.text
+    with pytest.raises(SystemExit, match="left as it was"):
+        run(warehouse, "reload", "products", "--delivery", str(folder))

@@ -9,6 +9,9 @@ FIXED_ROWS = {
     "warehouse_build": 15,
     "marts_refresh_restart": 7,
     "rebuild_dependent_marts": 7,
+    "guarded_reload": 8,
+    "erase_customers": 16,
+    "rejected_values": 31,
     "sink_table_replace": 3,
     "source_profile": 31,
     "orphan_references": 7,
@@ -19,4 +22,5 @@ FIXED_ROWS = {
 @pytest.mark.parametrize("name", named_queries())
 def test_query_runs_on_empty_tables(spark, empty_dir, name):
     rows = named_queries()[name](spark, empty_dir).collect()
-    assert [row.row_count for row in rows] == [0] * FIXED_ROWS.get(name, 0)
+    counted = "loaded_count" if name == "rejected_values" else "row_count"
+    assert [row[counted] for row in rows] == [0] * FIXED_ROWS.get(name, 0)

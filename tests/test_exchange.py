@@ -42,6 +42,7 @@ def test_an_export_replaces_the_previous_one(spark, table, tmp_path):
     for rows in ([(1, 10), (2, 20)], [(None, None)], []):
         export_csv(table("coupons", rows), str(tmp_path))
         assert_same_rows(read_csv_export(spark, str(tmp_path), SCHEMAS["coupons"]), rows)
+        assert tmp_path / (tmp_path / "_current").read_text().strip() == Path(current_export(spark, str(tmp_path)))
 
 
 def test_json_shards_are_named_bounded_and_labelled_from_zero(table, tmp_path):
@@ -70,6 +71,15 @@ def test_a_database_table_is_replaced_and_read_in_ranges(spark, table):
     assert_same_rows(database.query('SELECT COUNT("id") AS ids FROM handed_over'), [(5,)])
 
 
+@pytest.mark.parametrize("parts", [1, 3, 50])
+def test_a_query_gives_the_same_rows_in_any_number_of_parts(spark, table, parts):
+    database, rows = default_database(spark), [(key, 10) for key in (None, None, -(2**63), 0, 0, 1, HUGE_ID)]
+    database.replace("asked", table("coupons", [*rows, (2, 99)]))
+    answer = database.query('SELECT "id" AS "code", "discount_percent" FROM asked WHERE "discount_percent" < 50', "code", parts)
+    assert answer.rdd.getNumPartitions() == parts
+    assert_same_rows(answer, rows)
+
+
 def test_rows_that_a_repeated_task_inserted_twice_do_not_stay(spark, table, monkeypatch):
     database, rows, save = default_database(spark), table("coupons", [(1, 10), (2, 20)]), DataFrameWriter.save
 

@@ -1,10 +1,14 @@
 """Runs over several tables: their order, retries, restarts and rebuilds."""
 
+from datetime import datetime
+from io import BytesIO
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows, sql_rows
+from tests.file_makers import avro_file, parquet_file
 from tests.made_up import stored_rows, write_shop
 from tests.plain_readers import rows_for
 from tillhouse.ingest.feeds import FEEDS
@@ -92,3 +96,41 @@ def test_a_resumed_refresh_writes_only_what_is_missing(spark, small_dir, tmp_pat
     refresh_until(reopened(), "tuesday", stop_at="finished_order_value")
     assert writes() == [2, 2, 1, 2, 1, 1, 1]
     assert reopened().notes("finished_order_value")["refresh_id"] == "monday"
+
+
+def test_a_guarded_reload_keeps_the_tables_whose_feeds_are_missing_or_damaged(spark, tmp_path, caplog):
+    # The files, damaged ones included, are made up for the test.
+    noon, line = datetime(2025, 1, 1, 12), avro_file({"order_id": "long"}, [[(1,)]])
+    binary = {
+        "order.parquet": parquet_file(id=[1, 2]),
+        "order_item.avro": line,
+        "order_item-2.avro": line[:-1],
+        "supplier.xls": b"\xd0\xcf\x11\xe0",
+    }
+    data_dir = write_shop(
+        tmp_path,
+        binary_files=[(name, noon, content) for name, content in binary.items()],
+        text_files=[("a.csv", noon, "id\n")],
+        **{table: [(None,) * len(feed.schema)] * 3 for table, feed in FEEDS.items()},
+    )
+    expected = {table: (0, 0, 0, 3, "no_files", 3) for table in FEEDS} | {
+        "customers": (1, 0, 0, 3, "replaced", 0),
+        "shop_orders": (1, 0, 2, 3, "replaced", 2),
+        "order_items": (2, 1, 1, 3, "unreadable", 3),
+        "suppliers": (1, 1, 0, 3, "unreadable", 3),
+    }
+    assert_same_rows(queries.guarded_reload(spark, data_dir), [(table, *row) for table, row in expected.items()])
+    assert all(words in caplog.text for words in ("order_item-2.avro", "supplier.xls", "named coupons.json"))
+
+
+def test_undeclared_columns_reach_the_filter_marts(spark, medium_dir):
+    expected = []
+    for name, _, content in stored_rows(medium_dir, "binary_files"):
+        if name.endswith(".parquet") and content.endswith(b"PAR1"):
+            for order in pq.read_table(BytesIO(content)).to_pylist():
+                tables = ("shop_orders", "finished_orders")[: 1 + (order["status"] == "FINISHED")]
+                extra = [cell for cell in order.items() if cell[0] not in FEEDS["shop_orders"].schema.names]
+                expected += [(table, order["id"], *cell) for table in tables for cell in extra if cell[1] is not None]
+    cells = queries.ingest_all_columns(spark, medium_dir).where("table_name like '%_orders'")
+    assert expected
+    assert_same_rows(cells.select("table_name", "row_id", "column_name", "string_value"), expected)

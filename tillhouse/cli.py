@@ -13,9 +13,18 @@ from tillhouse.exchange.adhoc import run_sql
 from tillhouse.exchange.database import URL_SETTING, Database
 from tillhouse.exchange.exports import export_csv, export_json_columns
 from tillhouse.incremental.orders import apply_order_updates
-from tillhouse.ingest.feeds import FEEDS, Feed, feeds_named
-from tillhouse.ingest.loading import audit_files
-from tillhouse.plans.builds import ALL_TABLES, build_warehouse, rebuild_after_reload, refresh_marts, summarize
+from tillhouse.ingest.feeds import FEEDS, Feed, delivery_feeds
+from tillhouse.ingest.loading import audit_files, warn_of_missing_decoder
+from tillhouse.ingest.rejections import quarantine_rejected_values
+from tillhouse.plans.builds import (
+    ALL_TABLES,
+    build_warehouse,
+    rebuild_after_reload,
+    refresh_marts,
+    reload_sound_feeds,
+    summarize,
+)
+from tillhouse.plans.erasure import erase_customers
 from tillhouse.schemas import SCHEMAS
 from tillhouse.session import get_session
 from tillhouse.sources.delivery import Delivery, FolderDelivery, packed_delivery
@@ -65,9 +74,11 @@ def _build(options: Namespace) -> None:
 
 
 def _reload(options: Namespace) -> None:
-    """Load one table again and rebuild the marts that depend on it."""
-    warehouse = _warehouse(options)
-    build_warehouse(_delivery(options), warehouse, [options.table], _feeds(options))
+    """Load one table again, unless its files are missing or damaged, and rebuild the marts that depend on it."""
+    warehouse, feed = _warehouse(options), _feeds(options)[options.table]
+    (report,) = reload_sound_feeds(_delivery(options), warehouse, [feed], options.max_unreadable)
+    if report.outcome != "replaced":
+        raise SystemExit(f"{feed.table} is left as it was: {report.unreadable_files} of {report.file_count} files unreadable")
     rebuild_after_reload(warehouse, options.table)
 
 
@@ -82,6 +93,18 @@ def _audit(options: Namespace) -> None:
     audit.groupBy("target_table", "state").count().show(100, truncate=False)
 
 
+def _quarantine(options: Namespace) -> None:
+    """Store the delivered values that do not fit their columns as the table quarantined_values, without loading any."""
+    losses = quarantine_rejected_values(_delivery(options), _warehouse(options), _feeds(options).values())
+    losses.where("rejected_count > 0").show(100, truncate=False)
+
+
+def _erase(options: Namespace) -> None:
+    """Erase the customers whose ids a Parquet table lists, and print the old folders that must still be removed."""
+    for folder in erase_customers(_warehouse(options), get_session().read.parquet(options.ids)).left_to_remove:
+        print(folder)
+
+
 def _update(options: Namespace) -> None:
     """Apply a Parquet log of order changes to the orders and to the marts that depend on them."""
     updates = get_session().read.schema(SCHEMAS["order_updates"]).parquet(options.log)
@@ -134,10 +157,13 @@ def _export(options: Namespace) -> None:
 
 def _publish(options: Namespace) -> None:
     """Replace tables in the database named by the setting spark.tillhouse.jdbc.url."""
-    warehouse = _warehouse(options)
-    database = Database(warehouse.spark, warehouse.spark.conf.get(URL_SETTING), connections=options.connections)
     for table in options.tables:
-        database.replace(table, warehouse[table])
+        _database(options).replace(table, _warehouse(options)[table])
+
+
+def _fetch(options: Namespace) -> None:
+    """Have that database answer SQL text, read the answer over several connections, and store it as a table."""
+    _warehouse(options).replace(options.table, _database(options).query(options.text, options.split_by)).show()
 
 
 def _parser() -> ArgumentParser:
@@ -150,6 +176,10 @@ def _parser() -> ArgumentParser:
     delivered.add_argument(
         "--files", nargs=2, action="append", default=[], metavar=("TABLE", "PATTERN"), help="other names for its files"
     )
+    loading = ArgumentParser(add_help=False, parents=[delivered])
+    loading.add_argument("--all-columns", action="store_true", help="also keep the columns that no schema declares")
+    connected = ArgumentParser(add_help=False, parents=[located])
+    connected.add_argument("--connections", type=int, default=Database.connections)
 
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -160,10 +190,14 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    build = command(_build, delivered)
+    build = command(_build, loading)
     build.add_argument("--only", nargs="+", choices=ALL_TABLES, default=ALL_TABLES, metavar="TABLE")
-    command(_reload, delivered).add_argument("table", choices=FEEDS)
-    command(_audit, delivered)
+    reload = command(_reload, loading)
+    reload.add_argument("table", choices=FEEDS)
+    reload.add_argument("--max-unreadable", type=int, default=0, help="how many damaged files to put up with")
+    command(_audit, delivered).set_defaults(all_columns=False)
+    command(_quarantine, delivered).set_defaults(all_columns=False)
+    command(_erase, located).add_argument("ids")
     command(_refresh, located).add_argument("refresh_id")
     command(_update, located).add_argument("log")
     stream = command(_stream, located)
@@ -180,9 +214,11 @@ def _parser() -> ArgumentParser:
     export.add_argument("table")
     export.add_argument("folder")
     export.add_argument("--json", action="store_true")
-    publish = command(_publish, located)
-    publish.add_argument("tables", nargs="*", default=ALL_TABLES)
-    publish.add_argument("--connections", type=int, default=Database.connections)
+    command(_publish, connected).add_argument("tables", nargs="*", default=ALL_TABLES)
+    fetch = command(_fetch, connected)
+    fetch.add_argument("table")
+    fetch.add_argument("text")
+    fetch.add_argument("--split-by", help="a whole-number column of the answer; without it, one connection is used")
     return parser
 
 
@@ -192,11 +228,18 @@ def _warehouse(options: Namespace) -> Warehouse:
 
 
 def _delivery(options: Namespace) -> Delivery:
-    return (packed_delivery if options.packed else FolderDelivery)(get_session(), options.delivery)
+    delivery = (packed_delivery if options.packed else FolderDelivery)(get_session(), options.delivery)
+    warn_of_missing_decoder(delivery)
+    return delivery
+
+
+def _database(options: Namespace) -> Database:
+    spark = get_session()
+    return Database(spark, spark.conf.get(URL_SETTING), connections=options.connections)
 
 
 def _feeds(options: Namespace) -> dict[str, Feed]:
     patterns = defaultdict(list)
     for table, pattern in options.files:
         patterns[table].append(pattern)
-    return feeds_named(patterns)
+    return delivery_feeds(patterns, options.all_columns)

@@ -1,6 +1,7 @@
 """Tables in a relational database, written and read over several JDBC connections at once."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -35,22 +36,35 @@ class Database:
                 return
         raise RuntimeError(f"{table} holds {written} rows instead of {expected}")
 
-    def read(self, table: str, split_by: str) -> DataFrame:
-        """Read ``table`` in ranges of the numeric column ``split_by``; nulls come with the first range.
+    def index(self, table: str, column: str) -> None:
+        """Index a column on which the database will join or filter. Replacing the table drops the index again."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().execute(f"CREATE INDEX {table}_{column} ON {table} ({self._quoted(column)})")
 
-        Filters and column choices made on the result are passed to the database.
+    def read(self, table: str, split_by: str, parts: int | None = None) -> DataFrame:
+        """Read ``table`` in ``parts`` ranges of the whole-number column ``split_by``, by default one per connection.
+
+        Every row is in exactly one range, and nulls come with the first. Filters and column choices made on the
+        result are passed to the database.
         """
-        reader = self._reader().option("dbtable", table)
-        quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
-        column = f"{quote}{split_by}{quote}"
+        reader, column = self._reader().option("dbtable", table), self._quoted(split_by)
         low, high = self.query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}").first()
         if low != high:
-            reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=self.connections)
+            reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
+            reader.option("numPartitions", parts or self.connections)
         return reader.load()
 
-    def query(self, text: str) -> DataFrame:
-        """The result of a query that runs inside the database, fetched over one connection."""
-        return self._reader().option("query", text).load()
+    def query(self, text: str, split_by: str | None = None, parts: int | None = None) -> DataFrame:
+        """The result of a query that runs inside the database: over one connection, or divided as in ``read``."""
+        return self.read(f"({text}) answer", split_by, parts) if split_by else self._reader().option("query", text).load()
+
+    def _quoted(self, column: str) -> str:
+        quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        return f"{quote}{column}{quote}"
 
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format("jdbc").options(fetchsize=10_000, preferTimestampNTZ=True)

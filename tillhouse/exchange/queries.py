@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.exchange.adhoc import run_sql
 from tillhouse.exchange.database import Database, default_database, equals_exactly
 from tillhouse.exchange.exports import export_csv, export_json_columns, read_csv_export, read_json_export
-from tillhouse.exchange.sql import LINES_OF_FINISHED_ORDERS_SQL
+from tillhouse.exchange.sql import LINES_OF_FINISHED_ORDERS_IN_DATABASE_SQL, LINES_OF_FINISHED_ORDERS_SQL
 from tillhouse.marts.sales import FINISHED, finished_orders
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.partitions import fill_cores
@@ -28,6 +28,22 @@ def database_round_trip(
     return database.read(table, split_by="id").where(equals_exactly("status", FINISHED))
 
 
+def database_parallel_query(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    text: str = LINES_OF_FINISHED_ORDERS_IN_DATABASE_SQL,
+    split_by: str = "order_id",
+    parts: int | None = None,
+) -> DataFrame:
+    """Copy the sales tables to a database, have it answer SQL ``text``, and read the answer over several connections."""
+    database, tables = database or default_database(spark), Tables(spark, data_dir)
+    for table, key in {"order_items": "order_id", "shop_orders": "id", "products": "id", "coupons": "id"}.items():
+        database.replace(table, tables[table])
+        database.index(table, key)
+    return database.query(text, split_by, parts)
+
+
 def sink_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace one table with all orders, then with fewer rows and columns, then with no rows; describe each state."""
     warehouse = scratch_warehouse(spark, data_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import money_total
 from tillhouse.functions.pricing import MONEY
 from tillhouse.ingest.feeds import FEEDS, Feed
-from tillhouse.ingest.loading import load
+from tillhouse.ingest.loading import LoadReport, load, load_if_sound
 from tillhouse.marts.catalog import MARTS, Mart, marts_needed_for, marts_reading
 from tillhouse.operators.grouping import stack
 from tillhouse.plans.jobs import JOBS_AT_ONCE, Job, run_jobs
@@ -33,6 +33,22 @@ def build_warehouse(
     run_jobs(warehouse.spark, [job for job in loads + _mart_jobs(warehouse, MARTS.values()) if job.name in tables])
 
 
+def reload_sound_feeds(
+    delivery: Delivery, warehouse: Warehouse, feeds: Collection[Feed], max_unreadable: int = 0
+) -> list[LoadReport]:
+    """Replace each feed's table, unless the feed has no file or more than ``max_unreadable`` unreadable ones.
+
+    A feed is read to its end before any of its rows shows in the table, and no feed's outcome affects another's.
+    """
+    reports = {}
+
+    def reload(feed: Feed) -> None:
+        reports[feed.table] = load_if_sound(feed, delivery, warehouse, max_unreadable)
+
+    run_jobs(warehouse.spark, [Job(feed.table, (), partial(reload, feed)) for feed in feeds])
+    return [reports[feed.table] for feed in feeds]
+
+
 def build_mart(warehouse: Warehouse, name: str) -> DataFrame:
     """Replace one mart, after the marts that it reads, and return its rows."""
     _require_known([name])

@@ -1,14 +1,28 @@
 """Whole-warehouse runs on a data folder, each reporting on the tables that it leaves."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.ingest.feeds import FEEDS
+from tillhouse.ingest.feeds import FEEDS, delivery_feeds
 from tillhouse.ingest.loading import load
+from tillhouse.ingest.undeclared import undeclared_cells
 from tillhouse.marts.catalog import MARTS
-from tillhouse.operators.grouping import stack
-from tillhouse.plans.builds import ALL_TABLES, build_warehouse, rebuild_after_reload, refresh_marts, summarize
+from tillhouse.operators.grouping import stack, stack_labelled
+from tillhouse.plans import erasure
+from tillhouse.plans.builds import (
+    ALL_TABLES,
+    build_warehouse,
+    rebuild_after_reload,
+    refresh_marts,
+    reload_sound_feeds,
+    summarize,
+)
 from tillhouse.plans.drill import refresh_until
+from tillhouse.plans.jobs import Job, run_jobs
+from tillhouse.reports.customers import dormant_customers
 from tillhouse.sources.delivery import packed_delivery
 from tillhouse.storage.tables import scratch_warehouse
 from tillhouse.storage.warehouse import Warehouse
@@ -39,3 +53,48 @@ def rebuild_dependent_marts(spark: SparkSession, data_dir: str, reloaded: str =
     load(FEEDS[reloaded], packed_delivery(spark, data_dir), warehouse)
     rebuilt = F.col("table_name").isin(rebuild_after_reload(warehouse, reloaded))
     return summarize(warehouse, MARTS).select("table_name", rebuilt.alias("rebuilt"), "row_count", "measure")
+
+
+def ingest_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all feeds and build the two filter marts with their undeclared columns, and list those columns' cells."""
+    warehouse, tables = scratch_warehouse(spark), (*FEEDS, "finished_orders", "successful_logins")
+    feeds = delivery_feeds({table: feed.patterns for table, feed in FEEDS.items()}, all_columns=True)
+    build_warehouse(packed_delivery(spark, data_dir), warehouse, tables, feeds)
+    row_ids = dict.fromkeys(tables, "id") | {"order_items": "order_id"}
+    return stack_labelled({table: undeclared_cells(warehouse[table], row_ids[table]) for table in tables}, "table_name")
+
+
+def guarded_reload(spark: SparkSession, data_dir: str, max_unreadable: int = 0) -> DataFrame:
+    """Reload the eight source tables from the delivery, keeping each stored table whose feed is missing or damaged."""
+    warehouse = _warehouse_copy(spark, data_dir, *FEEDS)
+    before = summarize(warehouse, FEEDS).select("table_name", F.col("row_count").alias("stored_rows"))
+    reports = reload_sound_feeds(packed_delivery(spark, data_dir), warehouse, delivery_feeds().values(), max_unreadable)
+    joined = spark.createDataFrame(reports).join(before, "table_name").join(summarize(warehouse, FEEDS), "table_name")
+    return joined.select(
+        "table_name", "file_count", "unreadable_files", "delivered_rows", "stored_rows", "outcome", "row_count"
+    )
+
+
+def erase_customers(spark: SparkSession, data_dir: str, dormant_since: date = date(2024, 1, 1)) -> DataFrame:
+    """Erase the dormant customers from a whole warehouse, and report what each table lost and what it holds now."""
+    warehouse, tables = _warehouse_copy(spark, data_dir, *FEEDS, "order_updates"), (*ALL_TABLES, "order_updates")
+    refresh_marts(warehouse, "before erasure")
+    orders = stack(warehouse[table].select("customer_id", "created_at") for table in ("shop_orders", "order_updates"))
+    dormant = dormant_customers(warehouse["customers"], warehouse["login_attempts"], orders, dormant_since)
+    erased_rows = erasure.erase_customers(warehouse, dormant).erased_rows
+
+    def customers_in(table: str) -> DataFrame:
+        column = erasure.customer_column(table, warehouse[table])
+        customer_count = F.count_distinct(column) if column else F.count(F.lit(None))
+        lost = F.lit(erased_rows.get(table, 0)).cast("bigint")
+        return warehouse[table].agg(lost.alias("erased_rows"), customer_count.alias("customer_count"))
+
+    report = stack_labelled({table: customers_in(table) for table in tables}, "table_name")
+    report = report.join(summarize(warehouse, tables), "table_name")
+    return report.select("table_name", "erased_rows", "row_count", "customer_count", "measure")
+
+
+def _warehouse_copy(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
+    warehouse = scratch_warehouse(spark, data_dir)
+    run_jobs(spark, [Job(table, (), partial(warehouse.replace, table, warehouse[table])) for table in tables])
+    return Warehouse(spark, warehouse.root)

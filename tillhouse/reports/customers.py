@@ -1,13 +1,16 @@
 """Who buys, how recently, and whether they come back."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_total, ratio, total
 from tillhouse.functions.times import month_of
+from tillhouse.marts.customers import successful_logins
 from tillhouse.marts.sales import Sales, finished_orders
 from tillhouse.operators.grouping import group_totals, having
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import anti_join, lookup
 from tillhouse.operators.ordering import quantile_scores
 from tillhouse.storage.scratch import materialize
 
@@ -87,3 +90,11 @@ def revenue_by_buyer_standing(sales: Sales) -> DataFrame:
         .groupBy("order_month", "standing")
         .agg(F.count("*").alias("buyers"), money_total("spent").alias("revenue"))
     )
+
+
+def dormant_customers(customers: DataFrame, attempts: DataFrame, orders: DataFrame, since: date) -> DataFrame:
+    """Each ``customer_id`` without a successful login or an order from that day on. Null times do not count."""
+    logins = successful_logins(attempts).where(F.to_date("attempted_at") >= since).select("customer_id")
+    purchases = orders.where(F.to_date("created_at") >= since).select("customer_id")
+    known = having(customers, "id").select(F.col("id").alias("customer_id")).distinct()
+    return anti_join(known, logins.union(purchases), "customer_id")

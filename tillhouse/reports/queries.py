@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts.sales import Sales
-from tillhouse.reports import customers, estimates, logins, orders, products, revenue
+from tillhouse.operators.grouping import stack_labelled
+from tillhouse.reports import customers, dimensions, estimates, logins, orders, products, revenue
 from tillhouse.storage.tables import Tables, scratch_warehouse
 
 
@@ -12,6 +13,13 @@ def sales_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.write_sales_facts(scratch_warehouse(spark, data_dir)).drop("order_month")
 
 
+def dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store customer, product, supplier and category dimensions with one row per id, and return all their rows."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    dimensions.build_dimensions(warehouse)
+    return stack_labelled({source: warehouse[table] for source, table in dimensions.DIMENSIONS.items()}, "dimension")
+
+
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and revenue per day, with a trailing week and a running total."""
     return revenue.daily_revenue(Sales.of(Tables(spark, data_dir)))

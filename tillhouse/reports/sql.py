@@ -8,6 +8,29 @@ SELECT order_id, line_no, order_date, customer_id, product_id, supplier_id, cate
 FROM ({SALE_LINES_SQL})
 """
 
+# Per dimension: its attributes, and the ids that other tables refer to.
+_DIMENSIONS = {
+    "customers": (
+        ("first_name", "last_name", "gender", "address", "zip_code"),
+        "SELECT customer_id FROM login_attempts UNION SELECT customer_id FROM shop_orders",
+    ),
+    "products": (("name", "price", "supplier_id", "category_id"), "SELECT product_id FROM order_items"),
+    "suppliers": (("name", "country"), "SELECT supplier_id FROM products"),
+    "product_categories": (("name",), "SELECT category_id FROM products"),
+}
+
+DIMENSION_ROWS_SQL = " UNION ALL BY NAME ".join(
+    f"""(SELECT '{source}' AS dimension, ids.id, count(own.id) OVER (PARTITION BY ids.id) AS source_rows,
+                {", ".join(attributes)}
+         FROM (SELECT id FROM {source} UNION {references}) ids LEFT JOIN {source} own ON own.id = ids.id
+         WHERE ids.id IS NOT NULL
+         QUALIFY 1 = row_number() OVER (
+             PARTITION BY ids.id
+             ORDER BY {" + ".join(f"({name} IS NULL)::INT" for name in attributes)}, {", ".join(attributes)}
+         ))"""
+    for source, (attributes, references) in _DIMENSIONS.items()
+)
+
 DAILY_REVENUE_SQL = f"""
 WITH days AS (
     SELECT order_date, count(DISTINCT order_id) AS order_count, coalesce(sum(amount), 0)::BIGINT AS units,
