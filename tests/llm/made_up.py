@@ -11,7 +11,9 @@ _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def prose(seed: int, n_words: int) -> str:
     chance = random.Random(seed)
-    return " ".join(chance.choice(_VOCABULARY) + chance.choice(["", "", "", "", ",", ".", ".\n"]) for _ in range(n_words))
+    return " ".join(
+        chance.choice(_VOCABULARY) + chance.choice(["", "", "", "", ",", ".", ".\n"]) for _ in range(n_words)
+    )
 
 
 def junk(seed: int, n_words: int) -> str:

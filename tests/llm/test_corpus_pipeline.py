@@ -35,7 +35,9 @@ def test_planted_cases_go_and_clean_documents_stay(spark, corpus_dir):
 
 
 def test_the_classifier_rejects_junk_by_itself(spark, documents, corpus_dir):
-    kept = corpus_pipeline.apply_quality_classifier(spark, documents([(1, junk(501, 99)), (2, prose(502, 99))]), corpus_dir)
+    kept = corpus_pipeline.apply_quality_classifier(
+        spark, documents([(1, junk(501, 99)), (2, prose(502, 99))]), corpus_dir
+    )
     assert [row.doc_id for row in kept.collect()] == [2]
 
 

@@ -31,7 +31,9 @@ def all_pairs(rows, width=5, percent=75):
             merged = groups[one] | groups[other]
             for member in merged:
                 groups[member] = merged
-    lowest = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    lowest = [
+        min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups
+    ]
     return [(row[0], len(own), root) for row, own, root in zip(rows, sets, lowest)]
 
 
@@ -78,8 +80,12 @@ def test_other_widths_and_thresholds(documents):
 
 
 def test_the_threshold_itself_links(documents):
-    rows = [(1, "a b c d e f g"), (2, "A B C D E F G H"), (3, "p q r s t u"), (4, "p q r s t u v"), (5, "a b"), (6, "a  B")]
-    assert_same_rows(jaccard_groups(documents(rows)), [(1, 3, 1), (2, 4, 1), (3, 2, 3), (4, 3, 4), (5, 1, 5), (6, 1, 5)])
+    rows = [
+        (1, "a b c d e f g"), (2, "A B C D E F G H"), (3, "p q r s t u"), (4, "p q r s t u v"), (5, "a b"), (6, "a  B")
+    ]
+    assert_same_rows(
+        jaccard_groups(documents(rows)), [(1, 3, 1), (2, 4, 1), (3, 2, 3), (4, 3, 4), (5, 1, 5), (6, 1, 5)]
+    )
 
 
 def test_the_query_matches_sql(spark, medium_dir):

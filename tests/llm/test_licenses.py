@@ -55,7 +55,8 @@ def test_a_prediction_without_its_template_is_not_confirmed(documents, model):
 
 
 def test_the_query_finds_the_notices_of_the_corpus_without_python(spark, medium_dir, stored):
-    phrases = {"Apache L": "Apache", "CC BY-NC": "CC-BY-NC", "GNU Gen": "GPL", "MIT License": "MIT", "rights reserved": "all-rights-reserved"}
+    phrases = {"Apache L": "Apache", "CC BY-NC": "CC-BY-NC", "GNU Gen": "GPL", "MIT License": "MIT"}
+    phrases["rights reserved"] = "all-rights-reserved"
     expected = [
         (doc_id, ",".join(family for phrase, family in phrases.items() if phrase in text))
         for doc_id, text in stored("documents", "doc_id", "text")
@@ -68,7 +69,8 @@ def test_the_query_finds_the_notices_of_the_corpus_without_python(spark, medium_
 def test_awkward_rows_clashing_columns_and_an_empty_table(documents, model):
     rows = [*awkward_rows(), *[(None, "MIT License\n" * 2000 + "All rights reserved.")] * 2]
     scanned = scan_licenses(documents(rows, "licenses", "family"), model)
-    expected = [(doc_id, [], "extra") for doc_id, _ in awkward_rows()] + [(None, ["MIT", "all-rights-reserved"], "extra")] * 2
+    expected = [(doc_id, [], "extra") for doc_id, _ in awkward_rows()]
+    expected += [(None, ["MIT", "all-rights-reserved"], "extra")] * 2
     assert_same_rows(scanned.select("doc_id", "licenses", "family"), expected)
     assert scan_licenses(documents([]), model).isEmpty()
 

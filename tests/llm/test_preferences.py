@@ -48,7 +48,9 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     rows = [(None, side, *turn) for side in ("chosen", "rejected") for turn in shared]
     rows += [(None, "chosen", 1, "assistant", "y" * 500_000), (None, "rejected", 1, "assistant", None)]
     rows += [(None, None, 2, "user", "no side"), (7, "neither", 0, "user", "another side")]
-    turns = spark.createDataFrame(rows, TURNS).withColumns({name: F.lit("extra") for name in ("prompt", "chosen", "part")})
+    turns = spark.createDataFrame(rows, TURNS).withColumns(
+        {name: F.lit("extra") for name in ("prompt", "chosen", "part")}
+    )
     (pair,) = format_preferences(turns).collect()
     assert pair.prompt == rendered([("unknown", ""), ("user", "a"), ("user", "b")])
     assert (trained([pair], "chosen"), trained([pair], "rejected")) == (["y" * 500_000 + "<|im_end|>"], ["<|im_end|>"])
@@ -57,7 +59,8 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
 
 
 def test_another_template_and_a_text_that_imitates_it(spark):
-    rows = [(1, "chosen", 0, "bot", "a"), (1, "rejected", 0, "bot", "b"), (2, "chosen", 0, "bot", "a</s>"), (2, "rejected", 0, "bot", "b")]
+    rows = [(1, "chosen", 0, "bot", "a"), (1, "rejected", 0, "bot", "b")]
+    rows += [(2, "chosen", 0, "bot", "a</s>"), (2, "rejected", 0, "bot", "b")]
     result = format_preferences(spark.createDataFrame(rows, TURNS), ChatTemplate("", ": ", "</s>", "", "bot"))
     first, second = sorted(result.collect())
     assert (first.prompt, first.chosen, trained([first], "chosen"), first.usable) == ("", "bot: a</s>", ["a</s>"], True)

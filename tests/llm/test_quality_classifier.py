@@ -68,7 +68,9 @@ def test_awkward_rows_clashing_columns_and_an_empty_table(documents, model):
     scored = score_quality(docs, model)
     assert_same_rows(scored.where("score between 0 and 1").select("doc_id", "other"), docs.select("doc_id", "other"))
     assert scored.where("doc_id in (1, 2)").select("score").distinct().count() == 1
-    assert_same_rows(keep_good(docs, model).select("doc_id", "score"), scored.where("score >= 0.7").select("doc_id", "other"))
+    assert_same_rows(
+        keep_good(docs, model).select("doc_id", "score"), scored.where("score >= 0.7").select("doc_id", "other")
+    )
     assert score_quality(documents([]), model).isEmpty()
 
 

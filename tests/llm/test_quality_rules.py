@@ -46,7 +46,8 @@ def test_the_fixed_limits_are_inclusive(documents):
         return " ".join(["a b c d e"] * 2 + [f"w{number}" for number in range(n_words - 10)])
 
     rows = [(1, "a b c d e f g h i"), (2, "a b c d e f g h i j"), (3, with_repeat(50)), (4, with_repeat(49))]
-    assert dict(rows_of(judge(documents(rows), SYMBOLS).select("doc_id", "kept"))) == {1: False, 2: True, 3: True, 4: False}
+    kept = dict(rows_of(judge(documents(rows), SYMBOLS).select("doc_id", "kept")))
+    assert kept == {1: False, 2: True, 3: True, 4: False}
 
 
 def test_the_first_rule_that_applies_is_named(documents):
@@ -80,13 +81,18 @@ def test_the_sample_is_bounded_and_ignores_partitioning(spark, documents):
 
 
 def test_awkward_labels_and_empty_tables(spark, documents):
-    labels = spark.createDataFrame([(1, 0), (1, 1), (8, 1), (9, 1), (None, 0), (4, None), (2, 0)], "doc_id long, quality int")
+    labels = spark.createDataFrame(
+        [(1, 0), (1, 1), (8, 1), (9, 1), (None, 0), (4, None), (2, 0)], "doc_id long, quality int"
+    )
     assert len(learn_rules(documents(awkward_rows()), labels).rules) == 1
-    assert learn_rules(documents([]), labels).rules == learn_rules(documents(awkward_rows()), labels.limit(0)).rules == ()
+    assert learn_rules(documents([]), labels).rules == ()
+    assert learn_rules(documents(awkward_rows()), labels.limit(0)).rules == ()
     assert judge(documents([]), DecisionList(())).isEmpty()
 
 
 def test_clashing_columns_are_replaced_by_judging_and_kept_by_filtering(documents):
     docs = documents([(1, prose(1, 30)), (2, junk(2, 30))], "kept", "N_WORDS", "other")
-    assert_same_rows(judge(docs, SYMBOLS).select("kept", "n_words", "other"), [(True, 30, "extra"), (False, 30, "extra")])
+    assert_same_rows(
+        judge(docs, SYMBOLS).select("kept", "n_words", "other"), [(True, 30, "extra"), (False, 30, "extra")]
+    )
     assert_same_rows(keep_passing(docs, SYMBOLS), docs.where("doc_id = 1"))

@@ -36,7 +36,9 @@ def test_awkward_rows_in_any_layout(documents, library, tokenizer, layout):
     rows = awkward_rows() + [(100 + n, "".join(chance.choices(pieces, k=chance.randrange(15)))) for n in range(400)]
     encoded = tokenizer.encode(documents(rows, "id", "block", "token_ids"), **layout)
     expected = [(doc_id, library.encode(text or "", add_bos=True, add_eos=True)) for doc_id, text in rows]
-    assert_same_rows(encoded.select("*", tokenizer.decode("token_ids")), [(*row, library.decode(row[1])) for row in expected])
+    assert_same_rows(
+        encoded.select("*", tokenizer.decode("token_ids")), [(*row, library.decode(row[1])) for row in expected]
+    )
 
 
 def test_the_query_digests_the_library_s_ids(spark, medium_dir, stored, library):

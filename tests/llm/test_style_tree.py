@@ -71,7 +71,9 @@ def test_markup_is_read_forgivingly(page, blocks):
 
 def test_entropy_alone_removes_the_template_of_a_site(spark):
     pages, texts = site(BARE, "bare.example", 12)
-    assert_same_rows(extract_main_text(spark.createDataFrame(pages, PAGES), use_hints=False).select("url", "text"), texts)
+    assert_same_rows(
+        extract_main_text(spark.createDataFrame(pages, PAGES), use_hints=False).select("url", "text"), texts
+    )
     assert "Tell your friends" in extract_main_text(spark.createDataFrame(pages[:1], PAGES)).first().text
 
 
@@ -92,11 +94,14 @@ def test_a_plain_paragraph_goes_only_if_nearly_all_pages_repeat_it(spark):
     pages, texts = site(template, "every.example", 10)
     assert_same_rows(extract_main_text(spark.createDataFrame(pages, PAGES)).select("url", "text"), texts)
     without = [(number, url, page.replace("Follow us for more", "")) for number, url, page in pages[:2]]
-    assert extract_main_text(spark.createDataFrame(without + pages[2:], PAGES)).where("text like '%Follow%'").count() == 8
+    extracted = extract_main_text(spark.createDataFrame(without + pages[2:], PAGES))
+    assert extracted.where("text like '%Follow%'").count() == 8
 
 
 def test_importance_is_one_minus_the_entropy_over_pages(spark):
-    pages = [(n, f"//a.example/{n}", f"<div>same</div><div>kind{n % 2}!</div><div>own page {n}</div>") for n in range(4)]
+    pages = [
+        (n, f"//a.example/{n}", f"<div>same</div><div>kind{n % 2}!</div><div>own page {n}</div>") for n in range(4)
+    ]
     tree = style_tree(outline_pages(spark.createDataFrame(pages, PAGES)))
     assert_same_rows(tree.where("chars > 0").select("chars", "content"), [(4.0, 0.4), (6.0, 0.7), (10.0, 1.0)])
 
@@ -105,7 +110,9 @@ def test_the_query_gives_the_articles(spark, medium_dir, stored):
     def article(page):
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
 
-    expected = [(n, url, article(page), len(article(page))) for n, url, page in stored("pages", "page_id", "url", "html")]
+    expected = [
+        (n, url, article(page), len(article(page))) for n, url, page in stored("pages", "page_id", "url", "html")
+    ]
     assert_same_rows(queries.html_extraction(spark, medium_dir), expected)
 
 
@@ -120,5 +127,7 @@ def test_awkward_pages_clashing_columns_and_an_empty_table(spark):
         *[(6, "https://c.example/", "<div><p>one page, three times</div>", "one page, three times")] * 3,
     ]
     pages = spark.createDataFrame(rows, f"{PAGES}, wanted string").withColumns({"text": F.lit(1), "layout": F.lit(2)})
-    assert_same_rows(extract_main_text(pages).select("page_id", "text", "layout"), pages.select("page_id", "wanted", "layout"))
+    assert_same_rows(
+        extract_main_text(pages).select("page_id", "text", "layout"), pages.select("page_id", "wanted", "layout")
+    )
     assert extract_main_text(pages.limit(0)).isEmpty()

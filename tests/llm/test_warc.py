@@ -27,7 +27,9 @@ def record(text, length=None, version="WARC/1.0", date="WARC-Date: 2024-01-01T00
 
 
 def test_the_query_describes_every_page(spark, medium_dir, stored):
-    expected = [(n, len(page.encode()), digest(page), "response", None) for n, page in stored("pages", "page_id", "html")]
+    expected = [
+        (n, len(page.encode()), digest(page), "response", None) for n, page in stored("pages", "page_id", "html")
+    ]
     assert_same_rows(queries.warc_round_trip(spark, medium_dir), expected)
 
 
@@ -52,8 +54,12 @@ def test_equal_payloads_revisit_the_largest_id_from_a_size_on(spark, tmp_path):
     records = read_archives(spark, str(tmp_path / "out"))
     expected = [(n, "revisit", "10", 4, digest("same")) for n in ("1", "9", None)]
     expected += [("10", "response", None, 4, digest("same"))] + [(n, "response", None, 3, digest("é.")) for n in "34"]
-    assert_same_rows(records.select("page_id", "record_type", "refers_to_page", "payload_bytes", "payload_digest"), expected)
-    assert_same_rows(records.select("refers_to_record").dropna().distinct(), records.where("page_id = 10").select("record_id"))
+    assert_same_rows(
+        records.select("page_id", "record_type", "refers_to_page", "payload_bytes", "payload_digest"), expected
+    )
+    assert_same_rows(
+        records.select("refers_to_record").dropna().distinct(), records.where("page_id = 10").select("record_id")
+    )
 
 
 def test_awkward_pages_clashing_columns_and_an_empty_table(spark, tmp_path):
@@ -73,7 +79,8 @@ def test_awkward_pages_clashing_columns_and_an_empty_table(spark, tmp_path):
 def test_damage_is_reported_alike_for_whole_and_streamed_files(spark, tmp_path):
     dictionary = zstandard.train_dictionary(2000, [record(prose(n, 50)) for n in range(100)])
     leading = struct.pack("<II", 0x184D2A5D, len(dictionary)) + dictionary.as_bytes()
-    plain, primed = zstandard.ZstdCompressor(write_checksum=True).compress, zstandard.ZstdCompressor(3, dictionary).compress
+    plain = zstandard.ZstdCompressor(write_checksum=True).compress
+    primed = zstandard.ZstdCompressor(3, dictionary).compress
     good = plain(record("good"))
     bad_records = [
         record("x", length=5),

@@ -41,7 +41,8 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges[::2], edges[1::2]
     encoded = binary_array(raw.translate(None, separators).lower(), offsets_of(ends - starts)).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), starts.searchsorted(offsets), data, offsets, starts, ends)
+    bounds = starts.searchsorted(offsets)
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds, data, offsets, starts, ends)
 
 
 def portions(texts: pa.Array, most_bytes: int) -> Iterator[slice]:

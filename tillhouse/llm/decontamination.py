@@ -26,7 +26,8 @@ from tillhouse.storage.scratch import materialize
 _SEPARATORS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters + string.digits)
 _PORTION_BYTES = 2 << 20
 _SPAN_FIELDS = ("first_word", "end_word", "first_byte", "end_byte")
-_FOUND = f"n_words long, spans array<struct<{', '.join(f'{name}: long' for name in _SPAN_FIELDS)}>>, item_ids array<string>"
+_SPAN = f"struct<{', '.join(f'{name}: long' for name in _SPAN_FIELDS)}>"
+_FOUND = f"n_words long, spans array<{_SPAN}>, item_ids array<string>"
 
 
 @dataclass(frozen=True)
@@ -142,7 +143,7 @@ def _overlaps(words: Words, vocabulary: pa.Array, automaton: SuffixAutomaton) ->
 
 
 def _known_runs(tokens: np.ndarray, bounds: np.ndarray, shortest: int) -> Iterator[tuple[int, int]]:
-    """A word that no item has resets the automaton, so only the runs between such words that can hold a window matter."""
+    """A word that no item has resets the automaton, so only long enough runs between such words matter."""
     known = tokens >= 0
     continues = np.zeros(len(tokens) + 1, bool)
     continues[1:-1] = known[1:] & known[:-1]
@@ -162,6 +163,9 @@ def _merged(spans: Column) -> Column:
     def edges(word: str, byte: str) -> Column:
         return F.sort_array(F.transform(spans, lambda span: F.struct(span[word].alias(word), span[byte].alias(byte))))
 
+    def span_between(start: Column, end: Column) -> Column:
+        return F.struct(*((end if name.startswith("end") else start)[name].alias(name) for name in _SPAN_FIELDS))
+
     def joined(starts: Column, ends: Column) -> Column:
         def is_gap(at: Column) -> Column:
             return F.coalesce(F.get(starts, at)["first_word"] > F.get(ends, at - 1)["end_word"], F.lit(True))
@@ -169,7 +173,7 @@ def _merged(spans: Column) -> Column:
         return F.zip_with(
             F.filter(starts, lambda _, at: is_gap(at)),
             F.filter(ends, lambda _, at: is_gap(at + 1)),
-            lambda start, end: F.struct(*((end if "end" in name else start)[name].alias(name) for name in _SPAN_FIELDS)),
+            span_between,
         )
 
     return let(

@@ -131,7 +131,7 @@ def _groups(rows: DataFrame, width: int, min_percent: int, layout: JoinLayout) -
 
 
 def _classes(sets: DataFrame) -> DataFrame:
-    """Each ``key`` with its ``size``, the number of ``copies`` of its set, and as ``label`` the lowest key among them."""
+    """Each ``key`` with its ``size``, the number of ``copies`` of its set, and their lowest key as ``label``."""
     may_have_copies = F.size("shared") == F.col("size")
     content = F.when(may_have_copies, F.col("shared").cast("string")).otherwise(F.col("key").cast("string"))
     described = sets.select("key", "size", F.sha2(content, 256).alias("digest"))

@@ -18,9 +18,9 @@ _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg".spl
 _COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
 _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary "
-    "consent contentinfo cookie cookies copyright foot footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    "consent contentinfo cookie cookies copyright foot footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related share sharing side sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Words that make a name, such as with-sidebar, say how an element is set up rather than what it is.
@@ -61,7 +61,8 @@ def page_hints(outline: Outline, from_markup: bool = True) -> list[Hint]:
 
 
 def _is_title(block: Block, page_title: str) -> bool:
-    return block.tag == "h1" or (block.tag in HEADINGS and block.text in page_title and 3 * len(block.text) > len(page_title))
+    names_the_page = block.tag in HEADINGS and block.text in page_title and 3 * len(block.text) > len(page_title)
+    return block.tag == "h1" or names_the_page
 
 
 def _spans(outline: Outline) -> list[range]:
@@ -120,9 +121,10 @@ def _comments(outline: Outline, spans: list[range], titles: set[int]) -> Iterato
 
     for places in alike.values():
         posts = [spans[place] for place in places]
-        if len(posts) > 1 and all(len(post) > 1 for post in posts) and all(a.stop == b.start for a, b in pairwise(posts)):
-            if any(all(is_byline(blocks[post[end]]) for post in posts) for end in (0, -1)):
-                yield from (place for place, post in zip(places, posts) if titles.isdisjoint(post))
+        in_a_row = len(posts) > 1 and all(post.stop == following.start for post, following in pairwise(posts))
+        signed = any(all(len(post) > 1 and is_byline(blocks[post[end]]) for post in posts) for end in (0, -1))
+        if in_a_row and signed:
+            yield from (place for place, post in zip(places, posts) if titles.isdisjoint(post))
 
 
 @lru_cache(4096)

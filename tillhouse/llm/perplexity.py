@@ -23,6 +23,7 @@ BASE_SMOOTHING = 0.1
 
 # Logarithms are added up as whole multiples of this, so that the order of the terms cannot change a sum.
 _UNIT = 2.0**-32
+_SUMS = "key long, n_tokens long, n_known long, base_score long, score long"
 
 
 def score_texts(docs: DataFrame, model: PitmanYorModel, identifier: str = "doc_id", text: str = "text") -> DataFrame:
@@ -51,7 +52,8 @@ def _sums(rows: DataFrame, model: PitmanYorModel) -> DataFrame:
     # A cell that a very common bigram would overload works in several copies, each for some of the documents.
     expected_bytes = model.cell_tokens / max(n_tokens, 1) * text_bytes(rows, "text")
     counts = np.maximum(np.ceil(expected_bytes / (2 * model.cell_bytes)), 1).astype(np.int64)
-    routes, copies = Routes(grid.cells * int(counts.max()), grid.fan_out), rows.sparkSession.sparkContext.broadcast(counts)
+    routes = Routes(grid.cells * int(counts.max()), grid.fan_out)
+    copies = rows.sparkSession.sparkContext.broadcast(counts)
 
     def post(batch: pa.RecordBatch) -> Iterator[Parcel]:
         batch = batch.sort_by("key")
@@ -86,8 +88,8 @@ def _sums(rows: DataFrame, model: PitmanYorModel) -> DataFrame:
 
     tokens = routes.deliver(each_portion(post, rows, PORTION_BYTES))
     answers = routes.deliver(each_shard(answer, grid.routes.deliver(each_shard(ask, tokens)), model.vocabulary))
-    scored = each_shard(score, tokens, answers, each_parcel(to_copies, model.bigrams), each_parcel(to_copies, model.tables))
-    return each_shard(add_up, routes.deliver(scored), schema="key long, n_tokens long, n_known long, base_score long, score long")
+    bigrams, tables = each_parcel(to_copies, model.bigrams), each_parcel(to_copies, model.tables)
+    return each_shard(add_up, routes.deliver(each_shard(score, tokens, answers, bigrams, tables)), schema=_SUMS)
 
 
 class _Cell:
@@ -102,7 +104,7 @@ class _Cell:
         self._known = counts > 0
         self._base = np.log10((counts + BASE_SMOOTHING) / (n_tokens + BASE_SMOOTHING * (samples[0].n_types + 1)))
 
-        # The samples share one strength, so the part of a prediction that comes from the bigram is linear in its tables.
+        # The samples share one strength, so the bigram's own part of a prediction is linear in its tables.
         strength, discount = samples[0].strength, samples[0].discount
         self._totals = strength + counts
         self._new_table = np.column_stack([strength + discount * own for own in seatings[::3]]) / len(samples)

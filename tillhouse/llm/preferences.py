@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import let, text_or_empty, with_fields
+from tillhouse.llm.columns import text_or_empty, with_fields
 from tillhouse.operators.joins import null_safe_join
 
 SIDES = ("chosen", "rejected")
@@ -30,7 +30,7 @@ class ChatTemplate:
 
 
 def turns_of_pairs(pairs: DataFrame) -> DataFrame:
-    """The input of ``format_preferences`` from ``pair_id`` and two arrays of (role, text), ``chosen`` and ``rejected``."""
+    """The input of ``format_preferences`` from ``pair_id`` and arrays of (role, text): ``chosen``, ``rejected``."""
     chosen, rejected = (
         pairs.select("pair_id", F.lit(side).alias("side"), F.posexplode(side).alias("turn", "said")) for side in SIDES
     )
@@ -91,12 +91,12 @@ def _common_turns(chosen: Column, rejected: Column) -> Column:
 def _forks(blocks: DataFrame, template: ChatTemplate) -> DataFrame:
     """Per pair: the first part in which the sides differ, and what makes the pair usable."""
     differs = F.col("common") < F.greatest(*map(F.size, SIDES))
-    chosen_answers, rejected_answers = (F.get(side, "common")["role"].eqNullSafe(template.trained_role) for side in SIDES)
+    answers = [F.get(side, "common")["role"].eqNullSafe(template.trained_role) for side in SIDES]
+    fork = F.struct("part", (answers[0] & answers[1]).alias("both_answer"))
     markers = F.array(*(F.lit(marker) for marker in (template.opening, template.closing) if marker.strip()))
-    has_marker = F.exists(F.concat(*SIDES), lambda turn: F.exists(markers, lambda marker: turn["text"].contains(marker)))
+    has_marker = F.exists(F.concat(*SIDES)["text"], lambda text: F.exists(markers, lambda mark: text.contains(mark)))
     return blocks.groupBy("pair_id").agg(
-        F.min(F.when(differs, F.struct("part", (chosen_answers & rejected_answers).alias("both_answer")))).alias("fork"),
-        F.bool_or(has_marker).alias("has_marker"),
+        F.min(F.when(differs, fork)).alias("fork"), F.bool_or(has_marker).alias("has_marker")
     )
 
 

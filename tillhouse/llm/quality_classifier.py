@@ -54,8 +54,8 @@ class GatedAttention:
         d_energy = d_passage * (encoded @ weights["output"] - np.repeat(pooled @ weights["output"], lengths))
         d_gated = np.outer(d_energy, weights["attention"])
         d_content, d_gate = d_gated * gate * (1 - content**2), d_gated * content * gate * (1 - gate)
-        d_encoded = np.outer(d_passage, weights["output"]) + d_content @ weights["content"].T + d_gate @ weights["gate"].T
-        d_encoded *= 1 - encoded**2
+        through_attention = d_content @ weights["content"].T + d_gate @ weights["gate"].T
+        d_encoded = (np.outer(d_passage, weights["output"]) + through_attention) * (1 - encoded**2)
         return {
             "encoder": passages.T @ d_encoded,
             "encoder_bias": d_encoded.sum(axis=0),

@@ -110,7 +110,7 @@ def keep_passing(docs: DataFrame, rules: DecisionList, text: str = "text") -> Da
 
 
 def cover(table: dict[str, np.ndarray], bad: np.ndarray, min_precision: float, min_support: int) -> DecisionList:
-    """Sequential covering: grow a rule on two thirds of the open examples, prune it on the rest, set its catch aside."""
+    """Sequential covering: grow a rule on two thirds of the open examples, prune it on the rest, and repeat."""
     rules, still_open = [], np.arange(len(bad))
     while 0 < bad[still_open].sum() < len(still_open):
         by_label = still_open[np.argsort(~bad[still_open], kind="stable")]

@@ -51,7 +51,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's confirmed licence families, and the finding that is surest."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"), train_license_model(catalog_examples(spark)))
     details = ["confirmed", "probability", "family", "template_share", "paragraph"]
-    surest = F.array_max(F.transform("findings", lambda found: F.struct(*(found[name].alias(name) for name in details))))
+    surest = F.array_max(F.transform("findings", lambda one: F.struct(*(one[name].alias(name) for name in details))))
     return scanned.select(
         "doc_id",
         "n_paragraphs",

@@ -93,7 +93,7 @@ class PieceTokenizer:
 
 
 def _blocks(rows: DataFrame, model: Broadcast, shards: int, block_bytes: int) -> DataFrame:
-    """Per block: its rows' ``ids``, the ``layout`` of their chunks, and its distinct chunks as ``requests`` per shard."""
+    """Per block: its rows' ``ids``, the ``layout`` of their chunks, and the distinct ones as ``requests``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         normalize = SentencePieceProcessor(model_proto=model.value).normalize

@@ -8,16 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import (
-    hashes_of,
-    list_array,
-    offsets_of,
-    places_within,
-    portions,
-    runs,
-    scrambled,
-    split_words,
-)
+from tillhouse.llm.batches import hashes_of, list_array, offsets_of, places_within, portions, scrambled, split_words
 from tillhouse.llm.corpus import text_bytes
 from tillhouse.llm.parcels import Routes, each_portion, each_shard, shards_for, unpack_all
 

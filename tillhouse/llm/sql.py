@@ -7,8 +7,9 @@ WITH RECURSIVE words AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]
+    ) AS shingle
     FROM words WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -39,7 +40,9 @@ WITH texts AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM words WHERE is_item AND len(words) > 0
 ), windows AS (
     SELECT id, is_item, width, unnest(generate_series(1, len(words) - width + 1)) AS start,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS run
+        unnest(
+            [array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]
+        ) AS run
     FROM words JOIN widths ON NOT is_item OR width = least(len(words), 10)
 ), hits AS (
     SELECT d.id, i.id::VARCHAR AS item, unnest(range(d.start, d.start + d.width)) AS place

@@ -113,7 +113,8 @@ def style_tree(outlines: DataFrame) -> DataFrame:
     def variety(mean_log: Column) -> Column:
         return 1 - F.coalesce(F.try_divide(mean_log, F.ln(pages)) * (pages - 1) / (pages + 1), F.lit(0.0))
 
-    text_variety, unlinked = variety(F.col("block_logs") / chars), F.greatest(1 - F.col("link_chars") / chars, F.lit(0.0))
+    text_variety = variety(F.col("block_logs") / chars)
+    unlinked = F.greatest(1 - F.col("link_chars") / chars, F.lit(0.0))
     return layouts.join(contents, "node", "left").select(
         "node",
         "pages",
@@ -137,9 +138,9 @@ def _verdicts(outlines: DataFrame, tree: DataFrame, min_importance: float) -> Da
     places = outlines.select("layout", F.posexplode("nodes").alias("place", "own"))
     places = places.select("layout", "place", *(f"own.{name}" for name in ["node", *own])).distinct()
     branch = F.struct("place", *own, "n_styles", "chars", "presentation", "content")
-    layouts = lookup(places, tree, "node").groupBy("layout")
-    described = layouts.agg(F.collect_list(branch).alias("nodes"), F.flatten(F.collect_list("template")).alias("template"))
-    return described.select("layout", pruned(F.sort_array("nodes")).alias("kept"), "template")
+    template = F.flatten(F.collect_list("template")).alias("template")
+    layouts = lookup(places, tree, "node").groupBy("layout").agg(F.collect_list(branch).alias("nodes"), template)
+    return layouts.select("layout", pruned(F.sort_array("nodes")).alias("kept"), "template")
 
 
 def _from_outline(
@@ -152,7 +153,8 @@ def _from_outline(
     def read_page(address: pa.Scalar, page: pa.Scalar) -> tuple[int, list[tuple]]:
         outline = Outline(address.as_py(), page.as_py(), names_furniture)
         hints = page_hints(outline, use_hints)
-        return fingerprint(str([(node.key, *hint) for node, hint in zip(outline.nodes, hints)])), describe(outline, hints)
+        layout = fingerprint(str([(node.key, *hint) for node, hint in zip(outline.nodes, hints)]))
+        return layout, describe(outline, hints)
 
     @F.arrow_udf(schema)
     def read_pages(urls: pa.Array, pages: pa.Array) -> pa.Array:

@@ -110,7 +110,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     payloads = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     originals = payloads.agg(F.max(F.struct("page_id", "key", "url")).alias("original"), F.count("*").alias("copies"))
     joined = rows.join(materialize(originals.where(F.col("copies") > 1).drop("copies")), "content", "left")
-    return joined.withColumn("original", F.when(F.col("original.key") != F.col("key"), F.col("original"))).drop("content")
+    is_revisit = F.col("original.key") != F.col("key")
+    return joined.withColumn("original", F.when(is_revisit, F.col("original"))).drop("content")
 
 
 def _page_record(page: dict, date: str) -> bytes:

@@ -43,7 +43,9 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join(["\r\n".join(lines).encode(), _BREAK, block, _BREAK])
 
 
-def begin_archive(samples: Sequence[bytes], dictionary_bytes: int, level: int) -> tuple[bytes, zstandard.ZstdCompressor]:
+def begin_archive(
+    samples: Sequence[bytes], dictionary_bytes: int, level: int
+) -> tuple[bytes, zstandard.ZstdCompressor]:
     """An archive's first bytes and the compressor for its records. Too few samples give it no dictionary."""
     try:
         dictionary = zstandard.train_dictionary(dictionary_bytes, list(samples), k=200, d=8, level=level)
