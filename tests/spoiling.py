@@ -12,8 +12,9 @@ def only_readable(warehouse: Warehouse, ranges: Collection[int]) -> Iterator[Non
     """Meanwhile the files of all other key ranges hold made-up bytes, so reading one fails. They must stay in use."""
 
     def other_files() -> set[Path]:
-        files = (Path(uri.removeprefix("file:")) for table in warehouse.names() for uri in warehouse[table].inputFiles())
-        return {file for file in files if file.match("_range_*/*") and int(file.parent.name.split("=")[1]) not in ranges}
+        in_use = (uri for table in warehouse.names() for uri in warehouse[table].inputFiles())
+        in_ranges = (Path(uri.removeprefix("file:")) for uri in in_use if "/_range_" in uri)
+        return {file for file in in_ranges if int(file.parent.name.split("=")[1]) not in ranges}
 
     contents = {file: file.read_bytes() for file in other_files()}
     assert contents

@@ -75,7 +75,9 @@ def test_a_database_table_is_replaced_and_read_in_ranges(spark, table):
 def test_a_query_gives_the_same_rows_in_any_number_of_parts(spark, table, parts):
     database, rows = default_database(spark), [(key, 10) for key in (None, None, -(2**63), 0, 0, 1, HUGE_ID)]
     database.replace("asked", table("coupons", [*rows, (2, 99)]))
-    answer = database.query('SELECT "id" AS "code", "discount_percent" FROM asked WHERE "discount_percent" < 50', "code", parts)
+    answer = database.query(
+        'SELECT "id" AS "code", "discount_percent" FROM asked WHERE "discount_percent" < 50', "code", parts
+    )
     assert answer.rdd.getNumPartitions() == parts
     assert_same_rows(answer, rows)
 

@@ -78,7 +78,8 @@ def _reload(options: Namespace) -> None:
     warehouse, feed = _warehouse(options), _feeds(options)[options.table]
     (report,) = reload_sound_feeds(_delivery(options), warehouse, [feed], options.max_unreadable)
     if report.outcome != "replaced":
-        raise SystemExit(f"{feed.table} is left as it was: {report.unreadable_files} of {report.file_count} files unreadable")
+        found = f"{report.file_count} files, {report.unreadable_files} of them unreadable"
+        raise SystemExit(f"{feed.table} is left as it was: its feed has {found}")
     rebuild_after_reload(warehouse, options.table)
 
 

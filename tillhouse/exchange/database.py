@@ -60,7 +60,9 @@ class Database:
 
     def query(self, text: str, split_by: str | None = None, parts: int | None = None) -> DataFrame:
         """The result of a query that runs inside the database: over one connection, or divided as in ``read``."""
-        return self.read(f"({text}) answer", split_by, parts) if split_by else self._reader().option("query", text).load()
+        if split_by:
+            return self.read(f"({text}) answer", split_by, parts)
+        return self._reader().option("query", text).load()
 
     def _quoted(self, column: str) -> str:
         quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'

@@ -36,7 +36,7 @@ def database_parallel_query(
     split_by: str = "order_id",
     parts: int | None = None,
 ) -> DataFrame:
-    """Copy the sales tables to a database, have it answer SQL ``text``, and read the answer over several connections."""
+    """Copy the sales tables to a database, have it answer SQL ``text``, and read that over several connections."""
     database, tables = database or default_database(spark), Tables(spark, data_dir)
     for table, key in {"order_items": "order_id", "shop_orders": "id", "products": "id", "coupons": "id"}.items():
         database.replace(table, tables[table])

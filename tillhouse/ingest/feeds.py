@@ -70,7 +70,7 @@ SINGLE_FILES = {
 
 
 def delivery_feeds(patterns: Mapping[str, Sequence[str]] | None = None, all_columns: bool = False) -> dict[str, Feed]:
-    """The feeds of any export, in shards or in single files. ``patterns`` gives some tables other file names instead."""
+    """The feeds of any export, in shards or in single files. ``patterns`` gives some tables other file names."""
     names = {table: (*FEEDS[table].patterns, name) for table, name in SINGLE_FILES.items()} | dict(patterns or {})
     return {
         table: replace(feed, patterns=tuple(names.get(table, feed.patterns)), all_columns=all_columns)

@@ -43,7 +43,7 @@ def load(feed: Feed, delivery: Delivery, warehouse: Warehouse) -> DataFrame:
 
 
 def load_if_sound(feed: Feed, delivery: Delivery, warehouse: Warehouse, max_unreadable: int = 0) -> LoadReport:
-    """Like ``load``, but leave the table as it is if the feed has no file or over ``max_unreadable`` unreadable ones."""
+    """Like ``load``, but keep the stored table if the feed has no file or over ``max_unreadable`` unreadable."""
     draft = _DraftLoad(feed, delivery, warehouse)
     if not draft.figures["file_count"]:
         outcome = "no_files"
@@ -62,7 +62,7 @@ class _DraftLoad:
         self._table, self._warehouse = feed.table, warehouse
         self._rows, files = self._draft_rows(feed.records(delivery))
         figures = Observation()
-        counts = {"file_count": F.count("*"), "unreadable_files": F.count("problem"), "delivered_rows": total("row_count")}
+        counts = dict(file_count=F.count("*"), unreadable_files=F.count("problem"), delivered_rows=total("row_count"))
         files = files.observe(figures, *(count.alias(name) for name, count in counts.items()))
         self._log = warehouse.draft(log_table(feed.table), files)
         self.figures = dict.fromkeys(counts, 0) | figures.get
@@ -100,7 +100,8 @@ def warn_of_unreadable_files(table: str, files: DataFrame) -> None:
 
 def warn_of_missing_decoder(delivery: Delivery) -> None:
     """Log a warning if the delivery holds legacy workbooks, whether or not a feed takes them, that cannot be read."""
-    if not reads_legacy_workbooks() and (count := delivery.listing().where(F.col("file_name").endswith(".xls")).count()):
+    legacy = delivery.listing().where(F.col("file_name").endswith(".xls"))
+    if not reads_legacy_workbooks() and (count := legacy.count()):
         logger.warning("%d delivered .xls files have no decoder; install xlrd to read them", count)
 
 

@@ -56,7 +56,8 @@ def _cell_counts(feed: Feed, delivery: Delivery) -> DataFrame:
     loaded = F.array(*(F.col("values")[name].isNotNull() for name in feed.schema.names)).alias("loaded")
     file_name = F.when(F.size("rejected") > 0, F.col("file_name")).alias("file_name")
     alike = having(feed.records(delivery), "record_no").groupBy(loaded, "rejected", file_name).count()
-    cells = alike.select("*", F.explode(F.map_from_arrays(F.lit(feed.schema.names), "loaded")).alias("name", "is_loaded"))
+    by_column = F.map_from_arrays(F.lit(feed.schema.names), "loaded")
+    cells = alike.select("*", F.explode(by_column).alias("name", "is_loaded"))
     rejection = F.get(F.filter("rejected", lambda each: each["column_name"] == F.col("name")), 0)
     return cells.select(
         F.col("name").alias("column_name"),

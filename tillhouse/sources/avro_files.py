@@ -75,7 +75,7 @@ def avro_kinds(files: StoredFiles) -> DataFrame:
 
 
 def _containers(files: StoredFiles) -> DataFrame:
-    """Each delivered file with its ``schema`` and ``record_count``, or else a ``problem``, as found by the executors."""
+    """Each delivered file with its ``schema`` and ``record_count``, or else a ``problem``."""
 
     @F.arrow_udf("schema string, record_count bigint, problem string")
     def inspected(contents: pa.Array) -> pa.Array:

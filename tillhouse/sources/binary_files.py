@@ -42,7 +42,7 @@ def damage_on(*errors: type[Exception]) -> Iterator[None]:
 def decode_records(
     files: DataFrame, schema: StructType, decoder: Decoder, cell_type: str, read: Callable[[Column, StructField], Cell]
 ) -> DataFrame:
-    """The files' records. ``decoder(content, columns)`` gives a column of ``cell_type`` for each name in ``columns``."""
+    """The files' records. ``decoder(content, columns)`` gives a column of ``cell_type`` per name in ``columns``."""
     cells = [f"cell_{place}" for place in range(len(schema))]
     decoder = partial(decoder, columns=delivered_names(schema))
     decoded = decode_files(files, decoder, [f"{cell} {cell_type}" for cell in cells])

@@ -22,10 +22,11 @@ _PIECE = rf"\G(?:\A\uFEFF++)?+((?:(?:\r?\n)*+(?!\z){_LINE}){{1,{_LINES_PER_PIECE
 def read_csv(files: DataFrame, schema: StructType) -> DataFrame:
     """The files' records under ``schema``. Absent columns and fields are null; undeclared columns are ignored."""
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in delivered_names(schema)))
-    lines = _pieces(files).withColumn("places", places).select("*", F.posexplode_outer("records").alias("line", "record"))
-    numbered = {"record_no": F.col("piece_no") * _LINES_PER_PIECE + F.col("line"), "problem": F.lit(None).cast("string")}
+    pieces = _pieces(files).withColumns({"places": places, "problem": F.lit(None).cast("string")})
+    lines = pieces.select("*", F.posexplode_outer("records").alias("line", "record"))
+    numbered = lines.withColumn("record_no", F.col("piece_no") * _LINES_PER_PIECE + F.col("line"))
     texts = [_unquoted(F.get("record", F.col("places")[index])) for index in range(len(schema))]
-    return as_records(lines.withColumns(numbered), schema, texts, _read_field)
+    return as_records(numbered, schema, texts, _read_field)
 
 
 def csv_cells(files: DataFrame) -> DataFrame:

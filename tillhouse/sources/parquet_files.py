@@ -80,5 +80,6 @@ def _in_slot(values: pa.Array) -> tuple[str, pa.Array]:
     if pa.types.is_timestamp(stored):
         return "time", pc.local_timestamp(values)
     if pa.types.is_nested(stored):
-        return "other", pa.array([None if each is None else json.dumps(each, default=str) for each in values.to_pylist()])
+        as_json = [None if each is None else json.dumps(each, default=str) for each in values.to_pylist()]
+        return "other", pa.array(as_json)
     return "text" if stored in _TEXTS else "other", values

@@ -25,7 +25,7 @@ DELIVERED_AS = "delivered_as"
 
 
 class Cell(NamedTuple):
-    """A cell's ``value`` in its column's type, its ``spelling`` as delivered (null if missing), and whether it is text."""
+    """A cell's ``value`` in its column's type, and its ``spelling`` as delivered, which is null if it is missing."""
 
     value: Column
     spelling: Column

@@ -38,11 +38,13 @@ def unpack(files: DataFrame) -> StoredFiles:
     """
     spark = files.sparkSession
     folder = scratch_folder(spark, "files")
-    files.select(F.col("content").cast("string")).write.mode("append").option("maxRecordsPerFile", 1).text(folder, "none")
+    writer = files.select(F.col("content").cast("string")).write.mode("append")
+    writer.option("maxRecordsPerFile", 1).text(folder, compression="none")
     written = spark.read.format("binaryFile").load(folder).select("content", "_metadata.file_name")
     stored = written.groupBy(F.sha2("content", 256).alias("digest")).agg(F.min("file_name").alias("stored_name"))
     digest = F.sha2(F.concat("content", F.lit(b"\n")), 256).alias("digest")
-    return StoredFiles(folder, ["*"], files.select("file_name", "modified_at", digest).join(stored, "digest").drop("digest"))
+    names = files.select("file_name", "modified_at", digest).join(stored, "digest").drop("digest")
+    return StoredFiles(folder, ["*"], names)
 
 
 def scanned_file() -> list[Column]:

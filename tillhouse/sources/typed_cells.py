@@ -32,7 +32,9 @@ def read_typed_cell(cell: Column, field: StructField) -> Cell:
     if isinstance(wanted, IntegralType):
         is_whole = (real % 1 == 0) & (F.abs(real) < 2.0**63)
         direct = F.coalesce(cell["whole"], F.when(is_whole, real).try_cast("bigint")).try_cast(wanted)
+    elif isinstance(wanted, StringType):
+        return Cell(spelling, spelling, cell["text"].isNotNull())
     else:
-        by_type = {StringType(): spelling, DoubleType(): real, BooleanType(): cell["flag"], TimestampNTZType(): cell["time"]}
+        by_type = {DoubleType(): real, BooleanType(): cell["flag"], TimestampNTZType(): cell["time"]}
         direct = by_type.get(wanted, F.lit(None))
     return Cell(F.coalesce(direct, from_text(spelling, wanted)), spelling, cell["text"].isNotNull())

@@ -46,7 +46,7 @@ class RangedTable:
         self.change_around(changed, lambda stored: replace_keys(stored, rows, self.key, changed), **notes)
 
     def change_around(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Replace the ranges that hold ``keys`` with what ``change``, which must leave other keys alone, makes of them."""
+        """Replace the ranges that hold ``keys`` with what ``change`` makes of them; it must leave other keys alone."""
         if self._is_laid_out():
             self.change_ranges(self._ranges_of(keys, self.key), change, **notes)
         else:

@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
-    """Like ``materialize``, in buckets of ``key``, so that a later join or cogroup on it need not shuffle these rows."""
+    """Like ``materialize``, in buckets of ``key``, so that a later join on it need not shuffle these rows."""
     spark, table = rows.sparkSession, f"tillhouse_step_{uuid4().hex}"
     writer = rows.write.bucketBy(shuffle_partitions(spark), key)
     writer.saveAsTable(table, format="parquet", path=scratch_folder(spark, "step"))

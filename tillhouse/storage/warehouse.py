@@ -162,8 +162,8 @@ class Warehouse:
 
     def discard_superseded(self, table: str) -> list[str]:
         """Remove the superseded writes that this process made itself, and return the superseded folders that remain."""
-        versions = self.versions(table)
-        return [path for path in self.superseded(table) if not versions.remove_own(path.removeprefix(versions.child("")))]
+        versions, prefix = self.versions(table), f"{self.root}/{table}/"
+        return [path for path in self.superseded(table) if not versions.remove_own(path.removeprefix(prefix))]
 
     def versions(self, table: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{table}")
