@@ -79,7 +79,7 @@ class KeyedTable:
     def _folded(self, changes: DataFrame) -> DataFrame:
         values = [self.merge(name).alias(name) for name in changes.columns if name not in (*self.key, BATCH)]
         folded = changes.groupBy(*self.key).agg(*values, F.max(BATCH).alias(BATCH))
-        return folded.select(*(F.col(column.name).cast(column.dataType) for column in changes.schema))
+        return folded.select(*(F.col(name).cast(changes.schema[name].dataType) for name in folded.columns))
 
 
 def _append_once(
