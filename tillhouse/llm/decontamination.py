@@ -5,8 +5,10 @@ scan and no shuffle. A benchmark that is too large for one automaton is taken in
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm.batches import Words, portions, split_words
-from tillhouse.llm.columns import let, text_or_empty, total, unused_name, with_fields
+from tillhouse.llm.columns import text_or_empty, unused_name, with_fields
 from tillhouse.llm.corpus import text_bytes
 from tillhouse.llm.parcels import shards_for
 from tillhouse.llm.suffix_automaton import SuffixAutomaton
@@ -25,9 +28,28 @@ from tillhouse.storage.scratch import materialize
 # Words are made of ASCII letters and digits and of everything outside ASCII.
 _SEPARATORS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters + string.digits)
 _PORTION_BYTES = 2 << 20
-_SPAN_FIELDS = ("first_word", "end_word", "first_byte", "end_byte")
-_SPAN = f"struct<{', '.join(f'{name}: long' for name in _SPAN_FIELDS)}>"
-_FOUND = f"n_words long, spans array<{_SPAN}>, item_ids array<string>"
+
+
+class _Span(NamedTuple):
+    """A run of hit words, in words and in UTF-8 bytes from 0, ends excluded."""
+
+    first_word: int
+    end_word: int
+    first_byte: int
+    end_byte: int
+
+
+# What a scan finds in a text. ``rest`` is the text without its spans, if it has any and a cut was asked for.
+_FINDINGS = pa.struct(
+    {
+        "n_words": pa.int64(),
+        "n_hit": pa.int64(),
+        "spans": pa.list_(pa.struct(dict.fromkeys(_Span._fields, pa.int64()))),
+        "item_ids": pa.list_(pa.string()),
+        "rest": pa.string(),
+        "rest_matches": pa.bool_(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -54,7 +76,7 @@ def index_benchmark(
         words = split_words(chosen["text"].combine_chunks(), _SEPARATORS)
         tokens = [words.codes[start:end].tolist() for start, end in zip(words.bounds, words.bounds[1:])]
         automaton = SuffixAutomaton(list(zip(chosen["id"].to_pylist(), tokens)), window)
-        return items.sparkSession.sparkContext.broadcast(cloudpickle.dumps((words.vocabulary, automaton)))
+        return items.sparkSession.sparkContext.broadcast(cloudpickle.dumps(_Matcher(words.vocabulary, automaton)))
 
     return BenchmarkIndex(tuple(map(build, range(n_parts))))
 
@@ -63,12 +85,13 @@ def find_overlaps(docs: DataFrame, index: BenchmarkIndex, text: str = "text") ->
     """Add ``n_words``, ``n_hit``, ``spans`` and ``item_ids`` to every row.
 
     A word is hit if it lies in a match. ``spans`` are the longest runs of hit words, in words and in UTF-8 bytes from
-    0, ends excluded. ``item_ids`` are the matched items' ids as text, sorted. A null text has no words. Repeated rows
-    and null ids are treated like any other; input columns of the four names are replaced and all others pass through.
+    0, ends excluded. ``item_ids`` are the ids of all matched items as text, sorted. A null or empty text has no words,
+    and a long one is searched to its end. Repeated rows and null ids are treated like any other, and no rows give no
+    rows. Input columns of the four names are replaced and all others pass through.
     """
     found = unused_name()
-    marked = _with_overlaps(docs, index, text_or_empty(text), found)
-    return with_fields(marked, F.col(found).withField("n_hit", _hit_words(F.col(found)))).drop(found)
+    marked = _with_findings(docs, index.parts, text, found)
+    return with_fields(marked, F.col(found).dropFields("rest", "rest_matches")).drop(found)
 
 
 def decontaminate(
@@ -80,66 +103,70 @@ def decontaminate(
     new match. No row that remains holds a match. If ``docs`` has the column ``length``, a cut sets it to the code
     points that are left.
     """
-    found, again, rest = unused_name(), unused_name(), unused_name()
-    marked = _with_overlaps(docs, index, text_or_empty(text), found)
-    light = marked.where(_hit_words(F.col(found)) <= max_coverage * F.col(found)["n_words"])
-    spans = F.col(found)["spans"]
-    cut = light.withColumn(rest, F.when(F.size(spans) > 0, _without(F.col(text), spans)))
-    clean = _with_overlaps(cut, index, text_or_empty(rest), again).where(F.size(F.col(again)["spans"]) == 0)
+    found, again = unused_name(), unused_name()
+    findings, rest = F.col(found), F.col(found)["rest"]
+    is_light = findings["n_hit"] <= max_coverage * findings["n_words"]
+    clean = _with_findings(docs, index.parts, text, found, cut=True).where(is_light & ~findings["rest_matches"])
+    if unchecked := index.parts[:-1]:
+        clean = _with_findings(materialize(clean), unchecked, f"{found}.rest", again).where(F.col(again)["n_hit"] == 0)
     if length in docs.columns:
         clean = clean.withColumn(length, F.coalesce(F.length(rest).cast(docs.schema[length].dataType), length))
-    return clean.withColumn(text, F.coalesce(rest, text)).drop(found, again, rest)
-
-
-def _with_overlaps(rows: DataFrame, index: BenchmarkIndex, text: Column, name: str) -> DataFrame:
-    """Add the struct ``name``. Rows are stored between two parts, so that a task holds one automaton at a time."""
-    first, *others = index.parts
-    rows = with_fields(rows, F.struct(_scan(text, first).alias(name)))
-    for part in others:
-        more = unused_name()
-        rows = with_fields(materialize(rows), F.struct(_scan(text, part).alias(more)))
-        old, new = F.col(name), F.col(more)
-        both = old.withField("spans", _merged(F.concat(old["spans"], new["spans"])))
-        both = both.withField("item_ids", F.sort_array(F.array_union(old["item_ids"], new["item_ids"])))
-        rows = rows.withColumn(name, both).drop(more)
+    return clean.withColumn(text, F.coalesce(rest, text)).drop(found, again)
+
+
+def _with_findings(rows: DataFrame, parts: Sequence[Broadcast], text: str, name: str, cut: bool = False) -> DataFrame:
+    """Add the struct ``name``. Rows are stored between two parts, so that a task holds one automaton at a time.
+
+    The scan of the last part makes the ``cut``, and holds what is left against that part.
+    """
+    for number, part in enumerate(parts, start=1):
+        earlier = F.col(name) if number > 1 else F.lit(None).cast(from_arrow_type(_FINDINGS))
+        findings = _scan(text_or_empty(text), earlier, part, cut and number == len(parts))
+        rows = with_fields(materialize(rows) if number > 1 else rows, F.struct(findings.alias(name)))
     return rows
 
 
-def _scan(text: Column, part: Broadcast) -> Column:
-    @F.arrow_udf(_FOUND)
-    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary, automaton = cloudpickle.loads(part.value)
-        for texts in batches:
-            pieces = (split_words(texts[portion], _SEPARATORS) for portion in portions(texts, _PORTION_BYTES))
-            yield pa.concat_arrays([_overlaps(words, vocabulary, automaton) for words in pieces])
+def _scan(text: Column, earlier: Column, part: Broadcast, cut: bool) -> Column:
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
+    def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        matcher = cloudpickle.loads(part.value)
+        for texts, before in batches:
+            pieces = portions(texts, _PORTION_BYTES)
+            yield pa.concat_arrays([_findings(texts[piece], before[piece], matcher, cut) for piece in pieces])
 
-    return scan(text)
+    return scan(text, earlier)
 
 
-def _overlaps(words: Words, vocabulary: pa.Array, automaton: SuffixAutomaton) -> pa.Array:
-    tokens = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()[words.codes]
-    spans, items = [[] for _ in words.counts], [set() for _ in words.counts]
-    for run_start, run_end in _known_runs(tokens, words.bounds, automaton.shortest):
-        owner = words.bounds.searchsorted(run_start, "right") - 1
-        own = spans[owner]
-        for start, end, holders in automaton.windows(tokens[run_start:run_end].tolist()):
-            start += run_start
-            while own and own[-1][1] >= start:
-                start = min(start, own.pop()[0])
-            own.append((start, run_start + end))
-            items[owner] |= holders
+def _findings(texts: pa.Array, earlier: pa.Array, matcher: "_Matcher", cut: bool) -> pa.Array:
+    rows = []
+    for text, before, (n_words, spans, items) in zip(texts, earlier.to_pylist(), matcher.matches(texts)):
+        if before:
+            spans = _merged([*spans, *(_Span(**span) for span in before["spans"])])
+            items |= set(before["item_ids"])
+        n_hit = sum(span.end_word - span.first_word for span in spans)
+        rows.append((n_words, n_hit, spans, sorted(items - {None}), _without(text, spans) if cut and spans else None))
+    left_over = matcher.matches(pa.array([row[-1] for row in rows], pa.string())) if cut else repeat((0, [], set()))
+    return pa.array([(*row, bool(spans)) for row, (_, spans, _) in zip(rows, left_over)], _FINDINGS)
 
-    def located(owner: int, start: int, end: int) -> tuple[int, ...]:
-        word, byte = words.bounds[owner], words.offsets[owner]
-        return start - word, end - word, words.starts[start] - byte, words.ends[end - 1] - byte
 
-    span_type = pa.list_(pa.struct([(name, pa.int64()) for name in _SPAN_FIELDS]))
-    columns = [
-        words.counts,
-        pa.array([[located(owner, *span) for span in own] for owner, own in enumerate(spans)], span_type),
-        pa.array([sorted(own - {None}) for own in items], pa.list_(pa.string())),
-    ]
-    return pa.StructArray.from_arrays(columns, ["n_words", "spans", "item_ids"])
+@dataclass(frozen=True)
+class _Matcher:
+    """The distinct words of some items, and the automaton over those words' numbers."""
+
+    vocabulary: pa.Array
+    automaton: SuffixAutomaton
+
+    def matches(self, texts: pa.Array) -> Iterator[tuple[int, list[_Span], set[str | None]]]:
+        """For each text: its number of words, its spans, and the items that they come from."""
+        words = split_words(texts, _SEPARATORS)
+        tokens = pc.index_in(words.vocabulary, self.vocabulary).fill_null(-1).to_numpy()[words.codes]
+        spans, items = [[] for _ in words.counts], [set() for _ in words.counts]
+        for run_start, run_end in _known_runs(tokens, words.bounds, self.automaton.shortest):
+            for start, end, holders in self.automaton.windows(tokens[run_start:run_end].tolist()):
+                owner = words.bounds.searchsorted(run_start, "right") - 1
+                spans[owner].append(_span_in(words, owner, run_start + start, run_start + end))
+                items[owner] |= holders
+        return zip(words.counts.tolist(), map(_merged, spans), items)
 
 
 def _known_runs(tokens: np.ndarray, bounds: np.ndarray, shortest: int) -> Iterator[tuple[int, int]]:
@@ -153,39 +180,24 @@ def _known_runs(tokens: np.ndarray, bounds: np.ndarray, shortest: int) -> Iterat
     return zip(starts[long_enough].tolist(), ends[long_enough].tolist())
 
 
-def _hit_words(found: Column) -> Column:
-    return total(F.transform(found["spans"], lambda span: span["end_word"] - span["first_word"]))
-
-
-def _merged(spans: Column) -> Column:
-    """Join the spans that overlap or touch: with starts and ends sorted apart, a gap is a start beyond the last end."""
-
-    def edges(word: str, byte: str) -> Column:
-        return F.sort_array(F.transform(spans, lambda span: F.struct(span[word].alias(word), span[byte].alias(byte))))
-
-    def span_between(start: Column, end: Column) -> Column:
-        return F.struct(*((end if name.startswith("end") else start)[name].alias(name) for name in _SPAN_FIELDS))
-
-    def joined(starts: Column, ends: Column) -> Column:
-        def is_gap(at: Column) -> Column:
-            return F.coalesce(F.get(starts, at)["first_word"] > F.get(ends, at - 1)["end_word"], F.lit(True))
-
-        return F.zip_with(
-            F.filter(starts, lambda _, at: is_gap(at)),
-            F.filter(ends, lambda _, at: is_gap(at + 1)),
-            span_between,
-        )
+def _span_in(words: Words, owner: int, start: int, end: int) -> _Span:
+    """Where a batch's words from ``start`` up to ``end`` lie in their own text, which is number ``owner``."""
+    word, byte = words.bounds[owner], words.offsets[owner]
+    return _Span(start - word, end - word, words.starts[start] - byte, words.ends[end - 1] - byte)
 
-    return let(
-        edges("first_word", "first_byte"),
-        lambda starts: let(edges("end_word", "end_byte"), lambda ends: joined(starts, ends)),
-    )
 
+def _merged(spans: Iterable[_Span]) -> list[_Span]:
+    """Join the spans that overlap or touch."""
+    joined = []
+    for span in sorted(spans):
+        if not joined or joined[-1].end_word < span.first_word:
+            joined.append(span)
+        elif joined[-1].end_word < span.end_word:
+            joined[-1] = joined[-1]._replace(end_word=span.end_word, end_byte=span.end_byte)
+    return joined
 
-def _without(text: Column, spans: Column) -> Column:
-    def pieces(data: Column) -> Column:
-        starts = F.array_prepend(spans["end_byte"].cast("array<int>"), 0)
-        ends = F.array_append(spans["first_byte"].cast("array<int>"), F.length(data))
-        return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
 
-    return F.array_join(let(text.cast("binary"), pieces), "")
+def _without(text: pa.Scalar, spans: Sequence[_Span]) -> str:
+    data = text.as_buffer().to_pybytes()
+    starts, ends = [0, *(span.end_byte for span in spans)], [*(span.first_byte for span in spans), len(data)]
+    return b"".join(data[start:end] for start, end in zip(starts, ends)).decode()
