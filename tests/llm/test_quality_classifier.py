@@ -51,6 +51,18 @@ def test_attention_finds_the_one_bad_passage_from_document_labels(documents, mod
     assert all(row.top_passage == row.doc_id // 2 % 10 and row.top_attention > 0.5 for row in rows if row.doc_id % 2)
 
 
+def test_a_label_that_hangs_on_single_words_is_learned(documents, labels):
+    def with_a_telling_word(number):
+        # The telling words are made up for the test, and look like all the others.
+        telling = ["Kaluda", "tumira,", "RENOPI."][number % 3] if number % 2 else ""
+        return f"{prose(number, 40 * (number % 7))} {telling} {prose(5000 + number, 90)}"
+
+    docs = documents([(number, with_a_telling_word(number)) for number in range(260)])
+    model = train_quality_model(docs, labels)
+    assert sorted(model.lexicon.words) == ["kaluda", "renopi", "tumira"]
+    assert_same_rows(keep_good(docs.where("doc_id >= 200"), model).select("doc_id"), zip(range(200, 260, 2)))
+
+
 def test_a_text_is_encoded_the_same_alone_and_among_others():
     texts = [text for _, text in awkward_rows()]
     together, lengths = encode_passages(pa.array(texts), 64)

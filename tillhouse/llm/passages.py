@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 
 from tillhouse.llm.batches import hashes_of, offsets_of, places_within, split_words
+from tillhouse.llm.lexicon import Lexicon
 
 # Classes of bytes. The last class is every other byte, which in practice means letters outside ASCII.
 _CLASSES = (
@@ -23,16 +24,20 @@ _CLASSES = (
 _N_CLASSES = len(_CLASSES) + 1
 _WORD_LENGTHS = 12
 _WORD_BUCKETS = 64
+# The leanings that part words into grades, from all but certain signs of a bad text to those of a good one.
+_LEANING_STEPS = (-4.5, -3, -2, -1, -0.25, 0.25, 1, 2, 3, 4.5)
+_N_GRADES = len(_LEANING_STEPS) + 1
 
-N_FEATURES = _N_CLASSES**2 + _WORD_LENGTHS + _WORD_BUCKETS + 3
+N_FEATURES = _N_CLASSES**2 + _WORD_LENGTHS + _WORD_BUCKETS + 2 * _N_GRADES + 3
 
 
-def encode_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
+def encode_passages(texts: pa.Array, passage_words: int, lexicon: Lexicon = Lexicon()) -> tuple[np.ndarray, np.ndarray]:
     """One row of ``N_FEATURES`` bytes per passage, and the number of passages of each text.
 
     A text is cut evenly into passages of at most ``passage_words`` words; without words it is one passage. The features
-    are the square roots of shares: of pairs of byte classes, of word lengths, of hashed words, of words repeated in
-    the passage, of word pairs seen earlier in the text, and of a full passage's length.
+    are the square roots of shares: of pairs of byte classes, of word lengths, of hashed words, of words by their
+    grade in the ``lexicon``, of words repeated in the passage, of word pairs seen earlier in the text, and of a full
+    passage's length. Further ones say which grades occur at all, so that a single telling word stands out.
     """
     words = split_words(texts)
     per_text = np.maximum(-(-words.counts // passage_words), 1)
@@ -54,10 +59,13 @@ def encode_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np
     before[words.bounds[:-1][words.counts > 0]] = n_codes - 1
     in_passage = np.repeat(np.arange(len(n_words)), n_words) * n_codes + codes
     in_text = (np.repeat(np.arange(len(texts)), words.counts) * n_codes + before) * n_codes + codes
+    grades = shares(np.digitize(lexicon.leanings_of(words.vocabulary), _LEANING_STEPS)[codes], _N_GRADES, n_words)
     features = [
         shares(classes[:-1] * _N_CLASSES + classes[1:], _N_CLASSES**2, n_bytes),
         shares(np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, _WORD_LENGTHS, n_words),
         shares((hashes_of(words.vocabulary) % _WORD_BUCKETS).astype(np.uint8)[codes], _WORD_BUCKETS, n_words),
+        grades,
+        grades > 0,
         shares(pd.Series(in_passage).duplicated().to_numpy(), 2, n_words)[:, 1:],
         shares(pd.Series(in_text).duplicated().to_numpy(), 2, n_words)[:, 1:],
         (n_words / passage_words).astype(np.float32)[:, None],

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import offsets_of, places_within, portions
 from tillhouse.llm.columns import text_or_empty, with_fields
 from tillhouse.llm.corpus import labelled_texts
+from tillhouse.llm.lexicon import Lexicon, learn_lexicon
 from tillhouse.llm.optimizers import Adam
 from tillhouse.llm.passages import N_FEATURES, encode_passages
 from tillhouse.storage.scratch import materialize
@@ -80,12 +81,13 @@ class GatedAttention:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted network, with the passage length and the scaling of features that it was fitted to."""
+    """A fitted network, with the passage length, the lexicon and the scaling of features that it was fitted to."""
 
     network: GatedAttention
     passage_words: int
-    centre: np.ndarray
-    spread: np.ndarray
+    lexicon: Lexicon
+    centre: np.ndarray | float = 0.0
+    spread: np.ndarray | float = 1.0
 
     def scaled(self, features: np.ndarray) -> np.ndarray:
         return (features.astype(np.float32) - self.centre) / self.spread
@@ -97,24 +99,28 @@ def train_quality_model(
     label: str = "quality",
     max_examples: int = 5_000,
     max_passages: int = 50_000,
+    max_words: int = 5_000,
     passage_words: int = 64,
     steps: int = 150,
 ) -> QualityModel:
     """Fit to the texts of at most ``max_examples`` labelled ``docs`` with at most ``max_passages`` passages in all.
 
-    Examples are always whole texts, and nothing but the text is an input. ``labelled_texts`` says how null and
-    repeated ids and labels count. Without examples of both labels every text gets the same score: the share of good
-    examples, or 1 if there is no example at all.
+    Examples are always whole texts, and nothing but the text is an input: its form, and the at most ``max_words`` words
+    that tell the labels apart. ``labelled_texts`` says how null and repeated ids and labels count. Without examples of
+    both labels every text gets the same score: the share of good examples, or 1 if there is no example at all.
     """
-    features, lengths, good = _examples(labelled_texts(docs, labels, label, max_examples), passage_words, max_passages)
+    texts = materialize(labelled_texts(docs, labels, label, max_examples))
+    lexicon = learn_lexicon(texts, max_words)
+    features, lengths, good = _examples(texts, passage_words, lexicon, max_passages)
     network = GatedAttention(N_FEATURES)
     if good.all() or not good.any():
         network.weights["output"][:] = 0
         network.weights["output_bias"][:] = 100 if good.all() else -100
-        return QualityModel(network, passage_words, np.zeros(N_FEATURES, np.float32), np.ones(N_FEATURES, np.float32))
+        return QualityModel(network, passage_words, lexicon)
 
     # The floor under the spread keeps features that hardly vary from being blown up into noise.
-    model = QualityModel(network, passage_words, features.mean(axis=0, dtype=np.float32), _spread(features) + 64)
+    centre, spread = features.mean(axis=0, dtype=np.float32), _spread(features) + 64
+    model = QualityModel(network, passage_words, lexicon, centre, spread)
     passages, optimizer = model.scaled(features), Adam(list(network.weights.values()), rate=0.03)
     decay = 0.3 / len(good)
     for _ in range(steps):
@@ -127,8 +133,9 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     """Add ``score`` (0 to 1, higher is better), ``n_passages``, ``top_passage`` and ``top_attention`` to every row.
 
     The last two name the passage, from 0, that weighed most, the first one in a tie. A null text is scored as an
-    empty one, which is one passage without words. Repeated rows and null ids are scored like any other; input columns
-    of the four names are replaced and all others pass through.
+    empty one, which is one passage without words, and every passage of a long text counts. Repeated rows and null ids
+    are scored like any other, and no rows give no rows. Input columns of the four names are replaced and all others
+    pass through.
     """
     return with_fields(docs, _assessment(text_or_empty(text), model))
 
@@ -140,7 +147,7 @@ def keep_good(docs: DataFrame, model: QualityModel, text: str = "text", threshol
 
 def _assessment(text: Column, model: QualityModel) -> Column:
     def assess_portion(texts: pa.Array) -> pa.Array:
-        features, lengths = encode_passages(texts, model.passage_words)
+        features, lengths = encode_passages(texts, model.passage_words, model.lexicon)
         scores, attention = model.network.predict(model.scaled(features).astype(float), lengths)
         firsts = offsets_of(lengths)[:-1]
         most = np.maximum.reduceat(attention, firsts)
@@ -155,14 +162,14 @@ def _assessment(text: Column, model: QualityModel) -> Column:
     return assess(text)
 
 
-def _examples(texts: DataFrame, passage_words: int, max_passages: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _examples(texts: DataFrame, passage_words: int, lexicon: Lexicon, max_passages: int) -> tuple[np.ndarray, ...]:
     """The passages, lengths and labels of as many whole texts as fit, taken in the order of their ids' hashes."""
 
     @F.arrow_udf("binary")
     def encoded(batch: pa.Array) -> pa.Array:
         bags = []
         for portion in portions(batch, _PORTION_BYTES):
-            features, lengths = encode_passages(batch[portion], passage_words)
+            features, lengths = encode_passages(batch[portion], passage_words, lexicon)
             bags += [bag.tobytes() for bag in np.split(features, offsets_of(lengths)[1:-1])]
         return pa.array(bags, pa.binary())
 
