@@ -87,8 +87,9 @@ def scan_licenses(
     Adds ``n_paragraphs``, ``findings`` and ``licenses``. There is a finding for each paragraph whose likeliest class
     is not ``unknown``: ``paragraph`` (from 0), ``family``, ``probability``, ``unknown_probability``, ``template_share``
     and ``confirmed``. Of equally likely families the first by name wins. ``licenses`` lists the confirmed families,
-    sorted. A null text is one empty paragraph and has no findings. Repeated rows and null ids are scanned like any
-    other; input columns of the three names are replaced and all others pass through.
+    sorted. A null or empty text is one empty paragraph and has no findings, and a long one is scanned to its end.
+    Repeated rows and null ids are scanned like any other, and no rows give no rows. Input columns of the three names
+    are replaced and all others pass through.
     """
     telling = sorted({word for ngram in model.weights for word in _content_words(ngram)})
 

@@ -52,7 +52,8 @@ def format_preferences(
     prompts and completions are to be read one after another, so that no conversation has to fit in one task.
 
     A null text is empty, a null role is the template's ``missing_role``, a null position comes first, and null ids form
-    one pair. Repeated rows count once, and different turns at one position are ordered by role and text.
+    one pair. Repeated rows count once, and different turns at one position are ordered by role and text. No text is
+    ever shortened, and no turns give no rows.
     """
     role = F.coalesce("role", F.lit(template.missing_role))
     said = F.struct("turn", role.alias("role"), text_or_empty("text").alias("text"))

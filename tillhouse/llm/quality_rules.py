@@ -96,8 +96,9 @@ def judge(docs: DataFrame, rules: DecisionList, text: str = "text") -> DataFrame
     """Add the counts of ``text_statistics`` and the verdict to every row, repeated rows and null ids included.
 
     ``base_failed`` marks texts of under ten words or with over 20% of their words in repeats, ``rule`` is the first
-    learned rule that the text meets, and ``kept`` says that neither applies. A null text has no words, so it fails.
-    Input columns of these names are replaced and all others pass through.
+    learned rule that the text meets, and ``kept`` says that neither applies. A null or empty text has no words, so it
+    fails, and a long one is counted to its end. A value that equals a threshold is not above it. No rows give no
+    rows. Input columns of these names are replaced and all others pass through.
     """
     verdict = let(text_statistics(text_or_empty(text)), lambda statistics: _with_verdict(statistics, rules))
     return with_fields(docs, verdict)

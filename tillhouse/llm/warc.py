@@ -44,7 +44,8 @@ def write_archives(
 
     Of the pages whose payloads are equal and at least ``min_revisit_bytes`` long, the one with the largest id is a
     response and the others revisit it. A null id is the smallest, and of repeated rows just one is the response. Null
-    html is an empty payload, a null url is ``about:blank``, and other columns are ignored.
+    html is an empty payload, a null url is ``about:blank``, and other columns are ignored. No payload is ever
+    truncated, and no rows give archives without records.
 
     Each task writes one archive, with a dictionary that is trained on its first records. Spark commits the files, so
     a retried task leaves nothing behind.
