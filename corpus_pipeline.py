@@ -1,12 +1,14 @@
 """From raw documents to token ids: two quality filters, near duplicates, benchmark passages, and the tokenizer.
 
-Every stage takes what the one before it kept. All but the last return the columns that they were given, extra ones
-included, and an empty table gives an empty table. The two filters learn from the labelled documents of the data
-folder rather than from their own input, which by the second stage holds hardly any bad example.
+Every stage takes what the one before it kept, and reads each text to its end. All but the last return the columns
+that they were given, extra ones included whatever their names, and an empty table gives an empty table. Rows with
+null or repeated ids are documents like any other, so repeated rows go only as the near duplicates that they are.
+
+The two filters learn from the labelled documents of the data folder rather than from their own input, which by the
+second stage holds hardly any bad example.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.decontamination import decontaminate, index_benchmark
@@ -39,9 +41,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``doc_id``, ``n_tokens``, ``token_ids`` and the ``text`` that those decode to; null is empty."""
-    tokenizer = default_tokenizer(spark)
-    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return tokenizer.encode(docs).select("doc_id", n_tokens, "token_ids", tokenizer.decode("token_ids").alias("text"))
+    encoded = default_tokenizer(spark).encode(docs, outputs=("n_tokens", "token_ids", "decoded"))
+    return encoded.withColumnRenamed("decoded", "text")
 
 
 STAGES = [

@@ -1,9 +1,7 @@
 """The text operators, each applied with its default parameters to a whole table of a data folder."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,15 +128,10 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of token ids, and digests of the ids and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def digest(token_ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids])
-
-    tokenizer = default_tokenizer(spark)
-    return tokenizer.encode(read_table(spark, data_dir, "documents")).select(
+    docs = read_table(spark, data_dir, "documents")
+    return default_tokenizer(spark).encode(docs, outputs=("n_tokens", "packed_ids", "decoded")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

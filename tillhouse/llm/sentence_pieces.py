@@ -8,7 +8,7 @@ with the white space markers before it. Each distinct chunk of the corpus is seg
 3. The ids are joined back by position. The blocks are stored in buckets, so that only the ids are shuffled for this.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +33,9 @@ MARKER = "▁"
 _NO_NORMALIZATION = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
 _BLOCKS_PER_SHARD = 2
 
+# What ``encode`` can give for a text, with its type.
+_OUTPUTS = {"n_tokens": "long", "token_ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
+
 
 class PieceTokenizer:
     """A SentencePiece model, read from ``model_file`` on the submitting machine and broadcast.
@@ -56,15 +59,21 @@ class PieceTokenizer:
         text: str = "text",
         begin: bool = True,
         end: bool = True,
+        outputs: Sequence[str] = ("token_ids",),
         block_bytes: int = 8 << 20,
         max_shards: int = 1024,
     ) -> DataFrame:
         """Give every row its id and ``token_ids``, the same as the library's ``encode`` without sampling.
 
-        A null text is empty, so it has only its ``begin`` and ``end`` ids, where the model has such. Rows with repeated
-        or null ids are encoded one by one, and other columns are ignored. A block asks at most ``max_shards`` shards.
-        A corpus that needs more, beyond 16 GB by default, has several tables that each serve a share of the blocks,
-        which also keeps the commonest chunks from piling up in one task.
+        Other ``outputs`` are ``n_tokens``, ``packed_ids`` (little-endian unsigned 32-bit integers, as in training
+        shards) and ``decoded``, the text that the ids decode to.
+
+        A null text is empty, so it has only its ``begin`` and ``end`` ids, where the model has such. A text is encoded
+        whole however long it is. Rows with repeated or null ids are encoded one by one, other columns are ignored, and
+        no rows give no rows.
+
+        A block asks at most ``max_shards`` shards. A corpus that needs more, beyond 16 GB by default, has several
+        tables that each serve a share of the blocks, which also keeps the commonest chunks from piling up in one task.
         """
         rows = docs.select(F.col(identifier).alias("id"), text_or_empty(text).alias("text"))
         needed = shards_for(text_bytes(rows, "text"), _BLOCKS_PER_SHARD * block_bytes)
@@ -76,7 +85,8 @@ class PieceTokenizer:
         answers = _segmented(requests, self._model)
         before = [self._begin_id] if begin and self._begin_id >= 0 else []
         after = [self._end_id] if end and self._end_id >= 0 else []
-        return _assembled(blocks.drop("requests"), answers, before, after).withColumnRenamed("id", identifier)
+        assembled = _assembled(blocks.drop("requests"), answers, self._model, before, after, outputs)
+        return assembled.withColumnRenamed("id", identifier)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text of each array of ids, by the library's ``decode``. Null stays null, and null ids are passed over."""
@@ -84,10 +94,8 @@ class PieceTokenizer:
 
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            decode = SentencePieceProcessor(model_proto=model.value).decode
-            for batch in batches:
-                lists = (row.values.drop_null().to_numpy().tolist() if row.is_valid else None for row in batch)
-                yield pa.array([None if ids is None else decode(ids) if ids else "" for ids in lists], pa.string())
+            processor = SentencePieceProcessor(model_proto=model.value)
+            return (_decoded(batch, processor) for batch in batches)
 
         return decoded(token_ids)
 
@@ -152,21 +160,45 @@ def _segmented(requests: DataFrame, model: Broadcast) -> DataFrame:
     return requests.groupBy("table", "shard").applyInArrow(segment, "block long, shard long, payload binary")
 
 
-def _assembled(blocks: DataFrame, answers: DataFrame, before: list[int], after: list[int]) -> DataFrame:
+def _assembled(
+    blocks: DataFrame, answers: DataFrame, model: Broadcast, before: list[int], after: list[int], outputs: Sequence[str]
+) -> DataFrame:
+    """All ``outputs`` are made in this one step, as every further one would hold a Python worker of its own."""
+
     def assemble(block: pa.Table, answered: pa.Table) -> pa.Table:
-        codes, per_text, shard_of = unpack(block["layout"][0].as_py())
-        lengths, ids = unpack_all(answered.sort_by("shard")["payload"].to_pylist(), 2)
-        # The table's rows are in the order of the requests, followed by what comes before and after each text.
-        table = list_array(np.array([*before, *after], np.int32), [len(before), len(after)])
-        table = pa.concat_arrays([list_array(ids.astype(np.int32), lengths), table])
-        row_of_code = np.argsort(np.argsort(shard_of, kind="stable"))
-        bounds = offsets_of(per_text + 2)
-        is_chunk, positions = np.ones(bounds[-1], bool), np.full(bounds[-1], len(lengths))
-        is_chunk[bounds[:-1]] = is_chunk[bounds[1:] - 1] = False
-        positions[is_chunk], positions[bounds[1:] - 1] = row_of_code[codes], len(lengths) + 1
-        joined = table.take(positions)
-        token_ids = pa.ListArray.from_arrays(joined.offsets.take(bounds), joined.values)
-        return pa.table({"id": block["ids"][0].values, "token_ids": token_ids})
-
-    schema = f"id {blocks.schema['ids'].dataType.elementType.simpleString()}, token_ids array<int>"
+        token_ids = _joined_by_position(block["layout"][0].as_py(), answered, before, after)
+        bounds = token_ids.offsets.to_numpy().astype(np.int64)
+        columns = {
+            "id": block["ids"][0].values,
+            "n_tokens": np.diff(bounds),
+            "token_ids": token_ids,
+            "packed_ids": binary_array(token_ids.values.to_numpy().view("<u4"), 4 * bounds).cast(pa.binary()),
+        }
+        if "decoded" in outputs:
+            columns["decoded"] = _decoded(token_ids, SentencePieceProcessor(model_proto=model.value))
+        return pa.table(columns).select(["id", *outputs])
+
+    id_type = blocks.schema["ids"].dataType.elementType.simpleString()
+    schema = ", ".join([f"id {id_type}", *(f"{name} {_OUTPUTS[name]}" for name in outputs)])
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
+
+
+def _joined_by_position(layout: bytes, answered: pa.Table, before: list[int], after: list[int]) -> pa.ListArray:
+    """The ids of each text of a block."""
+    codes, per_text, shard_of = unpack(layout)
+    lengths, ids = unpack_all(answered.sort_by("shard")["payload"].to_pylist(), 2)
+    # The table's rows are in the order of the requests, followed by what comes before and after each text.
+    table = list_array(np.array([*before, *after], np.int32), [len(before), len(after)])
+    table = pa.concat_arrays([list_array(ids.astype(np.int32), lengths), table])
+    row_of_code = np.argsort(np.argsort(shard_of, kind="stable"))
+    bounds = offsets_of(per_text + 2)
+    is_chunk, positions = np.ones(bounds[-1], bool), np.full(bounds[-1], len(lengths))
+    is_chunk[bounds[:-1]] = is_chunk[bounds[1:] - 1] = False
+    positions[is_chunk], positions[bounds[1:] - 1] = row_of_code[codes], len(lengths) + 1
+    joined = table.take(positions)
+    return pa.ListArray.from_arrays(joined.offsets.take(bounds), joined.values)
+
+
+def _decoded(token_ids: pa.ListArray, processor: SentencePieceProcessor) -> pa.Array:
+    lists = (row.values.drop_null().to_numpy().tolist() if row.is_valid else None for row in token_ids)
+    return pa.array([None if ids is None else processor.decode(ids) if ids else "" for ids in lists], pa.string())
