@@ -32,6 +32,8 @@ MARKER = "▁"
 # removal of white space. Chunks come from texts that are normalised already.
 _NO_NORMALIZATION = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
 _BLOCKS_PER_SHARD = 2
+# Requests are both stored and shuffled, so they are worth compressing harder.
+_REQUEST_COMPRESSION = 6
 
 # What ``encode`` can give for a text, with its type.
 _OUTPUTS = {"n_tokens": "long", "token_ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
@@ -114,13 +116,13 @@ def _blocks(rows: DataFrame, model: Broadcast, shards: int, block_bytes: int) ->
             requests = []
             for start, length in zip(*runs(shard_of[order])):
                 data, offsets = bytes_of(chunks.dictionary.take(order[start : start + length]))
-                requests.append((shard_of[order[start]], pack(offsets), zstandard.compress(data, 1)))
+                requests.append((shard_of[order[start]], pack(offsets), zstandard.compress(data, _REQUEST_COMPRESSION)))
             request_type = pa.struct({"shard": pa.int64(), "offsets": pa.binary(), "chunks": pa.binary()})
             yield pa.record_batch(
                 {
                     "block": [number],
                     "ids": list_array(block["id"], [len(block)]),
-                    "layout": [pack(chunks.indices.to_numpy(), per_text, shard_of)],
+                    "layout": [_pack_layout(chunks.indices.to_numpy(), per_text, shard_of)],
                     "requests": pa.array([requests], pa.list_(request_type)),
                 }
             )
@@ -140,6 +142,20 @@ def _chunks(marked: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return binary_array(data, edges).dictionary_encode(), np.diff(edges.searchsorted(offsets))
 
 
+def _pack_layout(codes: np.ndarray, per_text: np.ndarray, shard_of: np.ndarray) -> bytes:
+    """Chunks are numbered as they first occur, so a first occurrence needs one bit instead of its number."""
+    is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    return pack(np.packbits(is_first), codes[~is_first], per_text, shard_of)
+
+
+def _unpack_layout(layout: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    bits, repeated, per_text, shard_of = unpack(layout)
+    is_first = np.unpackbits(bits.astype(np.uint8), count=per_text.sum()).astype(bool)
+    codes = is_first.cumsum() - 1
+    codes[~is_first] = repeated
+    return codes, per_text, shard_of
+
+
 def _segmented(requests: DataFrame, model: Broadcast) -> DataFrame:
     """Answer each request with the number of ids of each of its chunks, and the ids."""
 
@@ -185,7 +201,7 @@ def _assembled(
 
 def _joined_by_position(layout: bytes, answered: pa.Table, before: list[int], after: list[int]) -> pa.ListArray:
     """The ids of each text of a block."""
-    codes, per_text, shard_of = unpack(layout)
+    codes, per_text, shard_of = _unpack_layout(layout)
     lengths, ids = unpack_all(answered.sort_by("shard")["payload"].to_pylist(), 2)
     # The table's rows are in the order of the requests, followed by what comes before and after each text.
     table = list_array(np.array([*before, *after], np.int32), [len(before), len(after)])
