@@ -96,7 +96,7 @@ def test_the_strength_of_simulated_restaurants_is_recovered():
 
 def test_counts_are_exact_across_cells_hops_and_copies_of_a_hot_cell(documents, training, model):
     rows = [*training, (300, "w1 never seen w2"), (301, chained_text(301))]
-    assert model.grid.routes.hops > 1 and model.cell_tokens.max() > model.n_tokens / 3
+    assert model.grid.routes.hops > 1 and max(model.heavy_cells["tokens"].to_pylist()) > model.n_tokens / 3
     assert_same_rows(score_texts(documents(rows), model).select(COUNTED), plain_scores(rows, training))
 
 

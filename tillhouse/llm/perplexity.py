@@ -4,7 +4,7 @@ The tokens go to the model, not the model to the tokens: each bigram is sent to
 the vocabulary about its words, and its sums per document are added up.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -31,8 +31,8 @@ def score_texts(docs: DataFrame, model: PitmanYorModel, identifier: str = "doc_i
 
     ``score`` is the log10 probability of the whole text and its end, where each token's predictive probability is
     the mean over the model's seatings. ``base_score`` is the same under the unigram counts with 0.1 added to each.
-    A token is known if it occurred in training. A null text is scored as an empty one. Rows with repeated or null
-    ids are scored one by one, and other columns are ignored.
+    A token is known if it occurred in training. A null text is scored as an empty one, which is just its end. Rows
+    with repeated or null ids are scored one by one, other columns are ignored, and no rows give no rows.
     """
     rows = with_row_keys(docs.select(F.col(identifier).alias("id"), text_or_empty(text).alias("text")), "id")
     sums = _sums(rows.select("key", "text"), model)
@@ -49,11 +49,8 @@ def score_texts(docs: DataFrame, model: PitmanYorModel, identifier: str = "doc_i
 
 def _sums(rows: DataFrame, model: PitmanYorModel) -> DataFrame:
     grid, samples, n_tokens = model.grid, model.samples, model.n_tokens
-    # A cell that a very common bigram would overload works in several copies, each for some of the documents.
-    expected_bytes = model.cell_tokens / max(n_tokens, 1) * text_bytes(rows, "text")
-    counts = np.maximum(np.ceil(expected_bytes / (2 * model.cell_bytes)), 1).astype(np.int64)
-    routes = Routes(grid.cells * int(counts.max()), grid.fan_out)
-    copies = rows.sparkSession.sparkContext.broadcast(counts)
+    copies = rows.sparkSession.sparkContext.broadcast(_CellCopies(model, text_bytes(rows, "text")))
+    routes = Routes(grid.cells * copies.value.most, grid.fan_out)
 
     def post(batch: pa.RecordBatch) -> Iterator[Parcel]:
         batch = batch.sort_by("key")
@@ -61,10 +58,10 @@ def _sums(rows: DataFrame, model: PitmanYorModel) -> DataFrame:
         words, owners = ids[codes], np.repeat(batch["key"].to_numpy(), lengths)
         contexts = np.roll(words, 1)
         cells = grid.cell_of(contexts, words)
-        return routes.deal(cells + grid.cells * (scrambled(owners) % copies.value[cells]), contexts, words, owners)
+        return routes.deal(cells + grid.cells * (scrambled(owners) % copies.value.of(cells)), contexts, words, owners)
 
     def to_copies(cell: int, payload: bytes) -> list[Parcel]:
-        return [(cell + grid.cells * copy, payload) for copy in range(copies.value[cell])]
+        return [(cell + grid.cells * copy, payload) for copy in range(copies.value.of([cell])[0])]
 
     def ask(cell: int, tokens: list[bytes]) -> Iterator[Parcel]:
         ids = np.sort(pd.unique(np.concatenate([pd.unique(np.concatenate(unpack(each)[:2])) for each in tokens])))
@@ -92,6 +89,21 @@ def _sums(rows: DataFrame, model: PitmanYorModel) -> DataFrame:
     return each_shard(add_up, routes.deliver(each_shard(score, tokens, answers, bigrams, tables)), schema=_SUMS)
 
 
+class _CellCopies:
+    """A cell that a very common bigram would overload works in several copies, each for some of the documents."""
+
+    def __init__(self, model: PitmanYorModel, scored_bytes: int):
+        tokens = model.heavy_cells["tokens"].to_numpy()
+        # The last entry serves the cells that are not listed, which are no larger than any that is.
+        shares = np.append(tokens, tokens.min(initial=model.n_tokens)) / max(model.n_tokens, 1)
+        self._cells = pd.Index(model.heavy_cells["cell"].to_numpy())
+        self._copies = np.maximum(np.ceil(shares * scored_bytes / (2 * model.cell_bytes)), 1).astype(np.int64)
+        self.most = int(self._copies.max())
+
+    def of(self, cells: Sequence[int]) -> np.ndarray:
+        return self._copies[self._cells.get_indexer(cells)]
+
+
 class _Cell:
     """The part of the model that one cell's tokens need. Each array ends with the entry for what was never seen."""
 

@@ -6,13 +6,15 @@ sweep reseats the parent, draws the restaurants' strength, their rates and the p
 restaurants. Bigrams stay in the cells of a ``Grid`` and words in its shards; only a few totals leave the executors.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import total
 from tillhouse.llm.batches import sums_by
 from tillhouse.llm.bigrams import Grid, count_bigrams
 from tillhouse.llm.columns import text_or_empty
@@ -23,6 +25,8 @@ from tillhouse.storage.scratch import materialize, releasing_shuffles
 
 PARENT_STRENGTH = 1.0
 
+_MOST_HEAVY_CELLS = 500_000
+
 
 @dataclass(frozen=True)
 class Sweep:
@@ -57,7 +61,8 @@ class PitmanYorModel:
 
     Per cell, ``bigrams`` holds the counts, and ``tables`` the tables of its repeated bigrams summed over the
     ``samples``. Per shard, ``vocabulary`` holds the words and their counts, then for each sample the tables in their
-    own restaurants, their customers in the parent and their tables in the parent.
+    own restaurants, their customers in the parent and their tables in the parent. ``heavy_cells`` gives the
+    ``tokens`` in each ``cell`` of the 500,000 largest; it serves only to spread work.
     """
 
     grid: Grid
@@ -65,13 +70,10 @@ class PitmanYorModel:
     tables: DataFrame
     vocabulary: DataFrame
     samples: tuple[Sweep, ...]
-    cell_tokens: np.ndarray
+    n_tokens: int
+    heavy_cells: pa.Table
     cell_bytes: int
 
-    @property
-    def n_tokens(self) -> int:
-        return int(self.cell_tokens.sum())
-
 
 def train_pitman_yor(
     docs: DataFrame,
@@ -86,7 +88,9 @@ def train_pitman_yor(
     """Count every token of ``docs``, run ``burn_in`` sweeps, and keep ``samples`` successive seatings from there.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text. A null text is
-    just its end, and repeated rows count each time. Without any rows the model knows only the unknown word.
+    just its end, a long one counts in full, repeated rows count each time, and other columns are ignored. Without any
+    rows the model knows only the unknown word.
+
     ``cell_bytes`` of text make one cell; like ``seed``, it changes the random draws but not their distribution.
     """
     if not 0 < discount < 1 or samples < 1:
@@ -96,7 +100,10 @@ def train_pitman_yor(
         grid = Grid.of(texts, text_bytes(texts, "text"), cell_bytes, fan_out)
         bigrams = materialize(count_bigrams(texts, grid))
         words = materialize(_count_words(bigrams, grid))
-        n_types, cell_tokens = int(_per_shard(words, grid, len).sum()), _per_shard(bigrams, grid, np.sum)
+        (n_types,) = words.agg(total(_measured(len))).first()
+        cells = materialize(bigrams.select(F.col("shard").alias("cell"), _measured(np.sum).alias("tokens")))
+        (n_tokens,) = cells.agg(total("tokens")).first()
+        heavy_cells = cells.orderBy(F.desc("tokens"), "cell").limit(min(grid.cells, _MOST_HEAVY_CELLS)).toArrow()
 
         seating = materialize(_first_seating(bigrams, discount))
         sweep, kept = Sweep(seed, 0, discount, n_types, 0.0, parent_tables=n_types), []
@@ -110,7 +117,7 @@ def train_pitman_yor(
         sweeps, seatings = zip(*kept)
         tables = materialize(each_shard(_summed_tables, *seatings))
         vocabulary = materialize(_vocabulary(words, grid, sweeps, seatings))
-    return PitmanYorModel(grid, bigrams, tables, vocabulary, sweeps, cell_tokens, cell_bytes)
+    return PitmanYorModel(grid, bigrams, tables, vocabulary, sweeps, n_tokens, heavy_cells, cell_bytes)
 
 
 def _count_words(bigrams: DataFrame, grid: Grid) -> DataFrame:
@@ -132,12 +139,14 @@ def _count_words(bigrams: DataFrame, grid: Grid) -> DataFrame:
     return each_shard(merge, grid.routes.deliver(each_parcel(post, bigrams)))
 
 
-def _per_shard(parcels: DataFrame, grid: Grid, measure) -> np.ndarray:
-    """One number per shard: ``measure`` of the third column of its parcel."""
-    numbers = np.zeros(grid.cells, np.int64)
-    measured = each_parcel(lambda shard, payload: [(shard, pack([measure(unpack(payload)[2])]))], parcels).toArrow()
-    numbers[measured["shard"].to_numpy()] = unpack_all(measured["payload"].to_pylist(), 1)[0]
-    return numbers
+def _measured(measure: Callable[[np.ndarray], int]) -> Column:
+    """``measure`` of the third column of each parcel."""
+
+    @F.arrow_udf("long")
+    def measured(payloads: pa.Array) -> pa.Array:
+        return pa.array([measure(unpack(payload.as_py())[2]) for payload in payloads], pa.int64())
+
+    return measured("payload")
 
 
 def _first_seating(bigrams: DataFrame, discount: float) -> DataFrame:
