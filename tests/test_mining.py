@@ -101,3 +101,19 @@ def test_a_small_catalogue_is_recommended_whole(table):
     lines = [(customer, 1, product, 1, None) for customer, products in bought.items() for product in products]
     recommended = recommend(table("order_items", lines), table("shop_orders", orders), date(2024, 1, 2))
     assert_same_rows(recommended.drop("score"), [(2, 1, 11), (2, 2, 10), (3, 1, 10)])
+
+
+def test_communities_depend_neither_on_what_counts_as_oversized_nor_on_repeated_lines(spark):
+    chance = random.Random(1)
+    themes = [range(start, start + 14) for start in range(0, 60, 10)]
+    lines = [(basket, item) for basket in range(90) for item in chance.sample(themes[basket % 6], chance.randint(1, 6))]
+    lines += [(basket, item) for basket in (90, 91) for item in chance.sample(range(70), 12)]
+
+    def found(rows, ordinary_lines):
+        frame = spark.createDataFrame(rows, ["basket", "item"])
+        return dict(rows_of(network.communities(Baskets.of(frame, "basket", "item", ordinary_lines=ordinary_lines))))
+
+    plain = found(lines, 512)
+    assert 2 < len(set(plain.values())) < 12 and set(plain.values()) <= plain.keys()
+    assert found(lines + [lines[-1]] * 520, 512) == plain
+    assert found(lines, 3) == plain

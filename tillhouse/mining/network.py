@@ -1,90 +1,113 @@
-"""The network in which two products are linked as strongly as the number of baskets that hold both."""
+"""The network in which two products are linked as strongly as the number of baskets that hold both.
+
+Its links are never stored. Whatever flows along them is added up per basket, and each member receives that sum less
+its own part, which is the same thing at a cost that follows the number of lines.
+"""
+
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
-from tillhouse.operators.baskets import Baskets, both_ways
-from tillhouse.operators.grouping import group_totals, stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.grouping import group_sizes, group_totals, stack
+from tillhouse.operators.joins import anti_join, left_join_zeros, lookup, tiled_join
+from tillhouse.operators.ordering import top_per_group
 from tillhouse.storage.scratch import materialize
 
-# If all products moved at once, neighbours would keep swapping places.
-_SHARE_THAT_MAY_MOVE = 0.8
-
 
 def centrality(baskets: Baskets, iterations: int = 10, damping: float = 0.85) -> DataFrame:
-    """The number of ``neighbours`` and the weighted PageRank ``score`` of every linked product. Scores add up to 1.
-
-    An oversized basket is not turned into links. What its members pass on is added up once, and each receives that
-    sum less its own part, which is the same thing at linear cost.
-    """
-    links = _stored_links(baskets.ordinary_pairs())
-    strengths = baskets.members().groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"))
-    products = materialize(baskets.partner_counts(links).join(strengths, "item"))
-    even = 1 / max(products.count(), 1)
-    scores = products.select("item", "strength", F.lit(even).alias("score"))
+    """The number of ``neighbours`` and the weighted PageRank ``score`` of every linked product. Scores add up to 1."""
+    members = _linked_members(baskets)
+    strengths = materialize(group_totals(members, "item", strength="links"))
+    even = 1 / max(strengths.count(), 1)
+    scores = strengths.withColumn("score", F.lit(even))
     for _ in range(iterations):
-        received = _receive(baskets, links, scores.select("item", (F.col("score") / F.col("strength")).alias("share")))
-        score = (1 - damping) * even + damping * F.sum("received")
-        scores = materialize(received.groupBy("item").agg(F.sum("weight").alias("strength"), score.alias("score")))
-    return products.join(scores, "item").select("item", "partners", "score").toDF("product_id", "neighbours", "score")
-
-
-def _stored_links(pairs: DataFrame) -> DataFrame:
-    """Both directions of each pair, sorted so that every iteration adds up an item's links before it shuffles."""
-    return materialize(both_ways(pairs).orderBy("item", "partner"))
-
-
-def _receive(baskets: Baskets, links: DataFrame, shares: DataFrame) -> DataFrame:
-    """What each item has ``received`` over links of what ``weight``, given each item's share per unit of weight."""
-    direct = links.join(shares.withColumnRenamed("item", "partner"), "partner").select(
-        "item", F.col("baskets").alias("weight"), (F.col("baskets") * F.col("share")).alias("received")
-    )
-    if baskets.oversized is None:
-        return direct
-    members = baskets.oversized.join(shares, "item")
-    pooled = lookup(members, group_totals(members, "basket", pool="share"), "basket")
-    return direct.union(pooled.select("item", F.col("size") - 1, F.col("pool") - F.col("share")))
+        giving = members.join(scores.select("item", (F.col("score") / F.col("strength")).alias("share")), "item")
+        pooled = lookup(giving, group_totals(giving, "basket", pool="share"), "basket")
+        score = (1 - damping) * even + damping * F.sum(F.col("pool") - F.col("share"))
+        scores = materialize(pooled.groupBy("item").agg(F.sum("links").alias("strength"), score.alias("score")))
+    scored = baskets.partner_counts().join(scores, "item")
+    return scored.select("item", "partners", "score").toDF("product_id", "neighbours", "score")
 
 
-def communities(baskets: Baskets, iterations: int = 8) -> DataFrame:
+def communities(baskets: Baskets, tolerance: float = 1e-3) -> DataFrame:
     """Give every ``product_id`` in a basket a ``community_id``, by label propagation that raises modularity.
 
-    All products start alone. In each iteration most of them move to the neighbouring community to which they are
-    linked most in excess of chance (Barber and Clark, 2009), so best sellers cannot pull everything into one.
+    All products start alone. In each round they move to the neighbouring community to which they are linked most in
+    excess of chance (Barber and Clark, 2009), so best sellers cannot pull everything into one. Moves go to lower and
+    to higher ids in turn, which keeps neighbours from swapping places. The rounds end once one of each has together
+    raised modularity by no more than ``tolerance`` of it, and the best state counts.
+
+    Every basket links all its products alike, whatever its size and however often a line is repeated.
     """
-    links = _stored_links(_sparse_links(baskets))
-    nodes = materialize(group_totals(links, "item", strength="baskets"))
+    members = _linked_members(baskets)
+    nodes = materialize(group_totals(members, "item", strength="links")).withColumn("community", F.col("item"))
     (total_strength,) = nodes.agg(F.sum("strength")).first()
-    nodes = nodes.withColumn("community", F.col("item"))
-    for iteration in range(iterations if total_strength else 0):
-        nodes = materialize(_move(nodes, links, total_strength, iteration))
+    homes = None if baskets.oversized is None else baskets.largest_oversized(1).select("basket", "item")
+
+    states, modularities = [], []
+    for downwards in cycle((True, False)) if total_strength else ():
+        choices = materialize(_best_choices(_pulls(baskets, homes, nodes), nodes, total_strength))
+        inside, by_chance = choices.agg(F.sum("inside"), F.sum("by_chance")).first()
+        states.append(nodes)
+        modularities.append(inside / total_strength - int(by_chance) / total_strength**2)
+        if len(states) > 2 and max(modularities[-2:]) - max(modularities[:-2]) <= tolerance * abs(max(modularities)):
+            nodes = states[modularities.index(max(modularities))]
+            break
+        moved = (F.least if downwards else F.greatest)("best", "current")
+        nodes = choices.select("item", "strength", moved.alias("community"))
+
     products = baskets.item_counts().join(nodes, "item", "left")
     return products.select(F.col("item").alias("product_id"), F.coalesce("community", "item").alias("community_id"))
 
 
-def _sparse_links(baskets: Baskets) -> DataFrame:
-    """Pairs from the ordinary baskets. An oversized one becomes a node of its own, linked once to each member."""
-    pairs = baskets.ordinary_pairs()
-    if baskets.oversized is None:
-        return pairs
-    return pairs.union(baskets.oversized.select("item", F.xxhash64("basket"), F.lit(1)))
+def _linked_members(baskets: Baskets) -> DataFrame:
+    """A row per ``basket`` and ``item``, with the number of ``links`` that the basket gives the item, if any."""
+    return baskets.members().where(F.col("size") > 1).select("basket", "item", (F.col("size") - 1).alias("links"))
 
 
-def _move(nodes: DataFrame, links: DataFrame, total_strength: int, iteration: int) -> DataFrame:
-    pulls = links.join(nodes.select(F.col("item").alias("partner"), "community"), "partner").drop("partner")
-    choices = stack([pulls, nodes.select("item", "community", F.lit(0).alias("baskets"))])
-    choices = choices.groupBy("item", "community").agg(F.sum("baskets").alias("pull"))
-    choices = lookup(choices, nodes.groupBy("community").agg(F.sum("strength").alias("volume")), "community")
-    choices = choices.join(nodes.withColumnRenamed("community", "current"), "item")
+def _pulls(baskets: Baskets, homes: DataFrame | None, nodes: DataFrame) -> DataFrame:
+    """How often an ``item`` meets other members of each ``community`` in its baskets: that community's ``pull``.
 
+    An item's ``home``, its largest oversized basket, may hold too many communities to offer it all of them. Of those
+    with equally many members there, only the lightest can be its best choice, or the second lightest if the first is
+    its own. The home offers just these, and adds its part to every community that is offered in any way.
+    """
+    seated = _linked_members(baskets).join(nodes, "item").select("basket", "item", "community")
+    shares = group_sizes(seated, ["basket", "community"], "pull")
+    itself = seated.select("item", "community", F.lit(-1).alias("pull"))
+    ordinary = lookup(_linked_members(Baskets(baskets.ordinary, None)), shares, "basket")
+    if homes is None:
+        return group_totals(stack([itself, ordinary]), ["item", "community"], pull="pull")
+
+    in_large = baskets.oversized.where(F.col("size") > 1).join(nodes, "item")
+    large = materialize(group_sizes(in_large, ["basket", "community"], "pull"))
+    away = tiled_join(anti_join(baskets.oversized.drop("size"), homes, ["basket", "item"]), large, "basket")
+    weighed = lookup(large, _volumes(nodes), "community")
+    lightest = top_per_group(weighed, ["basket", "pull"], [F.asc("volume"), F.desc("community")], 2)
+    offers = stack([itself, ordinary, away, lookup(homes, lightest.select("basket", "community"), "basket")])
+    offered = group_totals(offers, ["item", "community"], elsewhere="pull").join(homes, "item", "left")
+    at_home = left_join_zeros(offered, large, ["basket", "community"])
+    return at_home.select("item", "community", (F.col("elsewhere") + F.col("pull")).alias("pull"))
+
+
+def _best_choices(pulls: DataFrame, nodes: DataFrame, total_strength: int) -> DataFrame:
+    """Each item's ``current`` and ``best`` community, and its links ``inside`` the first and ``by_chance``."""
+    choices = lookup(pulls, _volumes(nodes), "community").join(nodes.withColumnRenamed("community", "current"), "item")
     stays = F.col("community") == F.col("current")
     others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("pull") - F.col("strength") * (others / total_strength)
-    may_move = F.hash("item", F.lit(iteration)) / 2**32 + 0.5 < _SHARE_THAT_MAY_MOVE
-    best = F.max(F.struct(gain, stays, "community")).getField("community")
-    return choices.where(stays | may_move).groupBy("item", "strength").agg(best.alias("community"))
+    return choices.groupBy("item", "strength", "current").agg(
+        F.max(F.struct(gain, stays, -F.col("volume"), "community")).getField("community").alias("best"),
+        F.sum(F.when(stays, F.col("pull"))).alias("inside"),
+        F.sum(F.when(stays, F.col("strength").cast("decimal(18)") * F.col("volume"))).alias("by_chance"),
+    )
+
+
+def _volumes(nodes: DataFrame) -> DataFrame:
+    return group_totals(nodes, "community", volume="strength")
 
 
 def compare_with_categories(members: DataFrame, products: DataFrame) -> DataFrame:

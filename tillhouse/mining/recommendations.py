@@ -1,5 +1,6 @@
 """Recommending products from what was bought together with the ones a customer has."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,25 @@ from tillhouse.operators.joins import left_join_zeros, lookup
 from tillhouse.operators.ordering import number_rows, top_per_group
 from tillhouse.storage.scratch import materialize
 
-# Baskets added to every confidence's denominator, so that a rule seen twice out of twice is not taken as certain.
-_DOUBT = 20
 _PURCHASE = ["customer_id", "product_id"]
 
 
-def recommend(order_items: DataFrame, orders: DataFrame, before: date, per_customer: int = 10) -> DataFrame:
+@dataclass(frozen=True)
+class RuleLimits:
+    """A rule needs ``min_baskets`` shared baskets and a confidence of ``min_confidence``.
+
+    ``doubt`` baskets are added to every confidence's denominator, so that a rule seen twice out of twice is not taken
+    as certain.
+    """
+
+    min_baskets: int = 2
+    min_confidence: float = 0.02
+    doubt: int = 20
+
+
+def recommend(
+    order_items: DataFrame, orders: DataFrame, before: date, per_customer: int = 10, limits: RuleLimits = RuleLimits()
+) -> DataFrame:
     """For each customer with a purchase ``before`` that day, the best products that others bought and they did not.
 
     A product's ``score`` adds up the confidences of the rules that lead to it from the customer's purchases.
@@ -25,7 +39,7 @@ def recommend(order_items: DataFrame, orders: DataFrame, before: date, per_custo
     """
     earlier = weigh_by_order(order_items, orders.where(F.to_date("created_at") < before), "customer_id")
     lines = materialize(having(earlier, *_PURCHASE).select("order_id", *_PURCHASE))
-    rules = materialize(association_rules(Baskets.of(lines, "order_id", "product_id")))
+    rules = materialize(association_rules(Baskets.of(lines, "order_id", "product_id"), limits))
     # Sorting brings a customer's suggestions together, so that most are added up before they are shuffled.
     owned = materialize(lines.select(*_PURCHASE).distinct().orderBy(*_PURCHASE))
 
@@ -35,16 +49,16 @@ def recommend(order_items: DataFrame, orders: DataFrame, before: date, per_custo
     return filled.select("customer_id", "rank", "product_id", F.col("score").cast("double"))
 
 
-def association_rules(baskets: Baskets, min_baskets: int = 2, min_confidence: float = 0.02) -> DataFrame:
+def association_rules(baskets: Baskets, limits: RuleLimits = RuleLimits()) -> DataFrame:
     """All rules "who buys ``item`` also buys ``partner``" with enough support and ``confidence``.
 
     An item's confidences add up to less than the mean size of its baskets, so even a best seller has few rules.
     They are decimals, which add up to the same score in any order.
     """
-    pairs = both_ways(baskets.pair_counts(min_baskets))
+    pairs = both_ways(baskets.pair_counts(limits.min_baskets))
     rules = lookup(pairs, baskets.item_counts().toDF("item", "with_item"), "item")
-    confidence = (F.col("baskets") / (F.col("with_item") + _DOUBT)).cast("decimal(8,7)")
-    return rules.select("item", "partner", confidence.alias("confidence")).where(F.col("confidence") >= min_confidence)
+    confidence = (F.col("baskets") / (F.col("with_item") + limits.doubt)).cast("decimal(8,7)")
+    return rules.where(confidence >= limits.min_confidence).select("item", "partner", confidence.alias("confidence"))
 
 
 def _suggestions(owned: DataFrame, rules: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ class Baskets:
         """
         pairs = self.ordinary_pairs()
         if self.oversized is not None:
-            unpaired = self._largest_baskets(at_least - 1)
+            unpaired = self.largest_oversized(at_least - 1)
             paired = materialize(anti_join(self.oversized, unpaired, ["basket", "item"]))
             tiles = _pair_up(paired, paired).where(F.col("item") < F.col("partner"))
             found = materialize(_add_up(pairs, tiles))
@@ -94,22 +94,23 @@ class Baskets:
         pairs = firsts.select("item", F.explode(later).alias("partner"))
         return pairs.groupBy("item", "partner").agg(F.count("*").alias("baskets"))
 
-    def partner_counts(self, ordinary_links: DataFrame) -> DataFrame:
-        """The number of distinct ``partners`` of each ``item`` that has any, given ``both_ways(ordinary_pairs())``.
+    def partner_counts(self) -> DataFrame:
+        """The number of distinct ``partners`` of each ``item`` that has any.
 
         An item's largest oversized basket adds its size without being paired; only partners outside it are listed.
         """
-        links = ordinary_links.select("item", "partner")
+        links = both_ways(self.ordinary_pairs()).select("item", "partner")
         if self.oversized is None:
             return group_sizes(links, "item", "partners")
-        home = self._largest_baskets(1)
+        home = self.largest_oversized(1)
         links = links.union(_pair_up(anti_join(self.oversized, home, ["basket", "item"]), self.oversized)).distinct()
         at_home = self.oversized.withColumnRenamed("item", "partner")
         outside = anti_join(links.join(home, "item", "left"), at_home, ["basket", "partner"])
         parts = outside.select("item", F.lit(1).alias("partners")).union(home.select("item", F.col("size") - 1))
         return parts.groupBy("item").agg(F.sum("partners").alias("partners")).where(F.col("partners") > 0)
 
-    def _largest_baskets(self, per_item: int) -> DataFrame:
+    def largest_oversized(self, per_item: int) -> DataFrame:
+        """The rows of ``oversized`` for each item's ``per_item`` largest baskets."""
         return materialize(top_per_group(self.oversized, "item", [F.desc("size"), F.col("basket")], per_item))
 
     def _shared_but_unpaired(self, pairs: DataFrame, unpaired: DataFrame) -> DataFrame:
