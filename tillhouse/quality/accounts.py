@@ -28,7 +28,8 @@ def buyers_without_login(sales: Sales, attempts: DataFrame, customers: DataFrame
         F.count_if("login_successful").alias("successes"),
         F.count_if(~F.col("login_successful")).alias("failed_attempts"),
     )
-    absent = left_join_zeros(buyers, logins, "customer_id").where(F.col("successes") == 0).drop("successes")
+    with_logins = buyers.join(logins, "customer_id", "left").fillna(0, ["successes", "failed_attempts"])
+    absent = with_logins.where(F.col("successes") == 0).drop("successes")
     return mark_known(absent, customers.select(F.col("id").alias("customer_id")), "customer_id", "known")
 
 
@@ -41,10 +42,9 @@ def near_duplicate_customers(customers: DataFrame, max_edits: int = 2) -> DataFr
     named = having(customers, "id", "first_name", "last_name", "zip_code").select("zip_code", name.alias("name"), "id")
     accounts = materialize(named.distinct())
     shared = accounts.groupBy("zip_code", "name").count().where(F.col("count") > 1)
-    names = similar_texts(accounts, "zip_code", "name", max_edits).union(
-        shared.select("zip_code", "name", "name", F.lit(0))
-    )
-    halves = materialize(names.join(accounts.toDF("zip_code", "text_a", "one"), ["zip_code", "text_a"]))
+    namesakes = shared.select("zip_code", "name", "name", F.lit(0))
+    names = materialize(similar_texts(accounts, "zip_code", "name", max_edits).union(namesakes))
+    halves = materialize(tiled_join(names, accounts.toDF("zip_code", "text_a", "one"), ["zip_code", "text_a"]))
     pairs = tiled_join(halves, accounts.toDF("zip_code", "text_b", "other"), ["zip_code", "text_b"])
     return (
         pairs.where(F.col("one") != F.col("other"))
