@@ -6,7 +6,7 @@ its own part, which is the same thing at a cost that follows the number of lines
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
@@ -19,13 +19,11 @@ from tillhouse.storage.scratch import materialize
 
 def centrality(baskets: Baskets, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """The number of ``neighbours`` and the weighted PageRank ``score`` of every linked product. Scores add up to 1."""
-    members = _linked_members(baskets)
-    strengths = materialize(group_totals(members, "item", strength="links"))
+    strengths = _strengths(baskets)
     even = 1 / max(strengths.count(), 1)
     scores = strengths.withColumn("score", F.lit(even))
     for _ in range(iterations):
-        giving = members.join(scores.select("item", (F.col("score") / F.col("strength")).alias("share")), "item")
-        pooled = lookup(giving, group_totals(giving, "basket", pool="share"), "basket")
+        pooled = _pooled(baskets, scores.select("item", (F.col("score") / F.col("strength")).alias("share")))
         score = (1 - damping) * even + damping * F.sum(F.col("pool") - F.col("share"))
         scores = materialize(pooled.groupBy("item").agg(F.sum("links").alias("strength"), score.alias("score")))
     scored = baskets.partner_counts().join(scores, "item")
@@ -42,17 +40,16 @@ def communities(baskets: Baskets, tolerance: float = 1e-3) -> DataFrame:
 
     Every basket links all its products alike, whatever its size and however often a line is repeated.
     """
-    members = _linked_members(baskets)
-    nodes = materialize(group_totals(members, "item", strength="links")).withColumn("community", F.col("item"))
+    nodes = _strengths(baskets).withColumn("community", F.col("item"))
     (total_strength,) = nodes.agg(F.sum("strength")).first()
     homes = None if baskets.oversized is None else baskets.largest_oversized(1).select("basket", "item")
 
     states, modularities = [], []
     for downwards in cycle((True, False)) if total_strength else ():
-        choices = materialize(_best_choices(_pulls(baskets, homes, nodes), nodes, total_strength))
-        inside, by_chance = choices.agg(F.sum("inside"), F.sum("by_chance")).first()
+        choices, sums = _best_choices(_pulls(baskets, homes, nodes), nodes, total_strength), Observation()
+        choices = materialize(choices.observe(sums, *(F.sum(name).alias(name) for name in ("inside", "by_chance"))))
         states.append(nodes)
-        modularities.append(inside / total_strength - int(by_chance) / total_strength**2)
+        modularities.append(sums.get["inside"] / total_strength - int(sums.get["by_chance"]) / total_strength**2)
         if len(states) > 2 and max(modularities[-2:]) - max(modularities[:-2]) <= tolerance * abs(max(modularities)):
             nodes = states[modularities.index(max(modularities))]
             break
@@ -63,32 +60,50 @@ def communities(baskets: Baskets, tolerance: float = 1e-3) -> DataFrame:
     return products.select(F.col("item").alias("product_id"), F.coalesce("community", "item").alias("community_id"))
 
 
-def _linked_members(baskets: Baskets) -> DataFrame:
-    """A row per ``basket`` and ``item``, with the number of ``links`` that the basket gives the item, if any."""
-    return baskets.members().where(F.col("size") > 1).select("basket", "item", (F.col("size") - 1).alias("links"))
+def _strengths(baskets: Baskets) -> DataFrame:
+    """The summed weight of the links of each ``item`` that has any."""
+    return materialize(group_totals(_linked(baskets.members()), "item", strength="links"))
+
+
+def _linked(members: DataFrame) -> DataFrame:
+    """The members that are not alone in their basket, with the number of ``links`` that it gives them."""
+    return members.where(F.col("size") > 1).select("basket", "item", (F.col("size") - 1).alias("links"))
+
+
+def _pooled(baskets: Baskets, shares: DataFrame) -> DataFrame:
+    """Each linked member with its item's ``share`` and the ``pool`` of all shares in its basket."""
+    ordinary = _linked(baskets.ordinary_members()).join(shares, "item")
+    pooled = ordinary.withColumn("pool", F.sum("share").over(Window.partitionBy("basket")))
+    if baskets.oversized is None:
+        return pooled
+    oversized = _linked(baskets.oversized).join(shares, "item")
+    return pooled.unionByName(lookup(oversized, group_totals(oversized, "basket", pool="share"), "basket"))
 
 
 def _pulls(baskets: Baskets, homes: DataFrame | None, nodes: DataFrame) -> DataFrame:
     """How often an ``item`` meets other members of each ``community`` in its baskets: that community's ``pull``.
 
-    An item's ``home``, its largest oversized basket, may hold too many communities to offer it all of them. Of those
+    An item's home, its largest oversized basket, may hold too many communities to offer it all of them. Of those
     with equally many members there, only the lightest can be its best choice, or the second lightest if the first is
     its own. The home offers just these, and adds its part to every community that is offered in any way.
     """
-    seated = _linked_members(baskets).join(nodes, "item").select("basket", "item", "community")
-    shares = group_sizes(seated, ["basket", "community"], "pull")
-    itself = seated.select("item", "community", F.lit(-1).alias("pull"))
-    ordinary = lookup(_linked_members(Baskets(baskets.ordinary, None)), shares, "basket")
+    seated = _linked(baskets.ordinary_members()).join(nodes, "item").repartition("basket")
+    factions = seated.groupBy("basket", "community").agg(F.collect_list("item").alias("items"))
+    shares = F.collect_list(F.struct("community", F.size("items").alias("pull"))).over(Window.partitionBy("basket"))
+    members = factions.withColumn("shares", shares).select(F.explode("items").alias("item"), "community", "shares")
+    met = members.select("item", F.col("community").alias("own"), F.inline("shares"))
+    offers = [met.withColumn("pull", F.col("pull") - (F.col("community") == F.col("own")).cast("int"))]
     if homes is None:
-        return group_totals(stack([itself, ordinary]), ["item", "community"], pull="pull")
+        return group_totals(stack(offers), ["item", "community"], pull="pull")
 
-    in_large = baskets.oversized.where(F.col("size") > 1).join(nodes, "item")
+    in_large = _linked(baskets.oversized).join(nodes, "item")
+    offers.append(in_large.withColumn("pull", F.lit(-1)))
     large = materialize(group_sizes(in_large, ["basket", "community"], "pull"))
-    away = tiled_join(anti_join(baskets.oversized.drop("size"), homes, ["basket", "item"]), large, "basket")
     weighed = lookup(large, _volumes(nodes), "community")
     lightest = top_per_group(weighed, ["basket", "pull"], [F.asc("volume"), F.desc("community")], 2)
-    offers = stack([itself, ordinary, away, lookup(homes, lightest.select("basket", "community"), "basket")])
-    offered = group_totals(offers, ["item", "community"], elsewhere="pull").join(homes, "item", "left")
+    offers.append(lookup(homes, lightest.select("basket", "community"), "basket"))
+    offers.append(tiled_join(anti_join(baskets.oversized.drop("size"), homes, ["basket", "item"]), large, "basket"))
+    offered = group_totals(stack(offers), ["item", "community"], elsewhere="pull").join(homes, "item", "left")
     at_home = left_join_zeros(offered, large, ["basket", "community"])
     return at_home.select("item", "community", (F.col("elsewhere") + F.col("pull")).alias("pull"))
 

@@ -64,9 +64,13 @@ class Baskets:
 
     def members(self) -> DataFrame:
         """A row per ``basket`` and ``item``, with the basket's ``size``."""
-        members = self.ordinary.select("basket", F.size("items").alias("size"), F.explode("items").alias("item"))
+        members = self.ordinary_members()
         return members if self.oversized is None else members.unionByName(self.oversized)
 
+    def ordinary_members(self) -> DataFrame:
+        """The ``members`` of the ordinary baskets."""
+        return self.ordinary.select("basket", F.size("items").alias("size"), F.explode("items").alias("item"))
+
     def item_counts(self) -> DataFrame:
         """The number of ``baskets`` that hold each ``item``."""
         return group_sizes(self.members(), "item", "baskets")
