@@ -27,7 +27,9 @@ def newest(column: str) -> Column:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``key`` that batches keep changing, in ranges of ``width`` of the key's first column.
+    """A table with one row per ``key`` that batches keep changing.
+
+    It is stored in ranges of ``width`` ids or days of the key column ``ranged_by``, by default the first.
 
     A batch appends only the rows that it changes. Reading folds a key's rows with ``merge``: by default the newest
     wins, and ``F.sum`` adds up increments instead. A range to which ``compact_every`` batches have added is replaced
@@ -39,6 +41,7 @@ class KeyedTable:
     key: tuple[str, ...]
     merge: Callable[[str], Column] = newest
     compact_every: int = 32
+    ranged_by: str | None = None
     width: int | None = None
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -58,20 +61,20 @@ class KeyedTable:
         return self._folded(self.warehouse[self.name]).drop(BATCH)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose first key column has one of the values in ``wanted``."""
-        return self._folded(semi_join(self._ranges.around(wanted), wanted, self.key[0])).drop(BATCH)
+        """The current rows whose ranged column has one of the values in ``wanted``."""
+        return self._folded(semi_join(self._ranges.around(wanted), wanted, self._ranges.key)).drop(BATCH)
 
     def last_batch(self) -> DataFrame:
         """The rows of the latest batch, as it wrote them."""
         return self._last_ranges().where(F.col(BATCH) == self.last_batch_id()).drop(BATCH)
 
     def last_touched(self) -> DataFrame:
-        """The current rows whose first key column has a value that the latest batch also had."""
-        return self._folded(semi_join(self._last_ranges(), self.last_batch(), self.key[0])).drop(BATCH)
+        """The current rows whose ranged column has a value that the latest batch also had."""
+        return self._folded(semi_join(self._last_ranges(), self.last_batch(), self._ranges.key)).drop(BATCH)
 
     @property
     def _ranges(self) -> RangedTable:
-        return RangedTable(self.warehouse, self.name, self.key[0], self.width)
+        return RangedTable(self.warehouse, self.name, self.ranged_by or self.key[0], self.width)
 
     def _last_ranges(self) -> DataFrame:
         return self.warehouse.partitions(self.name, self.warehouse.current(self.name).written_partitions())

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import IntegralType
 
 from tillhouse.operators.joins import replace_keys
 from tillhouse.storage.warehouse import Warehouse
@@ -70,7 +70,8 @@ class RangedTable:
 
     def _range(self, rows: DataFrame, column: str) -> Column:
         width, count = self._shape
-        number = F.unix_date(column) if isinstance(rows.schema[column].dataType, DateType) else F.col(column)
+        is_id = isinstance(rows.schema[column].dataType, IntegralType)
+        number = F.col(column) if is_id else F.unix_date(F.to_date(column))
         return F.pmod(F.call_function("div", F.coalesce(number, F.lit(0)), F.lit(width)), F.lit(count))
 
     @property

@@ -36,12 +36,14 @@ class StreamJob(ABC):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if self.key:
-            KeyedTable(self.warehouse, self.table, self.key).upsert(rows, batch_id)
+            self.keyed_table().upsert(rows, batch_id)
         else:
             append_batch(self.warehouse, self.table, rows, batch_id)
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        if self.key:
-            return KeyedTable(self.warehouse, self.table, self.key).read()
-        return self.warehouse[self.table].drop(BATCH)
+        return self.keyed_table().read() if self.key else self.warehouse[self.table].drop(BATCH)
+
+    def keyed_table(self) -> KeyedTable:
+        """Where a job with a ``key`` keeps its rows."""
+        return KeyedTable(self.warehouse, self.table, self.key)

@@ -17,7 +17,7 @@ from tillhouse.marts.customers import login_counts, successful_logins, with_cust
 from tillhouse.operators.grouping import having
 from tillhouse.sources.delivery import name_matches
 from tillhouse.sources.records import data_rows, file_log
-from tillhouse.storage.batches import append_batch
+from tillhouse.storage.batches import KeyedTable, append_batch
 from tillhouse.storage.scratch import cached
 from tillhouse.streaming.jobs import StreamJob
 
@@ -79,6 +79,10 @@ class FailedLoginAlerts(StreamJob):
     min_failures: int = 5
     length: str = "10 minutes"
     slide: str = "5 minutes"
+    days_per_range: int = 28
+
+    def keyed_table(self) -> KeyedTable:
+        return KeyedTable(self.warehouse, self.table, self.key, ranged_by="window_start", width=self.days_per_range)
 
     def changes(self, attempts: DataFrame) -> DataFrame:
         succeeded = F.col("login_successful")
