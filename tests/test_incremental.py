@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
+from tests.file_makers import parquet_file
 from tests.made_up import stored_rows
 from tests.plain_readers import rows_for
 from tests.spoiling import only_readable
 from tillhouse.incremental import deliveries, orders, queries, sql
+from tillhouse.ingest.feeds import delivery_feeds
+from tillhouse.ingest.loading import load
 from tillhouse.marts.catalog import MARTS
 from tillhouse.marts.sql import BEST_SELLERS_SQL
 from tillhouse.plans.builds import build_mart, refresh_marts
@@ -169,3 +172,15 @@ def test_one_update_leaves_all_other_ranges_unread_and_unwritten(shop, table, se
     assert_same_rows(sellers, build_mart(warehouse, "best_sellers"))
     assert_same_rows(values, warehouse["finished_order_value"])
     assert values.count() == 28
+
+
+def test_merges_keep_the_undeclared_columns_of_untouched_rows(shop, packed, table):
+    warehouse, feeds = shop(), delivery_feeds(all_columns=True)
+    orders_file = parquet_file(**{"id": [1, 2], "sales.channel": ["web", "app"]})
+    for name in ("customers", "shop_orders"):
+        load(feeds[name], packed({"a.csv": "id,e.mail\n1,a\n2,b\n", "order.parquet": orders_file}), warehouse)
+
+    customers = deliveries.upsert_customers(warehouse, packed({"b.csv": "id\n2\n"}))
+    orders.upsert_orders(warehouse, table("order_updates", [(1, 2, None, "OPEN", None, None)]))
+    assert_same_rows(customers.select("id", "`e.mail`"), [(1, "a"), (2, None)])
+    assert_same_rows(warehouse["shop_orders"].select("id", "`sales.channel`"), [(1, "web"), (2, None)])

@@ -7,7 +7,7 @@ from tillhouse.ingest.feeds import FEEDS
 from tillhouse.ingest.loading import log_table, warn_of_unreadable_files
 from tillhouse.marts.sales import finished_lines
 from tillhouse.operators.grouping import group_totals, having, latest_rows
-from tillhouse.operators.joins import anti_join, left_join_zeros, null_safe_join, replace_keys
+from tillhouse.operators.joins import left_join_zeros, null_safe_join, replace_keys
 from tillhouse.sources.delivery import Delivery
 from tillhouse.sources.records import data_rows, file_log
 from tillhouse.storage.scratch import materialize
@@ -41,7 +41,7 @@ def append_login_attempts(warehouse: Warehouse, delivery: Delivery) -> DataFrame
     feed, log = FEEDS["login_attempts"], log_table("login_attempts")
     files = feed.files(delivery)
     if log in warehouse:
-        files = anti_join(files, warehouse[log], ["file_name", "modified_at"])
+        files = null_safe_join(files, warehouse[log], ["file_name", "modified_at"], "left_anti")
     records = materialize(feed.file_format.read(files, feed.schema))
     delivered, columns = data_rows(records).distinct(), feed.schema.names
     # Narrowing the table down first lets a small delivery be broadcast, so that the history is scanned, not shuffled.

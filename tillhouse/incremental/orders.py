@@ -39,7 +39,7 @@ def upsert_orders(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
 
     def merge(stored: DataFrame) -> DataFrame:
         stored = stack([stored, incoming.limit(0)])
-        applied = semi_join(having(stored, "last_update_id"), incoming, "id")
+        applied = semi_join(having(stored, "last_update_id").select(*incoming.columns), incoming, "id")
         winners = latest_rows(stack([applied, incoming]), "id", ["last_updated_at", "last_update_id"])
         return replace_keys(stored, winners, "id", incoming)
 

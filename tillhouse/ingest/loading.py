@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
+from tillhouse.functions.names import free_name
 from tillhouse.ingest.feeds import FEEDS, Feed
 from tillhouse.operators.grouping import having, stack
 from tillhouse.sources.delivery import Delivery
-from tillhouse.sources.records import file_log, free_name, quoted
+from tillhouse.sources.records import file_log
 from tillhouse.sources.workbooks import reads_legacy_workbooks
 from tillhouse.storage.warehouse import Version, Warehouse
 
@@ -88,7 +89,7 @@ class _DraftLoad:
         )
         draft = self._warehouse.draft(self._table, rows, is_record)
         written = self._warehouse.rows(self._table, draft)
-        files = file_log(written.select(f"{quoted(file)}.*", F.nullif(F.col(is_record), F.lit(0)).alias("record_no")))
+        files = file_log(written.select(f"{file}.*", F.nullif(F.col(is_record), F.lit(0)).alias("record_no")))
         return draft.partition_as_table("1", schema), files
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillhouse.sources.records import DELIVERED_AS, quoted
+from tillhouse.functions.names import quoted
+from tillhouse.sources.records import DELIVERED_AS
 
 _VALUE_COLUMNS = {
     "bigint": "bigint_value",

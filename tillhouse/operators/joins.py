@@ -11,6 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.names import quoted
 from tillhouse.session import shuffle_partitions
 
 Keys = str | Sequence[str]
@@ -32,23 +33,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
 
 def semi_join(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key occurs in ``others``, however often. Null keys never match."""
-    return lookup(rows, others.select(*key_list(on)).distinct(), on, "left_semi").select(*rows.columns)
+    return lookup(rows, others.select(*key_list(on)).distinct(), on, "left_semi").select(*map(quoted, rows.columns))
 
 
 def anti_join(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key does not occur in ``others``, those with a null key included."""
-    return lookup(rows, others.select(*key_list(on)).distinct(), on, "left_anti").select(*rows.columns)
+    return lookup(rows, others.select(*key_list(on)).distinct(), on, "left_anti").select(*map(quoted, rows.columns))
 
 
 def replace_keys(stored: DataFrame, changes: DataFrame, on: Keys, changed_keys: DataFrame | None = None) -> DataFrame:
-    """``stored`` with all rows of the changed keys swapped for ``changes``. A changed key without rows is deleted."""
-    return anti_join(stored, changes if changed_keys is None else changed_keys, on).unionByName(changes)
+    """``stored`` with all rows of the changed keys swapped for ``changes``. A changed key without rows is deleted.
+
+    A column that only one side has is null on the other.
+    """
+    unchanged = anti_join(stored, changes if changed_keys is None else changed_keys, on)
+    return unchanged.unionByName(changes, allowMissingColumns=True)
 
 
 def mark_known(rows: DataFrame, others: DataFrame, on: Keys, name: str) -> DataFrame:
     """Add the flag ``name``: whether the row's key occurs in ``others``. Repeats there never multiply rows."""
     known = others.select(*key_list(on)).distinct().withColumn(name, F.lit(True))
-    return lookup(rows, known, on, "left").fillna({name: False}).select(*rows.columns, name)
+    return lookup(rows, known, on, "left").fillna({name: False}).select(*map(quoted, rows.columns), name)
 
 
 def left_join_zeros(rows: DataFrame, measures: DataFrame, on: Keys) -> DataFrame:

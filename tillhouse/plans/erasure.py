@@ -39,7 +39,8 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame) -> Erasure:
     stopped run.
 
     Earlier versions of tables with customer ids are removed if this process wrote them. Those of earlier runs are
-    never deleted here: the erasure is complete only once the folders in ``left_to_remove`` are gone.
+    never deleted here: the erasure is complete only once the folders in ``left_to_remove`` are gone. The state
+    that a login stream keeps under ``_streams`` is no table, and is not changed.
     """
     erased = materialize(having(ids.toDF("erased_id"), "erased_id").distinct())
     columns = {table: column for table in warehouse.names() if (column := customer_column(table, warehouse[table]))}

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructType, TimestampNTZType
 
 from tillhouse.functions.conversions import is_number, whole_number
-from tillhouse.sources.records import DELIVERED_AS, free_name
+from tillhouse.functions.names import free_name
+from tillhouse.sources.records import DELIVERED_AS
 
 # JSON has no type for times, so they are known by the column's name.
 _TIME_COLUMN_NAME = r"(?:_at|_time)\z|\Atimestamp|\A(?:date|datetime|modified)\z"
