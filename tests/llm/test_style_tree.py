@@ -38,6 +38,7 @@ MISLEADING = {
     "long list": "<div><a href=/>{noise}</a></div><div><p>{title}<ul><li>{first}</ul><p>{second}</div>",
     "sections": "<div><div><h2>{title}</h2><p>{first}</div><div><p>{second}</div><div class=side>{noise}</div></div>",
     "teasers": "<article><h1>{title}</h1>{first} {second}</article>" + "<article>{noise} {noise}</article>" * 4,
+    "generated names": "<div class=c4e1><h1>{title}</h1><div class=7ad3f>{first}<p>{second}</div></div>",
     "table": "<table><tr><td><a href=/>{noise}</a><td><h1>{title}</h1>{first}<br>{second}<tr><td>(c) Site</table>",
 }
 
@@ -98,6 +99,12 @@ def test_a_plain_paragraph_goes_only_if_nearly_all_pages_repeat_it(spark):
     assert extracted.where("text like '%Follow%'").count() == 8
 
 
+def test_a_table_in_an_article_keeps_the_cells_that_every_page_has(spark):
+    template = "<article><h1>{title}</h1>{first}<table><tr><th>Note<th>Unit<tr><td>{second}<td>kg</table></article>"
+    pages = spark.createDataFrame(site(template, "tables.example", 10)[0], PAGES)
+    assert extract_main_text(pages).where("text like '% Note Unit % kg'").count() == 10
+
+
 def test_importance_is_one_minus_the_entropy_over_pages(spark):
     pages = [
         (n, f"//a.example/{n}", f"<div>same</div><div>kind{n % 2}!</div><div>own page {n}</div>") for n in range(4)

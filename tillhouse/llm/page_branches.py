@@ -31,6 +31,7 @@ class Branch:
     branches: list["Branch"] = field(default_factory=list)
     all_chars: float = 0.0
     informative_chars: float = 0.0
+    top_content: float = 0.0
     title_importance: float = 0.0
     composite: float = 0.0
     landmarks: int = 0
@@ -44,6 +45,7 @@ class Branch:
         own, below = self.content * self.chars, self.branches
         self.all_chars = self.chars + sum(branch.all_chars for branch in below)
         self.informative_chars = own + sum(branch.informative_chars for branch in below)
+        self.top_content = max([self.content, *(branch.top_content for branch in below)])
         self.title_importance = max([self.content * self.has_title, *(branch.title_importance for branch in below)])
         own_landmarks = (self.tag in _LANDMARKS) + (self.tag == "article" and self.title_importance > 0)
         self.landmarks = max([own_landmarks, *(branch.landmarks for branch in below)])
@@ -53,7 +55,10 @@ class Branch:
 
 
 def prune(nodes: list[Branch], min_importance: float) -> list[bool]:
-    """Whether each node, given parents first, lies in the main branch and is about as important as that is."""
+    """Whether each node, given parents first, lies in the main branch and is about as important as that is.
+
+    A table within the branch is kept whole if any part of it is important, as its headings and units never vary.
+    """
     for node in reversed(nodes):
         node.weigh()
         if node.parent >= 0 and not node.furniture:
@@ -62,12 +67,15 @@ def prune(nodes: list[Branch], min_importance: float) -> list[bool]:
     while better := _dominant_branch(main, min_importance):
         main = better
 
-    kept, waiting = [False] * len(nodes), [main]
+    kept, waiting = [False] * len(nodes), [(main, main.content)]
     least = min_importance * main.informative_chars / (main.all_chars or 1)
     while waiting:
-        node = waiting.pop()
-        kept[node.place] = node.content > 0 and node.content >= least
-        waiting += node.branches
+        node, importance = waiting.pop()
+        kept[node.place] = importance > 0 and importance >= least
+        in_table = node is not main and node.tag in ("table", "td")
+        for branch in node.branches:
+            own = branch.top_content if branch.tag == "table" else branch.content
+            waiting.append((branch, importance if in_table and branch.content else own))
     return kept
 
 

@@ -26,7 +26,8 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Words that make a name, such as with-sidebar, say how an element is set up rather than what it is.
 _SETTING_WORDS = frozenset("category enabled free has no tag with without".split())
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The words of a name such as cookieNotice or ad-slot1. Letters between digits, as in a generated name, are none.
+_NAME_WORD = re.compile(r"(?:(?<![0-9A-Za-z])[a-z]++|[A-Z][a-z]++|[A-Z]++)(?!\d[a-z])")
 _FURNITURE_CAPTION = re.compile(
     r"[\W\d]*(?:(?:readers?'? |your )?comments?|responses?|repl(?:y|ies)|leave a (?:comment|reply)|kommentare?"
     r"|commentaires?|comentarios?|advertisement|sponsored(?: \w+)?|anzeige|publicité|publicidad|related \w+)[\W\d]*",

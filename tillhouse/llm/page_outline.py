@@ -180,12 +180,12 @@ def _decoded(text: str) -> str:
 
 
 def _names(attributes: str) -> tuple[str, ...]:
-    """The names in an element's class, id and role, without the digits that differ from page to page."""
+    """The names in an element's class, id and role, with 0 for any number, as those differ from page to page."""
     names = []
     for attribute, *values in _ATTRIBUTE.findall(attributes):
         attribute, value = attribute.lower(), "".join(values)
         if attribute in ("class", "id", "role"):
-            names += _DIGITS.sub("", value).split()
+            names += _DIGITS.sub("0", value).split()
         elif attribute == "hidden" or (attribute == "style" and "display:none" in value.replace(" ", "").lower()):
             names.append("hidden")
     return tuple(names)
