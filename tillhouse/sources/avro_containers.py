@@ -52,12 +52,14 @@ def _header(file: pa.BufferReader) -> dict[bytes, bytes]:
 
 
 def _record_schema(text: bytes) -> str:
+    """The schema's names and types, without remarks that may differ in every file."""
     with damage_on(ValueError):
         schema = json.loads(text)
     match schema:
-        case {"type": "record", "name": str(), "fields": list(fields)}:
+        case {"type": "record", "name": str(name), "fields": list(fields)}:
             if all(isinstance(field, dict) and {"name", "type"} <= field.keys() for field in fields):
-                return json.dumps(schema)
+                bare_fields = [{"name": field["name"], "type": field["type"]} for field in fields]
+                return json.dumps({"name": name, "namespace": schema.get("namespace"), "fields": bare_fields})
     raise UnreadableFile("the header describes no records")
 
 
