@@ -48,6 +48,15 @@ def test_files_start_with_a_dictionary_and_hold_one_frame_per_record(spark, tmp_
         assert frame.startswith(b"WARC/1.1\r\n") and frame.endswith(prose(int(row.page_id), 200).encode() + b"\r\n\r\n")
 
 
+def test_a_task_with_many_pages_writes_several_archives(spark, tmp_path):
+    rows = [(n, f"https://a.example/{n}", prose(n, 50) * 40) for n in range(450)]
+    write_archives(spark.createDataFrame(rows, PAGES).coalesce(1), str(tmp_path / "out"), archive_megabytes=2)
+    records = read_archives(spark, str(tmp_path / "out"))
+    assert_same_rows(records.select(F.col("page_id").cast("long"), "url", F.col("payload").cast("string")), rows)
+    sizes = [size for _, size in rows_of(records.groupBy("archive").sum("payload_bytes"))]
+    assert len(sizes) > 2 and max(sizes) < 2.1 * 2**20
+
+
 def test_equal_payloads_revisit_the_largest_id_from_a_size_on(spark, tmp_path):
     rows = [(1, "u", "same"), (9, "v", "same"), (None, "w", "same"), (10, "x", "same"), (3, "y", "é."), (4, "z", "é.")]
     write_archives(spark.createDataFrame(rows, PAGES), str(tmp_path / "out"), min_revisit_bytes=4)
@@ -107,6 +116,6 @@ def test_damage_is_reported_alike_for_whole_and_streamed_files(spark, tmp_path):
     for name, (_, wanted) in files.items():
         own = [row for row in rows if row.archive.endswith(f"/{name}.warc.zst")]
         assert "".join("!" if row.problem else row.payload.decode()[0] for row in own) == wanted, name
-    assert sorted(rows_of(read_archives(spark, str(tmp_path), whole_file_bytes=0, **options))) == rows
+    assert sorted(rows_of(read_archives(spark, str(tmp_path), streamed=True, **options))) == rows
     with pytest.raises(PythonException, match=f"cut.warc.zst, byte {len(good)}"):
         read_archives(spark, str(tmp_path / "cut.warc.zst")).collect()

@@ -1,10 +1,9 @@
 """Reading and writing web archives in the Zstandard form of WARC, ``.warc.zst``."""
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
-from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
@@ -29,7 +28,7 @@ _RECORDS = """
     problem string
 """
 _BATCH_BYTES = 4 << 20
-_SAMPLE_BYTES = 1 << 20
+_GROUP_BYTES = 1 << 20
 
 
 def write_archives(
@@ -39,6 +38,7 @@ def write_archives(
     captured_at: datetime | None = None,
     level: int = 3,
     dictionary_bytes: int = 32 << 10,
+    archive_megabytes: int = 128,
 ) -> None:
     """Write a record for every row of ``page_id``, ``url`` and ``html`` to archives in the new folder ``path``.
 
@@ -47,23 +47,23 @@ def write_archives(
     html is an empty payload, a null url is ``about:blank``, and other columns are ignored. No payload is ever
     truncated, and no rows give archives without records.
 
-    Each task writes one archive, with a dictionary that is trained on its first records. Spark commits the files, so
-    a retried task leaves nothing behind.
+    An archive holds about ``archive_megabytes`` of records at most, before compression, and has a dictionary that is
+    trained on its first ones. Spark commits the files, so a retried task leaves nothing behind.
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_page_record(page, date) for batch in batches for page in batch.to_pylist())
-        groups = _in_groups(records, len, _SAMPLE_BYTES)
-        if first := next(groups, None):
-            opening, compressor = warc_format.begin_archive(first, dictionary_bytes, level)
-            for group in chain([first], groups):
-                yield pa.record_batch({"frames": [b"".join([opening, *map(compressor.compress, group)])]})
-                opening = b""
+        for number, group in enumerate(_in_groups(records, len, _GROUP_BYTES)):
+            opening = b""
+            if number % archive_megabytes == 0:
+                opening, compressor = warc_format.begin_archive(group, dictionary_bytes, level)
+            yield pa.record_batch({"frames": [b"".join([opening, *map(compressor.compress, group)])]})
 
     # The text writer copies bytes as they are and ends each row with a separator, here a frame that readers skip.
     written = _with_originals(pages, min_revisit_bytes).mapInArrow(frames, "frames binary")
-    written.select(F.col("frames").cast("string")).write.text(path, "none", warc_format.EMPTY_FRAME.decode())
+    writer = written.select(F.col("frames").cast("string")).write.option("maxRecordsPerFile", archive_megabytes)
+    writer.text(path, compression="none", lineSep=warc_format.EMPTY_FRAME.decode())
     folder = Folder(pages.sparkSession, path)
     names = [name.removesuffix(".txt") for name in folder.names() if name.endswith(".txt")]
     with ThreadPoolExecutor(16) as pool:
@@ -75,7 +75,7 @@ def read_archives(
     path: str,
     strict: bool = True,
     max_record_bytes: int = 1 << 30,
-    whole_file_bytes: int = 256 << 20,
+    streamed: bool = False,
 ) -> DataFrame:
     """One row per record of every ``*.warc.zst`` below ``path``, with its ``archive`` and ``offset``.
 
@@ -83,24 +83,24 @@ def read_archives(
     a row that has only a ``problem``; reading goes on after a bad record, and with the next file after a bad frame.
 
     ``payload`` is the block less any HTTP header. A revisit has none, but has the length and digest of the payload that
-    it stands for. Spark hands over files of up to ``whole_file_bytes``; larger ones are streamed through Arrow's
-    file systems into the same decoder.
+    it stands for.
+
+    Spark hands each archive to a task whole, which works on any store but only up to 2 GB. If ``streamed``, the task
+    opens it through Arrow's file systems instead, and holds one record at a time whatever the archive's size.
     """
     schema = StructType.fromDDL(_RECORDS)
     arrow_schema = to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-                with pa.BufferReader(content.as_buffer()) if content.is_valid else _open(archive) as stream:
+            for number, archive in enumerate(batch["path"].to_pylist()):
+                with _open(archive) if streamed else pa.BufferReader(batch["content"][number].as_buffer()) as stream:
                     rows = _rows(archive, FrameReader(stream, max_record_bytes), strict)
                     for group in _in_groups(rows, lambda row: 512 + len(row.get("payload") or b""), _BATCH_BYTES):
                         yield pa.RecordBatch.from_pylist(group, arrow_schema)
 
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.zst", recursiveFileLookup=True).load(path)
-    small = files.where(F.col("length") <= whole_file_bytes).select("path", "content")
-    large = files.where(F.col("length") > whole_file_bytes).select("path")
-    return small.unionByName(large, allowMissingColumns=True).mapInArrow(decode, schema)
+    return files.select(["path"] if streamed else ["path", "content"]).mapInArrow(decode, schema)
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -199,7 +199,7 @@ def _open(uri: str) -> BinaryIO:
     return files.open_input_stream(path, compression=None, buffer_size=io.DEFAULT_BUFFER_SIZE << 9)
 
 
-def _in_groups(things: Iterator, size_of, most_bytes: int) -> Iterator[list]:
+def _in_groups(things: Iterator, size_of: Callable[..., int], most_bytes: int) -> Iterator[list]:
     group, size = [], 0
     for thing in things:
         group.append(thing)
