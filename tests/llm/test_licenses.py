@@ -7,7 +7,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.made_up import awkward_rows, prose
 from tillhouse.llm import queries
 from tillhouse.llm.license_catalog import catalog_examples
-from tillhouse.llm.licenses import scan_licenses, train_license_model
+from tillhouse.llm.licenses import corpus_examples, scan_licenses, train_license_model
 
 UNSEEN = {
     "Our code comes with the Apache License (version 2.0), see the NOTICE file": ["Apache"],
@@ -75,6 +75,14 @@ def test_awkward_rows_clashing_columns_and_an_empty_table(documents, model):
     assert scan_licenses(documents([]), model).isEmpty()
 
 
+def test_a_corpus_is_labelled_by_the_templates_that_it_quotes(documents):
+    paragraphs = {"The mit licence!": "MIT", "Submit license plates": None, "CC BY-NC-SA 4.0": "CC-BY-NC", "": None}
+    docs = documents([(1, "\n".join(paragraphs)), (1, "\n".join(paragraphs)), (None, None)], "family")
+    assert_same_rows(corpus_examples(docs), paragraphs.items())
+    assert corpus_examples(documents(awkward_rows()), max_examples=20).count() == 20
+    assert corpus_examples(documents([])).isEmpty()
+
+
 def test_own_families_can_be_taught(spark, documents):
     rows = [(f"{prose(n, 5)} shop terms apply", "shop") for n in range(40)] + [(prose(n, 9), None) for n in range(80)]
     examples = spark.createDataFrame([*rows, (None, "shop")], "text string, family string")

@@ -8,7 +8,6 @@ word pairs of one of the family's templates are found in the paragraph.
 """
 
 import json
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +19,7 @@ from tillhouse.llm.columns import let, matches, text_or_empty, total, with_field
 from tillhouse.llm.corpus import bounded_sample
 from tillhouse.llm.license_catalog import TEMPLATES, UNKNOWN
 from tillhouse.llm.optimizers import Adam
+from tillhouse.storage.scratch import materialize
 
 # Words that say nothing by themselves. They count only in a pair with some other word.
 _FUNCTION_WORDS = frozenset(
@@ -41,6 +41,29 @@ class LicenseModel:
     templates: list[list[list[str]]]
 
 
+def corpus_examples(
+    docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, text: str = "text", max_examples: int = 3_000
+) -> DataFrame:
+    """At most ``max_examples`` distinct paragraphs of ``docs``, as ``text`` and ``family``, to train on.
+
+    A paragraph has the family of the longest template that it quotes word for word, and otherwise none. Beside the
+    catalogue's examples, these show the model the prose against which ``unknown`` has to be calibrated.
+    """
+    texts = bounded_sample(docs.select(text_or_empty(text).alias("text")), "text", max_examples)
+    paragraphs = materialize(texts.select(F.explode(F.split("text", "\n")).alias("text")).distinct())
+    family_of = {wording: family for family, wordings in templates.items() for wording in wordings}
+
+    def spaced(wording: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(_tokens(wording), " "), F.lit(" "))
+
+    def quoted_family(paragraph: Column) -> Column:
+        longest_first = sorted(family_of, key=len, reverse=True)
+        return F.coalesce(*(F.when(paragraph.contains(spaced(F.lit(own))), family_of[own]) for own in longest_first))
+
+    sample = bounded_sample(paragraphs, "text", max_examples)
+    return sample.withColumn("family", let(spaced(F.col("text")), quoted_family))
+
+
 def train_license_model(
     examples: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
@@ -56,16 +79,17 @@ def train_license_model(
     """
     labelled = examples.where(F.col("text").isNotNull()).select("text", F.coalesce("family", F.lit(UNKNOWN)))
     sample = bounded_sample(labelled.toDF("text", "family").distinct(), "text", max_examples)
-    rows = sample.select("family", let(_tokens(F.col("text")), _ngrams).alias("ngrams")).collect()
+    described = materialize(sample.withColumn("ngrams", let(_tokens(F.col("text")), _ngrams)))
+    columns = {ngram: column for column, ngram in enumerate(_candidate_ngrams(described, max_features))}
+    candidates = F.array_intersect("ngrams", _constant(list(columns), "array<string>")).alias("ngrams")
+    rows = sorted(described.select(F.xxhash64("text"), "family", candidates).collect())
     families = sorted({row.family for row in rows} - {UNKNOWN})
     if not families:
         raise ValueError("the examples name no licence family")
 
-    seen = Counter(ngram for row in rows if row.family != UNKNOWN for ngram in row.ngrams if _content_words(ngram))
-    columns = {ngram: column for column, (ngram, _) in enumerate(seen.most_common(max_features))}
     present = np.zeros((len(rows), len(columns)), np.float32)
     for marks, row in zip(present, rows):
-        marks[[columns[ngram] for ngram in row.ngrams if ngram in columns]] = 1
+        marks[[columns[ngram] for ngram in row.ngrams]] = 1
     truth = np.array([[row.family == family for family in families] for row in rows], np.float32)
 
     aside = np.arange(len(rows)) % 4 == 3
@@ -117,6 +141,14 @@ def scan_licenses(
     return with_fields(docs, let(F.transform(F.split(text_or_empty(text), separator), finding), summary))
 
 
+def _candidate_ngrams(described: DataFrame, most: int) -> list[str]:
+    """The n-grams that most licence paragraphs hold, other than those of function words alone."""
+    ngrams = described.where(F.col("family") != UNKNOWN).select(F.explode("ngrams").alias("ngram"))
+    has_content = F.exists(F.split("ngram", " "), lambda word: ~word.isin(*_FUNCTION_WORDS))
+    counts = ngrams.groupBy("ngram").count().where(has_content)
+    return [row.ngram for row in counts.orderBy(F.desc("count"), "ngram").limit(most).collect()]
+
+
 def _log_odds(tokens: Column, model: LicenseModel) -> Column:
     weights = _constant(model.weights, "map<string,array<double>>")
     known = F.filter(_ngrams(tokens), lambda ngram: ngram.isin(list(model.weights)))

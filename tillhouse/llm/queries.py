@@ -9,7 +9,7 @@ from tillhouse.llm.corpus import fold, read_table
 from tillhouse.llm.decontamination import find_overlaps, index_benchmark
 from tillhouse.llm.jaccard_join import jaccard_groups
 from tillhouse.llm.license_catalog import catalog_examples
-from tillhouse.llm.licenses import scan_licenses, train_license_model
+from tillhouse.llm.licenses import corpus_examples, scan_licenses, train_license_model
 from tillhouse.llm.perplexity import score_texts
 from tillhouse.llm.pitman_yor import train_pitman_yor
 from tillhouse.llm.quality_classifier import THRESHOLD, QualityModel, score_quality, train_quality_model
@@ -47,7 +47,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's confirmed licence families, and the finding that is surest."""
-    scanned = scan_licenses(read_table(spark, data_dir, "documents"), train_license_model(catalog_examples(spark)))
+    docs = read_table(spark, data_dir, "documents")
+    scanned = scan_licenses(docs, train_license_model(catalog_examples(spark).union(corpus_examples(docs))))
     details = ["confirmed", "probability", "family", "template_share", "paragraph"]
     surest = F.array_max(F.transform("findings", lambda one: F.struct(*(one[name].alias(name) for name in details))))
     return scanned.select(
