@@ -6,13 +6,17 @@ lower count, so the summed minima bound their overlap, and the upper corner of a
 """
 
 from collections.abc import Sequence
+from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import Column
+
+Numbers = TypeVar("Numbers", int, np.ndarray, Column)
 
 _FAN_OUT = 16
 
 
-def is_similar(overlap: np.ndarray | int, size: int, other_size: np.ndarray | int, min_percent: int) -> np.ndarray:
+def is_similar(overlap: Numbers, size: Numbers | int, other_size: Numbers, min_percent: int) -> Numbers:
     """Whether the Jaccard similarity reaches ``min_percent``, in whole numbers."""
     return 100 * overlap >= min_percent * (size + other_size - overlap)
 

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import text_or_empty, unused_name
 from tillhouse.llm.corpus import with_row_keys
-from tillhouse.llm.count_tree import CountTree
+from tillhouse.llm.count_tree import CountTree, is_similar
 from tillhouse.llm.shingles import JoinLayout, shared_shingles
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.grouping import group_totals
+from tillhouse.operators.grouping import group_totals, stack
 from tillhouse.operators.joins import left_join_zeros, lookup
 from tillhouse.storage.scratch import materialize, releasing_shuffles
 
@@ -101,7 +101,7 @@ def jaccard_links(
         classes = materialize(_classes(sets))
         firsts = classes.where(F.col("key") == F.col("label"))
         candidates = _candidates(sets, layout).join(firsts.select("key", "label"), "key")
-        links = materialize(_links(_exhaustive_tiles(candidates), min_percent).distinct())
+        links = materialize(_links(_exhaustive_tiles(candidates, min_percent), min_percent).distinct())
 
     ends = links.select("one", "other").union(links.select("other", "one"))
     partners = ends.toDF("label", "key").join(firsts.select("key", "copies"), "key")
@@ -123,8 +123,8 @@ def _groups(rows: DataFrame, width: int, min_percent: int, layout: JoinLayout) -
     with releasing_shuffles(rows.sparkSession):
         sets = materialize(shared_shingles(rows, width, min_percent, layout))
         candidates = _candidates(sets, layout)
-        crowds = component_roots(_connections(_crowd_tiles(candidates), min_percent)).toDF("key", "label")
-        tiles = _exhaustive_tiles(_labelled(candidates, crowds))
+        crowds = component_roots(_connections(_crowd_tiles(candidates, layout), min_percent)).toDF("key", "label")
+        tiles = _exhaustive_tiles(_labelled(candidates, crowds), min_percent)
         roots = component_roots(_connections(tiles, min_percent)).toDF("label", "root")
     rooted = _labelled(sets, crowds).join(roots, "label", "left")
     return rooted.select("key", "size", F.coalesce("root", "label").alias("root"))
@@ -150,33 +150,48 @@ def _labelled(sets: DataFrame, crowds: DataFrame) -> DataFrame:
     return sets.join(crowds, "key", "left").withColumn("label", F.coalesce("label", "key"))
 
 
-def _crowd_tiles(candidates: DataFrame) -> DataFrame:
-    """Put each crowded document into one tile per anchor. As it has two, the tiles of a group hang together."""
-    anchored = candidates.select("*", F.posexplode("anchors").alias("low", "cell"))
-    loads = anchored.groupBy("cell", "low").agg(F.ceil(F.sum("weight")).alias("chunks"))
+def _crowd_tiles(candidates: DataFrame, layout: JoinLayout) -> DataFrame:
+    """Put each crowded document into one small tile per anchor.
+
+    The anchor's shortest document joins all its tiles. That holds them together, and of texts that are built around
+    one passage it is the one that the others are likeliest to link with.
+    """
+    anchored = candidates.select("key", "size", "shared", "weight", F.posexplode("anchors").alias("low", "cell"))
+    chunks = F.ceil(F.greatest(F.sum("weight"), F.count("*") / (2 * layout.crowd))).alias("chunks")
+    loads = anchored.groupBy("cell", "low").agg(chunks, F.min(F.struct("size", "key"))["key"].alias("key"))
+    split = materialize(loads.where(F.col("chunks") > 1))
+
     chunk = F.pmod(F.xxhash64("key", "low"), F.coalesce("chunks", F.lit(1)))
-    spread = anchored.join(materialize(loads.where(F.col("chunks") > 1)), ["cell", "low"], "left")
-    return spread.withColumns({"high": chunk, "label": F.col("key")})
+    spread = anchored.join(split.drop("key"), ["cell", "low"], "left").withColumn("high", chunk)
+    shortest = split.withColumn("high", F.explode(_up_to(F.col("chunks")))).join(candidates, "key")
+    return stack([spread, shortest]).withColumn("label", F.col("key"))
 
 
-def _seats(candidates: DataFrame) -> DataFrame:
-    """The cells of each document. All who have a shingle in their prefix meet in the cell of the lowest of them."""
-    prefix = F.slice("shared", 1, F.col("prefix_length").cast("int"))
-    postings = candidates.select("key", "label", "weight", F.explode(prefix).alias("shingle"))
-    spans = postings.groupBy("shingle").agg(F.min("label").alias("cell"), F.max("label").alias("last"))
-    unsettled = spans.where(F.col("cell") != F.col("last")).drop("last")
-    return lookup(postings, unsettled, "shingle").drop("shingle").distinct()
+def _seats(candidates: DataFrame, min_percent: int) -> DataFrame:
+    """The cells of each document. All who have a shingle in their prefix meet in the cell of the lowest of them.
+
+    A pair only has to meet at the first shingle that it shares, and can share no more than come from there on. A
+    document stays away where those are too few even for the shortest of the others (Xiao et al., 2008).
+    """
+    prefix = F.posexplode(F.slice("shared", 1, F.col("prefix_length").cast("int"))).alias("place", "shingle")
+    postings = candidates.withColumn("n_shared", F.size("shared").cast("long")).select("*", prefix).drop("shared")
+    spans = postings.groupBy("shingle").agg(
+        F.min("label").alias("cell"), F.max("label").alias("last"), F.min("size").alias("shortest")
+    )
+    met = lookup(postings, spans.where(F.col("cell") != F.col("last")), "shingle")
+    may_link = is_similar(F.col("n_shared") - F.col("place"), F.col("size"), F.col("shortest"), min_percent)
+    return met.where(may_link).select("key", "label", "weight", "cell").distinct()
 
 
-def _exhaustive_tiles(candidates: DataFrame) -> DataFrame:
+def _exhaustive_tiles(candidates: DataFrame, min_percent: int) -> DataFrame:
     """Cut each cell into chunks, and pair the chunks as tiles ``low`` and ``high`` so that any two labels meet.
 
     The cell's heaviest label has the last chunks to itself, and those are not paired with each other.
     """
-    seats = materialize(_seats(candidates))
+    seats = materialize(_seats(candidates, min_percent))
     labels = seats.groupBy("cell", "label").agg(F.sum("weight").alias("weight"))
     cells = labels.groupBy("cell").agg(F.max(F.struct("weight", "label")).alias("host"), F.sum("weight").alias("all"))
-    plans = cells.select(
+    plans = cells.where(F.col("all") > F.col("host.weight")).select(
         "cell",
         F.col("host.label").alias("host"),
         F.ceil("host.weight").alias("host_chunks"),
