@@ -4,8 +4,6 @@ Its links are never stored. Whatever flows along them is added up per basket, an
 its own part, which is the same thing at a cost that follows the number of lines.
 """
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -30,13 +28,13 @@ def centrality(baskets: Baskets, iterations: int = 10, damping: float = 0.85) ->
     return scored.select("item", "partners", "score").toDF("product_id", "neighbours", "score")
 
 
-def communities(baskets: Baskets, tolerance: float = 1e-3) -> DataFrame:
+def communities(baskets: Baskets, tolerance: float = 0.01) -> DataFrame:
     """Give every ``product_id`` in a basket a ``community_id``, by label propagation that raises modularity.
 
     All products start alone. In each round they move to the neighbouring community to which they are linked most in
-    excess of chance (Barber and Clark, 2009), so best sellers cannot pull everything into one. Moves go to lower and
-    to higher ids in turn, which keeps neighbours from swapping places. The rounds end once one of each has together
-    raised modularity by no more than ``tolerance`` of it, and the best state counts.
+    excess of chance (Barber and Clark, 2009), so best sellers cannot pull everything into one. Neighbours may merely
+    swap places, so in the first round, and after one without gain, moves go only to lower ids. The rounds end once two
+    in a row have raised modularity by no more than ``tolerance`` of it, and the best state counts.
 
     Every basket links all its products alike, whatever its size and however often a line is repeated.
     """
@@ -45,15 +43,20 @@ def communities(baskets: Baskets, tolerance: float = 1e-3) -> DataFrame:
     homes = None if baskets.oversized is None else baskets.largest_oversized(1).select("basket", "item")
 
     states, modularities = [], []
-    for downwards in cycle((True, False)) if total_strength else ():
+
+    def stalled_for(rounds: int) -> bool:
+        best = max(modularities)
+        return len(modularities) > rounds and best - max(modularities[:-rounds]) <= tolerance * abs(best)
+
+    while total_strength:
         choices, sums = _best_choices(_pulls(baskets, homes, nodes), nodes, total_strength), Observation()
         choices = materialize(choices.observe(sums, *(F.sum(name).alias(name) for name in ("inside", "by_chance"))))
         states.append(nodes)
         modularities.append(sums.get["inside"] / total_strength - int(sums.get["by_chance"]) / total_strength**2)
-        if len(states) > 2 and max(modularities[-2:]) - max(modularities[:-2]) <= tolerance * abs(max(modularities)):
+        if stalled_for(2):
             nodes = states[modularities.index(max(modularities))]
             break
-        moved = (F.least if downwards else F.greatest)("best", "current")
+        moved = F.least("best", "current") if len(states) == 1 or stalled_for(1) else F.col("best")
         nodes = choices.select("item", "strength", moved.alias("community"))
 
     products = baskets.item_counts().join(nodes, "item", "left")
