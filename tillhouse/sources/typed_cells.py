@@ -28,13 +28,17 @@ def read_typed_cell(cell: Column, field: StructField) -> Cell:
     wanted, real = field.dataType, F.when(~F.isnan(cell["real"]), cell["real"])
     others = (cell["whole"], real, cell["flag"], cell["time"], F.make_valid_utf8(cell["other"]))
     spelling = F.coalesce(cell["text"], *(value.cast("string") for value in others))
+    written = from_text(F.coalesce(cell["text"], cell["other"]), wanted)
 
     if isinstance(wanted, IntegralType):
-        is_whole = (real % 1 == 0) & (F.abs(real) < 2.0**63)
-        direct = F.coalesce(cell["whole"], F.when(is_whole, real).try_cast("bigint")).try_cast(wanted)
-    elif isinstance(wanted, StringType):
-        return Cell(spelling, spelling, cell["text"].isNotNull())
+        whole_real = F.when((real % 1 == 0) & (F.abs(real) < 2.0**63), real).try_cast("bigint")
+        value = F.coalesce(cell["whole"], whole_real, written).try_cast(wanted)
+    elif isinstance(wanted, BooleanType):
+        value = F.coalesce(cell["flag"], written)
+    elif isinstance(wanted, TimestampNTZType):
+        value = F.coalesce(cell["time"], written)
+    elif isinstance(wanted, DoubleType):
+        value = F.coalesce(real, cell["whole"], written)
     else:
-        by_type = {DoubleType(): real, BooleanType(): cell["flag"], TimestampNTZType(): cell["time"]}
-        direct = by_type.get(wanted, F.lit(None))
-    return Cell(F.coalesce(direct, from_text(spelling, wanted)), spelling, cell["text"].isNotNull())
+        value = spelling if isinstance(wanted, StringType) else from_text(spelling, wanted)
+    return Cell(value, spelling, cell["text"].isNotNull())
