@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import text_or_empty, with_fields
 from tillhouse.operators.joins import null_safe_join
+from tillhouse.storage.scratch import materialize
 
 SIDES = ("chosen", "rejected")
 
@@ -58,17 +59,11 @@ def format_preferences(
     role = F.coalesce("role", F.lit(template.missing_role))
     said = F.struct("turn", role.alias("role"), text_or_empty("text").alias("text"))
     part = F.call_function("div", F.greatest(F.col("turn").cast("long"), F.lit(0)), F.lit(turns_per_row))
-    blocks = (
-        turns.where(F.col("side").isin(*SIDES))
-        .select("pair_id", part.alias("part"), "side", said.alias("said"))
-        .groupBy("pair_id", "part")
-        .agg(*(F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("said")))).alias(side) for side in SIDES))
-    )
-    blocks = with_fields(blocks, F.struct(_common_turns(F.col("chosen"), F.col("rejected")).alias("common")))
-    blocks = null_safe_join(blocks, _forks(blocks, template), "pair_id")
+    placed = turns.where(F.col("side").isin(*SIDES)).select("pair_id", part.alias("part"), "side", said.alias("said"))
+    blocks = null_safe_join(_blocks(placed, template), _long_pairs(placed, template), "pair_id", "left")
+    blocks = blocks.withColumns({name: F.coalesce(f"whole.{name}", name) for name in ("fork", "has_marker")})
 
-    after_fork = F.col("part") > F.col("fork.part")
-    shared = F.when(after_fork, 0).otherwise(F.col("common"))
+    shared = F.when(F.col("part") > F.col("fork.part"), 0).otherwise(F.col("common"))
     completions = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
     return blocks.select(
         "pair_id",
@@ -81,24 +76,37 @@ def format_preferences(
     )
 
 
-def _common_turns(chosen: Column, rejected: Column) -> Column:
-    """How many turns at the start have the same role and text on both sides."""
-    same = F.zip_with(
-        chosen, rejected, lambda one, other: one["role"].eqNullSafe(other["role"]) & (one["text"] == other["text"])
-    )
-    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
-
+def _blocks(placed: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Per pair and part: each side's turns, how many are ``common``, the ``fork`` if they part, and ``has_marker``."""
+    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("said")))).alias(side) for side in SIDES)
+    blocks = placed.groupBy("pair_id", "part").agg(*sides)
+    blocks = with_fields(blocks, F.struct(_common_turns(F.col("chosen"), F.col("rejected")).alias("common")))
 
-def _forks(blocks: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per pair: the first part in which the sides differ, and what makes the pair usable."""
     differs = F.col("common") < F.greatest(*map(F.size, SIDES))
     answers = [F.get(side, "common")["role"].eqNullSafe(template.trained_role) for side in SIDES]
     fork = F.struct("part", (answers[0] & answers[1]).alias("both_answer"))
     markers = F.array(*(F.lit(marker) for marker in (template.opening, template.closing) if marker.strip()))
     has_marker = F.exists(F.concat(*SIDES)["text"], lambda text: F.exists(markers, lambda mark: text.contains(mark)))
-    return blocks.groupBy("pair_id").agg(
-        F.min(F.when(differs, fork)).alias("fork"), F.bool_or(has_marker).alias("has_marker")
+    return blocks.withColumns({"fork": F.when(differs, fork), "has_marker": has_marker})
+
+
+def _long_pairs(placed: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The first ``fork`` and ``has_marker`` of the ``whole`` of each pair that has several parts.
+
+    Such pairs are few as a rule. Storing them lets Spark see that, and spare all other turns a second shuffle.
+    """
+    long_ids = materialize(placed.where(F.col("part") > 0).select("pair_id").distinct())
+    blocks = _blocks(null_safe_join(placed, long_ids, "pair_id", "left_semi"), template)
+    whole = F.struct(F.min("fork").alias("fork"), F.bool_or("has_marker").alias("has_marker"))
+    return materialize(blocks.groupBy("pair_id").agg(whole.alias("whole")))
+
+
+def _common_turns(chosen: Column, rejected: Column) -> Column:
+    """How many turns at the start have the same role and text on both sides."""
+    same = F.zip_with(
+        chosen, rejected, lambda one, other: one["role"].eqNullSafe(other["role"]) & (one["text"] == other["text"])
     )
+    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
 
 def _header(turn: Column, template: ChatTemplate) -> Column:
