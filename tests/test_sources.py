@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 import sys
 from datetime import datetime
 from decimal import Decimal
@@ -387,3 +388,12 @@ def test_a_fault_in_a_decoder_is_not_taken_for_damage(table):
 
     with pytest.raises(PythonException, match="KeyError"):
         decode_files(table("binary_files", [("a", NOON, b"")]), faulty, ["id bigint"]).collect()
+
+
+def test_avro_records_are_never_gathered_for_a_broadcast(deliver, capsys):
+    files = {"order_item-1.avro": avro_file({"order_id": "long"}, [[(1,)] * 1000])}
+    records = FEEDS["order_items"].records(deliver(files))
+    log = file_log(records).select("state", "row_count")
+    log.explain("formatted")
+    assert not re.search(r"BroadcastExchange\nInput.*record_no", capsys.readouterr().out)
+    assert rows_of(log) == [("loaded", 1000)]

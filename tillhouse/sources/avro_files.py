@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType, Timestam
 
 from tillhouse.functions.times import utc_wall_clock
 from tillhouse.operators.grouping import group_sizes, having, stack
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.avro_containers import inspect_container
 from tillhouse.sources.records import as_records, delivered_names
 from tillhouse.sources.stored_files import StoredFiles
@@ -58,7 +59,9 @@ def read_avro(files: StoredFiles, schema: StructType) -> DataFrame:
     shortfall = F.when(F.col("found") != F.col("record_count"), "a block cannot be decoded")
     judged = counted.withColumn("problem", F.coalesce("problem", shortfall))
     gives_rows = F.isnull("problem") & (F.col("found") > 0)
-    records = decoded.join(judged.where(gives_rows).select("stored_name", "file_name", "modified_at"), "stored_name")
+    sound = judged.where(gives_rows).select("stored_name", "file_name", "modified_at")
+    # Stored records compress so well that Spark would take them for the small side and gather them on one machine.
+    records = lookup(decoded, sound.hint("shuffle_hash"), "stored_name")
     placeholders = judged.where(~gives_rows).select("file_name", "modified_at", "problem")
     return as_records(stack([records, placeholders]), schema, [F.col(cell) for cell in cells], read_typed_cell)
 
