@@ -1,6 +1,8 @@
 """The Spark session and the settings that the jobs count on."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
 JOB_SETTINGS = {
     # Split a join's hot key over many tasks even when the next step could have reused the join's partitioning.
@@ -19,6 +21,19 @@ JOB_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark sizes tasks by compressed bytes, and the shop's narrow rows take twenty times as much once they are sorted or
+# hashed. Its usual 128 MB per scan task and 64 MB per shuffle task would therefore need gigabytes each.
+TASK_SIZE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+# Rows take about four times as many bytes in a shuffle as in Parquet.
+_STORED_BYTES_PER_PARTITION = 2 << 20
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # These take effect only when a session starts.
 STARTUP_SETTINGS = {
     # Iterative jobs and streams run the same stages again and again, which should not be compiled each time.
@@ -28,14 +43,28 @@ STARTUP_SETTINGS = {
 }
 
 
-def with_job_settings(spark: SparkSession) -> SparkSession:
-    """Give ``spark`` each of ``JOB_SETTINGS`` that its owner has not set."""
-    for name, value in JOB_SETTINGS.items():
+def with_job_settings(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> SparkSession:
+    """Give ``spark`` each of the ``settings`` that its owner has not set."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def with_bounded_tasks(scan: DataFrame) -> DataFrame:
+    """Prepare the session for work on a ``scan`` of Parquet files: a larger table gets more tasks, not larger ones.
+
+    Adaptive execution merges small partitions but cannot divide an aggregate's, so shuffles have to start with enough
+    of them for the largest table. That number is only ever raised.
+    """
+    spark = with_job_settings(scan.sparkSession, TASK_SIZE_SETTINGS)
+    stored_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    needed = -(-stored_bytes // _STORED_BYTES_PER_PARTITION)
+    if needed > int(spark.conf.get(_INITIAL_PARTITIONS, None) or shuffle_partitions(spark)):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)
+    return scan
+
+
 def get_session(app_name: str = "tillhouse") -> SparkSession:
     """Start or join a session. Master, memory and the shared folder come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)

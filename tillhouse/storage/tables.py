@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import SCHEMAS
+from tillhouse.session import with_bounded_tasks
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.warehouse import Warehouse
@@ -27,7 +28,7 @@ class Tables:
         if not self._folder.holds(f"{table}.parquet"):
             return self._warehouse[table].select("*" if self._all_columns else SCHEMAS[table].names)
         reader = self._spark.read if self._all_columns else self._spark.read.schema(SCHEMAS[table])
-        return reader.parquet(self._folder.child(f"{table}.parquet"))
+        return with_bounded_tasks(reader.parquet(self._folder.child(f"{table}.parquet")))
 
     def names(self) -> list[str]:
         """The shop's tables that the folder holds."""

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.session import with_job_settings
+from tillhouse.session import with_bounded_tasks, with_job_settings
 from tillhouse.storage.folders import Folder
 from tillhouse.storage.versions import VersionedFolder
 
@@ -91,7 +91,9 @@ class Warehouse:
             return self._rows_with_partition(table, version)
         columns = StructType([column for column in version.schema if column.name != version.partition_by])
         folders = [f"{self.root}/{table}/{folder}" for own in version.parts.values() for folder in own]
-        return self.spark.read.schema(columns).parquet(*folders) if folders else self._no_rows(columns)
+        if not folders:
+            return self._no_rows(columns)
+        return with_bounded_tasks(self.spark.read.schema(columns).parquet(*folders))
 
     def partitions(self, table: str, values: Iterable[object]) -> DataFrame:
         """The rows of the partitions named by ``values``. The other partitions are not even listed."""
