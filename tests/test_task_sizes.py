@@ -16,6 +16,7 @@ from tillhouse.storage.tables import Tables
 LINES = 2_000_000
 QUERIES = [
     "revenue_by_buyer_standing",
+    "product_return_rates",
 ]
 
 
