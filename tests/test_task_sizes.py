@@ -17,6 +17,7 @@ LINES = 2_000_000
 QUERIES = [
     "revenue_by_buyer_standing",
     "product_return_rates",
+    "daily_revenue",
 ]
 
 
