@@ -1,19 +1,27 @@
 """The network in which two products are linked as strongly as the number of baskets that hold both.
 
-Its links are never stored. Whatever flows along them is added up per basket, and each member receives that sum less
+The links from ordinary baskets are stored once, and a round moves only the products' states. Those from oversized
+baskets are never listed: whatever flows along them is added up per basket, and each member receives that sum less
 its own part, which is the same thing at a cost that follows the number of lines.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.grouping import group_sizes, group_totals, stack
-from tillhouse.operators.joins import anti_join, left_join_zeros, lookup, tiled_join
+from tillhouse.operators.joins import anti_join, left_join_zeros, lookup, mark_known, tiled_join
+from tillhouse.operators.links import Block, Links, run_starts
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.storage.scratch import materialize
 
+_OFFER = ("item", "strength", "current", "community", "volume")
+
 
 def centrality(baskets: Baskets, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """The number of ``neighbours`` and the weighted PageRank ``score`` of every linked product. Scores add up to 1."""
@@ -38,7 +46,7 @@ def communities(baskets: Baskets, tolerance: float = 0.01) -> DataFrame:
 
     Every basket links all its products alike, whatever its size and however often a line is repeated.
     """
-    nodes = _strengths(baskets).withColumn("community", F.col("item"))
+    nodes, links = _strengths(baskets).withColumn("community", F.col("item")), Links.of(baskets)
     (total_strength,) = nodes.agg(F.sum("strength")).first()
     homes = None if baskets.oversized is None else baskets.largest_oversized(1).select("basket", "item")
 
@@ -49,7 +57,8 @@ def communities(baskets: Baskets, tolerance: float = 0.01) -> DataFrame:
         return len(modularities) > rounds and best - max(modularities[:-rounds]) <= tolerance * abs(best)
 
     while total_strength:
-        choices, sums = _best_choices(_pulls(baskets, homes, nodes), nodes, total_strength), Observation()
+        pulls = _pulls(baskets, links, homes, nodes, total_strength)
+        choices, sums = _best_choices(pulls, total_strength), Observation()
         choices = materialize(choices.observe(sums, *(F.sum(name).alias(name) for name in ("inside", "by_chance"))))
         states.append(nodes)
         modularities.append(sums.get["inside"] / total_strength - int(sums.get["by_chance"]) / total_strength**2)
@@ -83,22 +92,23 @@ def _pooled(baskets: Baskets, shares: DataFrame) -> DataFrame:
     return pooled.unionByName(lookup(oversized, group_totals(oversized, "basket", pool="share"), "basket"))
 
 
-def _pulls(baskets: Baskets, homes: DataFrame | None, nodes: DataFrame) -> DataFrame:
+def _pulls(baskets: Baskets, links: Links, homes: DataFrame | None, nodes: DataFrame, total_strength: int) -> DataFrame:
     """How often an ``item`` meets other members of each ``community`` in its baskets: that community's ``pull``.
 
+    The rows also have the item's ``strength`` and ``current`` community, and the offered community's ``volume``.
+
     An item's home, its largest oversized basket, may hold too many communities to offer it all of them. Of those
     with equally many members there, only the lightest can be its best choice, or the second lightest if the first is
     its own. The home offers just these, and adds its part to every community that is offered in any way.
     """
-    seated = _linked(baskets.ordinary_members()).join(nodes, "item").repartition("basket")
-    factions = seated.groupBy("basket", "community").agg(F.collect_list("item").alias("items"))
-    shares = F.collect_list(F.struct("community", F.size("items").alias("pull"))).over(Window.partitionBy("basket"))
-    members = factions.withColumn("shares", shares).select(F.explode("items").alias("item"), "community", "shares")
-    met = members.select("item", F.col("community").alias("own"), F.inline("shares"))
-    offers = [met.withColumn("pull", F.col("pull") - (F.col("community") == F.col("own")).cast("int"))]
+    states, id_type = lookup(nodes, _volumes(nodes), "community"), dict(nodes.dtypes)["item"]
+    in_block = partial(_pulls_in_block, total_strength=total_strength)
+    schema = f"item {id_type}, strength bigint, current {id_type}, community {id_type}, volume bigint, pull bigint"
     if homes is None:
-        return group_totals(stack(offers), ["item", "community"], pull="pull")
+        met = links.visit(states.withColumn("has_home", F.lit(False)), in_block, schema)
+        return group_totals(met, _OFFER, pull="pull")
 
+    offers = [links.visit(mark_known(states, homes, "item", "has_home"), in_block, schema)]
     in_large = _linked(baskets.oversized).join(nodes, "item")
     offers.append(in_large.withColumn("pull", F.lit(-1)))
     large = materialize(group_sizes(in_large, ["basket", "community"], "pull"))
@@ -108,16 +118,37 @@ def _pulls(baskets: Baskets, homes: DataFrame | None, nodes: DataFrame) -> DataF
     offers.append(tiled_join(anti_join(baskets.oversized.drop("size"), homes, ["basket", "item"]), large, "basket"))
     offered = group_totals(stack(offers), ["item", "community"], elsewhere="pull").join(homes, "item", "left")
     at_home = left_join_zeros(offered, large, ["basket", "community"])
-    return at_home.select("item", "community", (F.col("elsewhere") + F.col("pull")).alias("pull"))
-
-
-def _best_choices(pulls: DataFrame, nodes: DataFrame, total_strength: int) -> DataFrame:
+    pulls = at_home.select("item", "community", (F.col("elsewhere") + F.col("pull")).alias("pull"))
+    return lookup(pulls, _volumes(nodes), "community").join(nodes.withColumnRenamed("community", "current"), "item")
+
+
+def _pulls_in_block(block: Block, total_strength: int) -> pa.Table:
+    """An item's pulls along a block's links. If it has no other links, only its own and its best communities matter."""
+    states = block.states
+    communities = states["community"].combine_chunks().dictionary_encode().indices.to_numpy()
+    offers = block.item * len(states) + communities[block.partner]
+    order = np.argsort(offers, kind="stable")
+    starts = run_starts(offers[order])
+    pull = np.add.reduceat(block.weight[order], starts, dtype=np.int64)
+    item, member = block.item[starts], block.partner[order[starts]]
+
+    stays, strength = communities[item] == communities[member], states["strength"].to_numpy()[item]
+    gain = pull - strength * ((states["volume"].to_numpy()[member] - stays * strength) / total_strength)
+    best = np.full(len(states), -np.inf)
+    np.maximum.at(best, item, gain)
+    linked_elsewhere = block.divided | states["has_home"].to_numpy()
+    kept = stays | (gain == best[item]) | linked_elsewhere[item]
+    own = states.select(["item", "strength", "community"]).take(item[kept])
+    offered = states.select(["community", "volume"]).take(member[kept])
+    return pa.table([*own.columns, *offered.columns, pull[kept]], names=[*_OFFER, "pull"])
+
+
+def _best_choices(pulls: DataFrame, total_strength: int) -> DataFrame:
     """Each item's ``current`` and ``best`` community, and its links ``inside`` the first and ``by_chance``."""
-    choices = lookup(pulls, _volumes(nodes), "community").join(nodes.withColumnRenamed("community", "current"), "item")
     stays = F.col("community") == F.col("current")
     others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("pull") - F.col("strength") * (others / total_strength)
-    return choices.groupBy("item", "strength", "current").agg(
+    return pulls.groupBy("item", "strength", "current").agg(
         F.max(F.struct(gain, stays, -F.col("volume"), "community")).getField("community").alias("best"),
         F.sum(F.when(stays, F.col("pull"))).alias("inside"),
         F.sum(F.when(stays, F.col("strength").cast("decimal(18)") * F.col("volume"))).alias("by_chance"),

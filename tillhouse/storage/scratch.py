@@ -40,10 +40,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
     """Like ``materialize``, in buckets of ``key``, so that a later join on it need not shuffle these rows."""
     spark, table = rows.sparkSession, f"tillhouse_step_{uuid4().hex}"
-    writer = rows.write.bucketBy(shuffle_partitions(spark), key)
+    writer = rows.write.bucketBy(buckets or shuffle_partitions(spark), key)
     writer.saveAsTable(table, format="parquet", path=scratch_folder(spark, "step"))
     stored = spark.table(table)
     # The table is external, so this forgets its name and leaves its files to the plan that was just made.
