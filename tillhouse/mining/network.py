@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
@@ -25,13 +25,14 @@ _OFFER = ("item", "strength", "current", "community", "volume")
 
 def centrality(baskets: Baskets, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """The number of ``neighbours`` and the weighted PageRank ``score`` of every linked product. Scores add up to 1."""
-    strengths = _strengths(baskets)
+    strengths, links = _strengths(baskets), Links.of(baskets)
     even = 1 / max(strengths.count(), 1)
     scores = strengths.withColumn("score", F.lit(even))
     for _ in range(iterations):
-        pooled = _pooled(baskets, scores.select("item", (F.col("score") / F.col("strength")).alias("share")))
-        score = (1 - damping) * even + damping * F.sum(F.col("pool") - F.col("share"))
-        scores = materialize(pooled.groupBy("item").agg(F.sum("links").alias("strength"), score.alias("score")))
+        shares = scores.select("item", (F.col("score") / F.col("strength")).alias("share"))
+        flows = stack([strengths, _received(baskets, links, shares)])
+        score = (1 - damping) * even + damping * F.sum("received")
+        scores = materialize(flows.groupBy("item").agg(F.max("strength").alias("strength"), score.alias("score")))
     scored = baskets.partner_counts().join(scores, "item")
     return scored.select("item", "partners", "score").toDF("product_id", "neighbours", "score")
 
@@ -82,14 +83,20 @@ def _linked(members: DataFrame) -> DataFrame:
     return members.where(F.col("size") > 1).select("basket", "item", (F.col("size") - 1).alias("links"))
 
 
-def _pooled(baskets: Baskets, shares: DataFrame) -> DataFrame:
-    """Each linked member with its item's ``share`` and the ``pool`` of all shares in its basket."""
-    ordinary = _linked(baskets.ordinary_members()).join(shares, "item")
-    pooled = ordinary.withColumn("pool", F.sum("share").over(Window.partitionBy("basket")))
+def _received(baskets: Baskets, links: Links, shares: DataFrame) -> DataFrame:
+    """What each ``item`` has ``received``, in one or more parts, when all send their ``share`` along every link."""
+    ordinary = links.visit(shares, _received_in_block, f"item {dict(shares.dtypes)['item']}, received double")
     if baskets.oversized is None:
-        return pooled
+        return ordinary
     oversized = _linked(baskets.oversized).join(shares, "item")
-    return pooled.unionByName(lookup(oversized, group_totals(oversized, "basket", pool="share"), "basket"))
+    pooled = lookup(oversized, group_totals(oversized, "basket", pool="share"), "basket")
+    return ordinary.union(pooled.select("item", F.col("pool") - F.col("share")))
+
+
+def _received_in_block(block: Block) -> pa.Table:
+    starts = run_starts(block.item)
+    received = np.add.reduceat(block.weight * block.states["share"].to_numpy()[block.partner], starts)
+    return pa.table({"item": block.states["item"].take(block.item[starts]), "received": received})
 
 
 def _pulls(baskets: Baskets, links: Links, homes: DataFrame | None, nodes: DataFrame, total_strength: int) -> DataFrame:
