@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tillhouse.marts.sales import finished_lines
 from tillhouse.mining import bundles, network, queries, sql
-from tillhouse.mining.recommendations import recommend
+from tillhouse.mining.recommendations import best_suggestions, recommend
 from tillhouse.operators.baskets import Baskets
 from tillhouse.storage.tables import Tables
 
@@ -117,3 +117,15 @@ def test_communities_depend_neither_on_what_counts_as_oversized_nor_on_repeated_
     assert 2 < len(set(plain.values())) < 12 and set(plain.values()) <= plain.keys()
     assert found(lines + [lines[-1]] * 520, 512) == plain
     assert found(lines, 3) == plain
+
+
+def test_suggestions_are_shuffled_once_unless_a_customer_owns_very_many_products(spark, capsys):
+    owned = spark.createDataFrame([(1, 10), (1, 11), (1, 14), (2, 10), (3, 15)], ["customer_id", "product_id"])
+    rules = [(10, 11, 0.5), (10, 12, 0.25), (10, 14, 0.125), (11, 12, 0.25), (11, 13, 0.375)]
+    rules = spark.createDataFrame(rules, ["item", "partner", "confidence"])
+    expected = [(1, 12, 0.5, 1), (1, 13, 0.375, 2), (2, 11, 0.5, 1), (2, 12, 0.25, 2)]
+    best = best_suggestions(owned, rules, 2)
+    best.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(customer_id") == 1
+    assert_same_rows(best, expected)
+    assert_same_rows(best_suggestions(owned, rules, 2, ordinary_products=2), expected)

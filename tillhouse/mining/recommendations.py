@@ -11,6 +11,7 @@ from tillhouse.operators.baskets import Baskets, both_ways
 from tillhouse.operators.grouping import group_sizes, having, stack
 from tillhouse.operators.joins import left_join_zeros, lookup
 from tillhouse.operators.ordering import number_rows, top_per_group
+from tillhouse.operators.partitions import hot_keys
 from tillhouse.storage.scratch import materialize
 
 _PURCHASE = ["customer_id", "product_id"]
@@ -40,11 +41,9 @@ def recommend(
     earlier = weigh_by_order(order_items, orders.where(F.to_date("created_at") < before), "customer_id")
     lines = materialize(having(earlier, *_PURCHASE).select("order_id", *_PURCHASE))
     rules = materialize(association_rules(Baskets.of(lines, "order_id", "product_id"), limits))
-    # Sorting brings a customer's suggestions together, so that most are added up before they are shuffled.
-    owned = materialize(lines.select(*_PURCHASE).distinct().orderBy(*_PURCHASE))
+    owned = materialize(lines.select(*_PURCHASE).distinct())
 
-    best_first = [F.desc("score"), F.asc("product_id")]
-    chosen = materialize(top_per_group(_suggestions(owned, rules), "customer_id", best_first, per_customer))
+    chosen = materialize(best_suggestions(owned, rules, per_customer))
     filled = chosen.unionByName(_popular_extras(owned, chosen, per_customer).withColumn("score", F.lit(0)))
     return filled.select("customer_id", "rank", "product_id", F.col("score").cast("double"))
 
@@ -61,11 +60,29 @@ def association_rules(baskets: Baskets, limits: RuleLimits = RuleLimits()) -> Da
     return rules.where(confidence >= limits.min_confidence).select("item", "partner", confidence.alias("confidence"))
 
 
-def _suggestions(owned: DataFrame, rules: DataFrame) -> DataFrame:
+def best_suggestions(owned: DataFrame, rules: DataFrame, limit: int, ordinary_products: int = 10_000) -> DataFrame:
+    """Each customer's ``limit`` best products that the ``rules`` lead to from the ``owned`` ones, with their ``rank``.
+
+    A purchase travels to its customer's task with all its rules in one row, and scores are added up and ranked there.
+    Someone with more than ``ordinary_products`` has their suggestions spread over all tasks instead.
+    """
+    lists = rules.groupBy("item").agg(F.collect_list(F.struct("partner", "confidence")).alias("rules"))
+    lists = lists.select(F.col("item").alias("product_id"), "rules.partner", "rules.confidence")
+    heavy = hot_keys(owned, "customer_id", ordinary_products)
+    is_heavy = F.col("customer_id").isin(heavy)
+    parts = [lookup(owned.where(~is_heavy), lists, "product_id", "left").repartition("customer_id")]
+    if heavy:
+        parts.append(lookup(owned.where(is_heavy), lists, "product_id", "left"))
+    best_first = [F.desc("score"), F.asc("product_id")]
+    return stack(top_per_group(_suggestions(part), "customer_id", best_first, limit) for part in parts)
+
+
+def _suggestions(purchases: DataFrame) -> DataFrame:
     """The score of every suggested product that the customer lacks. An owned one shows by its row without a rule."""
-    suggested = owned.toDF("customer_id", "item").join(rules.withColumnRenamed("partner", "product_id"), "item")
+    itself = F.array(F.struct(F.col("product_id").alias("partner"), F.lit(None).alias("confidence")))
+    entries = F.coalesce(F.concat(F.arrays_zip("partner", "confidence"), itself), itself)
     return (
-        stack([owned, suggested])
+        purchases.select("customer_id", F.inline(entries).alias("product_id", "confidence"))
         .groupBy(*_PURCHASE)
         .agg(F.sum("confidence").alias("score"), F.max(F.isnull("confidence")).alias("is_owned"))
         .where(~F.col("is_owned"))
