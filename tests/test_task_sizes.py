@@ -18,6 +18,7 @@ QUERIES = [
     "revenue_by_buyer_standing",
     "product_return_rates",
     "daily_revenue",
+    "sales_by_zip_and_gender",
     "group_first",
 ]
 
