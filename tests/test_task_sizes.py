@@ -19,6 +19,7 @@ QUERIES = [
     "product_return_rates",
     "daily_revenue",
     "sales_by_zip_and_gender",
+    "approx_order_value_quantiles",
     "group_first",
 ]
 
