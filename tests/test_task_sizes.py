@@ -20,6 +20,7 @@ QUERIES = [
     "daily_revenue",
     "sales_by_zip_and_gender",
     "approx_order_value_quantiles",
+    "buyers_without_login",
     "group_first",
 ]
 
