@@ -21,6 +21,7 @@ QUERIES = [
     "sales_by_zip_and_gender",
     "approx_order_value_quantiles",
     "buyers_without_login",
+    "coupon_effectiveness",
     "group_first",
 ]
 
