@@ -22,6 +22,7 @@ QUERIES = [
     "approx_order_value_quantiles",
     "buyers_without_login",
     "coupon_effectiveness",
+    "customer_rfm",
     "group_first",
 ]
 
