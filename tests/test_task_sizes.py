@@ -23,6 +23,7 @@ QUERIES = [
     "buyers_without_login",
     "coupon_effectiveness",
     "customer_rfm",
+    "customer_segments",
     "group_first",
 ]
 
