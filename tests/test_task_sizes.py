@@ -24,6 +24,7 @@ QUERIES = [
     "coupon_effectiveness",
     "customer_rfm",
     "customer_segments",
+    "best_persons",
     "group_first",
 ]
 
