@@ -26,6 +26,7 @@ QUERIES = [
     "customer_segments",
     "best_persons",
     "finished_order_value",
+    "row_apply",
     "group_first",
 ]
 
