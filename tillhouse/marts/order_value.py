@@ -9,9 +9,11 @@ from tillhouse.functions.text import item_label
 from tillhouse.marts.sales import VALUE_COLUMNS, catalogue, with_values
 from tillhouse.operators.grouping import group_sizes
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.partitions import in_runs
 
 _SEPARATOR = ", "
 _LINE_NO_DIGITS = 10
+_LINE_DETAILS = ("line_no", "amount", "coupon_id")
 
 
 def finished_order_value(
@@ -31,7 +33,8 @@ def finished_order_value(
     An order's labels do meet in one task, because its product list is a single text.
     """
     order_rows = group_sizes(finished.select(F.col("id").alias("order_id")), "order_id", "copies")
-    lines = lookup(order_items.join(catalogue(products), "product_id"), order_rows, "order_id")
+    items = in_runs(order_items.select("order_id", "product_id", *_LINE_DETAILS), *_LINE_DETAILS)
+    lines = lookup(items.join(catalogue(products), "product_id"), order_rows, "order_id")
     copies = F.col("copies").cast("int")
     labels = _listed_by_line(item_label(F.col("product_name"), F.col("amount")), F.col("line_no"), copies)
     values = ((total(name) * copies).cast("double").alias(name) for name in VALUE_COLUMNS)

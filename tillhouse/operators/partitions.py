@@ -1,5 +1,7 @@
 """Looking at, and evening out, how rows are spread."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,17 @@ def fill_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def in_runs(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with those of a task that agree in ``columns`` side by side, ahead of a large shuffle.
+
+    A shuffle compresses its rows in the order they come, so columns of few values then take next to no disk.
+    """
+    # One number sorts much faster than several columns do, and a collision only mixes two runs.
+    ordered = rows.sortWithinPartitions(F.hash(*columns))
+    # Spark drops a sort that feeds a join, unless its rows are observed on the way.
+    return ordered.observe(f"in_runs_{uuid4().hex}", F.count("*"))
+
+
 def repeat_rows(rows: DataFrame, times: str, portion: int = 65_536) -> DataFrame:
     """Give each row as often as its column ``times`` says, which is dropped. ``rows`` is read twice.
 

@@ -16,6 +16,8 @@ from tillhouse.storage.versions import VersionedFolder
 
 _WHOLE_TABLE = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Every rebuild writes its tables anew, and Spark's usual Snappy leaves them much larger.
+_DEFAULT_CODEC = "zstd"
 
 
 class TableSource(Protocol):
@@ -122,7 +124,8 @@ class Warehouse:
 
     def draft(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Version:
         """Write ``rows`` for ``table`` without showing them to its readers, so that they can be checked first."""
-        versions, writer = self.versions(table), rows.write.format("parquet")
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", None) or _DEFAULT_CODEC
+        versions, writer = self.versions(table), rows.write.format("parquet").option("compression", codec)
         if partition_by is None:
             write = versions.draft(writer)
             return Version(write, rows.schema, None, {_WHOLE_TABLE: [write]})
