@@ -1,6 +1,7 @@
 """Erasing customers from a warehouse. The customers are made up for the tests."""
 
 import shutil
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -8,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows
+from tests.made_up import write_shop
+from tillhouse.plans import queries
 from tillhouse.plans.builds import refresh_marts
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.storage.batches import KeyedTable
@@ -60,3 +63,42 @@ def test_folders_of_an_earlier_run_are_reported_and_not_removed(spark, warehouse
     (folder,) = erase_customers(inherited, ids).left_to_remove
     assert inherited["customers"].isEmpty()
     assert {str(file.parent) for file in files_naming(inherited.root, ANA)} == {folder}
+
+
+def test_the_report_takes_its_counts_from_the_check_and_reads_no_table_twice(spark, tmp_path, capsys):
+    data_dir = write_shop(
+        tmp_path,
+        customers=[(ANA, "Ana", None, None, None, None), (BO, "Bo", None, None, None, None), (None,) * 6] * 2,
+        login_attempts=[(1, ANA, True, None), (2, BO, True, datetime(2025, 1, 1)), (3, None, True, None)] * 2,
+        shop_orders=[(1, ANA, "FINISHED", None), (2, None, "FINISHED", None), (3, BO, "OPEN", None)],
+        order_items=[(1, 1, 1, 2, None)],
+        products=[(1, "pen", Decimal(10), None, None)],
+    )
+    report = queries.erase_customers(spark, data_dir)
+    only_checked = [
+        ("customers", 2, 4, 1, None),
+        ("login_attempts", 2, 4, 1, None),
+        ("successful_logins", 2, 4, 1, None),
+        ("shop_orders", 1, 3, 1, None),
+        ("finished_orders", 1, 2, 0, None),
+    ]
+    read = [
+        *((name, 0, 0, 0, None) for name in ("order_updates", "product_categories", "suppliers", "coupons")),
+        ("order_items", 0, 1, 0, None),
+        ("products", 0, 1, 0, None),
+        ("finished_order_value", 0, 1, 0, 20.0),
+        ("customer_login_count", 2, 2, 1, 4.0),
+        ("best_customers", 4, 4, 1, 0.0),
+        ("best_sellers", 0, 1, 0, 2.0),
+        ("best_suppliers", 0, 0, 0, 0.0),
+    ]
+    report.explain()
+    assert_same_rows(report, only_checked + read)
+    assert capsys.readouterr().out.count("FileScan") == len(read)
+
+
+def test_the_check_fails_if_a_stored_table_still_holds_an_id(warehouse, table, ids, monkeypatch):
+    warehouse.replace("customers", table("customers", [(ANA, "Ana", None, None, None, None)] * 2))
+    monkeypatch.setattr(warehouse, "rewrite", lambda name, change: None)
+    with pytest.raises(RuntimeError, match="'customers': 2"):
+        erase_customers(warehouse, ids)

@@ -1,12 +1,14 @@
 """Erasing customers from every table of a warehouse, while their orders go on counting as anonymous sales."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import total
 from tillhouse.marts.catalog import MARTS
 from tillhouse.operators.grouping import having, stack_labelled
 from tillhouse.plans.jobs import Job, run_jobs
@@ -26,25 +28,38 @@ class Erasure(NamedTuple):
     left_to_remove: list[str]
 
 
+class Census(NamedTuple):
+    """A table's rows, its distinct non-null customer ids, and its rows with an erased id."""
+
+    row_count: int
+    customer_count: int
+    erased_rows: int
+
+
 def customer_column(table: str, rows: DataFrame) -> str | None:
     """The column in which a table holds customers' ids, if it has one."""
     return "id" if table == "customers" else "customer_id" if "customer_id" in rows.columns else None
 
 
-def erase_customers(warehouse: Warehouse, ids: DataFrame) -> Erasure:
+def erase_customers(
+    warehouse: Warehouse, ids: DataFrame, on_checked: Callable[[dict[str, Census]], object] | None = None
+) -> Erasure:
     """Erase the customers whose ids stand in the only column of ``ids``, however many they are.
 
     Rows of orders stay, with a null ``customer_id``. The customers' other rows are deleted, and marts that name them
     are built again. A table that holds none of the ids is not written, so a repeat changes nothing and completes a
     stopped run.
 
+    The stored tables are then checked for the ids. ``on_checked`` gets what that check counted in each table that has
+    rows and a column of customer ids, so that a report need not read them again.
+
     Earlier versions of tables with customer ids are removed if this process wrote them. Those of earlier runs are
     never deleted here: the erasure is complete only once the folders in ``left_to_remove`` are gone. The state
     that a login stream keeps under ``_streams`` is no table, and is not changed.
     """
     erased = materialize(having(ids.toDF("erased_id"), "erased_id").distinct())
     columns = {table: column for table in warehouse.names() if (column := customer_column(table, warehouse[table]))}
-    erased_rows = _rows_holding(warehouse, columns, erased)
+    erased_rows = _rows_holding(_take_census(warehouse, columns, erased))
 
     def job(table: str) -> Job:
         if table in MARTS:
@@ -52,23 +67,35 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame) -> Erasure:
         return Job(table, (), partial(warehouse.rewrite, table, partial(_without, erased, table, columns[table])))
 
     run_jobs(warehouse.spark, [job(table) for table in erased_rows])
-    if remaining := _rows_holding(warehouse, columns, erased):
+    checked = _take_census(warehouse, columns, erased)
+    if remaining := _rows_holding(checked):
         raise RuntimeError(f"these tables still hold erased customers: {remaining}")
 
     left_to_remove = [folder for table in columns for folder in warehouse.discard_superseded(table)]
     if left_to_remove:
         logger.warning("%d folders of earlier runs may hold erased customers and must be removed", len(left_to_remove))
+    if on_checked:
+        on_checked(checked)
     return Erasure(erased_rows, left_to_remove)
 
 
-def _rows_holding(warehouse: Warehouse, columns: dict[str, str], erased: DataFrame) -> dict[str, int]:
+def _rows_holding(counted: dict[str, Census]) -> dict[str, int]:
     """The number of rows with an erased id, for each table that has any."""
+    return {table: census.erased_rows for table, census in counted.items() if census.erased_rows}
+
+
+def _take_census(warehouse: Warehouse, columns: dict[str, str], erased: DataFrame) -> dict[str, Census]:
+    """The census of each table that has rows, from one pass over its customer ids."""
     if not columns:
         return {}
     ids = {table: warehouse[table].select(F.col(column).try_cast("bigint")) for table, column in columns.items()}
     held = stack_labelled({table: own.toDF("erased_id") for table, own in ids.items()}, "table")
     per_id = held.groupBy("table", "erased_id").count()
-    return dict(per_id.join(erased, "erased_id").groupBy("table").sum("count").collect())
+    marked = per_id.join(erased.withColumn("is_erased", F.lit(True)), "erased_id", "left")
+    per_table = marked.groupBy("table").agg(
+        F.sum("count"), F.count("erased_id"), total(F.when(F.col("is_erased"), F.col("count")))
+    )
+    return {table: Census(*figures) for table, *figures in per_table.collect()}
 
 
 def _without(erased: DataFrame, table: str, column: str, rows: DataFrame) -> DataFrame:

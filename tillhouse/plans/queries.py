@@ -81,17 +81,23 @@ def erase_customers(spark: SparkSession, data_dir: str, dormant_since: date = da
     refresh_marts(warehouse, "before erasure")
     orders = stack(warehouse[table].select("customer_id", "created_at") for table in ("shop_orders", "order_updates"))
     dormant = dormant_customers(warehouse["customers"], warehouse["login_attempts"], orders, dormant_since)
-    erased_rows = erasure.erase_customers(warehouse, dormant).erased_rows
+    checked: dict[str, erasure.Census] = {}
+    erased_rows = erasure.erase_customers(warehouse, dormant, on_checked=checked.update).erased_rows
 
     def customers_in(table: str) -> DataFrame:
-        column = erasure.customer_column(table, warehouse[table])
-        customer_count = F.count_distinct(column) if column else F.count(F.lit(None))
-        lost = F.lit(erased_rows.get(table, 0)).cast("bigint")
-        return warehouse[table].agg(lost.alias("erased_rows"), customer_count.alias("customer_count"))
-
+        census = checked.get(table)
+        return spark.range(1, numPartitions=1).select(
+            F.lit(erased_rows.get(table, 0)).cast("bigint").alias("erased_rows"),
+            F.lit(census.row_count if census else None).cast("bigint").alias("checked_rows"),
+            F.lit(census.customer_count if census else 0).cast("bigint").alias("customer_count"),
+        )
+
+    # A table that the erasure's check has just counted is read again only if it has a measure to add up.
+    to_read = [table for table in tables if table not in checked or (table in MARTS and MARTS[table].measure)]
     report = stack_labelled({table: customers_in(table) for table in tables}, "table_name")
-    report = report.join(summarize(warehouse, tables), "table_name")
-    return report.select("table_name", "erased_rows", "row_count", "customer_count", "measure")
+    report = report.join(summarize(warehouse, to_read), "table_name", "left")
+    row_count = F.coalesce("row_count", "checked_rows").alias("row_count")
+    return report.select("table_name", "erased_rows", row_count, "customer_count", "measure")
 
 
 def _warehouse_copy(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
