@@ -5,11 +5,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.comparing import assert_same_rows
 from tests.made_up import awkward_shop
 from tillhouse.marts.order_value import finished_order_value
+from tillhouse.marts.products import best_sellers
 from tillhouse.operators import partitions
+from tillhouse.operators.joins import semi_join
 
 
 def bytes_shuffled_by(frame, key):
@@ -46,6 +49,46 @@ def test_order_lines_reach_their_products_in_fewer_bytes_than_a_plain_shuffle_ta
     assert 0 < bytes_shuffled_by(values, "product_id") < 0.8 * plain
 
 
+def test_coupons_without_effect_add_nothing_to_the_shuffles_of_the_lines(table, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1})
+    orders = table("shop_orders", [(1, 1, "FINISHED", None)])
+    products = table("products", [(1, "pen", Decimal(1), 1, 1)])
+
+    def shuffled(coupons):
+        chance = random.Random(1)
+        lines = table("order_items", [(order, 1, 1, 1, chance.choice(coupons)) for order in range(5000)])
+        values = finished_order_value(lines, orders, products, table("coupons", [(1, 5)]))
+        return [bytes_shuffled_by(values, key) for key in ("product_id", "order_id")]
+
+    assert shuffled([None, *range(11, 500)]) == shuffled([None])
+
+
+@pytest.mark.parametrize(("honoured", "discount", "final"), [((1, 10), 1.0, 39.0), ((0, 1), 6.0, 44.0)])
+def test_null_and_unhonoured_coupons_give_no_discount(table, honoured, discount, final):
+    values = finished_order_value(
+        table("order_items", [(1, None, 1, 1, coupon) for coupon in (None, -1, 0, 1, 2)]),
+        table("shop_orders", [(1, 1, "FINISHED", None)]),
+        table("products", [(1, None, Decimal(10), 1, 1)]),
+        table("coupons", [(-1, 100), (0, 50), (1, 10)]),
+        honoured,
+    )
+    assert_same_rows(values, [(1, None, 50.0, discount, final)])
+
+
+def test_best_sellers_shuffles_the_valued_orders_once(spark, table, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    products, lines = (table(name, awkward_shop(seed=1)[name]) for name in ("products", "order_items"))
+    best_sellers(products, lines, spark.range(50).toDF("order_id")).explain()
+    # One exchange for the lines and one for the orders.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(order_id") == 2
+
+
+def test_keys_wrongly_called_unique_give_the_same_rows(table):
+    lines = table("order_items", awkward_shop(seed=1)["order_items"])
+    orders = table("shop_orders", awkward_shop(seed=1)["shop_orders"]).withColumnRenamed("id", "order_id")
+    assert_same_rows(semi_join(lines, orders, "order_id", unique=True), semi_join(lines, orders, "order_id"))
+
+
 def test_runs_keep_nulls_and_repeated_rows(table):
     rows = awkward_shop(seed=1)["order_items"]
     assert_same_rows(partitions.in_runs(table("order_items", rows), "line_no", "amount", "coupon_id"), rows)

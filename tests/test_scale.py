@@ -48,10 +48,11 @@ def skewed(spark):
     [
         lambda rows, keys: lookup(rows, keys.groupBy("key").count(), "key"),
         lambda rows, keys: semi_join(rows, keys, "key"),
+        lambda rows, keys: semi_join(rows, keys, "key", unique=True),
         lambda rows, keys: anti_join(rows, keys, "key"),
         lambda rows, keys: mark_known(rows, keys, "key", "known"),
     ],
-    ids=["lookup", "semi", "anti", "mark"],
+    ids=["lookup", "semi", "semi on unique keys", "anti", "mark"],
 )
 def test_a_hot_key_is_joined_by_many_tasks(spark, plan_of, skewed, join):
     joined = join(skewed, spark.range(500).toDF("key"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
-from tillhouse.functions.pricing import HONOURED_COUPONS
+from tillhouse.functions.pricing import HONOURED_COUPONS, is_honoured
 from tillhouse.functions.text import item_label
 from tillhouse.marts.sales import VALUE_COLUMNS, catalogue, with_values
 from tillhouse.operators.grouping import group_sizes
@@ -13,7 +13,22 @@ from tillhouse.operators.partitions import in_runs
 
 _SEPARATOR = ", "
 _LINE_NO_DIGITS = 10
-_LINE_DETAILS = ("line_no", "amount", "coupon_id")
+_LINE_DETAILS = ("coupon_id", "amount", "line_no")
+
+
+def joined_lines(
+    order_items: DataFrame, finished: DataFrame, products: DataFrame, honoured: tuple[int, int] = HONOURED_COUPONS
+) -> DataFrame:
+    """Each line of a finished order once per products row of its id. ``copies`` counts the order's finished rows.
+
+    Lines without an honoured coupon are all priced alike, and get one ``coupon_id`` just below the honoured range.
+    """
+    order_rows = group_sizes(finished.select(F.col("id").alias("order_id")), "order_id", "copies")
+    coupon_id = F.when(is_honoured(F.col("coupon_id"), honoured), F.col("coupon_id")).otherwise(honoured[0] - 1)
+    # A shuffle compresses the stretches of a row that recur in its neighbours, so those columns stand together.
+    items = order_items.withColumn("coupon_id", coupon_id).select("product_id", "order_id", *_LINE_DETAILS)
+    named = in_runs(items, *_LINE_DETAILS).join(catalogue(products), "product_id")
+    return lookup(named.select(*_LINE_DETAILS, "order_id", "product_name", "price"), order_rows, "order_id")
 
 
 def finished_order_value(
@@ -32,9 +47,7 @@ def finished_order_value(
     Orders are joined last, so that the grouping reuses their shuffle and sees no line that is not in the result.
     An order's labels do meet in one task, because its product list is a single text.
     """
-    order_rows = group_sizes(finished.select(F.col("id").alias("order_id")), "order_id", "copies")
-    items = in_runs(order_items.select("order_id", "product_id", *_LINE_DETAILS), *_LINE_DETAILS)
-    lines = lookup(items.join(catalogue(products), "product_id"), order_rows, "order_id")
+    lines = joined_lines(order_items, finished, products, honoured)
     copies = F.col("copies").cast("int")
     labels = _listed_by_line(item_label(F.col("product_name"), F.col("amount")), F.col("line_no"), copies)
     values = ((total(name) * copies).cast("double").alias(name) for name in VALUE_COLUMNS)

@@ -19,7 +19,7 @@ def best_sellers(products: DataFrame, order_items: DataFrame, order_value: DataF
 
     Negative amounts count. The sum is null if none of a product's lines has an amount.
     """
-    sold = semi_join(order_items, order_value, "order_id")
+    sold = semi_join(order_items, order_value, "order_id", unique=True)
     return with_product_names(sold.groupBy("product_id").agg(F.sum("amount").alias("product_purchased")), products)
 
 

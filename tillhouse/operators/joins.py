@@ -31,8 +31,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
-def semi_join(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
-    """The rows whose key occurs in ``others``, however often. Null keys never match."""
+def semi_join(rows: DataFrame, others: DataFrame, on: Keys, unique: bool = False) -> DataFrame:
+    """The rows whose key occurs in ``others``, however often. Null keys never match.
+
+    ``unique`` says that ``others`` has one row per key, which spares the shuffle that folds its repeats. The result
+    does not depend on it.
+    """
+    if unique:
+        return rows.join(others, key_list(on), "left_semi").select(*map(quoted, rows.columns))
     return lookup(rows, others.select(*key_list(on)).distinct(), on, "left_semi").select(*map(quoted, rows.columns))
 
 
