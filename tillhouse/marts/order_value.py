@@ -1,5 +1,7 @@
 """The value of each finished order."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillhouse.operators.partitions import in_runs
 _SEPARATOR = ", "
 _LINE_NO_DIGITS = 10
 _LINE_DETAILS = ("coupon_id", "amount", "line_no")
+_PRODUCT_DETAILS = ("product_id", "product_name", "price")
 
 
 def joined_lines(
@@ -28,7 +31,7 @@ def joined_lines(
     # A shuffle compresses the stretches of a row that recur in its neighbours, so those columns stand together.
     items = order_items.withColumn("coupon_id", coupon_id).select("product_id", "order_id", *_LINE_DETAILS)
     named = in_runs(items, *_LINE_DETAILS).join(catalogue(products), "product_id")
-    return lookup(named.select(*_LINE_DETAILS, "order_id", "product_name", "price"), order_rows, "order_id")
+    return lookup(named.select(*_LINE_DETAILS, "order_id", *_PRODUCT_DETAILS), order_rows, "order_id")
 
 
 def finished_order_value(
@@ -37,6 +40,7 @@ def finished_order_value(
     products: DataFrame,
     coupons: DataFrame,
     honoured: tuple[int, int] = HONOURED_COUPONS,
+    join_lines: Callable[..., DataFrame] = joined_lines,
 ) -> DataFrame:
     """One row per finished order with a catalogued line: its product list, total, discount and final value.
 
@@ -46,8 +50,10 @@ def finished_order_value(
 
     Orders are joined last, so that the grouping reuses their shuffle and sees no line that is not in the result.
     An order's labels do meet in one task, because its product list is a single text.
+
+    ``join_lines`` stands in for ``joined_lines``, so that several builds can share a stored join.
     """
-    lines = joined_lines(order_items, finished, products, honoured)
+    lines = join_lines(order_items, finished, products, honoured)
     copies = F.col("copies").cast("int")
     labels = _listed_by_line(item_label(F.col("product_name"), F.col("amount")), F.col("line_no"), copies)
     values = ((total(name) * copies).cast("double").alias(name) for name in VALUE_COLUMNS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.marts.sales import catalogue
-from tillhouse.operators.grouping import group_totals, most_common
+from tillhouse.operators.grouping import group_sizes, group_totals, most_common
 from tillhouse.operators.joins import left_join_zeros, lookup, semi_join
 
 
@@ -14,12 +14,18 @@ def with_product_names(units: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(names, units.select("product_id", "product_purchased"), "product_id")
 
 
-def best_sellers(products: DataFrame, order_items: DataFrame, order_value: DataFrame) -> DataFrame:
+def best_sellers(
+    products: DataFrame, order_items: DataFrame, order_value: DataFrame, per_listing: bool = False
+) -> DataFrame:
     """Units sold per catalogued product over the valued orders; unsold products are absent.
 
     Negative amounts count. The sum is null if none of a product's lines has an amount.
+
+    ``per_listing`` says that the lines were already joined to ``products``, and so come once per row of their product.
     """
     sold = semi_join(order_items, order_value, "order_id", unique=True)
+    if per_listing:
+        return with_product_names(_units_per_listing(sold, products), products)
     return with_product_names(sold.groupBy("product_id").agg(F.sum("amount").alias("product_purchased")), products)
 
 
@@ -40,3 +46,10 @@ def best_suppliers(suppliers: DataFrame, products: DataFrame, categories: DataFr
         F.col("country").alias("supplier_country"),
     )
     return lookup(details, left_join_zeros(fortes, units, "supplier_id"), "supplier_id")
+
+
+def _units_per_listing(lines: DataFrame, products: DataFrame) -> DataFrame:
+    # The sum over all listings may need more than 64 bits even though each one's does not.
+    units = lines.groupBy("product_id").agg(F.sum(F.col("amount").cast("decimal(19,0)")).alias("units"))
+    listings = group_sizes(catalogue(products), "product_id", "listings")
+    return units.join(listings, "product_id").withColumn("product_purchased", F.expr("units div listings"))

@@ -56,23 +56,25 @@ def build_mart(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse[name]
 
 
-def refresh_marts(warehouse: Warehouse, refresh_id: str, at_once: int = JOBS_AT_ONCE) -> None:
+def refresh_marts(
+    warehouse: Warehouse, refresh_id: str, at_once: int = JOBS_AT_ONCE, marts: Mapping[str, Mart] = MARTS
+) -> None:
     """Rebuild all marts. Called again with the same ``refresh_id``, it builds only those that are still missing.
 
     The id and the number of the run are part of the marker that completes a mart's table. The record therefore
     outlives the process, and cannot name a mart that is half written.
     """
-    notes = {name: warehouse.notes(name) for name in MARTS}
+    notes = {name: warehouse.notes(name) for name in marts}
     completed = {name: note["run"] for name, note in notes.items() if note.get("refresh_id") == refresh_id}
-    missing = [mart for name, mart in MARTS.items() if name not in completed]
+    missing = [mart for name, mart in marts.items() if name not in completed]
     run = max(completed.values(), default=0) + 1
     run_jobs(warehouse.spark, _mart_jobs(warehouse, missing, refresh_id=refresh_id, run=run), at_once)
 
 
-def rebuild_after_reload(warehouse: Warehouse, table: str) -> list[str]:
+def rebuild_after_reload(warehouse: Warehouse, table: str, marts: Mapping[str, Mart] = MARTS) -> list[str]:
     """Rebuild exactly the marts that read ``table``, directly or through others, and return their names."""
     _require_known([table])
-    stale = marts_reading(table)
+    stale = [marts[mart.name] for mart in marts_reading(table)]
     run_jobs(warehouse.spark, _mart_jobs(warehouse, stale))
     return [mart.name for mart in stale]
 

@@ -10,6 +10,7 @@ from tillhouse.ingest.feeds import FEEDS, delivery_feeds
 from tillhouse.ingest.loading import load
 from tillhouse.ingest.undeclared import undeclared_cells
 from tillhouse.marts.catalog import MARTS
+from tillhouse.marts.shared_lines import marts_sharing_lines
 from tillhouse.operators.grouping import stack, stack_labelled
 from tillhouse.plans import erasure
 from tillhouse.plans.builds import (
@@ -49,9 +50,11 @@ def marts_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_dependent_marts(spark: SparkSession, data_dir: str, reloaded: str = "coupons") -> DataFrame:
     """Build the marts, reload one source table from the delivery, and rebuild only the marts that depend on it."""
     warehouse = scratch_warehouse(spark, data_dir)
-    refresh_marts(warehouse, "initial")
+    # Any other reload either changes the joined order lines or rebuilds no mart that reads them.
+    marts = marts_sharing_lines() if reloaded == "coupons" else MARTS
+    refresh_marts(warehouse, "initial", marts=marts)
     load(FEEDS[reloaded], packed_delivery(spark, data_dir), warehouse)
-    rebuilt = F.col("table_name").isin(rebuild_after_reload(warehouse, reloaded))
+    rebuilt = F.col("table_name").isin(rebuild_after_reload(warehouse, reloaded, marts))
     return summarize(warehouse, MARTS).select("table_name", rebuilt.alias("rebuilt"), "row_count", "measure")
 
 

@@ -80,3 +80,8 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def initial_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, which grows with the largest table read."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or shuffle_partitions(spark))

@@ -6,8 +6,9 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.session import runs_in_one_process, shuffle_partitions
+from tillhouse.session import initial_partitions, runs_in_one_process, shuffle_partitions
 from tillhouse.storage.folders import Folder
 
 
@@ -51,6 +52,24 @@ def materialize_bucketed(rows: DataFrame, key: str, buckets: int | None = None)
     return stored
 
 
+def materialize_by_key(rows: DataFrame, key: str, small_bucket_rows: int = 500_000) -> DataFrame:
+    """Like ``materialize_bucketed``, for rows that come from a join on ``key`` in which one key may be hot.
+
+    There is a bucket for each of the join's partitions, so storing needs no further shuffle. Spark cannot split a
+    bucket. If one has more than ``small_bucket_rows`` and twice the mean, the files are read as a plain table instead.
+    """
+    spark = rows.sparkSession
+    buckets = max(initial_partitions(spark), shuffle_partitions(spark))
+    if buckets > int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")):
+        return materialize(rows)
+    stored = materialize_bucketed(rows.repartition(buckets, key), key, buckets)
+    sizes = stored.groupBy(F.pmod(F.hash(key), F.lit(buckets))).count()
+    largest, row_count = sizes.agg(F.max("count"), F.sum("count")).first()
+    if row_count and largest > max(small_bucket_rows, 2 * row_count / buckets):
+        return spark.read.schema(rows.schema).parquet(*stored.inputFiles())
+    return stored
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files as it ends, not whenever the JVM next collects its garbage.
